@@ -67,7 +67,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """All rows, with folder names restored as typed columns; none if nothing was written."""
-        if self.is_empty():
+        if not self.location.exists():
             return self.spark.createDataFrame([], self.schema).limit(0)
         reader = self.spark.read.format(self.format).options(**self.options).schema(self.schema)
         return reader.load(self.path).select(*self.columns)
