@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gaugelake.operators import reports
 from gaugelake.sources.csv_folder import export_csv
-from gaugelake.sources.lake import curated_zone
+from gaugelake.sources.lake import Lake, curated_zone
 
 CURATED_VIEW = "curated"
 
@@ -28,6 +28,15 @@ def offer_to_sql(spark: SparkSession, curated_root: str) -> DataFrame:
     return curated
 
 
+def run_sql(statement: str, lake: Lake) -> DataFrame:
+    """Run SQL over the views ``raw``, ``curated``, ``consumption`` and ``quarantine``."""
+    for name, zone in lake.zones.items():
+        # Offering a zone lists its files, so leave out those that the statement cannot mean.
+        if name in statement.lower():
+            zone.read().createOrReplaceTempView(name)
+    return lake.spark.sql(statement)
+
+
 def write_report(name: str, curated: DataFrame, output: str) -> DataFrame:
     """Write one of the ``REPORTS`` to ``output/name``, replacing an earlier one; read it back."""
     return export_csv(REPORTS[name](curated), f"{output}/{name}")

@@ -40,6 +40,7 @@ def compact(zone: StoredTable, new_path: str, file_bytes: int = TARGET_FILE_BYTE
     The old zone is only read. The new one gets its ``READY_MARKER`` once every folder is found to
     have as many rows as before. Returns the new zone's inventory, with ``files_before``.
     """
+    zone = zone.with_stored_columns()
     snapshot = zone.read()
     folder = zone.folder_name().alias("folder")
     before = materialize(

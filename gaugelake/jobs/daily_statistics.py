@@ -50,11 +50,17 @@ class DailyStatistics:
 
     def apply_deliveries(self, records: DataFrame, rules: Rules = STANDARD_RULES) -> None:
         """Apply each date of arrival in ``records``, in order. Pass whole days only."""
-        for (day,) in sorted(records.select(utc_date("ingestion_ts")).distinct().collect()):
+        readings, arrival = valid_readings(records, rules), F.col("ingestion_ts")
+        for (day,) in sorted(records.select(utc_date(arrival)).distinct().collect()):
+            # Stated as a range of arrival times, the filter reaches the scan.
             midnight = datetime.combine(day, time(), UTC)
-            arrival = F.col("ingestion_ts")
-            delivery = records.where((arrival >= midnight) & (arrival < midnight + DAY))
-            self.apply_delivery(day, valid_readings(delivery, rules))
+            on_that_day = (arrival >= midnight) & (arrival < midnight + DAY)
+            self.apply_delivery(day, readings.where(on_that_day))
+
+    def apply_finished_days(self, records: DataFrame, rules: Rules = STANDARD_RULES) -> None:
+        """Apply the deliveries on a live topic, except today's, which is still growing."""
+        today = datetime.combine(datetime.now(UTC), time(), UTC)
+        self.apply_deliveries(records.where(F.col("ingestion_ts") < today), rules)
 
 
 def _summarise(readings: DataFrame, delivery: date | None) -> DataFrame:

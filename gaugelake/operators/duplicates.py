@@ -17,9 +17,9 @@ from gaugelake.functions.measures import value_measures
 from gaugelake.operators.readings import ARRIVAL_ORDER
 
 # On the topic a reading is known by the timestamp that was sent, however absurd. The zones keep
-# only the event time.
-SENT_IDENTITY = ("sensor_type", "source", "timestamp_ms", "value")
-STORED_IDENTITY = ("sensor_type", "source", "event_time", "value")
+# only the event time. Time leads because Spark sorts fastest when the first key tells rows apart.
+SENT_IDENTITY = ("timestamp_ms", "sensor_type", "source", "value")
+STORED_IDENTITY = ("event_time", "sensor_type", "source", "value")
 
 
 def first_copies(readings: DataFrame) -> DataFrame:

@@ -13,22 +13,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugelake.functions.clock import (
-    DAY,
-    micros,
-    micros_between,
-    period_index,
-    period_start,
-    utc_date,
-)
-from gaugelake.functions.measures import merged_measures
+from gaugelake.functions.clock import micros, micros_between, period_index, period_start, utc_date
 from gaugelake.operators.ordering import with_running
 from gaugelake.operators.windows import (
     LATENESS,
     WINDOW,
-    WINDOW_KEY,
     event_window,
-    merge_windows,
     window_bounds,
     window_measures,
 )
@@ -66,7 +56,7 @@ def late_arrival_audit(
     )
 
 
-def window_parts(readings: DataFrame, period: timedelta = DAY) -> DataFrame:
+def window_parts(readings: DataFrame, period: timedelta = TRIGGER) -> DataFrame:
     """What each batch adds to each window, with the event time ``seen`` before that batch.
 
     This is the only pass over the readings; the result grows with time, not with traffic.
@@ -97,23 +87,6 @@ def lateness_tradeoff(parts: DataFrame, delay_seconds: Sequence[int] = DELAY_CHO
     return choices.join(losses, "delay_seconds", "left").fillna(0)
 
 
-def punctual_windows(parts: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
-    """The windows as the stream computes them, without the readings that it drops."""
-    return merge_windows(parts.where(~_is_closed("window_end", lateness)))
-
-
-def window_corrections(parts: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
-    """The full figures of each window that ``missed`` readings, and the ``action`` that mends it."""
-    missed = F.when(_is_closed("window_end", lateness), F.col("observation_count")).otherwise(0)
-    all_missed = F.col("missed") == F.col("observation_count")
-    return (
-        parts.groupBy(*WINDOW_KEY)
-        .agg(*merged_measures("observation_count"), F.sum(missed).alias("missed"))
-        .where(F.col("missed") > 0)
-        .withColumn("action", F.when(all_missed, "insert").otherwise("update"))
-    )
-
-
 def _batch(period: timedelta) -> Column:
     return period_index("ingestion_ts", period).alias("batch")
 

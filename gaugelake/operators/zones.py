@@ -87,6 +87,6 @@ def reflag(curated: DataFrame, rule_table: DataFrame) -> DataFrame:
     ruled = join_lookup(curated, rules, ["sensor_type"], ["source", "event_time"], how="left")
     stored = F.col("is_anomaly")
     flag = F.when(within_rule(), beyond_rule()).otherwise(stored)
-    return ruled.withColumns(
-        {"is_anomaly": flag, "is_corrupt": ~within_rule(), "flag_changed": ~flag.eqNullSafe(stored)}
-    ).select(*curated.columns, "is_corrupt", "flag_changed")
+    verdicts = {"is_corrupt": ~within_rule(), "flag_changed": ~flag.eqNullSafe(stored)}
+    kept = [name for name in curated.columns if name not in verdicts]
+    return ruled.withColumns({"is_anomaly": flag, **verdicts}).select(*kept, *verdicts)

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugelake.functions.clock import DAY
-from gaugelake.jobs import platform
-from gaugelake.operators.posts import posts_as_records
+from gaugelake.jobs import platform, publishing
 from gaugelake.operators.readings import RECORD_ID, valid_readings
 from gaugelake.plans.workspace import (
     AT_ONCE,
@@ -112,7 +111,7 @@ def posts_to_curated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the acceptable posts, stream them into the curated zone, and read it back."""
     lake = empty_lake(spark)
     topic = FolderTopic(spark, f"{lake.root}/topic")
-    topic.publish(posts_as_records(Exports(spark, tables_dir).posts()))
+    publishing.publish_posts(Exports(spark, tables_dir).posts(), topic)
     await_all(Ingest(topic, lake, stream_run(lake)).start_curated())
     return lake.curated.read()
 

@@ -4,13 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugelake.jobs import publishing
 from gaugelake.operators import posts, reads, reports, request_log
-from gaugelake.operators.readings import (
-    PAYLOAD_COLUMNS,
-    RECORD_ID,
-    decode_records,
-    record_key_text,
-)
+from gaugelake.operators.readings import PAYLOAD_COLUMNS, RECORD_ID
 from gaugelake.operators.reads import DAYS, LIMIT, Sensors
 from gaugelake.rules import sensor_names
 from gaugelake.sources.exports import Exports
@@ -86,9 +82,5 @@ def post_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_posted_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the acceptable posts to a folder topic, and decode the records again."""
     topic = FolderTopic(spark, new_folder(spark, "topic"))
-    topic.publish(posts.posts_as_records(Exports(spark, tables_dir).posts()))
-    return decode_records(topic.read(headers=True)).select(
-        posts.posted_request_id().alias("request_id"),
-        record_key_text().alias("record_key"),
-        *PAYLOAD_COLUMNS,
-    )
+    publishing.publish_posts(Exports(spark, tables_dir).posts(), topic)
+    return publishing.post_receipts(topic).select("request_id", "record_key", *PAYLOAD_COLUMNS)

@@ -65,8 +65,7 @@ def late_arrival_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def allowed_lateness_tradeoff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each of six settings for allowed lateness would lose."""
-    parts = lateness.window_parts(_valid(spark, tables_dir), lateness.TRIGGER)
-    return lateness.lateness_tradeoff(parts)
+    return lateness.lateness_tradeoff(lateness.window_parts(_valid(spark, tables_dir)))
 
 
 def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,11 +5,10 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gaugelake.jobs import compaction, curation
+from gaugelake.jobs import compaction, curation, publishing
 from gaugelake.operators import reports, zones
-from gaugelake.operators.readings import PAYLOAD_COLUMNS, decode_records, record_key_text
+from gaugelake.operators.readings import PAYLOAD_COLUMNS
 from gaugelake.plans.workspace import empty_lake, lake_with_history
 from gaugelake.sources.csv_folder import export_csv
 from gaugelake.sources.exports import Exports
@@ -47,12 +46,8 @@ def anomaly_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archive_republish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the history to a folder topic for replay, and decode the records again."""
     topic = FolderTopic(spark, new_folder(spark, "topic"))
-    topic.publish(zones.curated_as_records(Exports(spark, tables_dir).history()))
-    return decode_records(topic.read()).select(
-        record_key_text().alias("record_key"),
-        F.col("record_value").cast("string").alias("payload"),
-        *PAYLOAD_COLUMNS,
-    )
+    publishing.republish_history(Exports(spark, tables_dir).history(), topic)
+    return publishing.as_text(topic.read()).select("record_key", "payload", *PAYLOAD_COLUMNS)
 
 
 def curated_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,11 +6,13 @@ Null is an empty field and empty text is ``""``. Quotes are doubled, as spreadsh
 from __future__ import annotations
 
 import uuid
+from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gaugelake.sources.lake import MICROSECOND_FORMAT
+from gaugelake.sources.storage import Location
 
 _DIALECT = {
     "header": "true",
@@ -28,7 +30,10 @@ _ROWS_PER_FILE = 2_000_000
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write ``rows`` to the folder ``path``, replacing an earlier export."""
+    """Write ``rows`` to the folder ``path``, replacing an earlier export but nothing else."""
+    for name in Location(rows.sparkSession, path).names():
+        if not fnmatchcase(name, "part-*.csv"):
+            raise ValueError(f"{path} holds {name}, so it is no earlier export to replace")
     rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).mode("overwrite").csv(path)
 
 

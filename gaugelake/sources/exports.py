@@ -36,6 +36,11 @@ _SMALLEST_SPLIT_BYTES = 4 << 20
 _JSON_BYTES_PER_TASK = 256 << 10
 
 
+def read_export(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """One of the tables in ``SCHEMAS`` from a Parquet file or folder."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 @dataclass(frozen=True)
 class Exports:
     """Readers for the tables in ``folder``."""
@@ -82,7 +87,7 @@ class Exports:
         return f"{self.folder}/{name}.parquet"
 
     def _read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        return read_export(self.spark, name, self._path(name))
 
     def _decoding_tasks(self, path: str) -> int | None:
         """How many tasks to decode a small table in; none if the scan has enough by itself."""

@@ -46,14 +46,16 @@ class Journal:
             self._attempt(attempts, batch, rows, self._move_in)
 
     def upsert(self, batch: str, changes: DataFrame, merge: Merge) -> None:
-        """Merge ``changes`` into the folders that they belong in, unless ``batch`` has been applied."""
-        attempts = self._root / "upserts"
-        # A merge builds on what is stored, so any earlier batch that was cut short comes first.
-        self._resume(attempts, self._swap_in)
+        """Merge ``changes`` into the folders they belong in, unless ``batch`` has been applied."""
+        self.finish_upserts()
         if not self._mark(batch).exists():
             with cached(changes):
                 merged = merge(self.table.read_folders_of(changes), changes)
-                self._attempt(attempts, batch, merged, self._swap_in)
+                self._attempt(self._root / "upserts", batch, merged, self._swap_in)
+
+    def finish_upserts(self) -> None:
+        """Complete an upsert that was cut short; whatever builds on the stored rows needs this."""
+        self._resume(self._root / "upserts", self._swap_in)
 
     def forget_all_but(self, batch: str) -> None:
         """Drop the other marks that this object made; their batches must never come again."""

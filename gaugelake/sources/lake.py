@@ -102,6 +102,16 @@ class Lake:
         """Raw lines that a replay could not read, as they were."""
         return self.raw.at(f"{self.root}/quarantine/raw_lines/topic={self.topic}")
 
+    @property
+    def zones(self) -> dict[str, StoredTable]:
+        """The four zones by name."""
+        return {
+            "raw": self.raw,
+            "curated": self.curated,
+            "consumption": self.consumption,
+            "quarantine": self.quarantine,
+        }
+
     def use_case(self, name: str) -> str:
         """The folder of one table in the consumption zone."""
         return f"{self.root}/consumption/use_case={name}"

@@ -30,6 +30,10 @@ class Location:
     def _files(self) -> JavaObject:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def is_local(self) -> bool:
+        """Whether the path is on a disk that is mounted on this machine."""
+        return self._files.getUri().getScheme() == "file"
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._files.exists(self._hadoop_path)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,13 @@ _WRITE_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
 }
 
+# How Spark names folders: the name for null, and the characters that it percent-encodes.
+_NULL_NAME = "__HIVE_DEFAULT_PARTITION__"
+_ENCODED = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
+
+# The values of the partition columns as text, outermost first.
+Folder = Sequence[str | None]
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -57,6 +66,13 @@ class StoredTable:
         """The same table with further columns; files that lack them read as null there."""
         return replace(self, columns={**self.columns, **added})
 
+    def with_stored_columns(self) -> StoredTable:
+        """The same Parquet table with every further column that any of its files has."""
+        if self.is_empty():
+            return self
+        stored = self.spark.read.parquet(self.path, mergeSchema=True).drop(*self.columns)
+        return self.with_columns(**dict(stored.dtypes))
+
     def has_sink_log(self) -> bool:
         """Whether a streaming file sink owns the table, so that only files in its log are read."""
         return (self.location / "_spark_metadata").exists()
@@ -67,20 +83,30 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """All rows, with folder names restored as typed columns; none if nothing was written."""
-        if not self.location.exists():
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.spark.read.format(self.format).options(**self.options).schema(self.schema)
-        return reader.load(self.path).select(*self.columns)
+        return self._load([self.location])
+
+    def read_folders(self, folders: Sequence[Folder]) -> DataFrame:
+        """The rows of some innermost folders. The rest of the table is not even listed."""
+        if self.has_sink_log():
+            names = ["/".join(value or "" for value in folder) for folder in folders]
+            return self.read().where(self.folder_name().isin(names))
+        return self._load([self._locate(folder) for folder in folders])
 
     def read_folders_of(self, rows: DataFrame) -> DataFrame:
         """The content of just those folders that ``rows`` belong in.
 
-        Only the folder names are collected; they become a partition filter on the scan.
+        Only the names of the folders are collected. A stream's batch has a session of its own, so
+        the folders are read in the session of ``rows``.
         """
-        if self.is_empty():
-            return self.read()
-        names = [name for (name,) in rows.select(self.folder_name()).distinct().collect()]
-        return self.read().where(self.folder_name().isin(names))
+        table = replace(self, spark=rows.sparkSession)
+        values = (F.nullif(F.col(name).cast("string"), F.lit("")) for name in self.partition_by)
+        folders = [] if self.is_empty() else rows.select(*values).distinct().collect()
+        return table.read_folders(folders)
+
+    def values_below(self, folder: Folder = ()) -> list[str]:
+        """The values other than null that name the folders one level below ``folder``."""
+        values = (name.partition("=")[2] for name in self._locate(folder).names())
+        return [unquote(value) for value in values if value != _NULL_NAME]
 
     def folder_name(self) -> Column:
         """A text, never null, that is equal for the rows of one partition folder."""
@@ -124,6 +150,21 @@ class StoredTable:
                 "ingest in shared mode, or compact the table to a new root first"
             )
 
+    def _locate(self, folder: Folder) -> Location:
+        location = self.location
+        for column, value in zip(self.partition_by, folder):
+            name = _ENCODED.sub(lambda match: f"%{ord(match[0]):02X}", value or _NULL_NAME)
+            location /= f"{column}={name}"
+        return location
+
+    def _load(self, locations: Sequence[Location]) -> DataFrame:
+        # Paths are read as patterns, and a closing brace is the one pattern sign left unencoded.
+        paths = [place.path.replace("}", r"\}") for place in locations if place.exists()]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        reader = self.spark.read.format(self.format).options(**self.options).schema(self.schema)
+        return reader.load(paths, basePath=self.path).select(*self.columns)
+
     def _writer(self, rows: DataFrame, arranged: bool) -> DataFrameWriter:
         rows = rows.select(*self.columns)
         if self.partition_by and not arranged:

@@ -7,6 +7,7 @@ without touching the others.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +29,7 @@ class Ingest:
     run: StreamRun
     rules: Rules = STANDARD_RULES
     shared: bool = False
+    lateness: timedelta = windows.LATENESS
 
     def start_raw(self) -> StreamingQuery:
         """Append every valid reading as JSON, filed by its hour of arrival."""
@@ -41,7 +43,7 @@ class Ingest:
 
     def start_consumption(self) -> StreamingQuery:
         """Append each five-minute window once, when its allowed lateness has passed."""
-        averages = windows.window_averages(windows.allow_lateness(self._readings()))
+        averages = windows.window_averages(windows.allow_lateness(self._readings(), self.lateness))
         rows = windows.consumption_rows(averages)
         return start_append(rows, self.lake.consumption, self.run.part("consumption"), self.shared)
 

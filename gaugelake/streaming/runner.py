@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugelake.session import session_settings
 from gaugelake.sources.journal import Journal, Merge
+from gaugelake.sources.storage import Location
 from gaugelake.sources.stored_table import PARQUET_SETTINGS, StoredTable
 
 DEFAULT_TRIGGER = "30 seconds"
@@ -26,6 +27,14 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# On a mounted disk a plain rename is atomic, while the default manager starts processes for each.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -115,14 +124,16 @@ def _start(spark: SparkSession, writer: DataStreamWriter, run: StreamRun) -> Str
     else:
         writer = writer.trigger(processingTime=run.trigger)
     # A query copies the session's settings when it starts.
-    with session_settings(spark, {**_STREAM_SETTINGS, **_local_settings(spark), **run.settings}):
+    settings = {**_STREAM_SETTINGS, **_single_machine_settings(spark, run), **run.settings}
+    with session_settings(spark, settings):
         return writer.option("checkpointLocation", run.checkpoint).start()
 
 
-def _local_settings(spark: SparkSession) -> dict[str, str]:
+def _single_machine_settings(spark: SparkSession, run: StreamRun) -> dict[str, str]:
     """On a single machine, keep no more state stores than there are cores to commit them."""
     context = spark.sparkContext
     if not context.master.startswith("local"):
         return {}
     key = "spark.sql.shuffle.partitions"
-    return {key: str(min(int(spark.conf.get(key)), context.defaultParallelism))}
+    stores = {key: str(min(int(spark.conf.get(key)), context.defaultParallelism))}
+    return stores | _LOCAL_DISK_SETTINGS if Location(spark, run.checkpoint).is_local() else stores
