@@ -20,6 +20,7 @@ from gaugelake.jobs import compaction, consumption, curation, publishing
 from gaugelake.jobs.daily_statistics import DailyStatistics
 from gaugelake.operators.posts import validate_posts
 from gaugelake.operators.readings import RECORD_ID
+from gaugelake.operators.windows import window_averages
 from gaugelake.sources.exports import read_export
 from gaugelake.sources.stored_table import StoredTable
 
@@ -110,10 +111,11 @@ def update_daily_stats(call: Call) -> None:
     statistics.apply_finished_days(call.topic.read(), call.rules)
 
 
-@command(topic_options, lake_options, rules_option, csv_option)
+@command(lake_options, csv_option)
 def repair_windows(call: Call) -> DataFrame:
-    """Correct the consumption zone's windows for the readings that came too late."""
-    return consumption.repair_from_topic(call.topic.read(), call.lake.consumption, call.rules)
+    """Add to the consumption zone's windows the curated readings that came too late for them."""
+    complete = window_averages(call.lake.curated.read())
+    return consumption.repair_late_windows(complete, call.lake.consumption)
 
 
 def _new_zone(call: Call) -> StoredTable:

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from datetime import UTC, date, datetime, time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugelake.functions.clock import DAY, utc_date
+from gaugelake.functions.clock import utc_date
 from gaugelake.functions.measures import merged_measures, value_measures
 from gaugelake.operators.readings import valid_readings
 from gaugelake.rules import STANDARD_RULES, Rules
 from gaugelake.sources.journal import Journal
 from gaugelake.sources.lake import Lake
+from gaugelake.sources.scratch import materialize
 from gaugelake.sources.stored_table import StoredTable
 
 _KEY = ("sensor_type", "event_date", "year")
@@ -30,7 +31,7 @@ _COLUMNS = {
 
 
 class DailyStatistics:
-    """The table in ``lake``. A delivery is all that arrived on one UTC date, and is applied once."""
+    """The table in ``lake``. A delivery, all that arrived on one UTC date, is applied once."""
 
     def __init__(self, lake: Lake) -> None:
         self.table = StoredTable(lake.spark, lake.use_case("daily_statistics"), _COLUMNS, ("year",))
@@ -42,37 +43,49 @@ class DailyStatistics:
 
     def load_history(self, curated: DataFrame) -> None:
         """Start the table from the curated zone. Deliveries never read that zone again."""
-        self._journal.upsert("history", _summarise(curated, None), _merge)
-
-    def apply_delivery(self, day: date, readings: DataFrame) -> None:
-        """Add the valid readings that arrived on ``day``, whatever dates they were measured on."""
-        self._journal.upsert(f"delivery-{day}", _summarise(readings, day), _merge)
+        self._journal.upsert("history", _summarise(curated, F.lit(None).cast("date")), _merge)
 
     def apply_deliveries(self, records: DataFrame, rules: Rules = STANDARD_RULES) -> None:
-        """Apply each date of arrival in ``records``, in order. Pass whole days only."""
-        readings, arrival = valid_readings(records, rules), F.col("ingestion_ts")
-        for (day,) in sorted(records.select(utc_date(arrival)).distinct().collect()):
-            # Stated as a range of arrival times, the filter reaches the scan.
-            midnight = datetime.combine(day, time(), UTC)
-            on_that_day = (arrival >= midnight) & (arrival < midnight + DAY)
-            self.apply_delivery(day, readings.where(on_that_day))
+        """Apply the deliveries in ``records`` that are new, in date order. Pass whole days only.
+
+        Their readings are decoded and summarised in one pass, however many deliveries there are.
+        """
+        delivery = utc_date("ingestion_ts")
+        days = sorted(day for (day,) in records.select(delivery).distinct().collect())
+        pending = [day for day in days if not self._journal.has_applied(_batch_name(day))]
+        if not pending:
+            return
+        recent = records.where(F.col("ingestion_ts") >= _midnight(pending[0]))
+        summaries = materialize(_summarise(valid_readings(recent, rules), delivery))
+        for day in pending:
+            changes = summaries.where(F.col("last_delivery") == day)
+            self._journal.upsert(_batch_name(day), changes, _merge)
 
     def apply_finished_days(self, records: DataFrame, rules: Rules = STANDARD_RULES) -> None:
         """Apply the deliveries on a live topic, except today's, which is still growing."""
-        today = datetime.combine(datetime.now(UTC), time(), UTC)
-        self.apply_deliveries(records.where(F.col("ingestion_ts") < today), rules)
+        today = datetime.now(UTC).date()
+        self.apply_deliveries(records.where(F.col("ingestion_ts") < _midnight(today)), rules)
+
+
+def _batch_name(day: date) -> str:
+    return f"delivery-{day}"
+
+
+def _midnight(day: date) -> datetime:
+    return datetime.combine(day, time(), UTC)
 
 
-def _summarise(readings: DataFrame, delivery: date | None) -> DataFrame:
+def _summarise(readings: DataFrame, delivery: Column) -> DataFrame:
+    event_date = utc_date("event_time").alias("event_date")
     return (
         readings.where(F.col("event_time").isNotNull())
-        .groupBy("sensor_type", utc_date("event_time").alias("event_date"))
+        .groupBy("sensor_type", event_date, delivery.alias("last_delivery"))
         .agg(
             F.count("*").alias("record_count"),
             *value_measures(),
             F.count_if("is_anomaly").alias("anomaly_count"),
         )
-        .withColumns({"last_delivery": F.lit(delivery).cast("date"), "year": F.year("event_date")})
+        .withColumn("year", F.year("event_date"))
     )
 
 

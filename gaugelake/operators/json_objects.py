@@ -19,14 +19,11 @@ def decode_objects(rows: DataFrame, text: Column, members: str) -> DataFrame:
     # single complete object gives one item and lets the parser reach the closing member.
     framed = F.concat(F.lit('{"_items":['), text, F.lit('],"_closed":true}'))
     schema = f"_items array<struct<{members}>>, _closed boolean, _bad string"
-    complete = F.col("_closed") & (F.size("_items") == 1)
-    return (
-        rows.select("*", F.from_json(framed, schema, _OPTIONS).alias("_frame"))
-        # Filters cannot sink below a generator. Without one, each would parse the text again.
-        .select(*rows.columns, F.inline(F.array("_frame")))
-        .select(
-            *rows.columns,
-            F.when(complete, F.get("_items", 0)).alias("object"),
-            F.col("_bad").isNotNull().alias("mistyped"),
-        )
+    complete = F.col("_frame._closed") & (F.size("_frame._items") == 1)
+    decoded = F.struct(
+        F.when(complete, F.get("_frame._items", 0)).alias("object"),
+        F.col("_frame._bad").isNotNull().alias("mistyped"),
     )
+    parsed = rows.select("*", F.from_json(framed, schema, _OPTIONS).alias("_frame"))
+    # Filters cannot sink below a generator. Without one, each would parse the text again.
+    return parsed.select(*rows.columns, F.inline(F.array(decoded)))

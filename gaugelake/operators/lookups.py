@@ -1,4 +1,4 @@
-"""Joins of a large, possibly skewed table with a table that has one row per key."""
+"""Joins of a large, possibly skewed table with a table that has one row, or a few, per key."""
 
 from __future__ import annotations
 

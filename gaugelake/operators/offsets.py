@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gaugelake.functions.clock import floor_div
 from gaugelake.operators.lookups import join_lookup
 from gaugelake.operators.readings import decode_records, record_key_text
+from gaugelake.sources.scratch import materialize
 
 _BITMAP_OFFSETS = 63
 _BLOCK_OFFSETS = 1 << 16
@@ -104,16 +105,15 @@ def consumer_backlog(
     the one block that the position lies in.
     """
     pair = ["consumer", "record_partition"]
-    positions = current_positions(commits).select(
-        *pair, "next_offset", floor_div(F.col("next_offset"), block_offsets).alias("position_block")
-    )
+    position_block = floor_div(F.col("next_offset"), block_offsets).alias("position_block")
+    positions = materialize(current_positions(commits).select(*pair, "next_offset", position_block))
     offsets = records.withColumn("block", floor_div(F.col("record_offset"), block_offsets))
     blocks = offsets.groupBy("record_partition", "block").agg(
         F.count("*").alias("records"),
         F.min("ingestion_ts").alias("oldest"),
         F.min("record_offset").alias("first_offset"),
     )
-    consumers = commits.agg(F.collect_set("consumer")).scalar()
+    consumers = positions.agg(F.collect_set("consumer")).scalar()
     ahead = F.col("position_block").isNull() | (F.col("block") > F.col("position_block"))
     whole_blocks = (
         blocks.withColumn("consumers", consumers)
@@ -126,9 +126,9 @@ def consumer_backlog(
             F.min("first_offset").alias("first_offset"),
         )
     )
+    by_block = positions.withColumnRenamed("position_block", "block")
     rest_of_block = (
-        offsets.withColumnRenamed("block", "position_block")
-        .join(positions, ["record_partition", "position_block"])
+        join_lookup(offsets, by_block, ["record_partition", "block"], ["record_offset"])
         .where(F.col("record_offset") >= F.col("next_offset"))
         .groupBy(*pair)
         .agg(F.count("*").alias("rest"), F.min("ingestion_ts").alias("oldest_of_rest"))

@@ -36,6 +36,11 @@ def temperature_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _report("temperature_daily", spark, tables_dir)
 
 
+def full_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count the history without reading any of its columns."""
+    return reports.full_count(Exports(spark, tables_dir).history())
+
+
 def pruned_count(
     spark: SparkSession,
     tables_dir: str,

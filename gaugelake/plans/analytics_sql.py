@@ -27,6 +27,8 @@ SELECT {DATE_PARTS}, avg(value) AS avg_temp, {FLAG_SUM} AS anomaly_count
 FROM history WHERE sensor_type = 'temperature' GROUP BY ALL
 """
 
+FULL_COUNT = "SELECT count(*) AS full_count FROM archived_readings"
+
 PRUNED_COUNT = f"""
 WITH {HISTORY}
 SELECT count(*) AS full_count, count(*) FILTER (

@@ -38,17 +38,23 @@ class Journal:
         """Whether any batch has gone through a journal of this table."""
         return self._root.exists()
 
-    def append(self, batch: str, rows: DataFrame) -> None:
-        """Add ``rows`` to the table, unless ``batch`` has been applied."""
+    def has_applied(self, batch: str) -> bool:
+        """Whether ``batch`` is wholly in the table."""
+        return self._mark(batch).exists()
+
+    def append(self, batch: str, rows: DataFrame) -> bool:
+        """Add ``rows`` to the table; false if an earlier attempt has computed ``batch`` already."""
         attempts = self._root / "appends"
         self._resume(attempts, self._move_in, only=batch)
-        if not self._mark(batch).exists():
-            self._attempt(attempts, batch, rows, self._move_in)
+        if self.has_applied(batch):
+            return False
+        self._attempt(attempts, batch, rows, self._move_in)
+        return True
 
     def upsert(self, batch: str, changes: DataFrame, merge: Merge) -> None:
         """Merge ``changes`` into the folders they belong in, unless ``batch`` has been applied."""
         self.finish_upserts()
-        if not self._mark(batch).exists():
+        if not self.has_applied(batch):
             with cached(changes):
                 merged = merge(self.table.read_folders_of(changes), changes)
                 self._attempt(self._root / "upserts", batch, merged, self._swap_in)
@@ -79,7 +85,7 @@ class Journal:
     def _resume(self, attempts: Location, publish: _Publish, only: str | None = None) -> None:
         for name in attempts.names():
             batch = name.rpartition(".")[0]
-            cut_short = (attempts / name / _STAGED).exists() and not self._mark(batch).exists()
+            cut_short = (attempts / name / _STAGED).exists() and not self.has_applied(batch)
             if cut_short and only in (None, batch):
                 publish(attempts / name)
                 self._mark(batch).touch()

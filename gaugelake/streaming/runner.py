@@ -68,7 +68,9 @@ def start_append(
     if shared or written_by_others or journal.exists():
 
         def append(batch: DataFrame, label: str) -> None:
-            journal.append(label, batch)
+            if not journal.append(label, batch):
+                # A stateful query saves its state only by computing the batch, wanted or not.
+                batch.write.format("noop").mode("append").save()
             journal.forget_all_but(label)
 
         return start_batches(rows, append, run)
@@ -84,7 +86,7 @@ def start_upsert(
     table: StoredTable,
     run: StreamRun,
 ) -> StreamingQuery:
-    """Summarise each batch and merge it into ``table`` once. The table is the only state."""
+    """Summarise each batch of a stateless stream, and merge it into ``table`` once."""
     journal = Journal(table)
 
     def upsert(batch: DataFrame, label: str) -> None:
