@@ -94,10 +94,13 @@ def live_averages(call: Call) -> None:
     await_all(LiveWindows(call.lake).start(_readings(call), call.run))
 
 
-@command(*_STREAM)
+@command(
+    *_STREAM,
+    option("--buckets", type=int, default=LatestState.buckets, help="folders; fixed once chosen"),
+)
 def latest_state(call: Call) -> None:
     """Keep a table of every source's newest reading per sensor current."""
-    await_all(LatestState(call.lake).start(_readings(call), call.run))
+    await_all(LatestState(call.lake, call.args.buckets).start(_readings(call), call.run))
 
 
 @command(*_STREAM)

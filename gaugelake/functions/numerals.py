@@ -10,7 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INTEGER = r"^ *[+-]?[0-9]++ *\z"
-_DECIMAL_OR_INFINITY = r"(?i)^ *[+-]?(([0-9]++(\.[0-9]*+)?|\.[0-9]++)(e[+-]?[0-9]++)?|inf|infinity) *\z"
+_DECIMAL = r"([0-9]++(\.[0-9]*+)?|\.[0-9]++)(e[+-]?[0-9]++)?"
+_DECIMAL_OR_INFINITY = rf"(?i)^ *[+-]?({_DECIMAL}|inf|infinity) *\z"
 _NAN = r"(?i)^ *[+-]?nan *\z"
 
 

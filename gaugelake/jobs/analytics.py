@@ -50,7 +50,7 @@ def run_analytics(
     year: int = 2026,
     month: int = 5,
 ) -> dict[str, DataFrame]:
-    """Write all reports and return them by name, with the ``counts`` of the zone and of one month."""
+    """Write all reports; return them by name, with the ``counts`` of the zone and of one month."""
     curated = offer_to_sql(spark, curated_root)
     results = {name: write_report(name, curated, output) for name in REPORTS}
     return {**results, "counts": reports.zone_counts(curated, sensor, year, month)}

@@ -16,7 +16,7 @@ READY_MARKER = "_READY"
 
 
 def folder_inventory(stored: DataFrame, folders: Sequence[str]) -> DataFrame:
-    """Per partition folder of a curated zone just read: its rows, their time span, and its files."""
+    """Per folder of a curated zone just read: its rows, their time span, and its files."""
     files = stored.groupBy(*folders, "_metadata.file_name", "_metadata.file_size").agg(
         F.count("*").alias("row_count"),
         F.count_if("is_anomaly").alias("anomalies"),

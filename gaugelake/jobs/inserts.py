@@ -14,8 +14,10 @@ from gaugelake.operators.duplicates import absent_rows
 from gaugelake.sources.scratch import cached
 from gaugelake.sources.stored_table import StoredTable
 
-# Up to this many candidates, their 8-byte hashes are broadcast to sift the stored rows.
+# Up to this many candidates, their 8-byte hashes are broadcast to sift the stored rows, provided
+# that there are several stored rows for each of them.
 MAX_SIFTING_ROWS = 2_000_000
+_WORTH_SIFTING = 4
 
 
 def find_absent(
@@ -26,8 +28,9 @@ def find_absent(
     A row's identity must determine its folder, as only the candidates' folders are read. The
     candidates are read more than once, so cache them.
     """
-    stored = table.read_folders_of(candidates)
-    if not table.is_empty() and candidates.count() <= MAX_SIFTING_ROWS:
+    sizes = {} if table.is_empty() else table.rows_per_folder(candidates)
+    stored, batch_rows = table.read_folders(sizes), sum(sizes.values())
+    if 0 < batch_rows <= MAX_SIFTING_ROWS and batch_rows * _WORTH_SIFTING <= stored.count():
         # Beside large folders, a small batch shuffles only the stored rows that may match it.
         digest = F.xxhash64(*identity)
         wanted = F.broadcast(candidates.select(digest.alias("_digest")))

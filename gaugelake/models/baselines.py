@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gaugelake.operators.lookups import join_lookup
 from gaugelake.operators.readings import RECORD_ID
 from gaugelake.operators.series import SERIES
+from gaugelake.sources.literals import arrow_schema
 from gaugelake.sources.scratch import materialize
 
 MIN_READINGS = 30
@@ -17,7 +20,10 @@ DEVIATIONS = 3.0
 
 # Keeps rounding noise from deciding about a value that lies exactly on the limit.
 _SLACK = 1e-6
-_CLIPPED_COLUMNS = (*SERIES, "readings", "kept", "rounds", "baseline_mean", "baseline_stddev")
+_CLIPPED_SCHEMA = (
+    "source string, sensor_type string, readings bigint, kept bigint, rounds int, "
+    "baseline_mean double, baseline_stddev double"
+)
 
 
 def plain_baselines(curated: DataFrame, min_readings: int = MIN_READINGS) -> DataFrame:
@@ -60,9 +66,9 @@ def clipped_baselines(
     marked = join_lookup(values, long_series.select(*SERIES, "kept"), SERIES, ["value"], how="left")
     is_long = F.col("kept").isNotNull()
     long_values = materialize(marked.where(is_long).drop("kept"))
-    return _clip_gathered(marked.where(~is_long), min_readings, max_passes).unionByName(
-        _clip_spread(long_values, long_series, max_passes)
-    )
+    short = _clip_gathered(marked.where(~is_long), min_readings, max_passes)
+    long = _clip_spread(long_values, long_series, max_passes)
+    return short.unionByName(long.select(*short.columns))
 
 
 def _series_values(curated: DataFrame) -> DataFrame:
@@ -70,28 +76,22 @@ def _series_values(curated: DataFrame) -> DataFrame:
 
 
 def _moments(values: GroupedData) -> DataFrame:
+    lowest, highest = F.min("value"), F.max("value")
     return values.agg(
         F.count("*").alias("kept"),
         F.avg("value").alias("baseline_mean"),
-        _unless_constant(F.stddev_samp("value"), F.min("value"), F.max("value")),
-        F.min("value").alias("lowest"),
-        F.max("value").alias("highest"),
+        F.when(lowest == highest, 0.0).otherwise(F.stddev_samp("value")).alias("baseline_stddev"),
+        lowest.alias("lowest"),
+        highest.alias("highest"),
     )
 
 
-def _unless_constant(stddev: Column, lowest: Column, highest: Column) -> Column:
-    return F.when(lowest == highest, 0.0).otherwise(stddev).alias("baseline_stddev")
-
-
-def _is_outlier(value: Column, mean: Column, stddev: Column) -> Column:
-    return F.abs(value - mean) > DEVIATIONS * stddev + _SLACK
-
-
 def _clip_spread(values: DataFrame, moments: DataFrame, max_passes: int) -> DataFrame:
     """Clip series in place. What is kept is always a range, so only its ends need remembering."""
 
     def is_outlier(name: str) -> Column:
-        return _is_outlier(F.col(name), F.col("baseline_mean"), F.col("baseline_stddev"))
+        reach = DEVIATIONS * F.col("baseline_stddev") + _SLACK
+        return F.abs(F.col(name) - F.col("baseline_mean")) > reach
 
     has_outliers = is_outlier("lowest") | is_outlier("highest")
     stays = F.col("value").between(F.col("lowest"), F.col("highest")) & ~is_outlier("value")
@@ -103,64 +103,32 @@ def _clip_spread(values: DataFrame, moments: DataFrame, max_passes: int) -> Data
         kept = join_lookup(values, unsettled, SERIES, ["value"]).where(stays)
         measured = _moments(kept.groupBy(*SERIES, "readings")).withColumn("rounds", F.lit(done))
         state = materialize(state.where(~has_outliers).unionByName(measured))
-    return state.select(*_CLIPPED_COLUMNS)
+    return state
 
 
 def _clip_gathered(values: DataFrame, min_readings: int, max_passes: int) -> DataFrame:
     """Clip series that are known to be short, each as one array."""
+    schema = arrow_schema(_CLIPPED_SCHEMA)
+
+    # As closures, these two travel to the executors, which need not have the library installed.
+    def clip(series: np.ndarray) -> tuple[int, int, int, float, float]:
+        kept = series
+        for passes in range(max_passes + 1):
+            mean, stddev = kept.mean(), kept.std(ddof=1) if np.ptp(kept) else 0.0
+            outliers = np.abs(kept - mean) > DEVIATIONS * stddev + _SLACK
+            if passes == max_passes or not outliers.any():
+                break
+            kept = kept[~outliers]
+        return len(series), len(kept), passes, mean, stddev
+
+    def clip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            figures = zip(*(clip(series.values.to_numpy()) for series in batch["values"]))
+            yield pa.record_batch([*batch.select(SERIES).columns, *figures], schema=schema)
 
-    def inliers(kept: Column) -> Column:
-        return _with_moments(
-            kept, lambda mean, stddev: F.filter(kept, lambda v: ~_is_outlier(v, mean, stddev))
-        )
-
-    def clip_again(state: Column, _: Column) -> Column:
-        kept = state["kept"]
-        clipped = _pass_state(inliers(kept), F.size(kept), state["passes"] + 1)
-        return F.when(_is_settled(state), state).otherwise(clipped)
-
-    def summary(state: Column) -> Column:
-        kept = state["kept"]
-        return _with_moments(
-            kept,
-            lambda mean, stddev: F.struct(
-                F.size(kept).cast("long").alias("kept"),
-                (state["passes"] - _is_settled(state).cast("int")).alias("rounds"),
-                mean.alias("baseline_mean"),
-                _unless_constant(stddev, F.array_min(kept), F.array_max(kept)),
-            ),
-        )
-
-    start = _pass_state(F.col("values"), F.lit(-1), F.lit(0))
-    clipped = F.aggregate(F.array_repeat(F.lit(0), max_passes), start, clip_again, summary)
     return (
         values.groupBy(*SERIES)
-        .agg(F.count("*").alias("readings"), F.collect_list("value").alias("values"))
-        .where(F.col("readings") >= min_readings)
-        .select(*SERIES, "readings", F.inline(F.array(clipped)))
-    )
-
-
-def _pass_state(kept: Column, size_before: Column, passes: Column) -> Column:
-    return F.struct(kept.alias("kept"), size_before.alias("size_before"), passes.alias("passes"))
-
-
-def _is_settled(state: Column) -> Column:
-    return F.size(state["kept"]) == state["size_before"]
-
-
-def _with_moments(values: Column, use: Callable[[Column, Column], Column]) -> Column:
-    """Evaluate ``use`` on an array's mean and sample deviation, each summed only once."""
-    size = F.size(values)
-
-    def around(mean: Column) -> Column:
-        return F.aggregate(
-            values,
-            F.lit(0.0),
-            lambda squares, value: squares + (value - mean) * (value - mean),
-            lambda squares: use(mean, F.sqrt(squares / F.greatest(size - 1, F.lit(1)))),
-        )
-
-    return F.aggregate(
-        values, F.lit(0.0), lambda total, value: total + value, lambda total: around(total / size)
+        .agg(F.collect_list("value").alias("values"))
+        .where(F.size("values") >= min_readings)
+        .mapInArrow(clip_batches, _CLIPPED_SCHEMA)
     )

@@ -53,7 +53,7 @@ class ClimateClusters:
         return StoredTable(self.spark, f"{self.path}/centres", _CENTRE_COLUMNS)
 
     def fit(self, climates: DataFrame, clusters: int = 6) -> None:
-        """Find ``clusters`` groups, or one per distinct climate if there are fewer, and store them."""
+        """Find and store ``clusters`` groups, or one per distinct climate if there are fewer."""
         self.scaling.create(
             climates.agg(
                 F.count("*").alias("sources"),

@@ -60,7 +60,7 @@ def solve_cycle(moments: DataFrame) -> DataFrame:
 
 
 def fit_daily_cycles(curated: DataFrame, min_hours: int = 8) -> DataFrame:
-    """The cycle and its error for each varying series seen in at least ``min_hours`` hours of day."""
+    """Cycle and error of each varying series that was seen in ``min_hours`` hours of the day."""
     moments = cycle_moments(curated).where((F.col("hours") >= min_hours) & F.col("varies"))
     explained = (
         F.col("sin_coef") * F.col("cov_sin_value") + F.col("cos_coef") * F.col("cov_cos_value")

@@ -20,9 +20,9 @@ def learn_bands(payloads: DataFrame, slices: int | None = None) -> DataFrame:
     chooses if not given), each range is searched on its own, and one summary per range finds the
     bands that span several.
     """
-    is_example = F.col("sensor").isNotNull() & is_finite(F.col("value")) & F.col("anomaly").isNotNull()
     values = (
-        payloads.where(is_example)
+        payloads.dropna(subset=["sensor", "anomaly"])
+        .where(is_finite(F.col("value")))
         .groupBy("sensor", "value")
         .agg(F.count("*").alias("examples"), F.count_if(~F.col("anomaly")).alias("normal"))
         .withColumn("gain", 2 * F.col("normal") - F.col("examples"))
@@ -32,7 +32,10 @@ def learn_bands(payloads: DataFrame, slices: int | None = None) -> DataFrame:
     best = (
         _across_slices(_within_slices(sliced))
         .groupBy("sensor")
-        .agg(*(F.sum(name).alias(name) for name in ("examples", "normal")), F.max("band").alias("band"))
+        .agg(
+            *(F.sum(name).alias(name) for name in ("examples", "normal")),
+            F.max("band").alias("band"),
+        )
     )
     return best.select(
         "sensor",
@@ -73,7 +76,8 @@ def _across_slices(summaries: DataFrame) -> DataFrame:
     def shifted(name: str) -> Column:
         return _point(F.col("before") + F.col(f"{name}.total"), F.col(f"{name}.value"))
 
-    spanning = F.when(F.col("earlier_low").isNotNull(), _band(F.col("earlier_low"), shifted("high")))
+    earlier_low = F.col("earlier_low")
+    spanning = F.when(earlier_low.isNotNull(), _band(earlier_low, shifted("high")))
     return (
         summaries.withColumn("before", F.coalesce(F.sum("gain").over(earlier), F.lit(0)))
         .withColumn("earlier_low", F.min(shifted("low")).over(earlier))

@@ -1,4 +1,4 @@
-"""How long readings take from measurement to the topic. Wrong clocks show as negative or huge lags."""
+"""How long readings take to reach the topic. Wrong clocks show as negative or huge lags."""
 
 from __future__ import annotations
 

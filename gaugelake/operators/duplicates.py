@@ -80,7 +80,7 @@ def hot_and_cold_daily(hot: DataFrame, cold: DataFrame) -> DataFrame:
 
 
 def _copies_per_side(**sides: DataFrame) -> DataFrame:
-    """One row per reading of two tables, with its number of rows in each under that table's name."""
+    """One row per reading of two tables, with its copies in each under that table's name."""
     one, other = (
         rows.select(*STORED_IDENTITY, F.lit(index).alias("side"))
         for index, rows in enumerate(sides.values())

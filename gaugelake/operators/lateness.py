@@ -13,7 +13,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugelake.functions.clock import micros, micros_between, period_index, period_start, utc_date
+from gaugelake.functions.clock import (
+    SECOND,
+    micros,
+    micros_between,
+    period_index,
+    period_start,
+    utc_date,
+)
 from gaugelake.operators.ordering import with_running
 from gaugelake.operators.windows import (
     LATENESS,
@@ -34,11 +41,10 @@ def late_arrival_audit(
     readings: DataFrame, period: timedelta = TRIGGER, lateness: timedelta = LATENESS
 ) -> DataFrame:
     """Per sensor and date of arrival, the readings that are on time, late but kept, and dropped."""
+    ingestion_date = utc_date("ingestion_ts").alias("ingestion_date")
     arrivals = (
         readings.where(F.col("event_time").isNotNull())
-        .groupBy(
-            _batch(period), utc_date("ingestion_ts").alias("ingestion_date"), "sensor_type", "event_time"
-        )
+        .groupBy(_batch(period), ingestion_date, "sensor_type", "event_time")
         .agg(F.count("*").alias("copies"))
     )
     dropped = _is_closed(period_start("event_time", WINDOW), WINDOW + lateness)
@@ -72,8 +78,8 @@ def window_parts(readings: DataFrame, period: timedelta = TRIGGER) -> DataFrame:
 
 def lateness_tradeoff(parts: DataFrame, delay_seconds: Sequence[int] = DELAY_CHOICES) -> DataFrame:
     """For each allowed lateness, the readings, anomalies and windows of ``parts`` that it loses."""
-    overdue = micros_between("window_end", "seen")
-    too_short = F.filter(F.lit(list(delay_seconds)), lambda delay: overdue >= delay.cast("long") * 10**6)
+    delays, overdue = F.lit(list(delay_seconds)), micros_between("window_end", "seen")
+    too_short = F.filter(delays, lambda delay: overdue >= delay.cast("long") * micros(SECOND))
     losses = (
         parts.withColumn("delay_seconds", F.explode(too_short))
         .groupBy("delay_seconds")
@@ -83,7 +89,7 @@ def lateness_tradeoff(parts: DataFrame, delay_seconds: Sequence[int] = DELAY_CHO
             F.count_distinct("sensor_type", "window_start").alias("windows_affected"),
         )
     )
-    choices = parts.sparkSession.tvf.explode(F.lit(list(delay_seconds))).toDF("delay_seconds")
+    choices = parts.sparkSession.tvf.explode(delays).toDF("delay_seconds")
     return choices.join(losses, "delay_seconds", "left").fillna(0)
 
 

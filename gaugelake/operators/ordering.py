@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 MAX_PLACES = 1000
 
 
-def top_per_group(
-    rows: DataFrame, group: str, order: Sequence[Column], places: int
-) -> DataFrame:
+def top_per_group(rows: DataFrame, group: str, order: Sequence[Column], places: int) -> DataFrame:
     """Each group's first rows in ``order``, numbered from 1 in ``place``.
 
     A task passes on at most ``places`` rows per group, however large the group is.
@@ -39,8 +37,8 @@ def with_running(
 
     ``combine`` is ``F.sum``, ``F.min`` or ``F.max``. ``block`` cuts the order into consecutive
     pieces. A task scans one piece, starting from a row that carries the total of the pieces before
-    it, so only one row per piece is ever ordered across a whole group. Unless ``inclusive``, a row's
-    own value is left out.
+    it, so only one row per piece is ever ordered across a whole group. Unless ``inclusive``, a
+    row's own value is left out.
     """
     blocked = rows.withColumn("_block", block)
     earlier_blocks = (

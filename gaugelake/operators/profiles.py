@@ -20,7 +20,7 @@ def approximate_percentiles(
     fractions: Mapping[str, float],
     accuracy: int,
 ) -> DataFrame:
-    """Per group, ``readings`` and one column per fraction: a value within 1/accuracy of that rank."""
+    """Per group, ``readings`` and for each fraction a value within 1/accuracy of that rank."""
     estimates = F.percentile_approx(value, list(fractions.values()), accuracy)
     summary = rows.groupBy(*groups).agg(F.count("*").alias("readings"), estimates.alias("at"))
     named = (F.col("at")[index].alias(name) for index, name in enumerate(fractions))

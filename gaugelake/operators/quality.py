@@ -11,15 +11,15 @@ from gaugelake.functions.clock import micros, micros_between, utc_date
 from gaugelake.functions.measures import share_pct
 from gaugelake.operators.readings import assess_records, join_rules, valid_readings
 from gaugelake.operators.windows import LATENESS
-from gaugelake.rules import STANDARD_RULES, Rules
+from gaugelake.rules import STANDARD_RULES, Rules, sensor_names
 
 
 def classify_records(records: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """Add each record's ``reason``, its first fault or ``ok``, with its size and date of arrival."""
+    """Add each record's ``reason`` (its first fault or ``ok``), size and date of arrival."""
     reason = (
         F.when(~F.col("is_object"), "unparseable")
         .when(F.col("mistyped"), "bad_field")
-        .when(~F.col("sensor").isin([r.sensor for r in rules]).eqNullSafe(True), "unknown_sensor")
+        .when(~F.col("sensor").isin(sensor_names(rules)).eqNullSafe(True), "unknown_sensor")
         .when(~F.col("is_valid"), "out_of_range")
         .when(F.col("event_time").isNull(), "bad_timestamp")
         .otherwise("ok")
@@ -82,7 +82,7 @@ def unit_usage(records: DataFrame, rule_table: DataFrame) -> DataFrame:
 def source_scorecard(
     records: DataFrame, rules: Rules = STANDARD_RULES, max_delay: timedelta = LATENESS
 ) -> DataFrame:
-    """Per source: its records, those rejected, and its repeated, undated, late, anomalous readings."""
+    """Per source: records sent and rejected; repeated, undated, delayed and anomalous readings."""
     valid = F.col("is_valid")
     delayed = micros_between("event_time", "ingestion_ts") > micros(max_delay)
     # Copies of a valid reading share a row here; so do all of a source's rejected records.

@@ -6,16 +6,17 @@ into blocks of time, and only what touches a block's edge is compared across blo
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugelake.functions.clock import DAY, SECOND, floor_div, micros, micros_between, period_index
 
 SERIES = ("source", "sensor_type")
 
+_BLOCK_OF_SERIES = ("block", *SERIES)
+
 
 def placed_readings(curated: DataFrame) -> DataFrame:
     """The rows that have a place on some source's timeline."""
@@ -43,7 +44,7 @@ def reporting_gaps(curated: DataFrame, silence: timedelta = timedelta(hours=6))
 
 
 def stuck_runs(curated: DataFrame, min_instants: int = 6, block: timedelta = DAY) -> DataFrame:
-    """Runs of at least ``min_instants`` consecutive instants at which a sensor sent one same value."""
+    """Runs of at least ``min_instants`` consecutive instants at which a sensor sent one value."""
     instants = _instants(curated, F.col("value"))
     steady_value = F.when(F.col("min_value") == F.col("max_value"), F.col("min_value"))
     return _runs(instants, steady_value, block, min_instants=min_instants).select(
@@ -87,7 +88,7 @@ def _runs(
     max_pause: timedelta | None = None,
     min_instants: int = 1,
 ) -> DataFrame:
-    """The longest stretches of a series' consecutive instants that have one same non-null state."""
+    """The longest stretches of a series' consecutive instants that share one non-null state."""
     spans = instants.select(
         *SERIES,
         period_index("event_time", block).alias("block"),
@@ -97,42 +98,53 @@ def _runs(
         F.lit(1).alias("instants"),
         "min_value",
         "max_value",
-    )
-    in_block = Window.partitionBy(*SERIES, "block").orderBy("first")
-    spans = spans.withColumns(
+    ).withColumns(
         {
-            "opens": F.lag("first").over(in_block).isNull(),
-            "closes": F.lead("first").over(in_block).isNull(),
+            "opens": F.lag("first").over(_in_block()).isNull(),
+            "closes": F.lead("first").over(_in_block()).isNull(),
+            "continues": _continues(max_pause),
+            "next_state": F.lead("state").over(_in_block()),
         }
     )
-    pieces = _join_spans(spans, [*SERIES, "block"], F.lit(True), max_pause)
+    at_edge = F.col("opens") | F.col("closes")
+    wanted = F.col("state").isNotNull() & (F.col("instants") >= min_instants)
+    in_company = F.col("continues") | (F.col("state") == F.col("next_state"))
+    pieces = _join_spans(spans.where(at_edge | wanted | in_company))
 
     # A piece inside its block is already whole and stays there. The others meet per series, where
     # one that opens its block directly follows the one that closed the block before.
-    at_edge = F.col("opens") | F.col("closes")
-    wanted = F.col("state").isNotNull() & (F.col("instants") >= min_instants)
-    pieces = pieces.where(at_edge | wanted).withColumn("block", F.when(~at_edge, F.col("block")))
-    return _join_spans(pieces, [*SERIES, "block"], F.col("opens"), max_pause).where(wanted)
+    meeting = (
+        pieces.where(at_edge | wanted)
+        .withColumn("block", F.when(~at_edge, F.col("block")))
+        .withColumn("continues", F.col("opens") & _continues(max_pause))
+    )
+    return _join_spans(meeting).where(wanted)
 
 
-def _join_spans(
-    spans: DataFrame, group: Sequence[str], adjacent: Column, max_pause: timedelta | None
-) -> DataFrame:
-    """Join each span to the one before it if it is ``adjacent``, close enough and of equal state."""
-    in_order = Window.partitionBy(*group).orderBy("first")
-    continues = adjacent & F.col("state").eqNullSafe(F.lag("state").over(in_order))
-    if max_pause is not None:
-        pause = micros_between(F.lag("last").over(in_order), "first")
-        continues &= F.col("state").isNull() | (pause <= micros(max_pause))
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+def _in_block() -> WindowSpec:
+    return Window.partitionBy(*_BLOCK_OF_SERIES).orderBy("first")
+
+
+def _continues(max_pause: timedelta | None) -> Column:
+    """Whether a span has the state of the one before it, and follows it closely enough."""
+    same_state = F.col("state") == F.lag("state").over(_in_block())
+    if max_pause is None:
+        return same_state
+    pause = micros_between(F.lag("last").over(_in_block()), "first")
+    return same_state & (pause <= micros(max_pause))
+
+
+def _join_spans(spans: DataFrame) -> DataFrame:
+    """Join each span that ``continues`` to the one before it."""
+    so_far = _in_block().rowsBetween(Window.unboundedPreceding, 0)
+    greatest = ("last", "max_value", "state", "opens", "closes")
     return (
-        spans.withColumn("starts", F.when(continues, 0).otherwise(1))
-        .withColumn("run", F.sum("starts").over(so_far))
-        .groupBy(*group, "run")
+        spans.withColumn("run", F.sum(F.when(F.col("continues"), 0).otherwise(1)).over(so_far))
+        .groupBy(*_BLOCK_OF_SERIES, "run")
         .agg(
             F.min("first").alias("first"),
             F.min("min_value").alias("min_value"),
             F.sum("instants").alias("instants"),
-            *(F.max(name).alias(name) for name in ("last", "max_value", "state", "opens", "closes")),
+            *(F.max(name).alias(name) for name in greatest),
         )
     )

@@ -25,7 +25,7 @@ def curated_rows(readings: DataFrame, *extra: str) -> DataFrame:
 
 
 def raw_rows(readings: DataFrame) -> DataFrame:
-    """Valid readings as the raw zone stores them: payload, both times and verdict in one JSON text."""
+    """Valid readings as the raw zone stores them: payload, times and verdict in one JSON text."""
     line = F.struct(
         *payload_members(),
         F.col("ingestion_ts").alias("kafka_ts"),
@@ -37,7 +37,7 @@ def raw_rows(readings: DataFrame) -> DataFrame:
 
 
 def with_arrival_folder(lines: DataFrame) -> DataFrame:
-    """Add the UTC ``year``, ``month``, ``day`` and ``hour`` of arrival that raw lines are filed by."""
+    """Add the UTC date parts and ``hour`` of arrival that raw lines are filed by."""
     return lines.withColumns({**date_parts("ingestion_ts"), "hour": utc_hour("ingestion_ts")})
 
 

@@ -30,7 +30,7 @@ from gaugelake.streaming.runner import AVAILABLE_NOW, await_all
 
 RESTART_AT = datetime(2026, 5, 30, 12, tzinfo=UTC)
 
-_RUN_LOG_COLUMNS = {"run_no": "int", "zone": "string", "stored_rows": "bigint", "readings": "bigint"}
+_RUN_COLUMNS = {"run_no": "int", "zone": "string", "stored_rows": "bigint", "readings": "bigint"}
 
 
 def three_zone_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def three_zone_restart(
     """Run the ingest job before ``restart_at``, after it, and with nothing new; count each time."""
     lake = empty_lake(spark)
     deliveries = _split_topic(spark, tables_dir, restart_at, lake.root)
-    run_log = StoredTable(spark, f"{lake.root}/reports/zone_sizes", _RUN_LOG_COLUMNS)
+    run_log = StoredTable(spark, f"{lake.root}/reports/zone_sizes", _RUN_COLUMNS)
     for run_no in (1, 2, 3):
         deliveries.release(run_no)
         run_ingest(deliveries.topic, lake.root, checkpoints(lake), AVAILABLE_NOW)

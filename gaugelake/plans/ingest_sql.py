@@ -53,7 +53,8 @@ SELECT {WINDOW_FIGURES}, {WINDOW_DATE_PARTS} FROM dated WHERE window_end <= {WAT
 
 THREE_ZONE_RESTART = f"""
 WITH {VALID}, arrived AS (
-    SELECT sensor, event_time, time_bucket(INTERVAL 5 MINUTE, event_time) + INTERVAL 7 MINUTE AS due,
+    SELECT sensor, event_time,
+        time_bucket(INTERVAL 5 MINUTE, event_time) + INTERVAL 7 MINUTE AS due,
         if(ingestion_ts < TIMESTAMP '2026-05-30 12:00:00', 1, 2) AS arrival_run
     FROM valid
 ), runs AS (

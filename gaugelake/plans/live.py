@@ -11,6 +11,7 @@ from gaugelake.plans.workspace import AT_ONCE, empty_lake, replay, running, stre
 from gaugelake.sources.deliveries import Deliveries
 from gaugelake.sources.exports import Exports
 from gaugelake.sources.lake import WINDOW_COLUMNS, Lake
+from gaugelake.sources.literals import literal_table
 from gaugelake.streaming import monitors
 from gaugelake.streaming.live_tables import LatestState, LiveWindows
 from gaugelake.streaming.progress import REPORT_SCHEMA, WatchedAverages
@@ -45,7 +46,7 @@ def latest_state_stream(
 def live_trigger_windows(
     spark: SparkSession, tables_dir: str, period: timedelta = BATCH_PERIOD, trigger: str = AT_ONCE
 ) -> DataFrame:
-    """Replay the topic through the standing five-minute job, and return its report on each batch."""
+    """Replay the topic through the standing five-minute job; return its report on each batch."""
     lake = empty_lake(spark)
     deliveries, readings = _replayed_readings(tables_dir, period, lake)
     job = WatchedAverages(readings, lake, stream_run(lake, trigger))
@@ -54,7 +55,7 @@ def live_trigger_windows(
         for _ in deliveries.release_each():
             job.query.processAllAvailable()
             batch_reports += job.new_reports()
-    return spark.createDataFrame(batch_reports, REPORT_SCHEMA)
+    return literal_table(spark, batch_reports, REPORT_SCHEMA)
 
 
 def sliding_averages_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -47,7 +47,8 @@ def duplicate_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zone_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The readings that the raw or the curated zone lost or stored twice, per sensor and date."""
     tables = Exports(spark, tables_dir)
-    return duplicates.reconcile_zones(zones.readable_raw_lines(tables.raw_lines()), tables.history())
+    raw_readings = zones.readable_raw_lines(tables.raw_lines())
+    return duplicates.reconcile_zones(raw_readings, tables.history())
 
 
 def stuck_sensor_runs(spark: SparkSession, tables_dir: str) -> DataFrame:

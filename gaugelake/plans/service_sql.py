@@ -26,7 +26,8 @@ _DAYS = f"""{HISTORY}, days AS (
 
 _ANOMALIES = f"""{HISTORY}, anomalies AS (
     SELECT *,
-        row_number() OVER (PARTITION BY sensor_type ORDER BY event_time DESC, value DESC)::INT AS place
+        row_number() OVER (PARTITION BY sensor_type ORDER BY event_time DESC, value DESC)::INT
+            AS place
     FROM history WHERE sensor_type IN {SENSORS} AND is_anomaly AND event_time IS NOT NULL
 )"""
 

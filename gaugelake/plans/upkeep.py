@@ -33,7 +33,8 @@ def lake_folder_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the history as a zone, and list every folder with its rows, time span and files."""
     zone = lake_with_history(Exports(spark, tables_dir)).curated_domains
     shown = ("row_count", "first_event", "last_event", "data_files", "data_bytes")
-    return compaction.folder_inventory(zone.read(), zone.partition_by).select(*zone.partition_by, *shown)
+    inventory = compaction.folder_inventory(zone.read(), zone.partition_by)
+    return inventory.select(*zone.partition_by, *shown)
 
 
 def anomaly_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from gaugelake.plans.shared_sql import ARRIVAL, DATE_PARTS, HISTORY, RAW, READIN
 _NOT_STORED = """NOT EXISTS (
     SELECT 1 FROM history h
     WHERE h.sensor_type = n.sensor_type AND h.value = n.value
-        AND h.source IS NOT DISTINCT FROM n.source AND h.event_time IS NOT DISTINCT FROM n.event_time
+        AND h.source IS NOT DISTINCT FROM n.source
+        AND h.event_time IS NOT DISTINCT FROM n.event_time
 )"""
 _SAME_READING = "PARTITION BY sensor_type, source, event_time, value"
 
@@ -54,7 +55,8 @@ QUALIFY row_number() OVER ({_SAME_READING} ORDER BY ingestion_ts, raw_json) = 1
 ARCHIVE_REFLAG = f"""
 WITH {HISTORY}, judged AS (
     SELECT h.*, NOT coalesce(value BETWEEN valid_min AND valid_max, false) AS is_corrupt,
-        if(is_corrupt, h.is_anomaly, coalesce(value < anomaly_below OR value > anomaly_above, false))
+        if(is_corrupt, h.is_anomaly,
+            coalesce(value < anomaly_below OR value > anomaly_above, false))
             AS flag
     FROM history h LEFT JOIN sensor_rules r ON r.sensor = h.sensor_type
 )

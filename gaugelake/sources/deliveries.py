@@ -19,7 +19,8 @@ class Deliveries:
     def __init__(self, records: DataFrame, number: Column, path: str) -> None:
         root = Location(records.sparkSession, path)
         self._held, self._released = root / "held", root / "released"
-        records.withColumn("delivery", number).write.partitionBy("delivery").parquet(self._held.path)
+        numbered = records.withColumn("delivery", number)
+        numbered.write.partitionBy("delivery").parquet(self._held.path)
         self._released.make_folder()
         self.topic = FolderTopic(records.sparkSession, self._released.path)
 

@@ -50,8 +50,8 @@ class Exports:
 
     def topic(self, spread: bool = True) -> FolderTopic:
         """What the topic still holds. Jobs that decode no payloads have no need to ``spread``."""
-        path = self._path("topic_records")
-        return FolderTopic(self.spark, path, self._decoding_tasks(path) if spread else None)
+        tasks = self._decoding_tasks("topic_records") if spread else None
+        return FolderTopic(self.spark, self._path("topic_records"), tasks)
 
     def records(self, spread: bool = True) -> DataFrame:
         """The topic's records as a table."""
@@ -63,9 +63,8 @@ class Exports:
 
     def raw_lines(self, spread: bool = True) -> DataFrame:
         """The raw zone's last days."""
-        name = "archived_raw_lines"
-        tasks = self._decoding_tasks(self._path(name)) if spread else None
-        return spread_by_arrival(self._read(name), tasks)
+        tasks = self._decoding_tasks("archived_raw_lines") if spread else None
+        return spread_by_arrival(self._read("archived_raw_lines"), tasks)
 
     def commits(self) -> DataFrame:
         """The log of topic positions that the zones' writers saved."""
@@ -73,7 +72,8 @@ class Exports:
 
     def posts(self) -> DataFrame:
         """Readings posted to the service, unchecked."""
-        return self._read("reading_posts")
+        posts, tasks = self._read("reading_posts"), self._decoding_tasks("reading_posts")
+        return posts.repartition(tasks, "request_id") if tasks else posts
 
     def requests(self) -> DataFrame:
         """Reads asked of the service, unchecked."""
@@ -89,9 +89,9 @@ class Exports:
     def _read(self, name: str) -> DataFrame:
         return read_export(self.spark, name, self._path(name))
 
-    def _decoding_tasks(self, path: str) -> int | None:
+    def _decoding_tasks(self, name: str) -> int | None:
         """How many tasks to decode a small table in; none if the scan has enough by itself."""
-        size = Location(self.spark, path).size()
+        size = Location(self.spark, self._path(name)).size()
         wanted = min(self.spark.sparkContext.defaultParallelism, size // _JSON_BYTES_PER_TASK)
         scan_tasks = max(1, size // _SMALLEST_SPLIT_BYTES)
         return wanted if wanted >= 2 * scan_tasks else None

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugelake.rules import Rules, SensorRule
 from gaugelake.sources.csv_folder import read_csv
 from gaugelake.sources.exports import SCHEMAS, read_export
+from gaugelake.sources.literals import literal_table
 
 # Listed rules become the branches of one expression. Beyond this many, join the table instead.
 MAX_LISTED_RULES = 200
@@ -23,7 +24,7 @@ def read_rule_table(spark: SparkSession, path: str) -> DataFrame:
 
 def rules_as_table(spark: SparkSession, rules: Rules) -> DataFrame:
     """One row per rule."""
-    return spark.createDataFrame(list(map(astuple, rules)), SCHEMAS["sensor_rules"])
+    return literal_table(spark, map(astuple, rules), SCHEMAS["sensor_rules"])
 
 
 def listed_rules(rule_table: DataFrame) -> list[SensorRule]:

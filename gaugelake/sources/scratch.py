@@ -9,8 +9,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugelake.session import session_settings
 from gaugelake.sources.storage import Location
 
+# Otherwise a cached aggregate keeps every shuffle partition, however few rows it has.
+_CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def shared_root(spark: SparkSession) -> Location:
     """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
@@ -30,7 +34,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a shared table that outlives executors but not the application."""
+    """Compute ``rows`` once, into a shared table that outlives executors, not the application."""
     spark = rows.sparkSession
     path = new_folder(spark, "intermediate")
     rows.write.parquet(path)
@@ -41,7 +45,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the actions inside a ``with`` block."""
-    rows.persist()
+    with session_settings(rows.sparkSession, _CACHE_SETTINGS):
+        rows.persist()
     try:
         yield rows
     finally:

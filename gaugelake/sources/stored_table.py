@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from urllib.parse import unquote
 
@@ -41,7 +41,7 @@ class StoredTable:
     columns: Mapping[str, str]
     partition_by: tuple[str, ...] = ()
     format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=lambda: {"compression": "snappy"})
+    write_options: Mapping[str, str] = field(default_factory=lambda: {"compression": "snappy"})
 
     @classmethod
     def for_rows(cls, rows: DataFrame, path: str, *partition_by: str) -> StoredTable:
@@ -85,23 +85,25 @@ class StoredTable:
         """All rows, with folder names restored as typed columns; none if nothing was written."""
         return self._load([self.location])
 
-    def read_folders(self, folders: Sequence[Folder]) -> DataFrame:
+    def read_folders(self, folders: Iterable[Folder]) -> DataFrame:
         """The rows of some innermost folders. The rest of the table is not even listed."""
         if self.has_sink_log():
             names = ["/".join(value or "" for value in folder) for folder in folders]
             return self.read().where(self.folder_name().isin(names))
         return self._load([self._locate(folder) for folder in folders])
 
-    def read_folders_of(self, rows: DataFrame) -> DataFrame:
-        """The content of just those folders that ``rows`` belong in.
-
-        Only the names of the folders are collected. A stream's batch has a session of its own, so
-        the folders are read in the session of ``rows``.
-        """
-        table = replace(self, spark=rows.sparkSession)
+    def rows_per_folder(self, rows: DataFrame) -> dict[Folder, int]:
+        """The folders that ``rows`` belong in, with the number of rows for each."""
         values = (F.nullif(F.col(name).cast("string"), F.lit("")) for name in self.partition_by)
-        folders = [] if self.is_empty() else rows.select(*values).distinct().collect()
-        return table.read_folders(folders)
+        sizes = rows.groupBy(*self.partition_by).count().select("count", *values)
+        return {tuple(folder): size for size, *folder in sizes.collect()}
+
+    def read_folders_of(self, rows: DataFrame) -> DataFrame:
+        """The content of just those folders that ``rows`` belong in."""
+        folders = () if self.is_empty() else self.rows_per_folder(rows)
+        # A stream's batch has a session of its own, whose settings can change without disturbing
+        # other streams.
+        return replace(self, spark=rows.sparkSession).read_folders(folders)
 
     def values_below(self, folder: Folder = ()) -> list[str]:
         """The values other than null that name the folders one level below ``folder``."""
@@ -162,7 +164,7 @@ class StoredTable:
         paths = [place.path.replace("}", r"\}") for place in locations if place.exists()]
         if not paths:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.spark.read.format(self.format).options(**self.options).schema(self.schema)
+        reader = self.spark.read.format(self.format).schema(self.schema)
         return reader.load(paths, basePath=self.path).select(*self.columns)
 
     def _writer(self, rows: DataFrame, arranged: bool) -> DataFrameWriter:
@@ -170,5 +172,5 @@ class StoredTable:
         if self.partition_by and not arranged:
             # One task per folder, except that adaptive execution splits the large folders.
             rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.format(self.format).options(**self.options)
+        writer = rows.write.format(self.format).options(**self.write_options)
         return writer.partitionBy(*self.partition_by)

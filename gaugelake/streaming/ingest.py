@@ -70,6 +70,6 @@ def run_ingest(
     rules: Rules = STANDARD_RULES,
     shared: bool = False,
 ) -> None:
-    """Fill all three zones under ``lake_root``, resuming from ``checkpoint_root`` if it was used."""
+    """Fill all three zones under ``lake_root``, resuming from any checkpoints that there are."""
     lake = Lake(source.spark, lake_root)
     Ingest(source, lake, StreamRun(checkpoint_root, trigger), rules, shared).run_all()

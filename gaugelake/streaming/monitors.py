@@ -55,7 +55,7 @@ def start_alerts(
 def start_deviations(
     readings: DataFrame, history: DataFrame, lake: Lake, run: StreamRun
 ) -> Monitor:
-    """Store the readings that are unusual for their source. ``history`` is read once, at the start."""
+    """Store the readings that are unusual for their source by ``history``, as read at the start."""
     deviations = deviating_readings(readings, materialize(plain_baselines(history)))
     return _start(deviations, "event_time", lake.use_case("baseline_deviations"), run)
 

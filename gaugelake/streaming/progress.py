@@ -22,20 +22,23 @@ REPORT_SCHEMA = (
 )
 
 # Spark counts the rows that it drops only after combining them, so the job counts the readings per
-# window itself. The counts are exact while a batch touches no more windows than a year has.
+# window itself. The counts are exact while a batch touches fewer windows than this, about a year's.
 _TRACKED_WINDOWS = 110_000
 _METRICS = "arrivals"
 
 
 class BatchReport(NamedTuple):
-    """What one batch did: of its valid ``readings``, ``dropped_late`` were for closed windows."""
+    """What one batch did: of its valid ``readings``, ``dropped_late`` were for closed windows.
+
+    That number is left out rather than estimated if the batch touched too many windows to count.
+    """
 
     batch_id: int
     started_at: datetime
     duration_ms: int
     records: int
     readings: int
-    dropped_late: int
+    dropped_late: int | None
     open_windows: int
     watermark: datetime
 
@@ -75,20 +78,22 @@ class WatchedAverages:
 
 def _report(progress: StreamingQueryProgress) -> BatchReport:
     watermark = datetime.fromisoformat(progress.eventTime["watermark"])
-    first_open_window = watermark.timestamp() // windows.WINDOW.total_seconds()
     arrivals = progress.observedMetrics[_METRICS]
-    per_window = json.loads(arrivals.per_window or "[]")
     return BatchReport(
         batch_id=progress.batchId,
         started_at=datetime.fromisoformat(progress.timestamp),
         duration_ms=progress.batchDuration,
         records=progress.numInputRows,
         readings=arrivals.readings,
-        dropped_late=sum(
-            window["count"]
-            for window in per_window
-            if "item" in window and window["item"] < first_open_window
-        ),
+        dropped_late=_in_closed_windows(json.loads(arrivals.per_window or "[]"), watermark),
         open_windows=progress.stateOperators[0].numRowsTotal,
         watermark=watermark,
     )
+
+
+def _in_closed_windows(per_window: list[dict[str, int]], watermark: datetime) -> int | None:
+    if len(per_window) >= _TRACKED_WINDOWS:
+        return None
+    first_open = watermark.timestamp() // windows.WINDOW.total_seconds()
+    dated = (window for window in per_window if "item" in window)
+    return sum(window["count"] for window in dated if window["item"] < first_open)

@@ -27,13 +27,11 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
-# On a mounted disk a plain rename is atomic, while the default manager starts processes for each.
-_LOCAL_DISK_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing"
-        ".FileSystemBasedCheckpointFileManager"
-    )
-}
+_STATE_STORES = "spark.sql.shuffle.partitions"
+_FILE_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
+_PLAIN_RENAMES = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
 
 
 @dataclass(frozen=True)
@@ -75,7 +73,7 @@ def start_append(
 
         return start_batches(rows, append, run)
     writer = rows.select(*table.columns).writeStream.format(table.format).outputMode("append")
-    writer = writer.options(path=table.path, **table.options).partitionBy(*table.partition_by)
+    writer = writer.options(path=table.path, **table.write_options).partitionBy(*table.partition_by)
     return _start(rows.sparkSession, writer, run)
 
 
@@ -99,7 +97,7 @@ def start_upsert(
 def start_batches(
     rows: DataFrame, handle: Callable[[DataFrame, str], None], run: StreamRun
 ) -> StreamingQuery:
-    """Call ``handle`` with each batch and a label that comes again only if that batch is retried."""
+    """Call ``handle`` with each batch and a label that comes again only with a retry."""
 
     def handle_labelled(batch: DataFrame, number: int) -> None:
         # The query id lives in the checkpoint, so a new checkpoint never reuses an old label.
@@ -132,10 +130,13 @@ def _start(spark: SparkSession, writer: DataStreamWriter, run: StreamRun) -> Str
 
 
 def _single_machine_settings(spark: SparkSession, run: StreamRun) -> dict[str, str]:
-    """On a single machine, keep no more state stores than there are cores to commit them."""
+    """Cut the fixed cost of a batch where there is no cluster."""
     context = spark.sparkContext
     if not context.master.startswith("local"):
         return {}
-    key = "spark.sql.shuffle.partitions"
-    stores = {key: str(min(int(spark.conf.get(key)), context.defaultParallelism))}
-    return stores | _LOCAL_DISK_SETTINGS if Location(spark, run.checkpoint).is_local() else stores
+    stores = min(int(spark.conf.get(_STATE_STORES)), context.defaultParallelism)
+    settings = {_STATE_STORES: str(stores)}
+    if Location(spark, run.checkpoint).is_local():
+        # A plain rename is atomic on a mounted disk; the default manager starts processes for each.
+        settings[_FILE_MANAGER] = spark.conf.get(_FILE_MANAGER, _PLAIN_RENAMES)
+    return settings

@@ -7,15 +7,13 @@ from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from gaugelake.functions.clock import date_parts
 from gaugelake.operators.readings import valid_readings
 from gaugelake.sources.exports import SCHEMAS
+from gaugelake.sources.literals import arrow_table, literal_table
 from gaugelake.sources.topic import RECORD_SCHEMA, FolderTopic
 
 START = datetime(2026, 5, 27, 8, tzinfo=UTC)
@@ -45,14 +43,10 @@ def reading(
     return sensor, value, "C", None if minute is None else at(minute), flag, source
 
 
-def table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
-    """A table of literal rows."""
-    return spark.createDataFrame(_arrow(rows, schema))
-
-
 def curated(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Rows made by ``reading``, with their date parts."""
-    return table(spark, rows, SCHEMAS["archived_readings"]).withColumns(date_parts("event_time"))
+    readings = literal_table(spark, rows, SCHEMAS["archived_readings"])
+    return readings.withColumns(date_parts("event_time"))
 
 
 def data_files(path: str) -> dict[str, bytes]:
@@ -83,7 +77,7 @@ class Feed:
         ]
         file = Path(self.topic.path, f"{self.next_offset}.parquet")
         unfinished = file.with_name(f"_{file.name}")
-        pq.write_table(_arrow(records, RECORD_SCHEMA), unfinished)
+        pq.write_table(arrow_table(records, RECORD_SCHEMA), unfinished)
         unfinished.rename(file)
         self.next_offset += len(records)
         return self.topic.read()
@@ -97,8 +91,3 @@ def _key_and_value(sent: dict | bytes | None) -> tuple[bytes | None, bytes | Non
     if isinstance(sent, dict):
         return sent["sensor"].encode(), json.dumps(sent).encode()
     return None, sent
-
-
-def _arrow(rows: Iterable[tuple], schema: str) -> pa.Table:
-    fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)

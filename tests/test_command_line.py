@@ -12,7 +12,8 @@ from gaugelake.cli import main
 from gaugelake.plans.catalogue import PLANS
 from gaugelake.sources.exports import SCHEMAS
 from gaugelake.sources.lake import Lake
-from tests.builders import START, curated, data_folders, payload, reading, table
+from gaugelake.sources.literals import literal_table
+from tests.builders import START, curated, data_folders, payload, reading
 from tests.comparing import rows_of
 
 RULES_WITH_CO2 = """sensor,unit,valid_min,valid_max,anomaly_below,anomaly_above
@@ -125,7 +126,7 @@ def test_rewrites_go_to_a_new_lake(spark, gaugelake, feed, lake, tmp_path):
 def test_posts_and_history_are_published(spark, gaugelake, feed, lake, tmp_path):
     # The bodies are made up.
     posts = [(1, START, '{"sensor": "humidity", "value": 50}'), (2, START, "{}")]
-    table(spark, posts, SCHEMAS["reading_posts"]).write.parquet(str(tmp_path / "posts"))
+    literal_table(spark, posts, SCHEMAS["reading_posts"]).write.parquet(str(tmp_path / "posts"))
     shown = gaugelake("publish TOPIC", tmp_path / "posts")
     assert "accepted" in shown and "invalid_body" in shown
     lake.curated.create(curated(spark, [reading()]))

@@ -20,8 +20,9 @@ from gaugelake.operators.readings import (
 from gaugelake.rules import STANDARD_RULES
 from gaugelake.sources.exports import Exports
 from gaugelake.sources.lake import READING_COLUMNS
+from gaugelake.sources.literals import literal_table
 from gaugelake.sources.rule_table import rules_as_table
-from tests.builders import START, payload, table
+from tests.builders import START, payload
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -122,7 +123,7 @@ def test_encoded_records_decode_to_what_was_encoded(spark):
         ("é", -math.inf, " ", 2**63 - 1, "", False),
     ]
     schema = "a string, b double, c string, d bigint, e string, f boolean"
-    records = encode_records(table(spark, sent, schema).toDF(*PAYLOAD_COLUMNS))
+    records = encode_records(literal_table(spark, sent, schema).toDF(*PAYLOAD_COLUMNS))
     assert_same_rows(
         rows_of(decode_records(records), "record_key", *PAYLOAD_COLUMNS),
         [(row[0].encode(), *row) for row in sent],
@@ -137,13 +138,13 @@ def test_rule_table_and_listed_rules_agree(spark, awkward_tables):
 
 def test_iso_text_shows_a_fraction_only_if_there_is_one(spark):
     instants = [START, START.replace(microsecond=1000), datetime(1969, 12, 31, 23, 59, 59, 5, UTC)]
-    texts = table(spark, [(instant,) for instant in instants], "t timestamp").select(iso_text("t"))
+    texts = literal_table(spark, zip(instants), "t timestamp").select(iso_text("t"))
     assert rows_of(texts) == sorted((t.replace(tzinfo=None).isoformat(),) for t in instants)
 
 
 def test_iso_text_is_read_only_with_its_zone(spark):
     texts = ["2026-05-27T08:00:00.000Z", "2026-05-27T10:00:00.000+02:00"]
     texts += ["2026-05-27T08:00:00.000", "2026-13-27T08:00:00.000Z", "now"]
-    rows = table(spark, enumerate(texts), "n int, text string")
+    rows = literal_table(spark, enumerate(texts), "n int, text string")
     instants = rows_of(rows.select("n", from_iso_text(F.col("text"))))
     assert [instant for _, instant in instants] == [START, START, None, None, None]

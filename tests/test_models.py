@@ -13,7 +13,8 @@ from gaugelake.models.forecast import HourlyForecast
 from gaugelake.plans import learning, learning_sql
 from gaugelake.rules import TEMPERATURE
 from gaugelake.sources.exports import Exports
-from tests.builders import at, curated, reading, table
+from gaugelake.sources.literals import literal_table
+from tests.builders import at, curated, reading
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 CLIMATE_SCHEMA = "source string, " + ", ".join(f"{feature} double" for feature in FEATURES)
@@ -46,7 +47,7 @@ def cycles_by_brute_force(history):
         if len({time.hour for time in times}) < 8 or len(set(values)) == 1:
             continue
         midnights = (time.replace(hour=0, minute=0, second=0, microsecond=0) for time in times)
-        seconds = np.array([(time - start).total_seconds() for time, start in zip(times, midnights)])
+        seconds = np.array([(time - day).total_seconds() for time, day in zip(times, midnights)])
         angle = 2 * np.pi * seconds / 86_400
         terms = np.column_stack([np.ones_like(angle), np.sin(angle), np.cos(angle)])
         fit = np.linalg.lstsq(terms, values, rcond=None)[0]
@@ -77,7 +78,7 @@ def test_long_series_are_clipped_like_short_ones(spark, max_gathered):
         "constant": [0.1] * 30,
         "too short": [20.0] * 29,
     }
-    rows = [reading(None, value, source=name) for name, values in series.items() for value in values]
+    rows = [reading(None, value, source=name) for name in series for value in series[name]]
     history = curated(spark, rows)
     clipped = baselines.clipped_baselines(history, max_gathered=max_gathered)
     assert_same_rows(rows_of(clipped), clipped_by_brute_force(history))
@@ -103,8 +104,8 @@ def test_clusters_are_tight_and_repeatable(spark, larger_tables):
 
 def test_few_climates_get_a_cluster_each_and_a_new_source_joins_the_nearest(spark, tmp_path):
     known = [("a", 20.0, 50.0, 1000.0), ("b", 20.0, 50.0, 1000.0), ("c", 30.0, 80.0, 1000.0)]
-    ClimateClusters(spark, str(tmp_path)).fit(table(spark, known, CLIMATE_SCHEMA))
-    climates = table(spark, [*known, ("new", 29.0, 75.0, 990.0)], CLIMATE_SCHEMA)
+    ClimateClusters(spark, str(tmp_path)).fit(literal_table(spark, known, CLIMATE_SCHEMA))
+    climates = literal_table(spark, [*known, ("new", 29.0, 75.0, 990.0)], CLIMATE_SCHEMA)
     assigned = ClimateClusters(spark, str(tmp_path)).assign(climates)
     assert rows_of(assigned, "source", "cluster") == [("a", 0), ("b", 0), ("c", 1), ("new", 1)]
 
@@ -129,5 +130,6 @@ def test_forecast_ignores_later_rows_and_covers_unknown_sources(spark, tmp_path)
     rows = [reading(-60, 20.0, source="a"), reading(-60, 30.0, source="b")]
     model = HourlyForecast(spark, str(tmp_path), TEMPERATURE)
     model.fit(curated(spark, [*rows, reading(0, 45.0, source="a")]), before=at(0))
-    hours = table(spark, [("a", at(0)), ("new", at(0))], "source string, hour_start timestamp")
-    assert_same_rows(rows_of(model.predict(hours), "source", "forecast"), [("a", 20.0), ("new", 25.0)])
+    hours = [("a", at(0)), ("new", at(0))]
+    forecasts = model.predict(literal_table(spark, hours, "source string, hour_start timestamp"))
+    assert_same_rows(rows_of(forecasts, "source", "forecast"), [("a", 20.0), ("new", 25.0)])

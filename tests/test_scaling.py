@@ -18,7 +18,8 @@ from gaugelake.operators.readings import decode_records, valid_readings
 from gaugelake.plans import analytics_sql, learning_sql, quality_sql, topic_sql
 from gaugelake.session import session_settings
 from gaugelake.sources.exports import Exports
-from tests.builders import MINUTES_PER_DAY, curated, reading, table
+from gaugelake.sources.literals import literal_table
+from tests.builders import MINUTES_PER_DAY, curated, reading
 from tests.comparing import assert_matches_sql, rows_of
 
 
@@ -64,7 +65,7 @@ def test_newest_rows_are_filtered_in_the_scan_and_cut_before_the_shuffle(awkward
 def test_lookup_too_large_to_broadcast_spreads_a_hot_key(spark, plan_text):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 100)
     rows = spark.range(9000).withColumn("key", key)
-    lookup = table(spark, [(n, f"name {n}") for n in range(90)], "key bigint, name string")
+    lookup = literal_table(spark, [(n, f"name {n}") for n in range(90)], "key bigint, name string")
     unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     with session_settings(spark, unaided):
         broadcast = join_lookup(rows, lookup, ["key"], ["id"], "left")
@@ -83,11 +84,14 @@ def test_large_folder_is_written_by_several_tasks(spark, lake):
     assert len(lake.curated.read().inputFiles()) > 1
 
 
-def test_batch_too_large_to_broadcast_finds_the_same_absent_rows(spark, lake, monkeypatch):
-    lake.curated.create(curated(spark, [reading(0), reading(None, source=None)]))
-    candidates = curated(spark, [reading(0), reading(None, source=None), reading(1), reading(1)])
-    monkeypatch.setattr(inserts, "MAX_SIFTING_ROWS", 3)
+@pytest.mark.parametrize(("limit", "sifted"), [(4, True), (3, False)])
+def test_only_a_small_batch_is_broadcast(spark, lake, monkeypatch, plan_text, limit, sifted):
+    known = [reading(0), reading(None, source=None)]
+    lake.curated.create(curated(spark, known + [reading(minute) for minute in range(2, 20)]))
+    candidates = curated(spark, [*known, reading(1), reading(1)])
+    monkeypatch.setattr(inserts, "MAX_SIFTING_ROWS", limit)
     absent = inserts.find_absent(lake.curated, candidates, STORED_IDENTITY)
+    assert ("Broadcast" in plan_text(absent)) == sifted
     assert rows_of(absent) == rows_of(curated(spark, [reading(1)]))
 
 

@@ -10,9 +10,10 @@ from gaugelake.jobs import publishing, service
 from gaugelake.operators.posts import validate_posts
 from gaugelake.operators.request_log import validate_requests
 from gaugelake.sources.exports import SCHEMAS
+from gaugelake.sources.literals import literal_table
 from gaugelake.streaming.ingest import Ingest
 from gaugelake.streaming.runner import await_all
-from tests.builders import MINUTES_PER_DAY, START, curated, payload, reading, table
+from tests.builders import MINUTES_PER_DAY, START, curated, payload, reading
 from tests.comparing import rows_of
 
 
@@ -94,14 +95,15 @@ def test_post_gets_its_first_fault_or_its_number(spark):
         '{"sensor": "humidity", "value": "+INF"}': ("accepted", float("inf")),
     }
     rows = [(number, START, body) for number, body in enumerate(outcomes)]
-    checked = rows_of(validate_posts(table(spark, rows, SCHEMAS["reading_posts"])))
+    checked = rows_of(validate_posts(literal_table(spark, rows, SCHEMAS["reading_posts"])))
     assert [(outcome, value) for _, outcome, _, value in checked] == list(outcomes.values())
 
 
 def test_receipts_cover_posts_and_no_other_records(spark, feed):
     feed.send(payload())
     post = (7, START, '{"sensor": "humidity", "value": "50", "source": "ignored"}')
-    publishing.publish_posts(table(spark, [post, post], SCHEMAS["reading_posts"]), feed.topic)
+    logged_twice = literal_table(spark, [post, post], SCHEMAS["reading_posts"])
+    publishing.publish_posts(logged_twice, feed.topic)
     assert rows_of(publishing.post_receipts(feed.topic), "request_id", "record_key", "payload") == [
         (
             7,
@@ -125,5 +127,5 @@ def test_logged_request_gets_its_first_fault_or_its_row_limit(spark):
         ("anomalies", "humidity", "abc", None): ("ok", 10),
     }
     rows = [(number, START, *request) for number, request in enumerate(outcomes)]
-    checked = rows_of(validate_requests(table(spark, rows, SCHEMAS["read_requests"])))
+    checked = rows_of(validate_requests(literal_table(spark, rows, SCHEMAS["read_requests"])))
     assert [row[1:] for row in checked] == list(outcomes.values())

@@ -12,10 +12,11 @@ from gaugelake.session import session_settings
 from gaugelake.sources import topic
 from gaugelake.sources.csv_folder import export_csv, write_csv
 from gaugelake.sources.journal import Journal
+from gaugelake.sources.literals import literal_table
 from gaugelake.sources.scratch import materialize
 from gaugelake.sources.storage import Location
 from gaugelake.sources.stored_table import StoredTable
-from tests.builders import START, data_files, table
+from tests.builders import START, data_files
 from tests.comparing import rows_of
 from tests.crashes import crash_in
 
@@ -26,7 +27,7 @@ def totals(spark, tmp_path):
 
 
 def counts(spark, **by_key):
-    return table(spark, by_key.items(), "key string, n bigint")
+    return literal_table(spark, by_key.items(), "key string, n bigint")
 
 
 def add_up(stored, changes):
@@ -35,7 +36,7 @@ def add_up(stored, changes):
 
 def test_folders_are_found_whatever_their_values_hold(spark, totals):
     keys = [None, "007", "a/b=c% é", "{x,y}", "[*?]", "back\\slash", "tab\t", "#:'\"^", "%41"]
-    wanted = table(spark, [(key, 1) for key in keys], totals.schema)
+    wanted = literal_table(spark, [(key, 1) for key in keys], totals.schema)
     totals.create(wanted.unionByName(counts(spark, x=1, A=1)))
     found = totals.read_folders_of(wanted)
     assert rows_of(found) == rows_of(wanted)
@@ -77,8 +78,8 @@ def test_table_owned_by_a_file_sink_refuses_other_writers(spark, totals):
 
 def test_csv_keeps_every_character_and_digit(spark, tmp_path):
     texts = [None, "", " a ", 'say "x", y', "back\\", "two\nlines", "cr\r\nlf", "#高原", '""', "null"]
-    instant = START.replace(microsecond=1)
-    rows = table(spark, [(t, 0.1 + 0.2, instant) for t in texts], "t string, v double, i timestamp")
+    cells = [(text, 0.1 + 0.2, START.replace(microsecond=1)) for text in texts]
+    rows = literal_table(spark, cells, "text string, value double, instant timestamp")
     assert rows_of(export_csv(rows, str(tmp_path / "export"))) == rows_of(rows)
 
 
@@ -113,8 +114,8 @@ def test_kafka_topic_reads_from_the_start_and_waits_for_all_replicas(spark):
 
 
 def test_kafka_columns_map_to_records_and_back(spark):
-    columns = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
-    records = topic.from_kafka_columns(table(spark, [(b"k", b"v", "t", 2, 7, START)], columns))
-    assert records.dtypes == table(spark, [], topic.RECORD_SCHEMA).dtypes
+    columns = "key binary, value binary, partition int, offset long, timestamp timestamp"
+    records = topic.from_kafka_columns(literal_table(spark, [(b"k", b"v", 2, 7, START)], columns))
+    assert records.dtypes == literal_table(spark, [], topic.RECORD_SCHEMA).dtypes
     assert rows_of(records) == [(2, 7, b"k", b"v", START)]
     assert topic.to_kafka_columns(records).first().asDict() == {"key": b"k", "value": b"v"}

@@ -15,9 +15,11 @@ from gaugelake.operators import windows, zones
 from gaugelake.operators.readings import valid_readings
 from gaugelake.plans import upkeep, upkeep_sql
 from gaugelake.rules import STANDARD_RULES, TEMPERATURE, SensorRule
+from gaugelake.sources.exports import SCHEMAS
+from gaugelake.sources.literals import literal_table
 from gaugelake.sources.rule_table import rules_as_table
 from gaugelake.sources.storage import Location
-from tests.builders import MINUTES_PER_DAY, START, at, curated, data_files, payload, reading, table
+from tests.builders import MINUTES_PER_DAY, START, at, curated, data_files, payload, reading
 from tests.comparing import assert_matches_sql, rows_of
 from tests.crashes import crash_in
 
@@ -52,7 +54,7 @@ def test_repair_restores_a_lost_reading_once(spark, feed, lake):
 def test_rebuild_replaces_its_folders_and_sets_unreadable_lines_aside(spark, lake):
     # The second line is cut short on purpose.
     texts = ['{"sensor":"dewpoint","value":1}', '{"sensor":"dewpoint","val']
-    lines = table(spark, [(t, START) for t in texts], "raw_json string, ingestion_ts timestamp")
+    lines = literal_table(spark, [(text, START) for text in texts], SCHEMAS["archived_raw_lines"])
     lake.raw.create(zones.with_arrival_folder(lines))
     for _ in range(2):
         curation.rebuild_from_raw(lake, lake.curated)
