@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugelake.cli import reads, streams, upkeep
+from gaugelake.cli import audits, reads, streams, upkeep
 from gaugelake.cli.command import Call, Command
 from gaugelake.session import build_session
 from gaugelake.sources.csv_folder import write_csv
@@ -23,7 +23,7 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="gaugelake", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for module in (streams, reads, upkeep):
+    for module in (streams, reads, audits, upkeep):
         for member in vars(module).values():
             if isinstance(member, Command):
                 member.add_to(subcommands.add_parser(member.name, help=member.summary))

@@ -47,9 +47,7 @@ def topic_options(parser: ArgumentParser) -> None:
 
 def run_options(parser: ArgumentParser) -> None:
     """The options behind ``Call.run``."""
-    parser.add_argument(
-        "--checkpoints", required=True, metavar="ROOT", help="shared folder for checkpoints"
-    )
+    checkpoints_option(parser)
     parser.add_argument(
         "--trigger",
         default=DEFAULT_TRIGGER,
@@ -58,7 +56,8 @@ def run_options(parser: ArgumentParser) -> None:
 
 
 topic_name_option = option("--topic", default=Lake.topic, help="the topic's name")
-rules_option = option("--rules", metavar="PATH", help="rule table to use for the standard rules")
+checkpoints_option = option("--checkpoints", required=True, metavar="ROOT", help="a shared folder")
+rules_option = option("--rules", metavar="PATH", help="a table that replaces the standard rules")
 csv_option = option("--csv", metavar="FOLDER", help="write all rows here instead of showing some")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from gaugelake.cli.command import (
     Call,
+    checkpoints_option,
     command,
     lake_options,
     option,
@@ -20,7 +21,7 @@ from gaugelake.jobs import platform
 from gaugelake.operators.readings import valid_readings
 from gaugelake.operators.windows import LATENESS
 from gaugelake.streaming import monitors
-from gaugelake.streaming.ingest import Ingest
+from gaugelake.streaming.ingest import ALL_ZONES, MAIN_ZONES, Ingest
 from gaugelake.streaming.live_tables import DistinctReadings, LatestState, LiveWindows
 from gaugelake.streaming.progress import WatchedAverages
 from gaugelake.streaming.resume import ResumedWriter, offset_log
@@ -31,6 +32,7 @@ _STREAM = (topic_options, lake_options, run_options, rules_option)
 
 @command(
     *_STREAM,
+    option("--zones", nargs="+", choices=ALL_ZONES, default=MAIN_ZONES, help="the zones to fill"),
     option("--shared", action="store_true", help="let batch jobs write to the zones too"),
     option(
         "--lateness",
@@ -41,17 +43,13 @@ _STREAM = (topic_options, lake_options, run_options, rules_option)
     ),
 )
 def ingest(call: Call) -> None:
-    """Fill the raw, curated and consumption zones."""
+    """Fill the raw, curated and consumption zones, and on request the quarantine."""
     lateness = timedelta(seconds=call.args.lateness)
-    Ingest(call.topic, call.lake, call.run, call.rules, call.args.shared, lateness).run_all()
+    writers = Ingest(call.topic, call.lake, call.run, call.rules, call.args.shared, lateness)
+    writers.run_all(call.args.zones)
 
 
-@command(
-    topic_options,
-    lake_options,
-    rules_option,
-    option("--checkpoints", required=True, metavar="ROOT", help="shared folder for checkpoints"),
-)
+@command(topic_options, lake_options, checkpoints_option, rules_option)
 def ingest_and_report(call: Call) -> DataFrame:
     """Add the topic's backlog to the curated zone, then report on all that the zone holds."""
     # This is the ingest command's curated writer, so the two must share its checkpoint.

@@ -16,7 +16,7 @@ from gaugelake.cli.command import (
     topic_name_option,
     topic_options,
 )
-from gaugelake.jobs import compaction, consumption, curation, publishing
+from gaugelake.jobs import compaction, consumption, curation, publishing, service
 from gaugelake.jobs.daily_statistics import DailyStatistics
 from gaugelake.operators.posts import validate_posts
 from gaugelake.operators.readings import RECORD_ID
@@ -27,6 +27,12 @@ from gaugelake.sources.stored_table import StoredTable
 _NEW_LAKE = option("--to", required=True, metavar="ROOT", help="the lake that gets the new zone")
 
 
+@command(option("body", help="JSON with sensor, value and unit"), topic_options, rules_option)
+def post(call: Call) -> dict[str, object]:
+    """Publish one reading, timed now."""
+    return service.post(call.topic, call.args.body, call.rules)
+
+
 @command(option("posts", help="Parquet log of posts"), topic_options, rules_option, csv_option)
 def publish(call: Call) -> DataFrame:
     """Publish the acceptable posts, and give each request's outcome, partition and offset."""

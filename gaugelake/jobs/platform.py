@@ -21,7 +21,7 @@ def ingest_and_report(
 ) -> DataFrame:
     """Stream the topic's unread records into the curated zone, then report on all that it holds."""
     ingest = Ingest(topic, lake, StreamRun(checkpoint_root, AVAILABLE_NOW), rules)
-    await_all(ingest.start_curated())
+    await_all(ingest.start("curated"))
     totals = reports.sensor_totals(lake.curated.read())
     return export_csv(totals, f"{lake.root}/reports/sensor_totals")
 

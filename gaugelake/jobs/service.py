@@ -6,7 +6,9 @@ grows. The argument rules bound what is collected.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Iterator
+from datetime import UTC, datetime
 from itertools import islice
 from operator import itemgetter
 from typing import Any
@@ -14,10 +16,12 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugelake.operators import reads
-from gaugelake.operators.readings import payload_members
+from gaugelake.operators import posts, reads
+from gaugelake.operators.readings import decode_records, payload_members
 from gaugelake.operators.reads import DAYS, LIMIT, TAIL
 from gaugelake.rules import STANDARD_RULES, Rules
+from gaugelake.sources.exports import SCHEMAS
+from gaugelake.sources.literals import literal_table
 from gaugelake.sources.stored_table import Folder, StoredTable
 from gaugelake.sources.topic import Topic
 
@@ -63,6 +67,18 @@ def anomalies(
     return _by_place(rows)
 
 
+def post(topic: Topic, body: str, rules: Rules = STANDARD_RULES) -> dict[str, Any]:
+    """Publish one posted reading, timed now, and return its payload; refuse a faulty body."""
+    request = (secrets.randbits(63), datetime.now(UTC), body)
+    posted = literal_table(topic.spark, [request], SCHEMAS["reading_posts"])
+    outcome = posts.validate_posts(posted, rules).first().outcome
+    if outcome != "accepted":
+        raise ValueError(f"the reading is refused: {outcome}")
+    record = posts.posts_as_records(posted, rules)
+    topic.publish(record)
+    return _plain(decode_records(record).select(*payload_members()))[0]
+
+
 def _from_newest_dates(
     zone: StoredTable,
     sensor: str,

@@ -21,8 +21,9 @@ from gaugelake.plans.workspace import (
 from gaugelake.sources.deliveries import Deliveries
 from gaugelake.sources.exports import Exports
 from gaugelake.sources.lake import READING_COLUMNS, WINDOW_COLUMNS
+from gaugelake.sources.scratch import new_folder
 from gaugelake.sources.stored_table import StoredTable
-from gaugelake.sources.topic import FolderTopic
+from gaugelake.sources.topic import FolderTopic, Topic
 from gaugelake.streaming.ingest import Ingest, run_ingest
 from gaugelake.streaming.live_tables import DistinctReadings
 from gaugelake.streaming.resume import ResumedWriter, offset_log
@@ -42,23 +43,17 @@ def three_zone_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def raw_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the valid readings into the raw zone, and read it back."""
-    ingest = _fresh_ingest(spark, tables_dir)
-    await_all(ingest.start_raw())
-    return ingest.lake.raw.read()
+    return _streamed_zone("raw", Exports(spark, tables_dir).topic())
 
 
 def curated_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the valid readings into the curated zone, and read it back."""
-    ingest = _fresh_ingest(spark, tables_dir)
-    await_all(ingest.start_curated())
-    return ingest.lake.curated.read()
+    return _streamed_zone("curated", Exports(spark, tables_dir).topic())
 
 
 def consumption_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the closed five-minute windows into the consumption zone, and read it back."""
-    ingest = _fresh_ingest(spark, tables_dir)
-    await_all(ingest.start_consumption())
-    return ingest.lake.consumption.read()
+    return _streamed_zone("consumption", Exports(spark, tables_dir).topic())
 
 
 def three_zone_restart(
@@ -80,7 +75,7 @@ def late_data_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = empty_lake(spark)
     deliveries = Deliveries.every(DAY, Exports(spark, tables_dir).records(), f"{lake.root}/topic")
     ingest = Ingest(deliveries.topic, lake, stream_run(lake, AT_ONCE))
-    replay(deliveries, ingest.start_consumption())
+    replay(deliveries, ingest.start("consumption"))
     return lake.consumption.read().select(*WINDOW_COLUMNS)
 
 
@@ -109,11 +104,9 @@ def resume_from_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def posts_to_curated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the acceptable posts, stream them into the curated zone, and read it back."""
-    lake = empty_lake(spark)
-    topic = FolderTopic(spark, f"{lake.root}/topic")
+    topic = FolderTopic(spark, new_folder(spark, "topic"))
     publishing.publish_posts(Exports(spark, tables_dir).posts(), topic)
-    await_all(Ingest(topic, lake, stream_run(lake)).start_curated())
-    return lake.curated.read()
+    return _streamed_zone("curated", topic)
 
 
 def topic_to_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,9 +116,10 @@ def topic_to_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return platform.ingest_and_report(tables.topic(), lake, checkpoints(lake))
 
 
-def _fresh_ingest(spark: SparkSession, tables_dir: str) -> Ingest:
-    lake = empty_lake(spark)
-    return Ingest(Exports(spark, tables_dir).topic(), lake, stream_run(lake))
+def _streamed_zone(zone: str, topic: Topic) -> DataFrame:
+    lake = empty_lake(topic.spark)
+    await_all(Ingest(topic, lake, stream_run(lake)).start(zone))
+    return lake.zones[zone].read()
 
 
 def _split_topic(spark: SparkSession, tables_dir: str, cut: datetime, root: str) -> Deliveries:

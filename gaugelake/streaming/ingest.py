@@ -6,23 +6,27 @@ without touching the others.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugelake.operators import windows, zones
+from gaugelake.operators import quality, windows, zones
 from gaugelake.operators.readings import valid_readings
 from gaugelake.rules import STANDARD_RULES, Rules
 from gaugelake.sources.lake import Lake
 from gaugelake.sources.topic import Topic
 from gaugelake.streaming.runner import DEFAULT_TRIGGER, StreamRun, await_all, start_append
 
+MAIN_ZONES = ("raw", "curated", "consumption")
+ALL_ZONES = (*MAIN_ZONES, "quarantine")
+
 
 @dataclass(frozen=True)
 class Ingest:
-    """The writers of the three zones. With ``shared``, batch jobs may write to the zones too."""
+    """The writers of the zones. With ``shared``, batch jobs may write to the zones too."""
 
     topic: Topic
     lake: Lake
@@ -31,35 +35,33 @@ class Ingest:
     shared: bool = False
     lateness: timedelta = windows.LATENESS
 
-    def start_raw(self) -> StreamingQuery:
-        """Append every valid reading as JSON, filed by its hour of arrival."""
-        rows = zones.raw_rows(self._readings())
-        return start_append(rows, self.lake.raw, self.run.part("raw"), self.shared)
-
-    def start_curated(self) -> StreamingQuery:
-        """Append every valid reading as Parquet, filed by sensor and date of measurement."""
-        rows = zones.curated_rows(self._readings())
-        return start_append(rows, self.lake.curated, self.run.part("curated"), self.shared)
-
-    def start_consumption(self) -> StreamingQuery:
-        """Append each five-minute window once, when its allowed lateness has passed."""
-        averages = windows.window_averages(windows.allow_lateness(self._readings(), self.lateness))
-        rows = windows.consumption_rows(averages)
-        return start_append(rows, self.lake.consumption, self.run.part("consumption"), self.shared)
+    def start(self, zone: str) -> StreamingQuery:
+        """Start the writer of one of ``ALL_ZONES``."""
+        table = self.lake.zones[zone]
+        return start_append(self._rows(zone), table, self.run.part(zone), self.shared)
 
-    def run_all(self) -> None:
-        """Run the three writers until they end; when one fails, stop all and raise its error."""
+    def run_all(self, names: Sequence[str] = MAIN_ZONES) -> None:
+        """Run the zones' writers until they end; when one fails, stop all and raise its error."""
         queries = []
         try:
-            for start in (self.start_consumption, self.start_raw, self.start_curated):
-                queries.append(start())
+            for zone in names:
+                queries.append(self.start(zone))
             await_all(*queries)
         finally:
             for query in queries:
                 query.stop()
 
-    def _readings(self) -> DataFrame:
-        return valid_readings(self.topic.stream(), self.rules)
+    def _rows(self, zone: str) -> DataFrame:
+        records = self.topic.stream()
+        if zone == "quarantine":
+            return quality.doubtful_records(records, self.rules)
+        readings = valid_readings(records, self.rules)
+        if zone == "raw":
+            return zones.raw_rows(readings)
+        if zone == "curated":
+            return zones.curated_rows(readings)
+        final_windows = windows.window_averages(windows.allow_lateness(readings, self.lateness))
+        return windows.consumption_rows(final_windows)
 
 
 def run_ingest(

@@ -67,6 +67,11 @@ def test_ingest_then_reports_and_reads(gaugelake, feed, tmp_path):
     assert json.loads(gaugelake("anomalies temperature LAKE"))[0]["value"] == 40.0
     assert gaugelake("inventory LAKE").count("|iot") == 2
     assert gaugelake("totals LAKE").count("|temperature") == 3
+    assert gaugelake("reconcile LAKE").count("|temperature") == 2
+    assert gaugelake("roll-up LAKE").count("|temperature") == 3
+    assert "|40.0     |40.0     |" in gaugelake("audit-history episodes LAKE")
+    assert "|bad_timestamp|1 " in gaugelake("audit-topic faults TOPIC")
+    assert "|-600000 " in gaugelake("audit-delays by-source TOPIC")
     assert "|temperature|3 " in gaugelake("ingest-and-report TOPIC LAKE CHECKPOINTS")
 
 
@@ -92,6 +97,7 @@ def test_late_reading_reaches_the_averages_by_repair(gaugelake, feed, lake):
 @pytest.mark.parametrize(
     ("words", "folder"),
     [
+        ("ingest TOPIC LAKE ONCE --zones quarantine", "quarantine/records"),
         ("ingest-distinct TOPIC LAKE ONCE", "sensor_type=humidity"),
         ("watch-averages TOPIC LAKE ONCE", "use_case=sensor_averages"),
         ("live-averages TOPIC LAKE ONCE", "use_case=live_averages"),
@@ -131,7 +137,9 @@ def test_posts_and_history_are_published(spark, gaugelake, feed, lake, tmp_path)
     assert "accepted" in shown and "invalid_body" in shown
     lake.curated.create(curated(spark, [reading()]))
     gaugelake("republish LAKE TOPIC")
-    assert rows_of(feed.topic.read(), "record_key") == [(b"humidity",), (b"temperature",)]
+    gaugelake("post TOPIC", '{"sensor": "pressure", "value": 1000}')
+    keys = rows_of(feed.topic.read(), "record_key")
+    assert keys == [(b"humidity",), (b"pressure",), (b"temperature",)]
 
 
 def test_resume_starts_its_offset_log(gaugelake, feed, lake, tmp_path):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from pathlib import Path
 
 import pytest
@@ -73,7 +74,7 @@ def test_answers_reach_back_only_as_far_as_they_must(spark, lake):
 
 def test_folders_of_unfinished_batches_are_no_data(feed, lake, run):
     feed.send(payload())
-    await_all(Ingest(feed.topic, lake, run).start_curated())
+    await_all(Ingest(feed.topic, lake, run).start("curated"))
     zone = lake.curated
     for sensor in ("temperature", "humidity"):
         Path(zone.path, f"sensor_type={sensor}/year=2026/month=6/day=1").mkdir(parents=True)
@@ -99,6 +100,16 @@ def test_post_gets_its_first_fault_or_its_number(spark):
     assert [(outcome, value) for _, outcome, _, value in checked] == list(outcomes.values())
 
 
+def test_single_post_is_published_with_the_present_time_or_refused(feed):
+    with pytest.raises(ValueError, match="missing_field"):
+        service.post(feed.topic, '{"sensor": "humidity"}')
+    before = int(time.time() * 1000)
+    sent = service.post(feed.topic, '{"sensor": "humidity", "value": 200, "unit": "%"}')
+    assert before <= sent["timestamp"] <= time.time() * 1000
+    assert (sent["value"], sent["source"], sent["anomaly"]) == (200.0, "api", False)
+    assert service.latest(feed.topic, "humidity", 2) == [sent]
+
+
 def test_receipts_cover_posts_and_no_other_records(spark, feed):
     feed.send(payload())
     post = (7, START, '{"sensor": "humidity", "value": "50", "source": "ignored"}')
