@@ -46,6 +46,7 @@ _OF_VALID_READINGS: dict[str, Audit] = {
     "by-hour": delays.hourly_lag,
     "by-source": delays.source_lag_percentiles,
     "losses": lateness.late_arrival_audit,
+    "fast-clocks": lateness.fast_clocks,
     "settings": lambda readings: lateness.lateness_tradeoff(lateness.window_parts(readings)),
 }
 _OF_RECORDS: dict[str, Callable[[DataFrame, Call], DataFrame]] = {

@@ -30,23 +30,25 @@ from gaugelake.streaming.runner import await_all
 _STREAM = (topic_options, lake_options, run_options, rules_option)
 
 
+def seconds(text: str) -> timedelta:
+    """The duration of so many seconds."""
+    return timedelta(seconds=float(text))
+
+
 @command(
     *_STREAM,
     option("--zones", nargs="+", choices=ALL_ZONES, default=MAIN_ZONES, help="the zones to fill"),
     option("--shared", action="store_true", help="let batch jobs write to the zones too"),
-    option(
-        "--lateness",
-        type=float,
-        default=LATENESS.total_seconds(),
-        metavar="SECONDS",
-        help="how long a window waits for late readings (default: %(default)g)",
-    ),
+    option("--lateness", type=seconds, default=LATENESS, help="seconds that a window waits"),
+    option("--max-lead", type=seconds, help="seconds that a clock may be ahead, for the averages"),
 )
 def ingest(call: Call) -> None:
     """Fill the raw, curated and consumption zones, and on request the quarantine."""
-    lateness = timedelta(seconds=call.args.lateness)
-    writers = Ingest(call.topic, call.lake, call.run, call.rules, call.args.shared, lateness)
-    writers.run_all(call.args.zones)
+    args = call.args
+    writers = Ingest(
+        call.topic, call.lake, call.run, call.rules, args.shared, args.lateness, args.max_lead
+    )
+    writers.run_all(args.zones)
 
 
 @command(topic_options, lake_options, checkpoints_option, rules_option)

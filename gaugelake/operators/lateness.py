@@ -21,6 +21,7 @@ from gaugelake.functions.clock import (
     period_start,
     utc_date,
 )
+from gaugelake.operators.lookups import join_lookup
 from gaugelake.operators.ordering import with_running
 from gaugelake.operators.windows import (
     LATENESS,
@@ -47,7 +48,7 @@ def late_arrival_audit(
         .groupBy(_batch(period), ingestion_date, "sensor_type", "event_time")
         .agg(F.count("*").alias("copies"))
     )
-    dropped = _is_closed(period_start("event_time", WINDOW), WINDOW + lateness)
+    dropped = _is_closed(period_start("event_time", WINDOW), "seen", lateness)
     late = micros_between("event_time", "seen") > micros(lateness)
     fate = F.when(dropped, "dropped").when(late, "late_kept").otherwise("on_time")
     fates = (
@@ -55,7 +56,7 @@ def late_arrival_audit(
         for name in ("on_time", "late_kept", "dropped")
     )
     return (
-        _with_seen_time(materialize(arrivals), "event_time", period)
+        _with_seen(materialize(arrivals), "event_time")
         .withColumn("fate", fate)
         .groupBy("sensor_type", "ingestion_date")
         .agg(F.sum("copies").alias("readings"), *fates)
@@ -73,7 +74,7 @@ def window_parts(readings: DataFrame, period: timedelta = TRIGGER) -> DataFrame:
         .select(*window_bounds(), "*")
         .drop("window")
     )
-    return _with_seen_time(materialize(parts), "newest", period)
+    return _with_seen(materialize(parts), "newest")
 
 
 def lateness_tradeoff(parts: DataFrame, delay_seconds: Sequence[int] = DELAY_CHOICES) -> DataFrame:
@@ -93,24 +94,60 @@ def lateness_tradeoff(parts: DataFrame, delay_seconds: Sequence[int] = DELAY_CHO
     return choices.join(losses, "delay_seconds", "left").fillna(0)
 
 
+def fast_clocks(
+    readings: DataFrame, period: timedelta = TRIGGER, lateness: timedelta = LATENESS
+) -> DataFrame:
+    """The sources that date readings after their arrival, and what that costs all senders.
+
+    A reading is among a source's ``lost_readings`` if that source's time had closed its window,
+    and the window would have been open with no reading dated after its arrival.
+    """
+    lead = F.unix_millis("event_time") - F.unix_millis("ingestion_ts")
+    sender = F.when(lead > 0, F.struct("source")).alias("fast")
+    arrivals = materialize(
+        readings.where(F.col("event_time").isNotNull())
+        .groupBy(_batch(period), period_start("event_time", WINDOW).alias("start"), sender)
+        .agg(
+            F.count("*").alias("readings"),
+            F.max(lead).alias("lead"),
+            F.max("event_time").alias("claimed"),
+            F.max(F.least("event_time", "ingestion_ts")).alias("credible"),
+        )
+    )
+    leaders = _seen_before(arrivals, F.struct("claimed", "fast"), "leader")
+    batches = materialize(leaders.join(_seen_before(arrivals, "credible", "seen"), "batch"))
+    judged = join_lookup(arrivals, batches, ["batch"], spread_by=["fast", "start"])
+    lost = judged.where(
+        _is_closed("start", "leader.claimed", lateness) & ~_is_closed("start", "seen", lateness)
+    ).select("leader.fast.source", F.col("readings").alias("lost"))
+    ahead = arrivals.where(F.col("fast").isNotNull()).select("fast.source", "readings", "lead")
+    return (
+        ahead.unionByName(lost, allowMissingColumns=True)
+        .groupBy("source")
+        .agg(
+            F.sum("readings").alias("readings_ahead"),
+            F.max("lead").alias("max_lead_ms"),
+            F.coalesce(F.sum("lost"), F.lit(0)).alias("lost_readings"),
+        )
+    )
+
+
 def _batch(period: timedelta) -> Column:
     return period_index("ingestion_ts", period).alias("batch")
 
 
-def _is_closed(instant: Column | str, wait: timedelta) -> Column:
-    """Whether the stream has seen a time at least ``wait`` after ``instant``."""
-    return F.coalesce(micros_between(instant, "seen") >= micros(wait), F.lit(False))
+def _is_closed(window_start: Column | str, seen: str, lateness: timedelta) -> Column:
+    """Whether a stream that has seen the time in column ``seen`` has closed a window."""
+    return F.coalesce(micros_between(window_start, seen) >= micros(WINDOW + lateness), F.lit(False))
 
 
-def _with_seen_time(rows: DataFrame, event_time: str, period: timedelta) -> DataFrame:
-    """Add ``seen``, the greatest event time of earlier batches; null in the first batch."""
-    batches = with_running(
-        rows.groupBy("batch").agg(F.max(event_time).alias("peak")),
-        "seen",
-        F.max,
-        "peak",
-        order=["batch"],
-        block=F.floor(F.col("batch") / _BATCHES_PER_TASK),
-        inclusive=False,
-    )
-    return rows.join(batches.select("batch", "seen"), "batch")
+def _with_seen(rows: DataFrame, time: str) -> DataFrame:
+    return rows.join(_seen_before(rows, time, "seen"), "batch")
+
+
+def _seen_before(rows: DataFrame, time: Column | str, name: str) -> DataFrame:
+    """Per batch, as ``name``, the greatest ``time`` of earlier batches; null for the first."""
+    peaks = rows.groupBy("batch").agg(F.max(time).alias("peak"))
+    block = F.floor(F.col("batch") / _BATCHES_PER_TASK)
+    seen = with_running(peaks, name, F.max, "peak", order=["batch"], block=block, inclusive=False)
+    return seen.select("batch", name)

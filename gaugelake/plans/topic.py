@@ -68,5 +68,10 @@ def allowed_lateness_tradeoff(spark: SparkSession, tables_dir: str) -> DataFrame
     return lateness.lateness_tradeoff(lateness.window_parts(_valid(spark, tables_dir)))
 
 
+def fast_clock_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sources whose clocks run ahead, and the readings that the averages lose through them."""
+    return lateness.fast_clocks(_valid(spark, tables_dir))
+
+
 def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return readings.valid_readings(Exports(spark, tables_dir).records())

@@ -91,3 +91,26 @@ FROM (VALUES (0), (30), (120), (600), (3600), (86400)) AS delays(delay_seconds)
 LEFT JOIN batched ON epoch_us(seen) - epoch_us(window_end) >= delay_seconds * 1000000::BIGINT
 GROUP BY ALL
 """
+
+FAST_CLOCK_IMPACT = f"""
+WITH {VALID}, judged AS (
+    SELECT window_end + INTERVAL 2 MINUTE AS due,
+        max({{'claimed': event_time, 'named': source IS NOT NULL, 'source': source}})
+            OVER earlier AS leader,
+        max(least(event_time, ingestion_ts)) OVER earlier AS credible
+    FROM dated WINDOW earlier AS (
+        ORDER BY epoch_us(time_bucket(INTERVAL 30 SECOND, ingestion_ts))
+        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )
+), fast AS (
+    SELECT source, count(*) AS readings_ahead,
+        max(timestamp_ms - epoch_us(ingestion_ts) // 1000) AS max_lead_ms
+    FROM dated WHERE event_time > ingestion_ts GROUP BY source
+)
+SELECT *, (
+    SELECT count(*) FROM judged
+    WHERE leader.source IS NOT DISTINCT FROM fast.source AND due <= leader.claimed
+        AND due > credible
+) AS lost_readings
+FROM fast
+"""

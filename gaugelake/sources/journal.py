@@ -34,10 +34,6 @@ class Journal:
         self._root = table.location / "_journal"
         self._own_marks: set[str] = set()
 
-    def exists(self) -> bool:
-        """Whether any batch has gone through a journal of this table."""
-        return self._root.exists()
-
     def has_applied(self, batch: str) -> bool:
         """Whether ``batch`` is wholly in the table."""
         return self._mark(batch).exists()

@@ -53,6 +53,11 @@ class StoredTable:
         """The table's root folder."""
         return Location(self.spark, self.path)
 
+    @property
+    def sink_log(self) -> Location:
+        """The folder in which a streaming file sink lists the files of its finished batches."""
+        return self.location / "_spark_metadata"
+
     @property
     def schema(self) -> str:
         """The columns as a DDL string."""
@@ -75,7 +80,7 @@ class StoredTable:
 
     def has_sink_log(self) -> bool:
         """Whether a streaming file sink owns the table, so that only files in its log are read."""
-        return (self.location / "_spark_metadata").exists()
+        return self.sink_log.exists()
 
     def is_empty(self) -> bool:
         """Whether the table has neither data files nor partition folders."""

@@ -13,6 +13,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from gaugelake.functions.clock import micros, micros_between
 from gaugelake.operators import quality, windows, zones
 from gaugelake.operators.readings import valid_readings
 from gaugelake.rules import STANDARD_RULES, Rules
@@ -26,7 +27,11 @@ ALL_ZONES = (*MAIN_ZONES, "quarantine")
 
 @dataclass(frozen=True)
 class Ingest:
-    """The writers of the zones. With ``shared``, batch jobs may write to the zones too."""
+    """The writers of the zones. With ``shared``, batch jobs may write to the zones too.
+
+    A reading dated more than ``max_lead`` after its arrival is kept from the averages, where it
+    would close windows that other readings still need.
+    """
 
     topic: Topic
     lake: Lake
@@ -34,6 +39,7 @@ class Ingest:
     rules: Rules = STANDARD_RULES
     shared: bool = False
     lateness: timedelta = windows.LATENESS
+    max_lead: timedelta | None = None
 
     def start(self, zone: str) -> StreamingQuery:
         """Start the writer of one of ``ALL_ZONES``."""
@@ -60,6 +66,9 @@ class Ingest:
             return zones.raw_rows(readings)
         if zone == "curated":
             return zones.curated_rows(readings)
+        if self.max_lead is not None:
+            lead = micros_between("ingestion_ts", "event_time")
+            readings = readings.where(lead <= micros(self.max_lead))
         final_windows = windows.window_averages(windows.allow_lateness(readings, self.lateness))
         return windows.consumption_rows(final_windows)
 

@@ -61,17 +61,14 @@ def start_append(
     would hide all other writers' files as well, so a table that is ``shared`` with batch jobs, or
     that already holds their rows, gets each batch through a journal instead.
     """
-    journal = Journal(table)
-    written_by_others = not (table.is_empty() or table.has_sink_log())
-    if shared or written_by_others or journal.exists():
-
-        def append(batch: DataFrame, label: str) -> None:
-            if not journal.append(label, batch):
-                # A stateful query saves its state only by computing the batch, wanted or not.
-                batch.write.format("noop").mode("append").save()
-            journal.forget_all_but(label)
-
-        return start_batches(rows, append, run)
+    resumed = (Location(table.spark, run.checkpoint) / "metadata").exists()
+    if shared or (not table.has_sink_log() and (resumed or table.location.exists())):
+        return _start_journalled(rows, table, run)
+    if not resumed and table.sink_log.names():
+        raise ValueError(
+            f"{table.path} was filled from another checkpoint than {run.checkpoint}; "
+            "its commit log would make the stream skip new batches as already written"
+        )
     writer = rows.select(*table.columns).writeStream.format(table.format).outputMode("append")
     writer = writer.options(path=table.path, **table.write_options).partitionBy(*table.partition_by)
     return _start(rows.sparkSession, writer, run)
@@ -118,6 +115,19 @@ def await_all(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def _start_journalled(rows: DataFrame, table: StoredTable, run: StreamRun) -> StreamingQuery:
+    table.require_no_sink_log()
+    journal = Journal(table)
+
+    def append(batch: DataFrame, label: str) -> None:
+        if not journal.append(label, batch):
+            # A stateful query saves its state only by computing the batch, wanted or not.
+            batch.write.format("noop").mode("append").save()
+        journal.forget_all_but(label)
+
+    return start_batches(rows, append, run)
+
+
 def _start(spark: SparkSession, writer: DataStreamWriter, run: StreamRun) -> StreamingQuery:
     if run.trigger == AVAILABLE_NOW:
         writer = writer.trigger(availableNow=True)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from gaugelake.functions.clock import DAY
+from gaugelake.functions.clock import DAY, HOUR
 from gaugelake.jobs import platform
 from gaugelake.operators import zones
 from gaugelake.plans import live
@@ -58,6 +58,26 @@ def test_batch_replayed_after_a_crash_is_stored_once(feed, lake, run, shared):
     ]
 
 
+def test_lake_and_checkpoint_that_do_not_belong_together_lose_nothing(feed, lake, run):
+    feed.send(payload(value=20.0))
+    Ingest(feed.topic, lake, run).run_all(["curated"])
+    with pytest.raises(ValueError, match="another checkpoint"):
+        Ingest(feed.topic, lake, run.part("new")).run_all(["curated"])
+
+    feed.send(payload(value=21.0))
+    new_lake = replace(lake, root=f"{lake.root}-new")
+    Ingest(feed.topic, new_lake, run).run_all(["curated"])
+    assert rows_of(new_lake.curated.read(), "value") == [(21.0,)]
+
+
+@pytest.mark.parametrize(("max_lead", "counted"), [(None, 1), (HOUR, 2)])
+def test_fast_clock_closes_windows_unless_its_lead_is_limited(feed, lake, run, max_lead, counted):
+    for minutes in ([1, MINUTES_PER_DAY], [2, 8]):
+        feed.send(*map(payload, minutes))
+        Ingest(feed.topic, lake, run, max_lead=max_lead).run_all(["consumption"])
+    assert rows_of(lake.consumption.read(), "observation_count") == [(counted,)]
+
+
 def test_open_windows_survive_stops_and_closed_ones_never_change(feed, lake, run):
     def deliver(*minutes):
         feed.send(*map(payload, minutes))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -24,12 +25,22 @@ WITHOUT_SQL = {
 }
 
 
-@pytest.mark.parametrize("tables", ["awkward_tables", "sample_tables", "empty_tables"])
 @pytest.mark.parametrize("name", [name for name in PLANS if name not in WITHOUT_SQL])
-def test_plan_matches_its_sql(spark, request, name, tables):
-    plan, tables_dir = PLANS[name], request.getfixturevalue(tables)
+def test_plan_matches_its_sql(spark, awkward_tables, sample_tables, empty_tables, name):
+    plan = PLANS[name]
     statement = getattr(import_module(f"{plan.__module__}_sql"), name.upper())
-    assert_matches_sql(plan(spark, tables_dir), statement, tables_dir)
+
+    def compare(tables_dir):
+        assert_matches_sql(plan(spark.newSession(), tables_dir), statement, tables_dir)
+
+    # Jobs this small leave most cores idle, so the three exports run side by side.
+    with ThreadPoolExecutor() as pool:
+        awkward = pool.submit(compare, awkward_tables)
+        sample = pool.submit(compare, sample_tables)
+        empty = pool.submit(compare, empty_tables)
+    awkward.result()
+    sample.result()
+    empty.result()
 
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL))
