@@ -107,13 +107,13 @@ def backfill_windows(call: Call) -> None:
     topic_options,
     lake_options,
     rules_option,
-    option("--from-history", action="store_true", help="start the table from the curated zone"),
+    option("--history", metavar="PATH", help="curated rows from before the topic's oldest record"),
 )
 def update_daily_stats(call: Call) -> None:
     """Add each finished day's arrivals to the table of daily statistics."""
     statistics = DailyStatistics(call.lake)
-    if call.args.from_history:
-        statistics.load_history(call.lake.curated.read())
+    if call.args.history:
+        statistics.load_history(read_export(call.spark, "archived_readings", call.args.history))
     statistics.apply_finished_days(call.topic.read(), call.rules)
 
 

@@ -73,6 +73,6 @@ def _deal_into_files(rows: DataFrame, files_wanted: DataFrame) -> DataFrame:
     placed = rows.withColumn("place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
     extra_files = files_wanted.agg(F.sum(F.col("files_wanted") - 1)).first()[0] or 0
     tasks = rows.sparkSession.sparkContext.defaultParallelism + 2 * extra_files
-    return join_lookup(placed, files_wanted, ["folder"], ["place"]).repartition(
+    return join_lookup(placed, files_wanted, ["folder"]).repartition(
         tasks, "folder", F.pmod("place", "files_wanted")
     )

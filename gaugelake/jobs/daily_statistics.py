@@ -42,7 +42,7 @@ class DailyStatistics:
         return self.table.read().drop("year")
 
     def load_history(self, curated: DataFrame) -> None:
-        """Start the table from the curated zone. Deliveries never read that zone again."""
+        """Start the table from the rows that arrived before any delivery; they are read once."""
         self._journal.upsert("history", _summarise(curated, F.lit(None).cast("date")), _merge)
 
     def apply_deliveries(self, records: DataFrame, rules: Rules = STANDARD_RULES) -> None:

@@ -34,13 +34,17 @@ def plain_baselines(curated: DataFrame, min_readings: int = MIN_READINGS) -> Dat
 
 
 def deviating_readings(
-    readings: DataFrame, baselines: DataFrame, deviations: float = DEVIATIONS
+    readings: DataFrame, history: DataFrame, deviations: float = DEVIATIONS
 ) -> DataFrame:
-    """The readings, of a table or a stream, that lie over ``deviations`` from their baseline."""
+    """The readings, of a table or a stream, that lie over ``deviations`` from their baseline.
+
+    The baselines are taken from ``history`` once, when this is called.
+    """
+    baselines = materialize(plain_baselines(history))
     z_score = (F.col("value") - F.col("baseline_mean")) / F.col("baseline_stddev")
     shown = (*RECORD_ID, *SERIES, "event_time", "value", "baseline_mean", "baseline_stddev")
     return (
-        join_lookup(readings, baselines, SERIES, spread_by=RECORD_ID)
+        join_lookup(readings, baselines, SERIES, typical_rows=history)
         .select(*shown, z_score.alias("z_score"))
         .where(F.abs("z_score") > deviations)
     )
@@ -63,7 +67,7 @@ def clipped_baselines(
     long_series = materialize(_moments(values.groupBy(*SERIES)).where(too_long))
     if long_series.isEmpty():
         return _clip_gathered(values, min_readings, max_passes)
-    marked = join_lookup(values, long_series.select(*SERIES, "kept"), SERIES, ["value"], how="left")
+    marked = join_lookup(values, long_series.select(*SERIES, "kept"), SERIES, how="left")
     is_long = F.col("kept").isNotNull()
     long_values = materialize(marked.where(is_long).drop("kept"))
     short = _clip_gathered(marked.where(~is_long), min_readings, max_passes)
@@ -100,7 +104,7 @@ def _clip_spread(values: DataFrame, moments: DataFrame, max_passes: int) -> Data
         unsettled = state.where(has_outliers)
         if unsettled.isEmpty():
             break
-        kept = join_lookup(values, unsettled, SERIES, ["value"]).where(stays)
+        kept = join_lookup(values, unsettled, SERIES).where(stays)
         measured = _moments(kept.groupBy(*SERIES, "readings")).withColumn("rounds", F.lit(done))
         state = materialize(state.where(~has_outliers).unionByName(measured))
     return state

@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames."""
+"""Transformations from DataFrames to DataFrames.
+
+Most only build a plan. Those that measure a lookup, or store a summary that they need twice, run
+that step when they are called.
+"""

@@ -114,12 +114,17 @@ def fast_clocks(
             F.max(F.least("event_time", "ingestion_ts")).alias("credible"),
         )
     )
-    leaders = _seen_before(arrivals, F.struct("claimed", "fast"), "leader")
-    batches = materialize(leaders.join(_seen_before(arrivals, "credible", "seen"), "batch"))
-    judged = join_lookup(arrivals, batches, ["batch"], spread_by=["fast", "start"])
-    lost = judged.where(
-        _is_closed("start", "leader.claimed", lateness) & ~_is_closed("start", "seen", lateness)
-    ).select("leader.fast.source", F.col("readings").alias("lost"))
+    batches = (
+        _seen_before(arrivals, F.struct("claimed", "fast.source"), "leader")
+        .select("batch", F.col("leader.claimed").alias("seen"), "leader.source")
+        .join(_seen_before(arrivals, "credible", "credibly_seen"), "batch")
+    )
+    lost = (
+        join_lookup(arrivals, materialize(batches), ["batch"])
+        .where(_is_closed("start", "seen", lateness))
+        .where(~_is_closed("start", "credibly_seen", lateness))
+        .select("source", F.col("readings").alias("lost"))
+    )
     ahead = arrivals.where(F.col("fast").isNotNull()).select("fast.source", "readings", "lead")
     return (
         ahead.unionByName(lost, allowMissingColumns=True)

@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugelake.sources.scratch import materialize
+
 MAX_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_FIELD = 16
-_SALTS = 64
+_PIECES_PER_TASK = 4
 
 
 def measured_bytes(rows: DataFrame) -> int:
@@ -25,18 +27,33 @@ def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    spread_by: Sequence[str],
     how: str = "inner",
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    typical_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, a table or a stream, with ``lookup`` so that no task gets a whole hot key.
 
-    The lookup is measured and broadcast if it is small. Otherwise each key's rows are salted by
-    their ``spread_by`` columns, and the lookup is repeated once per salt. It is read twice, so
-    store it first if it is costly to compute.
+    The lookup is measured and broadcast if it is small; store it first if it is costly to compute.
+    Otherwise the keys are counted, and only the hot ones are salted. A stream cannot be counted,
+    so ``typical_rows`` stand in for it; adaptive execution splits what they do not foretell.
     """
-    if measured_bytes(lookup) <= max_broadcast_bytes:
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(_SALTS)))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    keys = list(keys)
+    if measured_bytes(lookup) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), keys, how)
+    counted = typical_rows if rows.isStreaming else rows
+    if counted is None:
+        return rows.join(lookup, keys, how)
+    hot, pieces = F.broadcast(_hot_keys(counted, keys)), F.coalesce("_pieces", F.lit(1))
+    # Unlike any column, the task's number parts copies of one row. It stays the same on a retry.
+    salted = rows.join(hot, keys, "left").withColumn("_salt", F.spark_partition_id() % pieces)
+    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_salt")
+    repeated = lookup.join(hot, keys, "left").select(*lookup.columns, every_salt)
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt", "_pieces")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that fill several ``_pieces`` of a shuffle; they cannot outnumber its pieces."""
+    budget = _PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.groupBy(*keys).count()
+    share = F.col("count") / sizes.agg(F.sum("count")).scalar()
+    pieces = F.ceil(share * budget).cast("int").alias("_pieces")
+    return materialize(sizes.select(*keys, pieces).where(F.col("_pieces") > 1))

@@ -80,7 +80,7 @@ def current_positions(commits: DataFrame) -> DataFrame:
 
 def unread_records(records: DataFrame, positions: DataFrame) -> DataFrame:
     """The records at or after one consumer's ``positions``; all of a partition that has none."""
-    placed = join_lookup(records, positions, ["record_partition"], ["record_offset"], how="left")
+    placed = join_lookup(records, positions, ["record_partition"], how="left")
     position = F.col("next_offset")
     return placed.where(position.isNull() | (F.col("record_offset") >= position))
 
@@ -128,7 +128,7 @@ def consumer_backlog(
     )
     by_block = positions.withColumnRenamed("position_block", "block")
     rest_of_block = (
-        join_lookup(offsets, by_block, ["record_partition", "block"], ["record_offset"])
+        join_lookup(offsets, by_block, ["record_partition", "block"])
         .where(F.col("record_offset") >= F.col("next_offset"))
         .groupBy(*pair)
         .agg(F.count("*").alias("rest"), F.min("ingestion_ts").alias("oldest_of_rest"))

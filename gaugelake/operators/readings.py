@@ -89,7 +89,7 @@ def join_rules(records: DataFrame, rule_table: DataFrame) -> DataFrame:
     The rule's unit is added as ``expected_unit``.
     """
     rules = rule_table.withColumnRenamed("unit", "expected_unit")
-    ruled = join_lookup(decode_records(records), rules, ["sensor"], spread_by=RECORD_ID)
+    ruled = join_lookup(decode_records(records), rules, ["sensor"])
     return ruled.withColumns({"is_valid": within_rule(), "is_anomaly": beyond_rule()})
 
 

@@ -84,7 +84,7 @@ def reflag(curated: DataFrame, rule_table: DataFrame) -> DataFrame:
     A row without a rule, or outside its rule's range, is corrupt and keeps its stored flag.
     """
     rules = rule_table.drop("unit").withColumnRenamed("sensor", "sensor_type")
-    ruled = join_lookup(curated, rules, ["sensor_type"], ["source", "event_time"], how="left")
+    ruled = join_lookup(curated, rules, ["sensor_type"], how="left")
     stored = F.col("is_anomaly")
     flag = F.when(within_rule(), beyond_rule()).otherwise(stored)
     verdicts = {"is_corrupt": ~within_rule(), "flag_changed": ~flag.eqNullSafe(stored)}

@@ -59,7 +59,7 @@ FROM judged GROUP BY consumer, record_partition, next_offset
 INGEST_LAG = f"""
 WITH {VALID}, lags AS (
     SELECT sensor_type, date_trunc('hour', ingestion_ts) AS ingestion_hour,
-        epoch_us(ingestion_ts) // 1000 - timestamp_ms AS lag
+        floor(epoch_us(ingestion_ts) / 1000)::BIGINT - timestamp_ms AS lag
     FROM dated
 )
 SELECT sensor_type, ingestion_hour, count(*) AS readings, avg(lag) AS avg_lag_ms,
@@ -104,7 +104,7 @@ WITH {VALID}, judged AS (
     )
 ), fast AS (
     SELECT source, count(*) AS readings_ahead,
-        max(timestamp_ms - epoch_us(ingestion_ts) // 1000) AS max_lead_ms
+        max(timestamp_ms - floor(epoch_us(ingestion_ts) / 1000)::BIGINT) AS max_lead_ms
     FROM dated WHERE event_time > ingestion_ts GROUP BY source
 )
 SELECT *, (

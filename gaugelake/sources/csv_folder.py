@@ -11,7 +11,7 @@ from fnmatch import fnmatchcase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gaugelake.sources.lake import MICROSECOND_FORMAT
+from gaugelake.functions.clock import MICROSECOND_FORMAT
 from gaugelake.sources.storage import Location
 
 _DIALECT = {

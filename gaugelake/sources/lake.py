@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from gaugelake.functions.clock import MICROSECOND_FORMAT
 from gaugelake.sources.stored_table import StoredTable
 
 READING_COLUMNS = {
@@ -44,9 +45,6 @@ _QUARANTINE_COLUMNS = {
     "record_value": "binary",
     "ingestion_date": "date",
 }
-
-# Spark's default text form of a timestamp stops at milliseconds.
-MICROSECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _RAW_OPTIONS = {"timestampFormat": MICROSECOND_FORMAT, "timeZone": "UTC"}
 
 

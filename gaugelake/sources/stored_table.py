@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field, replace
 from urllib.parse import unquote
 
@@ -17,11 +18,12 @@ from gaugelake.sources.storage import Location
 # Unlike the legacy default encoding, this one has statistics that time filters can use.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
-_WRITE_SETTINGS = {
-    **PARQUET_SETTINGS,
-    "spark.sql.adaptive.enabled": "true",
-    # A write costs by the folder as well as by the byte, so small ones should keep their tasks.
+_WRITE_SETTINGS = {**PARQUET_SETTINGS, "spark.sql.adaptive.enabled": "true"}
+
+# A write costs by the folder as well as by the byte, so even a small one is worth several tasks.
+_WRITE_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    "spark.sql.files.openCostInBytes": "1m",
 }
 
 # How Spark names folders: the name for null, and the characters that it percent-encodes.
@@ -125,7 +127,7 @@ class StoredTable:
 
         With ``arranged``, the caller has already put the rows of each file into one partition.
         """
-        with session_settings(rows.sparkSession, _WRITE_SETTINGS):
+        with _writing(rows.sparkSession):
             self._writer(rows, arranged).mode("errorifexists").save(self.path)
 
     def append(self, rows: DataFrame) -> None:
@@ -145,7 +147,7 @@ class StoredTable:
     def replace_folders(self, rows: DataFrame, arranged: bool = False) -> None:
         """Replace the partition folders that ``rows`` belong in, and no others."""
         self.require_no_sink_log()
-        with session_settings(rows.sparkSession, _WRITE_SETTINGS):
+        with _writing(rows.sparkSession):
             writer = self._writer(rows, arranged).option("partitionOverwriteMode", "dynamic")
             writer.mode("overwrite").save(self.path)
 
@@ -179,3 +181,8 @@ class StoredTable:
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.format(self.format).options(**self.write_options)
         return writer.partitionBy(*self.partition_by)
+
+
+def _writing(spark: SparkSession) -> AbstractContextManager[None]:
+    unless_chosen = {key: spark.conf.get(key, value) for key, value in _WRITE_DEFAULTS.items()}
+    return session_settings(spark, {**unless_chosen, **_WRITE_SETTINGS})

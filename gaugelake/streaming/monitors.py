@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugelake.functions.clock import utc_date
-from gaugelake.models.baselines import deviating_readings, plain_baselines
+from gaugelake.models.baselines import deviating_readings
 from gaugelake.operators import windows
 from gaugelake.rules import STANDARD_RULES, Rules, sensor_names
 from gaugelake.sources.lake import Lake
-from gaugelake.sources.scratch import materialize
 from gaugelake.sources.stored_table import StoredTable
 from gaugelake.streaming.runner import StreamRun, start_append
 
@@ -56,7 +55,7 @@ def start_deviations(
     readings: DataFrame, history: DataFrame, lake: Lake, run: StreamRun
 ) -> Monitor:
     """Store the readings that are unusual for their source by ``history``, as read at the start."""
-    deviations = deviating_readings(readings, materialize(plain_baselines(history)))
+    deviations = deviating_readings(readings, history)
     return _start(deviations, "event_time", lake.use_case("baseline_deviations"), run)
 
 

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from gaugelake.cli import main
+from gaugelake.jobs.daily_statistics import DailyStatistics
 from gaugelake.plans.catalogue import PLANS
 from gaugelake.sources.exports import SCHEMAS
 from gaugelake.sources.lake import Lake
@@ -109,7 +110,6 @@ def test_late_reading_reaches_the_averages_by_repair(gaugelake, feed, lake):
         ("quarantine TOPIC LAKE", "quarantine/records"),
         ("merge TOPIC LAKE", "sensor_type=humidity"),
         ("backfill-windows LAKE", "use_case=sensor_averages"),
-        ("update-daily-stats TOPIC LAKE --from-history", "use_case=daily_statistics"),
     ],
 )
 def test_command_fills_its_table(spark, gaugelake, feed, lake, words, folder):
@@ -142,6 +142,13 @@ def test_posts_and_history_are_published(spark, gaugelake, feed, lake, tmp_path)
     assert keys == [(b"humidity",), (b"pressure",), (b"temperature",)]
 
 
+def test_daily_statistics_start_from_history(spark, gaugelake, feed, lake):
+    lake.curated.create(curated(spark, [reading(value=20.0)]))
+    feed.send(payload(value=30.0))
+    gaugelake("update-daily-stats TOPIC LAKE --history", lake.curated.path)
+    assert rows_of(DailyStatistics(lake).read(), "record_count", "avg_value") == [(2, 25.0)]
+
+
 def test_resume_starts_its_offset_log(gaugelake, feed, lake, tmp_path):
     feed.send(payload())
     gaugelake("resume TOPIC LAKE ONCE --offsets", tmp_path / "offsets")

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from gaugelake.functions.clock import DAY, HOUR
 from gaugelake.jobs import platform
-from gaugelake.operators import zones
+from gaugelake.operators import lateness, zones
+from gaugelake.operators.readings import valid_readings
 from gaugelake.plans import live
 from gaugelake.plans.shared_sql import batched
 from gaugelake.sources.csv_folder import read_csv
@@ -78,6 +79,15 @@ def test_fast_clock_closes_windows_unless_its_lead_is_limited(feed, lake, run, m
     assert rows_of(lake.consumption.read(), "observation_count") == [(counted,)]
 
 
+def test_fast_clock_is_blamed_only_for_readings_that_were_otherwise_in_time(feed):
+    feed.send(payload(0), payload(60, source="fast"), payload(0.5, source="a little fast"))
+    records = feed.send(payload(1), payload(-30), arrival=at(1))
+    assert rows_of(lateness.fast_clocks(valid_readings(records))) == [
+        ("a little fast", 1, 30_000, 0),
+        ("fast", 1, 3_600_000, 1),
+    ]
+
+
 def test_open_windows_survive_stops_and_closed_ones_never_change(feed, lake, run):
     def deliver(*minutes):
         feed.send(*map(payload, minutes))

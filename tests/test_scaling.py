@@ -10,12 +10,23 @@ from pyspark.sql import functions as F
 
 from gaugelake.jobs import inserts
 from gaugelake.models import thresholds
-from gaugelake.operators import delays, offsets, reads, reports, series
+from gaugelake.operators import delays, lookups, offsets, reads, reports, series
 from gaugelake.operators.duplicates import STORED_IDENTITY
-from gaugelake.operators.lookups import join_lookup
 from gaugelake.operators.ordering import with_running
 from gaugelake.operators.readings import decode_records, valid_readings
-from gaugelake.plans import analytics_sql, learning_sql, quality_sql, topic_sql
+from gaugelake.plans import (
+    analytics_sql,
+    ingest,
+    ingest_sql,
+    learning_sql,
+    live,
+    live_sql,
+    quality_sql,
+    topic,
+    topic_sql,
+    upkeep,
+    upkeep_sql,
+)
 from gaugelake.session import session_settings
 from gaugelake.sources.exports import Exports
 from gaugelake.sources.literals import literal_table
@@ -62,19 +73,37 @@ def test_newest_rows_are_filtered_in_the_scan_and_cut_before_the_shuffle(awkward
     assert "WindowGroupLimit" in text and "10, Partial" in text
 
 
-def test_lookup_too_large_to_broadcast_spreads_a_hot_key(spark, plan_text):
+def test_lookup_too_large_to_broadcast_spreads_only_its_hot_key(spark, monkeypatch, plan_text):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 100)
-    rows = spark.range(9000).withColumn("key", key)
+    rows = spark.range(9000, numPartitions=12).select(key.alias("key"))
     lookup = literal_table(spark, [(n, f"name {n}") for n in range(90)], "key bigint, name string")
     unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    with session_settings(spark, unaided):
-        broadcast = join_lookup(rows, lookup, ["key"], ["id"], "left")
-        salted = join_lookup(rows, lookup, ["key"], ["id"], "left", max_broadcast_bytes=100)
-        assert "BroadcastHashJoin" in plan_text(broadcast) and "Broadcast" not in plan_text(salted)
+    with session_settings(spark, {**unaided, "spark.sql.shuffle.partitions": "12"}):
+        broadcast = lookups.join_lookup(rows, lookup, ["key"], "left")
+        monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 100)
+        salted = lookups.join_lookup(rows, lookup, ["key"], "left")
+        assert "SortMergeJoin" in plan_text(salted) and "SortMergeJoin" not in plan_text(broadcast)
         assert rows_of(salted) == rows_of(broadcast)
         placed = rows_of(salted.select("key", F.spark_partition_id()))
     hot_tasks = [task for key, task in placed if key == 0]
     assert max(map(hot_tasks.count, set(hot_tasks))) < len(hot_tasks) / 2
+    assert len({place for place in placed if place[0] != 0}) == 99
+
+
+@pytest.mark.parametrize(
+    ("plan", "statement"),
+    [
+        pytest.param(topic.rules_join, topic_sql.RULES_JOIN, id="rules"),
+        pytest.param(topic.consumer_backlog, topic_sql.CONSUMER_BACKLOG, id="backlog"),
+        pytest.param(upkeep.archive_reflag, upkeep_sql.ARCHIVE_REFLAG, id="reflag"),
+        pytest.param(ingest.resume_from_offsets, ingest_sql.RESUME_FROM_OFFSETS, id="resume"),
+        pytest.param(live.baseline_deviation_stream, live_sql.BASELINE_DEVIATION_STREAM, id="live"),
+    ],
+)
+def test_result_is_the_same_without_broadcast(spark, awkward_tables, monkeypatch, plan, statement):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(plan(spark, awkward_tables), statement, awkward_tables)
 
 
 def test_large_folder_is_written_by_several_tasks(spark, lake):
