@@ -161,6 +161,11 @@ def test_plans_are_listed_and_run_by_name(gaugelake, awkward_tables):
     assert "|pressure" in gaugelake("plan sensor_types", awkward_tables)
 
 
+def test_every_plan_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "plans.md").read_text()
+    assert [name for name in PLANS if f"| `{name}` |" not in guide] == []
+
+
 def test_refused_argument_is_explained_without_a_trace(spark, lake, capsys):
     assert main(["stats", "humidity", "--days", "91", "--lake", lake.root], spark) == 2
     assert capsys.readouterr().err == "gaugelake: days must be an integer in 1..90, not 91\n"

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import shutil
+from dataclasses import replace
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from gaugelake.rules import HUMIDITY, STANDARD_RULES
 from gaugelake.session import session_settings
 from gaugelake.sources import topic
 from gaugelake.sources.csv_folder import export_csv, write_csv
 from gaugelake.sources.journal import Journal
 from gaugelake.sources.literals import literal_table
-from gaugelake.sources.scratch import materialize
+from gaugelake.sources.rule_table import MAX_LISTED_RULES, listed_rules, rules_as_table
+from gaugelake.sources.scratch import materialize, shared_root
 from gaugelake.sources.storage import Location
 from gaugelake.sources.stored_table import StoredTable
 from tests.builders import START, data_files
@@ -97,6 +101,21 @@ def test_intermediate_tables_go_to_the_configured_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_rule_table_is_listed_only_if_small_and_unambiguous(spark):
+    assert listed_rules(rules_as_table(spark, STANDARD_RULES)) == list(STANDARD_RULES)
+    with pytest.raises(ValueError, match="more than one rule"):
+        listed_rules(rules_as_table(spark, [HUMIDITY, HUMIDITY]))
+    many = [replace(HUMIDITY, sensor=f"probe {n}") for n in range(MAX_LISTED_RULES + 1)]
+    with pytest.raises(ValueError, match="readings_by_rule_table"):
+        listed_rules(rules_as_table(spark, many))
+
+
 def test_session_settings_are_restored(spark):
     known, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
     before = spark.conf.getAll
