@@ -61,6 +61,14 @@ class Location:
         """Create an empty marker file."""
         self._files.createNewFile(self._hadoop_path)
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file, which must not exist yet."""
+        stream = self._files.create(self._hadoop_path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def move_to(self, target: Location) -> None:
         """Rename to ``target``, whose parent must exist."""
         if not self._files.rename(self._hadoop_path, target._hadoop_path):
