@@ -109,13 +109,15 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
         )
     )
     n_tokens = F.col("n_tokens")
-    counts_log = F.col("counts_log") + F.coalesce("rare_log", F.lit(0.0))
+    n_known = F.col("known") + F.coalesce("rare_known", F.lit(0))
+    unseen_log = (n_tokens - n_known) * math.log10(model.smoothing)
+    counts_log = F.col("counts_log") + F.coalesce("rare_log", F.lit(0.0)) + unseen_log
     unigram_mass = model.n_tokens + model.smoothing * (model.n_types + 1)
     probability = counts_log + F.col("classes_log")
     return local.join(rare, "row", "left").select(
         "doc_id",
         n_tokens,
-        (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        n_known.alias("n_known"),
         (counts_log - n_tokens * math.log10(unigram_mass)).alias("unigram_score"),
         probability.alias("score"),
         F.pow(10.0, -probability / n_tokens).alias("perplexity"),
