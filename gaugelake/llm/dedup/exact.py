@@ -47,7 +47,7 @@ def _judged(docs: DataFrame, keep_largest: bool, digest: Callable[[Column], Colu
     """Each text crosses the network once. A large group is cut into parts that learn its totals."""
     doc_id = F.col("others.doc_id")
     stable_id = F.bitwise_not(doc_id) if keep_largest else doc_id
-    precedence = F.struct(doc_id.isNull(), stable_id, "salt", doc_id.alias("doc_id"))
+    precedence = F.struct(doc_id.isNull(), stable_id.alias("stable"), "salt", doc_id.alias("doc_id"))
     summary = F.count("*"), F.min(precedence)
     rows = docs.select(
         F.struct("*").dropFields("text").alias("others"),
