@@ -42,6 +42,8 @@ class RunLengthIndex:
         by_letter = np.argsort(transform[first_rows], kind="stable")
         head_samples = suffixes[first_rows[by_letter]] - 1
         end_samples = np.roll(suffixes[(first_rows + lengths - 1)[by_letter]] - 1, 1)
+        # End marks sort by position instead, so the one just above all letters is the last.
+        end_samples[letters[end_samples] == 0] = len(letters) - 1
         self._shift, self._source, self._overlap = np.empty((3, self.run_count), np.int32)
         self._shift[by_letter] = arrays.bounds_of(lengths[by_letter])[:-1] - first_rows[by_letter]
         self._source[by_letter] = end_samples
