@@ -48,21 +48,14 @@ def map_batches(
 
 
 def text_function(
-    text: Column,
-    start_task: Callable[[], Callable[[Texts], Columns]],
-    schema: str,
-    chunk_bytes: int = CHUNK_BYTES,
+    text: Column, work: Callable[[Texts], Columns], schema: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
-    """A struct of ``schema`` for each text.
-
-    Each task calls ``start_task`` once, and the function that it returns on chunks of texts.
-    """
+    """A struct of ``schema`` for each text, from the columns that ``work`` makes of a chunk."""
     _supply_library(SparkSession.active())
     fields = arrow_schema(schema)
 
     @F.arrow_udf(schema)
     def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        work = start_task()
         for column in columns:
             for _, texts in Texts.of(column).chunks(chunk_bytes):
                 yield _batch(work(texts), fields).to_struct_array()

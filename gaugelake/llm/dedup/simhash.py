@@ -68,7 +68,7 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     def work(texts: Texts) -> list[np.ndarray]:
         return [_majority_bits(*_shingle_hashes(texts, shingle_words))]
 
-    return text_function(text, lambda: work, "bits long")["bits"]
+    return text_function(text, work, "bits long")["bits"]
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

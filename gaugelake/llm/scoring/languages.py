@@ -83,7 +83,7 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 8.0) -> Dat
     shared = docs.sparkSession.sparkContext.broadcast(model)
     chunk_bytes = 2 * CHUNK_BYTES // max(len(model.languages), 4)
     found = text_function(
-        valid_text(), lambda: lambda texts: _identify(texts, shared.value, penalty), _RESULT, chunk_bytes
+        valid_text(), lambda texts: _identify(texts, shared.value, penalty), _RESULT, chunk_bytes
     )
     return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
 

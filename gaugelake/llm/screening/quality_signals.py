@@ -26,7 +26,7 @@ _WINDOW_WORDS = 8
 
 def signals(text: Column) -> Column:
     """A struct of all ``SIGNALS`` of a valid UTF-8 text."""
-    return text_function(text, lambda: _measure, ", ".join(f"{name} long" for name in SIGNALS))
+    return text_function(text, _measure, ", ".join(f"{name} long" for name in SIGNALS))
 
 
 def _measure(texts: Texts) -> Columns:

@@ -7,7 +7,7 @@ its lexicon, and adjust its weights.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -70,21 +70,17 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A null or empty text, like any without a match, scores 0.01. Null ids and repeated rows each get
     a result, other columns are ignored, and an empty table gives no rows.
     """
+    matcher, weight_of = ClauseMatcher(model.terms), model.weights.get
 
-    def start_task() -> Callable[[Texts], Columns]:
-        matcher = ClauseMatcher(model.terms)
+    def work(texts: Texts) -> Columns:
+        owners, clauses = [], [[] for _ in range(len(texts))]
+        for owner, words, features in matcher.match(texts):
+            owners.append(owner)
+            clauses[owner].append((words.start, words.stop, sum(map(weight_of, features))))
+        log_odds = np.array([clause[-1] for found in clauses for clause in found])
+        return noisy_or.document_scores(log_odds, np.array(owners, int), len(texts)), clauses
 
-        def work(texts: Texts) -> Columns:
-            owners, clauses = [], [[] for _ in range(len(texts))]
-            for owner, words, features in matcher.match(texts):
-                owners.append(owner)
-                clauses[owner].append((words.start, words.stop, sum(map(model.weights.get, features))))
-            log_odds = np.array([clause[-1] for found in clauses for clause in found])
-            return noisy_or.document_scores(log_odds, np.array(owners, int), len(texts)), clauses
-
-        return work
-
-    found = text_function(valid_text(), start_task, _RESULT).alias("found")
+    found = text_function(valid_text(), work, _RESULT).alias("found")
     return docs.select("doc_id", found).select("doc_id", "found.*")
 
 

@@ -6,7 +6,7 @@ bounds its size. Each task encodes its distinct words through a trie (see ``word
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,20 +28,15 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, decode_again: bool = False)
     has no ids, and bytes that are not UTF-8 read as U+FFFD. Long texts are never truncated. Null
     ids and repeated rows pass through, other columns are ignored, and an empty table gives no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast(Encoder(vocabulary))
 
-    def start_task() -> Callable[[Texts], Columns]:
-        encoder = Encoder(shared.value)
-
-        def work(texts: Texts) -> Columns:
-            ids, bounds = encoder.encode(texts)
-            decoded = [shared.value.decode(ids, bounds)] if decode_again else []
-            return arrays.lists(ids, bounds), *decoded
-
-        return work
+    def work(texts: Texts) -> Columns:
+        ids, bounds = shared.value.encode(texts)
+        decoded = [shared.value.vocabulary.decode(ids, bounds)] if decode_again else []
+        return arrays.lists(ids, bounds), *decoded
 
     schema = "ids array<int>" + (", decoded string" if decode_again else "")
-    encoded = text_function(valid_text(), start_task, schema).alias("encoded")
+    encoded = text_function(valid_text(), work, schema).alias("encoded")
     return docs.select("doc_id", encoded).select("doc_id", "encoded.*")
 
 

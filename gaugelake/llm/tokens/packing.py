@@ -36,12 +36,11 @@ def cut_pieces(
     null or empty text is the end id alone. Rows with null ids and repeated rows are each cut, other
     columns are ignored, and an empty table gives no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(vocabulary))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        encoder = Encoder(shared.value)
         for rows, texts in text_chunks(batches):
-            ids, bounds = encoder.encode(texts)
+            ids, bounds = encoder.value.encode(texts)
             sizes = np.diff(bounds) + 1
             counts = -(-sizes // capacity)
             owners = np.repeat(np.arange(len(texts)), counts)

@@ -19,9 +19,9 @@ from gaugelake.llm.tokens.splitting import word_bounds
 from gaugelake.llm.tokens.vocabulary import Vocabulary
 
 ID_TYPE = np.dtype("<i4")
-# A task forgets what it has worked out beyond these sizes. That costs time and changes no result.
+# An encoder forgets what it has worked out beyond these sizes. That costs time and changes no result.
 _REMEMBERED_BYTES = 64 << 20
-_BYTES_PER_ENTRY = 120
+_BYTES_PER_ENTRY, _BYTES_PER_LETTER = 110, 3
 _REMEMBERED_PAIRS = 1 << 19
 _START_OF_WORD = -1
 
@@ -51,10 +51,10 @@ class WordTrie:
 
 
 class Encoder:
-    """Encodes chunks of texts for one task."""
+    """Encodes chunks of texts. Broadcast one, and each worker's copy remembers words it has met."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self._vocabulary = vocabulary
+        self.vocabulary = vocabulary
         every_id = np.arange(len(vocabulary.tokens), dtype=ID_TYPE)
         self._packed = [number.tobytes() for number in every_id]
         self._may_follow = _Neighbours(vocabulary)
@@ -64,20 +64,21 @@ class Encoder:
         """The ids of all valid UTF-8 ``texts``, and the bounds of each text's."""
         if self._remembered > _REMEMBERED_BYTES:
             self._forget()
-        cuts = word_bounds(texts, self._vocabulary.special)
+        cuts = word_bounds(texts, self.vocabulary.special)
         distinct, numbers = arrays.numbered(Texts(texts.data, cuts).to_arrow())
         words, known = arrays.python_values(distinct), self._known
-        new = dict(self._walk(WordTrie(word for word in words if word not in known)))
-        known.update(new)
-        self._remembered += sum(map(len, [*new, *new.values()])) + _BYTES_PER_ENTRY * len(new)
-        encodings = pa.array([known[word] for word in words], pa.large_binary())
-        encoded = Texts.of(encodings.take(numbers))
+        encodings = list(map(known.get, words))
+        new = {words[number]: number for number, ids in enumerate(encodings) if ids is None}
+        for word, ids in self._walk(WordTrie(new)):
+            known[word] = encodings[new[word]] = ids
+        self._remembered += _BYTES_PER_ENTRY * len(new) + _BYTES_PER_LETTER * sum(map(len, new))
+        encoded = Texts.of(pa.array(encodings, pa.large_binary()).take(numbers))
         bounds = encoded.bounds[np.searchsorted(cuts, texts.bounds)] // ID_TYPE.itemsize
         return encoded.data.view(ID_TYPE), bounds
 
     def _walk(self, trie: WordTrie) -> Iterator[tuple[bytes, bytes]]:
         """Each word with its packed ids. ``last`` and ``begins`` are the states along the path."""
-        token_of, may_follow, packed = self._vocabulary.ids.get, self._may_follow, self._packed
+        token_of, may_follow, packed = self.vocabulary.ids.get, self._may_follow, self._packed
         stride = len(packed)
         last = [_START_OF_WORD] * (max(map(len, trie.words), default=0) + 1)
         begins = [0] * len(last)
@@ -97,7 +98,7 @@ class Encoder:
             yield word, b"".join(backwards[::-1])
 
     def _forget(self) -> None:
-        special = self._vocabulary.special
+        special = self.vocabulary.special
         self._known = {token: self._packed[number] for token, number in special.items()}
         self._remembered = 0
 
