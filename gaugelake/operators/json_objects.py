@@ -2,28 +2,46 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_bad"}
 
+# A member name that no sender can know.
+_SEAL = f"_{secrets.token_hex(8)}"
+
+# What Spark takes for an infinity besides Infinity and -Infinity.
+_OTHER_INFINITIES = ("+INF", "-INF", "+Infinity")
+
 
-def decode_objects(rows: DataFrame, text: Column, members: str) -> DataFrame:
+def decode_objects(
+    rows: DataFrame, text: Column, members: str, number: str | None = None
+) -> DataFrame:
     """Add ``object``, the ``members`` of each text, and ``mistyped``; no text is an error.
 
     ``object`` is null unless the text is exactly one complete JSON object. A member of the wrong
-    type is null, leaves the others intact, and sets ``mistyped``.
+    type is null, leaves the others intact, and sets ``mistyped``. The member named by ``number``
+    may also be ``NaN``, ``Infinity`` or ``-Infinity``, bare or quoted, but in no other spelling.
     """
     # On its own, from_json ignores whatever follows the first object, and reports a broken text
-    # just like an object whose members are all mistyped. Inside this frame both show: only a
-    # single complete object gives one item and lets the parser reach the closing member.
-    framed = F.concat(F.lit('{"_items":['), text, F.lit('],"_closed":true}'))
-    schema = f"_items array<struct<{members}>>, _closed boolean, _bad string"
-    complete = F.col("_frame._closed") & (F.size("_frame._items") == 1)
-    decoded = F.struct(
-        F.when(complete, F.get("_frame._items", 0)).alias("object"),
-        F.col("_frame._bad").isNotNull().alias("mistyped"),
-    )
+    # just like an object whose members are all mistyped. Inside this frame both show: only after a
+    # single complete object is the seal the second item. A text can close the list, but it can
+    # neither reopen it nor forge the seal.
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    schema = f"{_SEAL} array<struct<{members}, {_SEAL}: boolean>>, _bad string"
+    items = F.col("_frame")[_SEAL]
+    complete = (F.size(items) == 2) & F.get(items, 1)[_SEAL]
+    found, mistyped = F.get(items, 0).dropFields(_SEAL), F.col("_frame._bad").isNotNull()
+    if number:
+        value = F.get(items, 0)[number]
+        infinite = F.abs(value).eqNullSafe(float("inf"))
+        spelling = F.get_json_object(text, f"$.{number}")
+        misspelt = infinite & spelling.isin(*_OTHER_INFINITIES).eqNullSafe(True)
+        complete &= ~(infinite & text.rlike(rf'"{number}"\s*:\s*(\+|-?INF)'))
+        found, mistyped = found.withField(number, F.when(~misspelt, value)), mistyped | misspelt
+    decoded = F.struct(F.when(complete, found).alias("object"), mistyped.alias("mistyped"))
     parsed = rows.select("*", F.from_json(framed, schema, _OPTIONS).alias("_frame"))
     # Filters cannot sink below a generator. Without one, each would parse the text again.
     return parsed.select(*rows.columns, F.inline(F.array(decoded)))

@@ -12,8 +12,17 @@ from gaugelake.rules import STANDARD_RULES, Rules, sensor_names
 
 POSTED_SOURCE = "api"
 
-# As variants, the members keep their JSON type, and a JSON null stays apart from an absent member.
-_BODY_MEMBERS = "sensor: variant, value: variant, unit: variant"
+# The HTTP status that answers each outcome.
+STATUSES = {
+    "accepted": 201,
+    "invalid_body": 400,
+    "missing_field": 400,
+    "unknown_sensor": 422,
+    "bad_value": 422,
+}
+
+# A member that is no string reads as its JSON text.
+_BODY_MEMBERS = "sensor: string, value: string, unit: string"
 _EMPTY_OBJECT = r"^\s*\{\s*\}"
 _REQUEST_HEADER = "request_id"
 
@@ -27,7 +36,10 @@ def validate_posts(posts: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame
 
 
 def posts_as_records(posts: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """One topic record per accepted request, timed at its receipt, with its id in a header."""
+    """One topic record per accepted request, timed at its receipt, with its id in a header.
+
+    ``request_id`` and ``received_at`` stay beside the record.
+    """
     accepted = (
         _assess(posts, rules)
         .where(F.col("outcome") == "accepted")
@@ -37,6 +49,8 @@ def posts_as_records(posts: DataFrame, rules: Rules = STANDARD_RULES) -> DataFra
     request_id = F.col("request_id").cast("string").cast("binary")
     header = F.struct(F.lit(_REQUEST_HEADER).alias("key"), request_id.alias("value"))
     payloads = accepted.select(
+        "request_id",
+        "received_at",
         "sensor",
         "value",
         "unit",
@@ -55,13 +69,13 @@ def posted_request_id() -> Column:
 
 
 def _assess(posts: DataFrame, rules: Rules) -> DataFrame:
-    sensor, value, unit = (F.col(f"object.{name}") for name in ("sensor", "value", "unit"))
+    unit = F.when(_has_member("unit"), F.col("object.unit")).otherwise("")
     members = decode_objects(posts, F.col("body"), _BODY_MEMBERS).withColumns(
-        {"sensor": sensor.try_cast("string"), "value": _number(value), "unit": _unit_text(unit)}
+        {"sensor": F.col("object.sensor"), "value": _number(), "unit": unit}
     )
     outcome = (
         F.when(F.col("object").isNull() | F.col("body").rlike(_EMPTY_OBJECT), "invalid_body")
-        .when(sensor.isNull() | value.isNull(), "missing_field")
+        .when(~_has_member("sensor") | ~_has_member("value"), "missing_field")
         .when(~F.col("sensor").isin(sensor_names(rules)).eqNullSafe(True), "unknown_sensor")
         .when(F.col("value").isNull(), "bad_value")
         .otherwise("accepted")
@@ -72,17 +86,15 @@ def _assess(posts: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def _number(member: Column) -> Column:
-    """A JSON number, a boolean as 1 or 0, or the number in a string; null for anything else."""
-    in_text = double_from_text(member.try_cast("string"))
-    is_text = F.schema_of_variant(member) == "STRING"
-    return F.when(is_text, in_text).otherwise(member.try_cast("double"))
+def _has_member(name: str) -> Column:
+    """Whether the body has a member. Only one that may be a JSON null needs a second look."""
+    body = F.col("body")
+    listed = F.map_contains_key(F.from_json(body, "map<string, string>"), name)
+    return F.col("object")[name].isNotNull() | (body.contains("null") & listed)
 
 
-def _unit_text(member: Column) -> Column:
-    """Empty if absent, null if JSON null, the text of a string, and the JSON of anything else."""
-    return (
-        F.when(member.isNull(), "")
-        .when(F.schema_of_variant(member).isin("STRING", "VOID"), member.try_cast("string"))
-        .otherwise(F.get_json_object("body", "$.unit"))
-    )
+def _number() -> Column:
+    """A JSON number, a boolean as 1 or 0, or the number in a string; null for anything else."""
+    typed = F.from_json("body", "value variant")["value"]
+    unquoted = F.when(F.schema_of_variant(typed) != "STRING", typed.try_cast("double"))
+    return F.coalesce(double_from_text(F.col("object.value")), unquoted)

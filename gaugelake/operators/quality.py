@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 
 from gaugelake.functions.clock import micros, micros_between, utc_date
 from gaugelake.functions.measures import share_pct
-from gaugelake.operators.readings import assess_records, join_rules, valid_readings
+from gaugelake.operators.readings import AnyRules, assess_records, join_rules, valid_readings
 from gaugelake.operators.windows import LATENESS
-from gaugelake.rules import STANDARD_RULES, Rules, sensor_names
+from gaugelake.rules import STANDARD_RULES
 
 
-def classify_records(records: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+def classify_records(records: DataFrame, rules: AnyRules = STANDARD_RULES) -> DataFrame:
     """Add each record's ``reason`` (its first fault or ``ok``), size and date of arrival."""
     reason = (
         F.when(~F.col("is_object"), "unparseable")
         .when(F.col("mistyped"), "bad_field")
-        .when(~F.col("sensor").isin(sensor_names(rules)).eqNullSafe(True), "unknown_sensor")
+        .when(~F.col("has_rule"), "unknown_sensor")
         .when(~F.col("is_valid"), "out_of_range")
         .when(F.col("event_time").isNull(), "bad_timestamp")
         .otherwise("ok")
@@ -32,12 +32,12 @@ def classify_records(records: DataFrame, rules: Rules = STANDARD_RULES) -> DataF
     )
 
 
-def doubtful_records(records: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+def doubtful_records(records: DataFrame, rules: AnyRules = STANDARD_RULES) -> DataFrame:
     """The records that have a fault, undated ones too, although the curated zone keeps those."""
     return classify_records(records, rules).where(F.col("reason") != "ok")
 
 
-def reason_shares(records: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+def reason_shares(records: DataFrame, rules: AnyRules = STANDARD_RULES) -> DataFrame:
     """Per date of arrival, the number and share of clean records and of each kind of fault."""
     return (
         classify_records(records, rules)
@@ -47,7 +47,7 @@ def reason_shares(records: DataFrame, rules: Rules = STANDARD_RULES) -> DataFram
     )
 
 
-def flag_agreement(records: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+def flag_agreement(records: DataFrame, rules: AnyRules = STANDARD_RULES) -> DataFrame:
     """Per sensor, how often each flag of the senders goes with each detected flag."""
     flags = (F.col("anomaly").alias("sender_flag"), F.col("is_anomaly").alias("detected_flag"))
     return (
@@ -80,7 +80,7 @@ def unit_usage(records: DataFrame, rule_table: DataFrame) -> DataFrame:
 
 
 def source_scorecard(
-    records: DataFrame, rules: Rules = STANDARD_RULES, max_delay: timedelta = LATENESS
+    records: DataFrame, rules: AnyRules = STANDARD_RULES, max_delay: timedelta = LATENESS
 ) -> DataFrame:
     """Per source: records sent and rejected; repeated, undated, delayed and anomalous readings."""
     valid = F.col("is_valid")

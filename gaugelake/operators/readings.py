@@ -9,7 +9,7 @@ from gaugelake.functions import limits
 from gaugelake.functions.clock import from_epoch_millis
 from gaugelake.operators.json_objects import decode_objects
 from gaugelake.operators.lookups import join_lookup
-from gaugelake.rules import STANDARD_RULES, Rules
+from gaugelake.rules import STANDARD_RULES, Rules, sensor_names
 
 # The members of a payload. The timestamp is in epoch milliseconds; anomaly is the sender's opinion.
 PAYLOAD_MEMBERS = (
@@ -21,6 +21,10 @@ PAYLOAD_COLUMNS = ("sensor", "value", "unit", "timestamp_ms", "source", "anomaly
 RECORD_ID = ("record_partition", "record_offset")
 ARRIVAL_ORDER = ("ingestion_ts", *RECORD_ID)
 
+# Listed rules become the branches of one expression. A table of rules, of any size, is joined.
+AnyRules = Rules | DataFrame
+_VERDICTS = ("has_rule", "is_valid", "is_anomaly")
+
 
 def record_key_text() -> Column:
     """The record's key read as UTF-8."""
@@ -34,7 +38,7 @@ def decode_records(records: DataFrame) -> DataFrame:
     whether one of that object's members has the wrong type.
     """
     text = F.try_validate_utf8(F.col("record_value").cast("string"))
-    return decode_objects(records, text, PAYLOAD_MEMBERS).select(
+    return decode_objects(records, text, PAYLOAD_MEMBERS, number="value").select(
         *records.columns,
         "object.sensor",
         "object.value",
@@ -63,18 +67,28 @@ def encode_records(readings: DataFrame) -> DataFrame:
     ).drop(*PAYLOAD_COLUMNS)
 
 
-def assess_records(records: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """Decode every record and add the verdicts ``is_valid`` and ``is_anomaly``, never null."""
+def assess_records(records: DataFrame, rules: AnyRules = STANDARD_RULES) -> DataFrame:
+    """Decode every record and add the verdicts of ``with_verdicts``."""
+    return with_verdicts(decode_records(records), rules)
+
+
+def with_verdicts(payloads: DataFrame, rules: AnyRules = STANDARD_RULES) -> DataFrame:
+    """Add ``has_rule``, ``is_valid`` and ``is_anomaly`` by ``sensor`` and ``value``; never null."""
+    if isinstance(rules, DataFrame):
+        table = rules.drop("unit").withColumn("_ruled", F.lit(True))
+        ruled = join_lookup(payloads, table, ["sensor"], how="left")
+        verdicts = F.col("_ruled").isNotNull(), within_rule(), beyond_rule()
+        return ruled.withColumns(dict(zip(_VERDICTS, verdicts))).drop(*table.drop("sensor").columns)
     sensor, value = F.col("sensor"), F.col("value")
-    return decode_records(records).withColumns(
-        {
-            "is_valid": limits.is_valid(sensor, value, rules),
-            "is_anomaly": limits.is_anomalous(sensor, value, rules),
-        }
+    verdicts = (
+        sensor.isin(sensor_names(rules)).eqNullSafe(True),
+        limits.is_valid(sensor, value, rules),
+        limits.is_anomalous(sensor, value, rules),
     )
+    return payloads.withColumns(dict(zip(_VERDICTS, verdicts)))
 
 
-def valid_readings(records: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+def valid_readings(records: DataFrame, rules: AnyRules = STANDARD_RULES) -> DataFrame:
     """The decoded records whose value lies in their sensor's range, flagged in ``is_anomaly``.
 
     The sensor, now known to be a configured one, is also given as ``sensor_type``.

@@ -48,7 +48,7 @@ def decode_raw_lines(lines: DataFrame) -> DataFrame:
     checked when it was written, by the rules of that time, and is not checked again.
     """
     readable = (F.col("object.sensor") != "") & F.col("object.value").isNotNull()
-    return decode_objects(lines, F.col("raw_json"), _RAW_MEMBERS).select(
+    return decode_objects(lines, F.col("raw_json"), _RAW_MEMBERS, number="value").select(
         *lines.columns,
         F.col("object.sensor").alias("sensor_type"),
         "object.value",

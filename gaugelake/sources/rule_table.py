@@ -10,16 +10,19 @@ from gaugelake.rules import Rules, SensorRule
 from gaugelake.sources.csv_folder import read_csv
 from gaugelake.sources.exports import SCHEMAS, read_export
 from gaugelake.sources.literals import literal_table
-
-# Listed rules become the branches of one expression. Beyond this many, join the table instead.
-MAX_LISTED_RULES = 200
+from gaugelake.sources.scratch import materialize
 
 
 def read_rule_table(spark: SparkSession, path: str) -> DataFrame:
-    """The rules in a ``.csv`` file with a header, or else in a Parquet file or folder."""
+    """The rules in a ``.csv`` file with a header, or else in a Parquet file or folder.
+
+    They are copied as they are now, so that editing the file cannot disturb a running stream.
+    """
     if path.endswith(".csv"):
-        return read_csv(spark, path, SCHEMAS["sensor_rules"])
-    return read_export(spark, "sensor_rules", path)
+        table = read_csv(spark, path, SCHEMAS["sensor_rules"])
+    else:
+        table = read_export(spark, "sensor_rules", path)
+    return _unambiguous(materialize(table))
 
 
 def rules_as_table(spark: SparkSession, rules: Rules) -> DataFrame:
@@ -28,10 +31,11 @@ def rules_as_table(spark: SparkSession, rules: Rules) -> DataFrame:
 
 
 def listed_rules(rule_table: DataFrame) -> list[SensorRule]:
-    """The rules of a small table, in the form that the streams and the service take."""
-    rules = [SensorRule(**row.asDict()) for row in rule_table.take(MAX_LISTED_RULES + 1)]
-    if len(rules) > MAX_LISTED_RULES:
-        raise ValueError(f"over {MAX_LISTED_RULES} rules; validate with readings_by_rule_table")
-    if len({rule.sensor for rule in rules}) < len(rules):
-        raise ValueError("a sensor has more than one rule")
-    return rules
+    """The rules of a table as a list, for the calls that check a sensor's name before they read."""
+    return [SensorRule(**row.asDict()) for row in _unambiguous(rule_table).collect()]
+
+
+def _unambiguous(rule_table: DataFrame) -> DataFrame:
+    if twice := rule_table.groupBy("sensor").count().where("count > 1").first():
+        raise ValueError(f"sensor {twice.sensor!r} has more than one rule")
+    return rule_table

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugelake.functions.clock import LAST_EPOCH_MILLI, from_iso_text, iso_text
 from gaugelake.operators import quality, zones
+from gaugelake.operators.posts import validate_posts
 from gaugelake.operators.readings import (
     PAYLOAD_COLUMNS,
     assess_records,
@@ -18,7 +19,7 @@ from gaugelake.operators.readings import (
     valid_readings,
 )
 from gaugelake.rules import STANDARD_RULES
-from gaugelake.sources.exports import Exports
+from gaugelake.sources.exports import SCHEMAS, Exports
 from gaugelake.sources.lake import READING_COLUMNS
 from gaugelake.sources.literals import literal_table
 from gaugelake.sources.rule_table import rules_as_table
@@ -39,6 +40,32 @@ def test_anything_but_one_complete_object_decodes_to_nulls(feed):
     assert rows_of(decoded, "is_object", *PAYLOAD_COLUMNS) == [(False, *[None] * 6)] * len(broken)
 
 
+def test_text_cannot_close_the_decoder_s_frame(spark, feed):
+    whole = '{"sensor":"temperature","value":20,"timestamp":1779840000000}'
+    endings = ['],"x":[1', '],"_closed":true}', "]}", ',{}],"x":[1', '],"x":[{}', ',{"_":true}]}']
+    texts = [whole + ending for ending in endings]
+    records = feed.send(*(text.encode() for text in texts))
+    assert set(rows_of(quality.classify_records(records), "reason")) == {("unparseable",)}
+    lines = literal_table(spark, [(text, START) for text in texts], SCHEMAS["archived_raw_lines"])
+    assert zones.readable_raw_lines(lines).isEmpty()
+    posts = literal_table(spark, [(1, START, text) for text in texts], SCHEMAS["reading_posts"])
+    assert rows_of(validate_posts(posts), "outcome") == [("invalid_body",)]
+
+
+def test_infinity_has_one_spelling(feed):
+    reasons = {
+        '"Infinity"': "out_of_range",
+        "-Infinity": "out_of_range",
+        '"+INF"': "bad_field",
+        '"-INF"': "bad_field",
+        '"+Infinity"': "bad_field",
+        "+INF": "unparseable",
+    }
+    records = feed.send(*(f'{{"sensor":"humidity","value":{text}}}'.encode() for text in reasons))
+    assert in_order(quality.classify_records(records), "reason") == list(zip(reasons.values()))
+    assert in_order(decode_records(records), "value") == [(math.inf,), (-math.inf,), *[(None,)] * 4]
+
+
 def test_mistyped_member_is_null_and_leaves_the_others(feed):
     records = feed.send(
         payload(value="20.5", timestamp=7),
@@ -134,6 +161,8 @@ def test_rule_table_and_listed_rules_agree(spark, awkward_tables):
     records = Exports(spark, awkward_tables).records()
     by_table = readings_by_rule_table(records, rules_as_table(spark, STANDARD_RULES))
     assert rows_of(by_table, *READING_COLUMNS) == rows_of(valid_readings(records), *READING_COLUMNS)
+    reasons = quality.classify_records(records, rules_as_table(spark, STANDARD_RULES))
+    assert rows_of(reasons) == rows_of(quality.classify_records(records))
 
 
 def test_iso_text_shows_a_fraction_only_if_there_is_one(spark):
