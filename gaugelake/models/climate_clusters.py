@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from gaugelake.sources.literals import literal_table
 from gaugelake.sources.scratch import cached
 from gaugelake.sources.stored_table import StoredTable
 
@@ -53,15 +54,15 @@ class ClimateClusters:
         return StoredTable(self.spark, f"{self.path}/centres", _CENTRE_COLUMNS)
 
     def fit(self, climates: DataFrame, clusters: int = 6) -> None:
-        """Find and store ``clusters`` groups, or one per distinct climate if there are fewer."""
-        self.scaling.create(
-            climates.agg(
-                F.count("*").alias("sources"),
-                F.array(*map(F.avg, FEATURES)).alias("mean"),
-                F.array(*map(F.stddev_pop, FEATURES)).alias("stddev"),
-            )
-        )
-        scaling = self.scaling.read().first()
+        """Find and store ``clusters`` groups, or one per distinct climate if there are fewer.
+
+        If no fit has that many filled groups and halves the spread, nothing is stored.
+        """
+        scaling = climates.agg(
+            F.count("*").alias("sources"),
+            F.array(*map(F.avg, FEATURES)).alias("mean"),
+            F.array(*map(F.stddev_pop, FEATURES)).alias("stddev"),
+        ).first()
         # Seeding draws from each partition in row order; fixing both makes the groups repeatable.
         points = (
             climates.repartition(1 + scaling.sources // _POINTS_PER_TASK, "source")
@@ -73,6 +74,7 @@ class ClimateClusters:
             if len(centres) > clusters:
                 spread = scaling.sources * sum(map(_varies, scaling.stddev))
                 centres = _k_means(points, clusters, spread)
+        self.scaling.create(literal_table(self.spark, [scaling], self.scaling.schema))
         listed = F.lit(sorted(centres)).cast("array<array<double>>")
         self.centres.create(self.spark.tvf.posexplode(listed).toDF(*_CENTRE_COLUMNS))
 
@@ -100,14 +102,15 @@ def _standardised(scaling: Row) -> list[Column]:
 
 
 def _k_means(points: DataFrame, clusters: int, total_spread: float) -> list[list[float]]:
-    """The centres of the first good fit, or failing that of the best one."""
+    """The centres of the first good fit."""
     vectors = points.select(array_to_vector("point").alias("features"))
-    fits = []
     for seed in _SEEDS:
         model = KMeans(k=clusters, seed=seed, initSteps=2 + seed, maxIter=300).fit(vectors)
         empty_groups = clusters - sum(size > 0 for size in model.summary.clusterSizes)
         spread_left = model.summary.trainingCost / total_spread
-        fits.append((empty_groups, spread_left, [at.tolist() for at in model.clusterCenters()]))
         if not empty_groups and spread_left <= _MAX_SPREAD_LEFT:
-            break
-    return min(fits)[-1]
+            return [centre.tolist() for centre in model.clusterCenters()]
+    raise ValueError(
+        f"none of {len(_SEEDS)} fits found {clusters} filled groups that leave at most "
+        f"{_MAX_SPREAD_LEFT:.0%} of the spread; ask for more groups"
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Up to this rank Spark cuts each task's rows to the top of their groups before it shuffles them.
-MAX_PLACES = 1000
+_CUT_BY_SPARK = 1000
 
 
 def top_per_group(rows: DataFrame, group: str, order: Sequence[Column], places: int) -> DataFrame:
@@ -16,10 +16,16 @@ def top_per_group(rows: DataFrame, group: str, order: Sequence[Column], places:
 
     A task passes on at most ``places`` rows per group, however large the group is.
     """
-    if not 1 <= places <= MAX_PLACES:
-        raise ValueError(f"places must lie in 1..{MAX_PLACES}, not {places}")
-    place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= places)
+    if places < 1:
+        raise ValueError(f"places must be positive, not {places}")
+
+    def first_of(candidates: DataFrame, *keys: Column | str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return candidates.withColumn("place", place).where(F.col("place") <= places)
+
+    if places > _CUT_BY_SPARK:
+        rows = first_of(rows.withColumn("_task", F.spark_partition_id()), group, "_task")
+    return first_of(rows.drop("_task", "place"), group)
 
 
 def with_running(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from gaugelake.functions.clock import iso_text
 from gaugelake.functions.measures import value_measures
 from gaugelake.functions.numerals import integer_from_text
-from gaugelake.operators.ordering import MAX_PLACES, top_per_group
+from gaugelake.operators.ordering import top_per_group
 from gaugelake.operators.readings import (
     PAYLOAD_COLUMNS,
     RECORD_ID,
@@ -47,7 +48,7 @@ class CountArgument:
 
 DAYS = CountArgument("days", default=7, greatest=90)
 LIMIT = CountArgument("limit", default=10, greatest=100)
-TAIL = CountArgument("count", default=1, greatest=MAX_PLACES)
+TAIL = CountArgument("count", default=1, greatest=sys.maxsize)
 
 
 def check_sensors(sensors: Sensors | None, rules: Rules = STANDARD_RULES) -> list[str]:
@@ -68,6 +69,12 @@ def keyed_readings(records: DataFrame, sensors: Sequence[str]) -> DataFrame:
     return decode_records(keyed).where("is_object").withColumn("sensor_key", record_key_text())
 
 
+def newest_records(records: DataFrame, sensors: Sequence[str], count: int) -> DataFrame:
+    """The ``count`` newest of each sensor's ``keyed_readings``, with their ``place`` from 1."""
+    newest_first = [key.desc() for key in recency()]
+    return top_per_group(keyed_readings(records, sensors), "sensor_key", newest_first, count)
+
+
 def latest_readings(
     records: DataFrame, sensors: Sensors, count: int = TAIL.default, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
@@ -75,9 +82,7 @@ def latest_readings(
 
     Time of measurement decides, so an old reading that arrives late is not the newest.
     """
-    names, count = check_sensors(sensors, rules), TAIL.check(count)
-    newest_first = [key.desc() for key in recency()]
-    newest = top_per_group(keyed_readings(records, names), "sensor_key", newest_first, count)
+    newest = newest_records(records, check_sensors(sensors, rules), TAIL.check(count))
     return newest.select("sensor_key", "place", *RECORD_ID, *PAYLOAD_COLUMNS, "event_time")
 
 

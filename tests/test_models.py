@@ -7,7 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from gaugelake.models import baselines
+from gaugelake.models import baselines, climate_clusters
 from gaugelake.models.climate_clusters import FEATURES, ClimateClusters
 from gaugelake.models.forecast import HourlyForecast
 from gaugelake.plans import learning, learning_sql
@@ -102,6 +102,14 @@ def test_clusters_are_tight_and_repeatable(spark, larger_tables):
     assert rows_of(again, "source", "cluster") == rows_of(clustered, "source", "cluster")
 
 
+def test_clustering_that_leaves_too_much_spread_is_not_stored(spark, tmp_path, monkeypatch):
+    corners = [(str(n), *map(float, f"{n:03b}")) for n in range(8)]
+    monkeypatch.setattr(climate_clusters, "_SEEDS", range(2))
+    with pytest.raises(ValueError, match="ask for more groups"):
+        ClimateClusters(spark, str(tmp_path)).fit(literal_table(spark, corners, CLIMATE_SCHEMA), 2)
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_few_climates_get_a_cluster_each_and_a_new_source_joins_the_nearest(spark, tmp_path):
     known = [("a", 20.0, 50.0, 1000.0), ("b", 20.0, 50.0, 1000.0), ("c", 30.0, 80.0, 1000.0)]
     ClimateClusters(spark, str(tmp_path)).fit(literal_table(spark, known, CLIMATE_SCHEMA))
