@@ -9,6 +9,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugelake.operators.readings import AnyRules
 from gaugelake.rules import STANDARD_RULES, Rules
 from gaugelake.sources.lake import Lake
 from gaugelake.sources.rule_table import listed_rules, read_rule_table, rules_as_table
@@ -88,12 +89,22 @@ class Call:
         return StreamRun(self.args.checkpoints, self.args.trigger).part(self.args.command.name)
 
     @property
+    def ingest_run(self) -> StreamRun:
+        """The run of the ingest command, for the commands that continue from its checkpoints."""
+        return StreamRun(self.args.checkpoints).part("ingest")
+
+    @cached_property
     def rule_table(self) -> DataFrame:
         """The rules in force, as a table."""
         if self.args.rules:
             return read_rule_table(self.spark, self.args.rules)
         return rules_as_table(self.spark, STANDARD_RULES)
 
+    @property
+    def validation(self) -> AnyRules:
+        """The rules in force, for validating records: a given table of any size is joined."""
+        return self.rule_table if self.args.rules else STANDARD_RULES
+
     @cached_property
     def rules(self) -> Rules:
         """The rules in force, as a list."""

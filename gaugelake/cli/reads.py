@@ -59,10 +59,17 @@ def sensors(call: Call) -> list[str]:
     return service.sensor_types(call.lake.curated)
 
 
-@command(_SENSOR, option("--count", type=int, default=TAIL.default), topic_options, rules_option)
+@command(
+    _SENSOR,
+    option("--count", type=int, default=TAIL.default),
+    option("--memory", metavar="FOLDER", help="keeps the answer, so the next call reads only news"),
+    topic_options,
+    rules_option,
+)
 def latest(call: Call) -> service.Answer:
     """Give a sensor's newest readings on the topic."""
-    return service.latest(call.topic, call.args.sensor, call.args.count, call.rules)
+    args = call.args
+    return service.latest(call.topic, args.sensor, args.count, call.rules, args.memory)
 
 
 @command(_SENSOR, option("--days", type=int, default=DAYS.default), lake_options, rules_option)

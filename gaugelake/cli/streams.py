@@ -46,7 +46,7 @@ def ingest(call: Call) -> None:
     """Fill the raw, curated and consumption zones, and on request the quarantine."""
     args = call.args
     writers = Ingest(
-        call.topic, call.lake, call.run, call.rules, args.shared, args.lateness, args.max_lead
+        call.topic, call.lake, call.run, call.validation, args.shared, args.lateness, args.max_lead
     )
     writers.run_all(args.zones)
 
@@ -54,9 +54,8 @@ def ingest(call: Call) -> None:
 @command(topic_options, lake_options, checkpoints_option, rules_option)
 def ingest_and_report(call: Call) -> DataFrame:
     """Add the topic's backlog to the curated zone, then report on all that the zone holds."""
-    # This is the ingest command's curated writer, so the two must share its checkpoint.
-    checkpoints = f"{call.args.checkpoints}/{ingest.name}"
-    return platform.ingest_and_report(call.topic, call.lake, checkpoints, call.rules)
+    checkpoints = call.ingest_run.checkpoint
+    return platform.ingest_and_report(call.topic, call.lake, checkpoints, call.validation)
 
 
 @command(*_STREAM)
@@ -129,4 +128,4 @@ def deviations(call: Call) -> None:
 
 
 def _readings(call: Call) -> DataFrame:
-    return valid_readings(call.topic.stream(), call.rules)
+    return valid_readings(call.topic.stream(), call.validation)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
 from gaugelake.cli.command import (
     Call,
+    checkpoints_option,
     command,
     csv_option,
     lake_options,
@@ -16,20 +18,24 @@ from gaugelake.cli.command import (
     topic_name_option,
     topic_options,
 )
-from gaugelake.jobs import compaction, consumption, curation, publishing, service
+from gaugelake.functions.clock import HOUR
+from gaugelake.jobs import compaction, consumption, curation, publishing, retention, service
 from gaugelake.jobs.daily_statistics import DailyStatistics
-from gaugelake.operators.posts import validate_posts
+from gaugelake.jobs.maintenance import maintain_lake
 from gaugelake.operators.readings import RECORD_ID
-from gaugelake.operators.windows import window_averages
 from gaugelake.sources.exports import read_export
-from gaugelake.sources.stored_table import StoredTable
+from gaugelake.sources.lake import Lake
+from gaugelake.streaming.ingest import ALL_ZONES, Ingest
 
 _NEW_LAKE = option("--to", required=True, metavar="ROOT", help="the lake that gets the new zone")
+_FILE_BYTES = option(
+    "--file-bytes", type=int, default=compaction.TARGET_FILE_BYTES, help="size to aim at"
+)
 
 
 @command(option("body", help="JSON with sensor, value and unit"), topic_options, rules_option)
 def post(call: Call) -> dict[str, object]:
-    """Publish one reading, timed now."""
+    """Publish one reading, timed now, and give its partition and offset."""
     return service.post(call.topic, call.args.body, call.rules)
 
 
@@ -37,9 +43,8 @@ def post(call: Call) -> dict[str, object]:
 def publish(call: Call) -> DataFrame:
     """Publish the acceptable posts, and give each request's outcome, partition and offset."""
     posts = read_export(call.spark, "reading_posts", call.args.posts)
-    publishing.publish_posts(posts, call.topic, call.rules)
-    receipts = publishing.post_receipts(call.topic).select("request_id", *RECORD_ID)
-    return validate_posts(posts, call.rules).join(receipts, "request_id", "left")
+    receipts = publishing.publish_with_receipts(posts, call.topic, call.rules)
+    return receipts.select("request_id", "outcome", "status", "sensor", "value", *RECORD_ID)
 
 
 @command(lake_options, topic_options)
@@ -51,13 +56,19 @@ def republish(call: Call) -> None:
 @command(topic_options, lake_options, rules_option)
 def quarantine(call: Call) -> None:
     """Keep the topic's corrupt and doubtful records, each once and with its reason."""
-    curation.quarantine_records(call.topic.read(), call.lake, call.rules)
+    curation.quarantine_records(call.topic.read(), call.lake, call.validation)
+
+
+@command(lake_options, topic_name_option, rules_option, csv_option)
+def replay_quarantine(call: Call) -> DataFrame:
+    """Recover the readings that were refused only for a spelling, a quoted number or a unit."""
+    return curation.replay_quarantine(call.lake, call.validation)
 
 
 @command(topic_options, lake_options, rules_option)
 def merge(call: Call) -> None:
     """Add the topic's readings that the curated zone lacks."""
-    curation.merge_topic(call.topic.read(), call.lake.curated, call.rules)
+    curation.merge_topic(call.topic.read(), call.lake.curated, call.validation)
 
 
 @command(lake_options, topic_name_option, csv_option)
@@ -69,25 +80,57 @@ def repair(call: Call) -> DataFrame:
 @command(lake_options, topic_name_option, _NEW_LAKE)
 def rebuild(call: Call) -> None:
     """Replay the raw zone into a curated zone."""
-    curation.rebuild_from_raw(call.lake, _new_zone(call))
+    curation.rebuild_from_raw(call.lake, _new_lake(call).curated)
 
 
 @command(lake_options, _NEW_LAKE, rules_option)
 def reflag(call: Call) -> None:
     """Copy the curated zone, judged by today's rules."""
     zone = call.lake.curated.with_stored_columns()
-    curation.reflag_history(zone.read(), call.rule_table, zone.at(_new_zone(call).path))
+    curation.reflag_history(zone.read(), call.rule_table, zone.at(_new_lake(call).curated.path))
 
 
 @command(
     lake_options,
     _NEW_LAKE,
-    option("--file-bytes", type=int, default=compaction.TARGET_FILE_BYTES, help="size to aim at"),
+    topic_name_option,
+    option("--zone", choices=ALL_ZONES, default="curated", help="the zone to compact"),
+    _FILE_BYTES,
     csv_option,
 )
 def compact(call: Call) -> DataFrame:
-    """Copy the curated zone in few large files, and check every folder's rows."""
-    return compaction.compact(call.lake.curated, _new_zone(call).path, call.args.file_bytes)
+    """Copy one zone in few large files, and check every folder's rows."""
+    old, new = (lake.zones[call.args.zone] for lake in (call.lake, _new_lake(call)))
+    return compaction.compact(old, new.path, call.args.file_bytes).drop("folder")
+
+
+@command(
+    topic_options,
+    lake_options,
+    checkpoints_option,
+    _NEW_LAKE,
+    rules_option,
+    _FILE_BYTES,
+    csv_option,
+)
+def maintain(call: Call) -> DataFrame:
+    """Compact and repair all zones of a stopped ingest job, which can then resume on the copy."""
+    ingest = Ingest(call.topic, call.lake, call.ingest_run, call.validation)
+    return maintain_lake(ingest, _new_lake(call), call.args.file_bytes)
+
+
+@command(
+    lake_options,
+    topic_name_option,
+    _NEW_LAKE,
+    option("--hours", type=float, default=retention.KEEP_FOR / HOUR, help="how long lines stay"),
+    csv_option,
+)
+def expire_raw(call: Call) -> DataFrame:
+    """Copy the raw zone without the old lines whose reading the curated zone holds."""
+    lake, keep_for = call.lake, timedelta(hours=call.args.hours)
+    new_path = _new_lake(call).raw.path
+    return retention.expire_raw_lines(lake.raw, lake.curated.read(), new_path, keep_for)
 
 
 @command(topic_options, lake_options, rules_option)
@@ -117,12 +160,19 @@ def update_daily_stats(call: Call) -> None:
     statistics.apply_finished_days(call.topic.read(), call.rules)
 
 
-@command(lake_options, csv_option)
+@command(
+    lake_options,
+    option("--checkpoints", metavar="ROOT", help="the ingest job's, to see what it has closed"),
+    csv_option,
+)
 def repair_windows(call: Call) -> DataFrame:
-    """Add to the consumption zone's windows the curated readings that came too late for them."""
-    complete = window_averages(call.lake.curated.read())
-    return consumption.repair_late_windows(complete, call.lake.consumption)
+    """Add to the closed windows the curated readings that came too late for them."""
+    closed_until = None
+    if call.args.checkpoints:
+        closed_until = call.ingest_run.part("consumption").progress(call.spark).closed_until()
+    readings = call.lake.curated.read()
+    return consumption.repair_late_windows(readings, call.lake.consumption, closed_until)
 
 
-def _new_zone(call: Call) -> StoredTable:
-    return replace(call.lake, root=call.args.to).curated
+def _new_lake(call: Call) -> Lake:
+    return replace(call.lake, root=call.args.to)

@@ -1,18 +1,19 @@
-"""Take stock of a Parquet zone's files, and rewrite many small ones as few large ones."""
+"""Take stock of a zone's files, and rewrite many small ones as few large ones."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.operators.lookups import join_lookup
+from gaugelake.sources.copies import new_copy
 from gaugelake.sources.scratch import materialize
 from gaugelake.sources.stored_table import StoredTable
 
 TARGET_FILE_BYTES = 256 << 20
-READY_MARKER = "_READY"
 
 
 def folder_inventory(stored: DataFrame, folders: Sequence[str]) -> DataFrame:
@@ -35,44 +36,72 @@ def folder_inventory(stored: DataFrame, folders: Sequence[str]) -> DataFrame:
 
 
 def compact(zone: StoredTable, new_path: str, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Copy a curated zone to ``new_path`` in files of about ``file_bytes``, changing no row.
+    """Copy any zone to ``new_path`` in files of about ``file_bytes``, changing no row.
 
-    The old zone is only read. The new one gets its ``READY_MARKER`` once every folder is found to
-    have as many rows as before. Returns the new zone's inventory, with ``files_before``.
+    The ``new_copy`` appears only once every folder is found to have as many rows as before. Returns
+    per folder its ``row_count``, ``files_before`` and ``files_after``.
     """
-    zone = zone.with_stored_columns()
-    snapshot = zone.read()
-    folder = zone.folder_name().alias("folder")
-    before = materialize(
-        folder_inventory(snapshot, zone.partition_by).select(
-            folder,
-            F.col("row_count").alias("rows_before"),
-            F.col("data_files").alias("files_before"),
-            F.ceil(F.col("data_bytes") / file_bytes).alias("files_wanted"),
+    times = tuple(name for name, kind in zone.columns.items() if kind == "timestamp")
+    zone = replace(zone.with_stored_columns(), order_by=zone.order_by or times)
+    with new_copy(zone, new_path) as (stored, compacted):
+        before = materialize(
+            _file_counts(stored, zone).select(
+                "folder",
+                F.col("row_count").alias("rows_before"),
+                F.col("files").alias("files_before"),
+                F.ceil(F.col("bytes") / file_bytes).alias("files_wanted"),
+            )
         )
+        rows = stored.withColumns({"folder": zone.folder_name(), "place": _place_in(zone)})
+        files = _deal_into_files(rows, before.select("folder", "files_wanted"))
+        compacted.create(files, arranged=True)
+        compared = materialize(_file_counts(compacted.read(), zone).join(before, "folder", "full"))
+        if changed := compared.where(~F.col("row_count").eqNullSafe(F.col("rows_before"))).first():
+            raise RuntimeError(
+                f"folder {changed.folder} had {changed.rows_before} rows and has "
+                f"{changed.row_count} after compaction"
+            )
+    counts = ("row_count", "files_before", F.col("files").alias("files_after"))
+    return compared.select("folder", *zone.partition_by, *counts)
+
+
+def compacted_rows(compacted: StoredTable, report: DataFrame) -> DataFrame:
+    """Every row of a compacted zone, beside its folder's file counts in the ``compact`` report."""
+    return _with_file_counts(compacted.read(), compacted, report)
+
+
+def compacted_inventory(compacted: StoredTable, report: DataFrame) -> DataFrame:
+    """The inventory of a compacted curated zone, beside the file counts of its report."""
+    inventory = folder_inventory(compacted.read(), compacted.partition_by)
+    return _with_file_counts(inventory, compacted, report)
+
+
+def _with_file_counts(rows: DataFrame, zone: StoredTable, report: DataFrame) -> DataFrame:
+    counts = report.select("folder", "files_before", "files_after")
+    named = rows.withColumn("folder", zone.folder_name())
+    return join_lookup(named, counts, ["folder"]).drop("folder")
+
+
+def _file_counts(stored: DataFrame, zone: StoredTable) -> DataFrame:
+    files = stored.groupBy(*zone.partition_by, "_metadata.file_name", "_metadata.file_size").count()
+    totals = files.groupBy(*zone.partition_by).agg(
+        F.sum("count").alias("row_count"),
+        F.count("*").alias("files"),
+        F.sum("file_size").alias("bytes"),
     )
-    compacted = zone.at(new_path)
-    files = _deal_into_files(snapshot.select("*", folder), before.select("folder", "files_wanted"))
-    compacted.create(files.sortWithinPartitions(*zone.partition_by, "event_time"), arranged=True)
-
-    after = materialize(folder_inventory(compacted.read(), zone.partition_by).select("*", folder))
-    compared = after.join(before, "folder", "full")
-    changed = compared.where(~F.col("row_count").eqNullSafe(F.col("rows_before"))).first()
-    if changed:
-        raise RuntimeError(
-            f"folder {changed.folder} had {changed.rows_before} rows and has {changed.row_count} "
-            f"in {new_path}"
-        )
-    (compacted.location / READY_MARKER).touch()
-    return compared.select(*after.columns, "files_before").drop("folder")
+    return totals.withColumn("folder", zone.folder_name())
+
+
+def _place_in(zone: StoredTable) -> Column:
+    """A hash of where a row lies, which is stable when a task is retried and parts most copies."""
+    within_file = ["_metadata.row_index"] if zone.format == "parquet" else zone.columns
+    return F.xxhash64("_metadata.file_path", "_metadata.file_block_start", *within_file)
 
 
 def _deal_into_files(rows: DataFrame, files_wanted: DataFrame) -> DataFrame:
     """Put each new file's rows into one partition, so that a large folder is shared out."""
-    # A row's place in its old file is stable when a task is retried, and differs between copies.
-    placed = rows.withColumn("place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
     extra_files = files_wanted.agg(F.sum(F.col("files_wanted") - 1)).first()[0] or 0
     tasks = rows.sparkSession.sparkContext.defaultParallelism + 2 * extra_files
-    return join_lookup(placed, files_wanted, ["folder"]).repartition(
+    return join_lookup(rows, files_wanted, ["folder"]).repartition(
         tasks, "folder", F.pmod("place", "files_wanted")
     )

@@ -6,21 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.jobs.inserts import find_absent, insert_absent
-from gaugelake.operators import quality, zones
+from gaugelake.operators import mending, quality, zones
 from gaugelake.operators.duplicates import STORED_IDENTITY
 from gaugelake.operators.readings import (
     ARRIVAL_ORDER,
+    RECORD_ID,
+    AnyRules,
     readings_by_rule_table,
     valid_readings,
 )
 from gaugelake.operators.reports import sensor_types
-from gaugelake.rules import STANDARD_RULES, Rules
+from gaugelake.rules import STANDARD_RULES
 from gaugelake.sources.lake import Lake
 from gaugelake.sources.scratch import cached, materialize
 from gaugelake.sources.stored_table import StoredTable
 
+_REBUILT_MARKER = "_REBUILT"
 
-def merge_topic(records: DataFrame, zone: StoredTable, rules: Rules = STANDARD_RULES) -> None:
+
+def merge_topic(records: DataFrame, zone: StoredTable, rules: AnyRules = STANDARD_RULES) -> None:
     """Add the first record of each valid reading that ``zone`` lacks."""
     candidates = zones.curated_rows(valid_readings(records, rules), *ARRIVAL_ORDER)
     insert_absent(zone, candidates, STORED_IDENTITY, ARRIVAL_ORDER)
@@ -40,8 +44,16 @@ def rebuild_from_raw(lake: Lake, target: StoredTable) -> None:
     """Replay the whole raw zone into ``target``, and set the unreadable lines aside.
 
     The folders that the replay has rows for are replaced. Late readings reach back to dates that
-    the raw zone no longer covers in full, so mend a zone with history by ``repair_from_raw``.
+    the raw zone no longer covers in full, so ``target`` must be new or hold only an earlier
+    rebuild.
     """
+    marker = target.location / _REBUILT_MARKER
+    if target.was_added_to() or not (target.is_empty() or marker.exists()):
+        raise ValueError(
+            f"{target.path} holds rows that a rebuild could destroy; "
+            "rebuild to a new root, or repair this zone instead"
+        )
+    marker.touch()
     decoded = zones.decode_raw_lines(lake.raw.read())
     unreadable = ~F.col("is_readable")
     with cached(decoded.withColumn("raw_json", F.when(unreadable, F.col("raw_json")))) as lines:
@@ -68,8 +80,21 @@ def backfill_new_sensors(
     zone.replace_folders(zones.curated_rows(readings_by_rule_table(records, new_rules)))
 
 
-def quarantine_records(records: DataFrame, lake: Lake, rules: Rules = STANDARD_RULES) -> None:
+def quarantine_records(records: DataFrame, lake: Lake, rules: AnyRules = STANDARD_RULES) -> None:
     """Keep each doubtful record once, with its reason and its original key and payload."""
     # The bytes are part of the identity for the sake of folder topics, which have no offsets.
     identity = (*ARRIVAL_ORDER, "record_key", "record_value")
     insert_absent(lake.quarantine, quality.doubtful_records(records, rules), identity)
+
+
+def replay_quarantine(lake: Lake, rules: AnyRules = STANDARD_RULES) -> DataFrame:
+    """Add the quarantined readings that mending makes valid to the curated zone, and return them.
+
+    Each is stored with its record's position, so a second run adds nothing, while a reading that
+    was sent twice is kept twice. The quarantine is only read.
+    """
+    zone = lake.curated.with_columns(**dict.fromkeys(RECORD_ID, "bigint"))
+    mended = mending.recovered_readings(lake.quarantine.read(), rules)
+    recovered = materialize(zones.curated_rows(mended, *RECORD_ID))
+    insert_absent(zone, recovered, (*STORED_IDENTITY, *RECORD_ID))
+    return recovered

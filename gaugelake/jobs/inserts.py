@@ -7,9 +7,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugelake.functions.clock import MINUTE, micros
+from gaugelake.functions.conditions import any_of
 from gaugelake.operators.duplicates import absent_rows
 from gaugelake.sources.scratch import cached
 from gaugelake.sources.stored_table import StoredTable
@@ -19,17 +21,23 @@ from gaugelake.sources.stored_table import StoredTable
 MAX_SIFTING_ROWS = 2_000_000
 _WORTH_SIFTING = 4
 
+# The times of a batch are covered by at most this many ranges; fewer only make them wider.
+_TIME_RANGES = 64
+
 
 def find_absent(
     table: StoredTable, candidates: DataFrame, identity: Sequence[str], order: Sequence[str] = ()
 ) -> DataFrame:
     """The first candidate, in ``order``, of each identity that ``table`` lacks.
 
-    A row's identity must determine its folder, as only the candidates' folders are read. The
+    An identity begins with a time, and must determine its row's folder. Only the candidates'
+    folders are opened, and of their files only the parts that hold the candidates' times. The
     candidates are read more than once, so cache them.
     """
     sizes = {} if table.is_empty() else table.rows_per_folder(candidates)
     stored, batch_rows = table.read_folders(sizes), sum(sizes.values())
+    if sizes:
+        stored = stored.where(_around_times(candidates, identity[0]))
     if 0 < batch_rows <= MAX_SIFTING_ROWS and batch_rows * _WORTH_SIFTING <= stored.count():
         # Beside large folders, a small batch shuffles only the stored rows that may match it.
         digest = F.xxhash64(*identity)
@@ -44,3 +52,31 @@ def insert_absent(
     """Append the rows of ``find_absent``; no existing file is changed."""
     with cached(candidates):
         table.append(find_absent(table, candidates, identity, order))
+
+
+def _around_times(rows: DataFrame, time: str) -> Column:
+    """A condition on ``time``, an instant or epoch milliseconds, that all of ``rows`` meet.
+
+    It leaves out the longest stretches in which they have no time, found from one row per minute.
+    """
+    is_instant = dict(rows.dtypes)[time] == "timestamp"
+    ticks = F.unix_micros(time) if is_instant else F.col(time)
+    minute = F.floor(ticks / (micros(MINUTE) if is_instant else micros(MINUTE) // 1000))
+    minutes = rows.groupBy(minute).agg(F.min(ticks).alias("first"), F.max(ticks).alias("last"))
+    in_order = Window.partitionBy(F.col("first").isNull()).orderBy("first")
+    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = F.lag("last").over(in_order)
+    gaps = minutes.select(
+        "first",
+        F.coalesce(before, F.max("last").over(everything)).alias("last"),
+        (F.col("first").cast("double") - before).alias("length"),
+    )
+    longest = gaps.orderBy(F.desc_nulls_first("length")).take(_TIME_RANGES)
+    dated = [gap for gap in longest if gap.first is not None]
+    limits = zip(sorted(gap.first for gap in dated), sorted(gap.last for gap in dated))
+
+    def as_time(tick: int) -> Column:
+        return F.timestamp_micros(F.lit(tick)) if is_instant else F.lit(tick)
+
+    ranges = [F.col(time).between(as_time(first), as_time(last)) for first, last in limits]
+    return any_of(ranges + [F.col(time).isNull()] * (len(dated) < len(longest)))

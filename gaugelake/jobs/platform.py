@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugelake.functions.clock import period_start
 from gaugelake.operators import reports, zones
-from gaugelake.rules import STANDARD_RULES, Rules
+from gaugelake.operators.readings import AnyRules
+from gaugelake.operators.windows import WINDOW
+from gaugelake.rules import STANDARD_RULES
 from gaugelake.sources.csv_folder import export_csv
 from gaugelake.sources.lake import Lake
 from gaugelake.sources.topic import Topic
@@ -17,7 +20,7 @@ from gaugelake.streaming.runner import AVAILABLE_NOW, StreamRun, await_all
 
 
 def ingest_and_report(
-    topic: Topic, lake: Lake, checkpoint_root: str, rules: Rules = STANDARD_RULES
+    topic: Topic, lake: Lake, checkpoint_root: str, rules: AnyRules = STANDARD_RULES
 ) -> DataFrame:
     """Stream the topic's unread records into the curated zone, then report on all that it holds."""
     ingest = Ingest(topic, lake, StreamRun(checkpoint_root, AVAILABLE_NOW), rules)
@@ -58,6 +61,31 @@ def zone_totals(lake: Lake) -> DataFrame:
     )
 
 
+def window_ledger(lake: Lake, corrections: DataFrame) -> DataFrame:
+    """Per sensor and five-minute window: what each zone holds, and what ``corrections`` restored.
+
+    Undated readings share one null window.
+    """
+    key = ("sensor_type", period_start("event_time", WINDOW).alias("window_start"))
+    parts = (
+        zones.decode_raw_lines(lake.raw.read()).select(*key, F.lit(1).alias("raw")),
+        lake.curated.read().select(*key, F.lit(1).alias("curated")),
+        lake.consumption.read(),
+        corrections.select("sensor_type", "window_start", "missed"),
+    )
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        .groupBy("sensor_type", "window_start")
+        .agg(
+            F.count("raw").alias("raw_rows"),
+            F.count("curated").alias("curated_rows"),
+            F.sum("observation_count").alias("observation_count"),
+            F.max("avg_value").alias("avg_value"),
+            F.coalesce(F.sum("missed"), F.lit(0)).alias("restored"),
+        )
+    )
+
+
 def zone_sizes(lake: Lake) -> DataFrame:
     """One row per zone, even an empty one: its rows and the readings that they stand for."""
     readings = {

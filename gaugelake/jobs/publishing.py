@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugelake.operators import posts, zones
+from gaugelake.operators import offsets, posts, zones
 from gaugelake.operators.readings import decode_records, record_key_text
 from gaugelake.rules import STANDARD_RULES, Rules
-from gaugelake.sources.topic import Topic
+from gaugelake.sources.storage import Location
+from gaugelake.sources.topic import FolderTopic, Positions, Topic
 
 
 def publish_posts(posted: DataFrame, topic: Topic, rules: Rules = STANDARD_RULES) -> None:
@@ -16,12 +19,31 @@ def publish_posts(posted: DataFrame, topic: Topic, rules: Rules = STANDARD_RULES
     topic.publish(posts.posts_as_records(posted, rules))
 
 
-def post_receipts(topic: Topic) -> DataFrame:
-    """The records on the topic that came from posts, decoded, each with its ``request_id``.
+def publish_with_receipts(
+    posted: DataFrame, topic: Topic, rules: Rules = STANDARD_RULES
+) -> DataFrame:
+    """Publish like ``publish_posts``, and give each request its ``outcome`` and ``status``.
 
-    Spark's writer does not report where a record went, so its partition and offset are read back.
+    Spark's writer does not report where a record went. So what the topic has gained is read back,
+    and each accepted request also gets its decoded record, with partition and offset.
     """
-    records = topic.read(headers=True).withColumn("request_id", posts.posted_request_id())
+    records = posts.posts_as_records(posted, rules)
+    if isinstance(topic, FolderTopic):
+        # With no broker to number the records, only one publisher may run at a time.
+        Location(topic.spark, topic.path).make_folder()
+        records = offsets.place_after(records, topic.read(), "received_at", "request_id")
+    ends = {partition: held.stop for partition, held in topic.extents().items()}
+    topic.publish(records)
+    published = posted_records(topic, ends).where(F.col("record_offset").isNotNull())
+    statuses = F.create_map(*map(F.lit, chain.from_iterable(posts.STATUSES.items())))
+    outcomes = posts.validate_posts(posted, rules).select("request_id", "outcome")
+    answered = outcomes.withColumn("status", statuses[F.col("outcome")])
+    return answered.join(published, "request_id", "left")
+
+
+def posted_records(topic: Topic, start: Positions | None = None) -> DataFrame:
+    """The records on the topic that came from posts, decoded, each with its ``request_id``."""
+    records = topic.read(True, start).withColumn("request_id", posts.posted_request_id())
     return as_text(records.where(F.col("request_id").isNotNull()))
 
 

@@ -1,7 +1,7 @@
 """The calls behind a web service, each giving a small answer as plain Python values.
 
 A call reads only the newest folders that its answer needs, so it does not slow down as history
-grows. The argument rules bound what is collected.
+grows. Only as many rows as were asked for are collected.
 """
 
 from __future__ import annotations
@@ -16,8 +16,10 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugelake.jobs import publishing
+from gaugelake.jobs.topic_tail import TopicTail
 from gaugelake.operators import posts, reads
-from gaugelake.operators.readings import decode_records, payload_members
+from gaugelake.operators.readings import payload_members
 from gaugelake.operators.reads import DAYS, LIMIT, TAIL
 from gaugelake.rules import STANDARD_RULES, Rules
 from gaugelake.sources.exports import SCHEMAS
@@ -36,12 +38,22 @@ def sensor_types(zone: StoredTable) -> list[str]:
 
 
 def latest(
-    topic: Topic, sensor: str, count: int = TAIL.default, rules: Rules = STANDARD_RULES
+    topic: Topic,
+    sensor: str,
+    count: int = TAIL.default,
+    rules: Rules = STANDARD_RULES,
+    memory: str | None = None,
 ) -> Answer:
-    """The payloads of a sensor's ``count`` newest records, newest first."""
+    """The payloads of a sensor's ``count`` newest records, newest first.
+
+    Given a folder as its ``memory``, a call reads only the records added since the last one.
+    """
     reads.check_sensors(sensor, rules)
     TAIL.check(count)
-    newest = reads.latest_readings(topic.read(), sensor, count, rules)
+    if memory:
+        newest = TopicTail(topic, memory, count, rules).catch_up(sensor).dropna(subset="place")
+    else:
+        newest = reads.latest_readings(topic.read(), sensor, count, rules)
     return _by_place(_plain(newest.select("place", *payload_members())))
 
 
@@ -68,15 +80,18 @@ def anomalies(
 
 
 def post(topic: Topic, body: str, rules: Rules = STANDARD_RULES) -> dict[str, Any]:
-    """Publish one posted reading, timed now, and return its payload; refuse a faulty body."""
+    """Publish one reading, timed now, or refuse its body. Returns it with partition and offset."""
     request = (secrets.randbits(63), datetime.now(UTC), body)
     posted = literal_table(topic.spark, [request], SCHEMAS["reading_posts"])
     outcome = posts.validate_posts(posted, rules).first().outcome
     if outcome != "accepted":
         raise ValueError(f"the reading is refused: {outcome}")
-    record = posts.posts_as_records(posted, rules)
-    topic.publish(record)
-    return _plain(decode_records(record).select(*payload_members()))[0]
+    receipt = publishing.publish_with_receipts(posted, topic, rules).select(
+        F.struct(*payload_members()).alias("reading"),
+        F.col("record_partition").alias("partition"),
+        F.col("record_offset").alias("offset"),
+    )
+    return receipt.first().asDict(recursive=True)
 
 
 def _from_newest_dates(

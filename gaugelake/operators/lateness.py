@@ -147,7 +147,7 @@ def _is_closed(window_start: Column | str, seen: str, lateness: timedelta) -> Co
 
 
 def _with_seen(rows: DataFrame, time: str) -> DataFrame:
-    return rows.join(_seen_before(rows, time, "seen"), "batch")
+    return join_lookup(rows, materialize(_seen_before(rows, time, "seen")), ["batch"])
 
 
 def _seen_before(rows: DataFrame, time: Column | str, name: str) -> DataFrame:

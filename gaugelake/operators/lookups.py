@@ -15,11 +15,13 @@ _PIECES_PER_TASK = 4
 
 
 def measured_bytes(rows: DataFrame) -> int:
-    """About how much memory a table of flat rows takes, found by one pass over it."""
+    """About how much memory a table takes, found by one pass over it."""
     row_bytes = F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("long")
     for name, kind in rows.dtypes:
         if kind in ("string", "binary"):
             row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
+        elif kind.startswith(("array", "map", "struct")):
+            row_bytes += F.coalesce(F.octet_length(F.to_json(name)), F.lit(0))
     return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
 

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugelake.functions.clock import floor_div
+from gaugelake.functions.clock import MINUTE, floor_div, period_index
 from gaugelake.operators.lookups import join_lookup
+from gaugelake.operators.ordering import with_running
 from gaugelake.operators.readings import decode_records, record_key_text
 from gaugelake.sources.scratch import materialize
 
@@ -78,16 +79,8 @@ def current_positions(commits: DataFrame) -> DataFrame:
     return commits.groupBy(*pair).agg(last).select(*pair, "last.*")
 
 
-def unread_records(records: DataFrame, positions: DataFrame) -> DataFrame:
-    """The records at or after one consumer's ``positions``; all of a partition that has none."""
-    placed = join_lookup(records, positions, ["record_partition"], how="left")
-    position = F.col("next_offset")
-    return placed.where(position.isNull() | (F.col("record_offset") >= position))
-
-
-def expired_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
-    """The positions that lie before their partition's oldest record, and by how many offsets."""
-    oldest = records.groupBy("record_partition").agg(F.min("record_offset").alias("first_offset"))
+def expired_positions(oldest: DataFrame, positions: DataFrame) -> DataFrame:
+    """The positions that lie before their partition's ``first_offset``, and by how many offsets."""
     expired = (F.col("first_offset") - F.col("next_offset")).alias("expired_offsets")
     return (
         positions.join(oldest, "record_partition")
@@ -96,6 +89,35 @@ def expired_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
+def place_after(new: DataFrame, held: DataFrame, time: str, *tie_breakers: str) -> DataFrame:
+    """Give ``new`` records a partition and an offset behind the ``held`` ones.
+
+    A key goes to the partition that holds most of its records; on a tie to the least, and to 0 if
+    it is new. Offsets continue without gaps, in the order of ``time``.
+    """
+    shelves = materialize(
+        held.where(F.col("record_offset").isNotNull())
+        .groupBy("record_key", "record_partition")
+        .agg(F.count("*").alias("records"), F.max("record_offset").alias("last"))
+    )
+    fullest = F.min_by("record_partition", F.struct(-F.col("records"), "record_partition"))
+    homes = shelves.groupBy("record_key").agg(fullest.alias("record_partition"))
+    ends = shelves.groupBy("record_partition").agg(F.max("last").alias("last"))
+    homed = join_lookup(new, homes, ["record_key"], "left").fillna({"record_partition": 0})
+    counted = with_running(
+        materialize(homed.withColumn("one", F.lit(1).cast("long"))),
+        "count",
+        F.sum,
+        "one",
+        groups=["record_partition"],
+        order=[time, *tie_breakers],
+        block=period_index(time, MINUTE),
+    )
+    offset = (F.coalesce("last", F.lit(-1)) + F.col("count")).alias("record_offset")
+    placed = join_lookup(counted, ends, ["record_partition"], "left")
+    return placed.select(*new.columns, "record_partition", offset)
+
+
 def consumer_backlog(
     commits: DataFrame, records: DataFrame, block_offsets: int = _BLOCK_OFFSETS
 ) -> DataFrame:

@@ -6,6 +6,7 @@ into blocks of time, and only what touches a block's edge is compared across blo
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -43,6 +44,40 @@ def reporting_gaps(curated: DataFrame, silence: timedelta = timedelta(hours=6))
     )
 
 
+def aligned_series(
+    curated: DataFrame,
+    sensors: Sequence[str],
+    slot: timedelta = timedelta(minutes=5),
+    carry_for: timedelta = timedelta(minutes=30),
+) -> DataFrame:
+    """Each source's ``sensors`` side by side, as their means in epoch-aligned slots.
+
+    A sensor without readings in a slot keeps its last mean for up to ``carry_for``. ``carried``
+    counts such sensors. Each mean is offered to the few slots that it can reach, and each slot
+    takes the youngest offer, so no timeline is ever sorted.
+    """
+    own = [F.when(F.col("sensor_type") == sensor, F.col("value")) for sensor in sensors]
+    means = [f"mean_{number}" for number in range(len(sensors))]
+    slots = (
+        placed_readings(curated)
+        .where(F.col("sensor_type").isin(*sensors))
+        .groupBy("source", period_index("event_time", slot).alias("slot"))
+        .agg(F.count("*").alias("readings"), *(F.avg(v).alias(name) for v, name in zip(own, means)))
+    )
+    age = F.col("age")
+    ages = [F.when(F.col(name).isNotNull(), age) for name in means]
+    slot_start = F.timestamp_micros((F.col("slot") + age) * micros(slot)).alias("slot_start")
+    return (
+        slots.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(carry_for // slot))))
+        .groupBy("source", slot_start)
+        .agg(
+            *(F.min_by(*offer).alias(sensor) for sensor, *offer in zip(sensors, means, ages)),
+            F.sum(F.when(age == 0, F.col("readings")).otherwise(0)).alias("readings"),
+            sum(F.when(F.min(offered) > 0, 1).otherwise(0) for offered in ages).alias("carried"),
+        )
+    )
+
+
 def stuck_runs(curated: DataFrame, min_instants: int = 6, block: timedelta = DAY) -> DataFrame:
     """Runs of at least ``min_instants`` consecutive instants at which a sensor sent one value."""
     instants = _instants(curated, F.col("value"))

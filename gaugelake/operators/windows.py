@@ -49,9 +49,9 @@ def window_measures() -> list[Column]:
     return [*value_measures(), *counts]
 
 
-def window_averages(readings: DataFrame, length: timedelta = WINDOW) -> DataFrame:
-    """Mean, extremes and counts per sensor and non-empty window."""
-    windows = readings.groupBy(event_window(length), "sensor_type").agg(*window_measures())
+def window_averages(readings: DataFrame, *more: Column, length: timedelta = WINDOW) -> DataFrame:
+    """Mean, extremes, counts and any ``more`` aggregates per sensor and non-empty window."""
+    windows = readings.groupBy(event_window(length), "sensor_type").agg(*window_measures(), *more)
     return windows.select(*window_bounds(), "*").drop("window")
 
 

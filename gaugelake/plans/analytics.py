@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugelake.jobs import analytics
@@ -10,6 +12,7 @@ from gaugelake.jobs.daily_statistics import DailyStatistics
 from gaugelake.operators import duplicates, profiles, reports, series, windows
 from gaugelake.operators.readings import valid_readings
 from gaugelake.plans.workspace import empty_lake, lake_with_history
+from gaugelake.rules import sensor_names
 from gaugelake.sources.exports import Exports
 from gaugelake.sources.scratch import new_folder
 
@@ -89,6 +92,14 @@ def anomaly_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.anomaly_episodes(Exports(spark, tables_dir).history())
 
 
+def aligned_site_series(
+    spark: SparkSession, tables_dir: str, carry_for: timedelta = timedelta(minutes=30)
+) -> DataFrame:
+    """Each source's three sensors side by side on a five-minute grid, with short gaps bridged."""
+    history = Exports(spark, tables_dir).history()
+    return series.aligned_series(history, sensor_names(), carry_for=carry_for)
+
+
 def value_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated monthly percentiles of each sensor's values."""
     return profiles.value_percentiles(Exports(spark, tables_dir).history())

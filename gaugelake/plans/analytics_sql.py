@@ -129,3 +129,27 @@ SELECT source, sensor_type, min(event_time) AS episode_start, max(event_time) AS
     count(*) AS instants, min(low) AS min_value, max(high) AS max_value
 FROM numbered WHERE anomalous GROUP BY source, sensor_type, episode
 """
+
+ALIGNED_SITE_SERIES = f"""
+WITH {HISTORY}, means AS (
+    SELECT source, sensor_type, time_bucket(INTERVAL 5 MINUTE, event_time) AS slot,
+        avg(value) AS mean, count(*) AS taken
+    FROM history
+    WHERE source IS NOT NULL AND event_time IS NOT NULL
+        AND sensor_type IN ('temperature', 'humidity', 'pressure')
+    GROUP BY ALL
+), reaches AS (
+    SELECT *, least(
+        lead(slot) OVER (PARTITION BY source, sensor_type ORDER BY slot), slot + INTERVAL 35 MINUTE
+    ) AS replaced_at
+    FROM means
+), filled AS (
+    SELECT *, unnest(range(slot, replaced_at, INTERVAL 5 MINUTE)) AS slot_start FROM reaches
+)
+SELECT source, slot_start, max(mean) FILTER (sensor_type = 'temperature') AS temperature,
+    max(mean) FILTER (sensor_type = 'humidity') AS humidity,
+    max(mean) FILTER (sensor_type = 'pressure') AS pressure,
+    sum(if(slot = slot_start, taken, 0))::BIGINT AS readings,
+    (count(*) FILTER (slot < slot_start))::INT AS carried
+FROM filled GROUP BY ALL
+"""

@@ -7,15 +7,13 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugelake.functions.clock import DAY
 from gaugelake.jobs import platform, publishing
 from gaugelake.operators.readings import RECORD_ID, valid_readings
 from gaugelake.plans.workspace import (
-    AT_ONCE,
     checkpoints,
     empty_lake,
+    lake_with_daily_averages,
     lake_with_history,
-    replay,
     stream_run,
 )
 from gaugelake.sources.deliveries import Deliveries
@@ -72,10 +70,7 @@ def three_zone_restart(
 
 def late_data_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the five-minute averages over daily deliveries, dropping readings for closed windows."""
-    lake = empty_lake(spark)
-    deliveries = Deliveries.every(DAY, Exports(spark, tables_dir).records(), f"{lake.root}/topic")
-    ingest = Ingest(deliveries.topic, lake, stream_run(lake, AT_ONCE))
-    replay(deliveries, ingest.start("consumption"))
+    lake = lake_with_daily_averages(Exports(spark, tables_dir))
     return lake.consumption.read().select(*WINDOW_COLUMNS)
 
 
@@ -123,4 +118,4 @@ def _streamed_zone(zone: str, topic: Topic) -> DataFrame:
 
 
 def _split_topic(spark: SparkSession, tables_dir: str, cut: datetime, root: str) -> Deliveries:
-    return Deliveries.split_at(cut, Exports(spark, tables_dir).records(), f"{root}/topic")
+    return Deliveries.split_at([cut], Exports(spark, tables_dir).records(), f"{root}/topic")

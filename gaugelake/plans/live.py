@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from itertools import chain, islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,11 +12,10 @@ from gaugelake.plans.workspace import AT_ONCE, empty_lake, replay, running, stre
 from gaugelake.sources.deliveries import Deliveries
 from gaugelake.sources.exports import Exports
 from gaugelake.sources.lake import WINDOW_COLUMNS, Lake
-from gaugelake.sources.literals import literal_table
 from gaugelake.streaming import monitors
 from gaugelake.streaming.live_tables import LatestState, LiveWindows
-from gaugelake.streaming.progress import REPORT_SCHEMA, WatchedAverages
-from gaugelake.streaming.runner import await_all
+from gaugelake.streaming.progress import WatchedAverages
+from gaugelake.streaming.runner import DEFAULT_TRIGGER, await_all
 
 # The stretch of arrivals that a replay hands over in one batch.
 BATCH_PERIOD = timedelta(days=3)
@@ -44,18 +44,23 @@ def latest_state_stream(
 
 
 def live_trigger_windows(
-    spark: SparkSession, tables_dir: str, period: timedelta = BATCH_PERIOD, trigger: str = AT_ONCE
+    spark: SparkSession,
+    tables_dir: str,
+    period: timedelta = timedelta(days=4),
+    trigger: str = DEFAULT_TRIGGER,
 ) -> DataFrame:
-    """Replay the topic through the standing five-minute job; return its report on each batch."""
+    """Feed the standing five-minute job one delivery per trigger; return its stored reports."""
     lake = empty_lake(spark)
     deliveries, readings = _replayed_readings(tables_dir, period, lake)
+    pending = deliveries.release_each()
+    # The first batch starts at once, and each later one when the clock says so.
+    first = list(islice(pending, 1))
     job = WatchedAverages(readings, lake, stream_run(lake, trigger))
-    batch_reports = []
     with running(job.query):
-        for _ in deliveries.release_each():
-            job.query.processAllAvailable()
-            batch_reports += job.new_reports()
-    return literal_table(spark, batch_reports, REPORT_SCHEMA)
+        fed_batches = (report for report in job.follow() if report.records)
+        for _ in chain(first, pending):
+            next(fed_batches)
+    return job.reports.read()
 
 
 def sliding_averages_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,18 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gaugelake.functions.clock import DAY, period_index
 from gaugelake.jobs import publishing
+from gaugelake.jobs.topic_tail import TopicTail
 from gaugelake.operators import posts, reads, reports, request_log
 from gaugelake.operators.readings import PAYLOAD_COLUMNS, RECORD_ID
 from gaugelake.operators.reads import DAYS, LIMIT, Sensors
 from gaugelake.rules import sensor_names
+from gaugelake.sources.deliveries import Deliveries
 from gaugelake.sources.exports import Exports
+from gaugelake.sources.literals import literal_table
 from gaugelake.sources.scratch import new_folder
 from gaugelake.sources.topic import FolderTopic
 
 ALL_SENSORS = tuple(sensor_names())
 
+_CALL_SCHEMA = (
+    "call_date date, sensor_key string, record_partition bigint, record_offset bigint, "
+    "value double, unit string, source string, event_time timestamp, new_records bigint"
+)
+
 
 def sensor_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sensor types that the history holds."""
@@ -37,6 +47,21 @@ def latest_n_readings(
     return newest.select("sensor_key", "place", *RECORD_ID, "value", "source", "event_time")
 
 
+def latest_catch_up(
+    spark: SparkSession, tables_dir: str, sensors: Sensors = ALL_SENSORS
+) -> DataFrame:
+    """Let the topic grow day by day, and answer each day's call from the last and what is new."""
+    records, root = Exports(spark, tables_dir).records(spread=False), new_folder(spark, "tail")
+    deliveries = Deliveries.daily_prefixes(records, f"{root}/topic")
+    calls = literal_table(spark, [], _CALL_SCHEMA)
+    for (day,) in sorted(records.select(period_index("ingestion_ts", DAY)).distinct().collect()):
+        deliveries.release(day)
+        answer = TopicTail(deliveries.topic, f"{root}/answers").catch_up(sensors)
+        dated = answer.withColumn("call_date", F.date_from_unix_date(F.lit(day)))
+        calls = calls.unionByName(dated.select(*calls.columns))
+    return calls
+
+
 def daily_stats(
     spark: SparkSession, tables_dir: str, sensors: Sensors = ALL_SENSORS, days: int = DAYS.default
 ) -> DataFrame:
@@ -83,4 +108,12 @@ def publish_posted_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the acceptable posts to a folder topic, and decode the records again."""
     topic = FolderTopic(spark, new_folder(spark, "topic"))
     publishing.publish_posts(Exports(spark, tables_dir).posts(), topic)
-    return publishing.post_receipts(topic).select("request_id", "record_key", *PAYLOAD_COLUMNS)
+    return publishing.posted_records(topic).select("request_id", "record_key", *PAYLOAD_COLUMNS)
+
+
+def post_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the posts behind a copy of the topic's records, and say where each one went."""
+    tables, topic = Exports(spark, tables_dir), FolderTopic(spark, new_folder(spark, "topic"))
+    tables.records(spread=False).write.parquet(f"{topic.path}/exported")
+    receipts = publishing.publish_with_receipts(tables.posts(), topic)
+    return receipts.select("request_id", "status", *RECORD_ID, "record_key", "value")

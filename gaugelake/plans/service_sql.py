@@ -116,3 +116,48 @@ SELECT request_id, sensor AS record_key, sensor, value, unit, timestamp_ms, 'api
     false AS anomaly
 FROM posts WHERE outcome = 'accepted'
 """
+
+LATEST_CATCH_UP = f"""
+WITH {DECODED}, held AS (
+    SELECT *,
+        min(ingestion_ts::DATE) OVER (PARTITION BY record_partition ORDER BY record_offset DESC)
+            AS held_from,
+        row_number() OVER (ORDER BY {NEWEST_FIRST}) AS place
+    FROM decoded
+), calls AS (
+    SELECT call_date, asked, min(place) FILTER (is_object) AS place,
+        count(*) FILTER (held_from = call_date) AS new_records
+    FROM (SELECT DISTINCT ingestion_ts::DATE AS call_date FROM decoded)
+        CROSS JOIN (SELECT unnest(list_value{SENSORS}) AS asked)
+        LEFT JOIN held ON sensor_key = asked AND held_from <= call_date
+    GROUP BY ALL
+)
+SELECT call_date, asked AS sensor_key, record_partition, record_offset, value, unit, source,
+    event_time, new_records
+FROM calls LEFT JOIN held USING (place)
+"""
+
+POST_RECEIPTS = f"""
+WITH {POSTS}, homes AS (
+    SELECT record_key, record_partition FROM topic_records GROUP BY record_key, record_partition
+    QUALIFY row_number() OVER (PARTITION BY record_key ORDER BY count(*) DESC, record_partition) = 1
+), ends AS (
+    SELECT record_partition, max(record_offset) AS last_offset FROM topic_records GROUP BY ALL
+), homed AS (
+    SELECT request_id, received_at, sensor, value, coalesce(record_partition, 0) AS record_partition
+    FROM posts JOIN bodies USING (request_id) LEFT JOIN homes ON record_key = encode(sensor)
+    WHERE outcome = 'accepted'
+), placed AS (
+    SELECT request_id, record_partition,
+        coalesce(last_offset, -1)
+            + row_number() OVER (PARTITION BY record_partition ORDER BY received_at, request_id)
+            AS record_offset,
+        sensor AS record_key, value
+    FROM homed LEFT JOIN ends USING (record_partition)
+)
+SELECT request_id,
+    CASE WHEN outcome = 'accepted' THEN 201
+        WHEN outcome IN ('invalid_body', 'missing_field') THEN 400 ELSE 422 END AS status,
+    placed.* EXCLUDE (request_id)
+FROM posts LEFT JOIN placed USING (request_id)
+"""

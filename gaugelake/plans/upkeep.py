@@ -1,20 +1,32 @@
-"""Reading, exporting, rebuilding and mending the stored curated zone."""
+"""Reading, exporting, compacting, rebuilding and mending the stored zones."""
 
 from __future__ import annotations
 
-from datetime import date
+from dataclasses import replace
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gaugelake.jobs import compaction, curation, publishing
+from gaugelake.jobs import compaction, consumption, curation, platform, publishing, retention
+from gaugelake.jobs.maintenance import maintain_lake
 from gaugelake.operators import reports, zones
-from gaugelake.operators.readings import PAYLOAD_COLUMNS
-from gaugelake.plans.workspace import empty_lake, lake_with_history
+from gaugelake.operators.readings import PAYLOAD_COLUMNS, RECORD_ID, valid_readings
+from gaugelake.plans.workspace import (
+    empty_lake,
+    lake_with_daily_averages,
+    lake_with_history,
+    stream_run,
+)
 from gaugelake.sources.csv_folder import export_csv
+from gaugelake.sources.deliveries import Deliveries
 from gaugelake.sources.exports import Exports
-from gaugelake.sources.lake import READING_COLUMNS
+from gaugelake.sources.lake import READING_COLUMNS, Lake
 from gaugelake.sources.scratch import new_folder
 from gaugelake.sources.topic import FolderTopic
+from gaugelake.streaming.ingest import Ingest
+
+UPKEEP_CUTS = (datetime(2026, 5, 29, tzinfo=UTC), datetime(2026, 6, 1, tzinfo=UTC))
 
 
 def curated_range_scan(
@@ -53,8 +65,7 @@ def archive_republish(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def curated_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the raw lines as a raw zone, rebuild a curated zone from it, and read that back."""
-    lake = empty_lake(spark)
-    lake.raw.create(zones.with_arrival_folder(Exports(spark, tables_dir).raw_lines(spread=False)))
+    lake = _lake_with_raw_lines(Exports(spark, tables_dir))
     curation.rebuild_from_raw(lake, lake.curated)
     return lake.curated.read()
 
@@ -86,3 +97,69 @@ def new_sensor_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables, zone = Exports(spark, tables_dir), empty_lake(spark).curated
     curation.backfill_new_sensors(tables.records(), tables.rules(), tables.history(), zone)
     return zone.read()
+
+
+def quarantine_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine the topic's doubtful records, then recover those that can be mended."""
+    lake = empty_lake(spark)
+    curation.quarantine_records(Exports(spark, tables_dir).records(), lake)
+    return curation.replay_quarantine(lake).select(*RECORD_ID, *READING_COLUMNS)
+
+
+def raw_retention(
+    spark: SparkSession, tables_dir: str, keep_for: timedelta = retention.KEEP_FOR
+) -> DataFrame:
+    """Store the raw lines as a zone, and expire the old ones whose reading the history holds."""
+    tables = Exports(spark, tables_dir)
+    zone, new_path = _lake_with_raw_lines(tables).raw, empty_lake(spark).raw.path
+    return retention.expire_raw_lines(zone, tables.history(), new_path, keep_for)
+
+
+def consumption_late_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the averages in daily deliveries, then correct the windows that lost late readings."""
+    tables = Exports(spark, tables_dir)
+    zone = lake_with_daily_averages(tables, shared=True).consumption
+    return consumption.repair_late_windows(valid_readings(tables.records()), zone)
+
+
+def consumption_compaction(
+    spark: SparkSession, tables_dir: str, file_bytes: int = compaction.TARGET_FILE_BYTES
+) -> DataFrame:
+    """Stream the averages in daily deliveries, compact their zone, and total each new folder."""
+    zone = lake_with_daily_averages(Exports(spark, tables_dir)).consumption
+    compacted = empty_lake(spark).consumption
+    files = compaction.compact(zone, compacted.path, file_bytes)
+    readings = F.col("observation_count")
+    folders = (
+        compacted.read()
+        .groupBy(*zone.partition_by)
+        .agg(
+            F.sum(readings).alias("readings"),
+            F.sum(readings * F.col("avg_value")).alias("value_sum"),
+        )
+    )
+    figures = ("row_count", "readings", "value_sum", "files_before", "files_after")
+    return folders.join(files, list(zone.partition_by)).select(*zone.partition_by, *figures)
+
+
+def lake_upkeep_cycle(
+    spark: SparkSession, tables_dir: str, cuts: tuple[datetime, datetime] = UPKEEP_CUTS
+) -> DataFrame:
+    """Ingest two deliveries, maintain the lake, ingest a third, and account for every window."""
+    lake, maintained = empty_lake(spark), empty_lake(spark)
+    records = Exports(spark, tables_dir).records()
+    deliveries = Deliveries.split_at(cuts, records, f"{lake.root}/topic")
+    ingest = Ingest(deliveries.topic, lake, stream_run(lake))
+    for number in (1, 2):
+        deliveries.release(number)
+        ingest.run_all()
+    corrections = maintain_lake(ingest, maintained)
+    deliveries.release(3)
+    replace(ingest, lake=maintained).run_all()
+    return platform.window_ledger(maintained, corrections)
+
+
+def _lake_with_raw_lines(tables: Exports) -> Lake:
+    lake = empty_lake(tables.spark)
+    lake.raw.create(zones.with_arrival_folder(tables.raw_lines(spread=False)))
+    return lake

@@ -1,6 +1,21 @@
 """What the upkeep plans return, stated in DuckDB SQL."""
 
-from gaugelake.plans.shared_sql import ARRIVAL, DATE_PARTS, HISTORY, RAW, READING, RULED, VALID
+from gaugelake.plans.shared_sql import (
+    ANOMALOUS,
+    ARRIVAL,
+    DATE_PARTS,
+    DECODED,
+    HISTORY,
+    IN_RANGE,
+    RAW,
+    READING,
+    RULED,
+    VALID,
+    WATERMARK,
+    WINDOW_BOUNDS,
+    WINDOW_FIGURES,
+    batched,
+)
 
 _NOT_STORED = """NOT EXISTS (
     SELECT 1 FROM history h
@@ -70,3 +85,76 @@ WITH {RULED}
 SELECT {READING}, {DATE_PARTS} FROM ruled
 WHERE is_valid AND sensor NOT IN (SELECT sensor_type FROM archived_readings)
 """
+
+QUARANTINE_REPLAY = rf"""
+WITH {DECODED}, tidied AS (
+    SELECT * REPLACE (
+        lower(trim(sensor, ' ')) AS sensor,
+        coalesce(value, CASE WHEN regexp_full_match(doc->>'value', '-?[0-9]+(\.[0-9]+)?')
+            THEN (doc->>'value')::DOUBLE END) AS value
+    )
+    FROM decoded WHERE is_object AND NOT {IN_RANGE} AND strlen(sensor) = length(sensor)
+), conversions (sensor, unit, own_unit, shift, factor) AS (
+    VALUES ('temperature', 'F', 'C', -32, 1 / 1.8), ('humidity', 'ratio', '%', 0, 100),
+        ('pressure', 'kPa', 'hPa', 0, 10)
+), mended AS (
+    SELECT tidied.* REPLACE (
+        coalesce(floor((value + shift) * factor * 100 + 0.500000001) / 100, value) AS value,
+        coalesce(own_unit, tidied.unit) AS unit
+    )
+    FROM tidied LEFT JOIN conversions USING (sensor, unit)
+)
+SELECT record_partition, record_offset, sensor AS sensor_type, value, unit, event_time,
+    {ANOMALOUS} AS is_anomaly, source
+FROM mended WHERE {IN_RANGE}
+"""
+
+RAW_RETENTION = f"""
+WITH {RAW}, {HISTORY}, judged AS (
+    SELECT date_trunc('hour', make_timestamp(epoch_us(ingestion_ts))) AS hour_start,
+        epoch_us(hour_start + INTERVAL 49 HOUR) <= max(epoch_us(ingestion_ts)) OVER () AS is_old,
+        coalesce(sensor_type <> '' AND value IS NOT NULL, false) AS is_readable,
+        {_NOT_STORED} AS is_missing
+    FROM raw_members n
+)
+SELECT hour_start, is_old, count(*) AS lines_before,
+    count(*) FILTER (NOT is_old OR NOT is_readable OR is_missing) AS lines_after,
+    count(*) FILTER (is_old AND NOT is_readable) AS held_unreadable,
+    count(*) FILTER (is_old AND is_readable AND is_missing) AS held_missing
+FROM judged GROUP BY ALL
+"""
+
+CONSUMPTION_LATE_REPAIR = f"""
+WITH {batched("1 DAY")}
+SELECT {WINDOW_FIGURES}, count(*) FILTER (window_end <= seen - INTERVAL 2 MINUTE) AS missed,
+    if(missed = observation_count, 'insert', 'update') AS action
+FROM batched GROUP BY window_start, window_end, sensor_type HAVING missed > 0
+"""
+
+# The compacted consumption zone without its file counts.
+COMPACTED_WINDOWS = f"""
+WITH {batched("1 DAY")}
+SELECT sensor_type, year(window_start)::INT AS year, month(window_start)::INT AS month,
+    count(DISTINCT window_start) AS row_count, count(*) AS readings, sum(value) AS value_sum
+FROM batched
+WHERE window_end <= {WATERMARK} AND coalesce(window_end > seen - INTERVAL 2 MINUTE, true)
+GROUP BY ALL
+"""
+
+LAKE_UPKEEP_CYCLE = f"""
+WITH {VALID}, delivered AS (
+    SELECT *, {WINDOW_BOUNDS},
+        1 + (ingestion_ts >= '2026-05-29')::INT + (ingestion_ts >= '2026-06-01')::INT AS delivery
+    FROM valid
+), fates AS (
+    SELECT *, coalesce(window_end + INTERVAL 2 MINUTE <= max(event_time) OVER (
+        ORDER BY delivery RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ), false) AS dropped, window_end <= {WATERMARK} AS closed
+    FROM delivered
+)
+SELECT sensor_type, window_start, count(*) AS raw_rows, count(*) AS curated_rows,
+    nullif(count(*) FILTER (closed AND NOT (dropped AND delivery = 3)), 0) AS observation_count,
+    avg(value) FILTER (closed AND NOT (dropped AND delivery = 3)) AS avg_value,
+    count(*) FILTER (dropped AND delivery < 3) AS restored
+FROM fates GROUP BY ALL
+"""

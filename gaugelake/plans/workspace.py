@@ -8,10 +8,12 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from gaugelake.functions.clock import DAY
 from gaugelake.sources.deliveries import Deliveries
 from gaugelake.sources.exports import Exports
 from gaugelake.sources.lake import Lake
 from gaugelake.sources.scratch import new_folder
+from gaugelake.streaming.ingest import Ingest
 from gaugelake.streaming.runner import AVAILABLE_NOW, StreamRun
 
 # A replay has no reason to wait between batches.
@@ -30,6 +32,15 @@ def lake_with_history(tables: Exports) -> Lake:
     return lake
 
 
+def lake_with_daily_averages(tables: Exports, shared: bool = False) -> Lake:
+    """A new lake whose consumption zone the stream has filled from one delivery per day."""
+    lake = empty_lake(tables.spark)
+    deliveries = Deliveries.every(DAY, tables.records(), f"{lake.root}/topic")
+    ingest = Ingest(deliveries.topic, lake, stream_run(lake, AT_ONCE), shared=shared)
+    replay(deliveries, ingest.start("consumption"))
+    return lake
+
+
 def checkpoints(lake: Lake) -> str:
     """The folder for the checkpoints of a lake's streams."""
     return f"{lake.root}/checkpoints"

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugelake.functions.clock import period_index
+from gaugelake.functions.clock import DAY, period_index
+from gaugelake.operators.lookups import join_lookup
+from gaugelake.sources.scratch import materialize
 from gaugelake.sources.storage import Location
 from gaugelake.sources.topic import FolderTopic
 
@@ -30,9 +32,26 @@ class Deliveries:
         return cls(records, period_index("ingestion_ts", period), path)
 
     @classmethod
-    def split_at(cls, cut: datetime, records: DataFrame, path: str) -> Deliveries:
-        """Delivery 1 with the records that arrived before ``cut``, and delivery 2 with the rest."""
-        return cls(records, F.when(F.col("ingestion_ts") < cut, 1).otherwise(2), path)
+    def split_at(cls, cuts: Sequence[datetime], records: DataFrame, path: str) -> Deliveries:
+        """Delivery 1 with the records that arrived before all ``cuts``, and one more from each."""
+        passed = ((F.col("ingestion_ts") >= cut).cast("int") for cut in cuts)
+        return cls(records, sum(passed, F.lit(1)), path)
+
+    @classmethod
+    def daily_prefixes(cls, records: DataFrame, path: str) -> Deliveries:
+        """Deliveries, numbered by days since 1970, that only ever add to the end of a partition.
+
+        After each, a partition is whole up to the greatest offset that has arrived by that day.
+        """
+        day = period_index("ingestion_ts", DAY).alias("day")
+        peaks = records.groupBy("record_partition", day).agg(F.max("record_offset").alias("peak"))
+        listed = F.collect_list(F.struct("day", "peak")).alias("days")
+        days = peaks.groupBy("record_partition").agg(listed)
+        reaching = F.filter("days", lambda day: day["peak"] >= F.col("record_offset"))
+        numbered = join_lookup(records, materialize(days), ["record_partition"]).select(
+            *records.columns, F.array_min(reaching)["day"].alias("delivery")
+        )
+        return cls(numbered, F.col("delivery"), path)
 
     def release(self, number: int) -> None:
         """Put one delivery on the topic; a number without records delivers nothing."""

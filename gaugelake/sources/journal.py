@@ -8,13 +8,13 @@ may already hold part of them. An attempt that finds the mark does nothing.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
 from gaugelake.sources.scratch import cached
 from gaugelake.sources.storage import Location
-from gaugelake.sources.stored_table import StoredTable
+from gaugelake.sources.stored_table import JOURNAL, StoredTable
 
 # Takes stored rows and changes, and returns the rows that replace the stored ones.
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
@@ -23,6 +23,16 @@ _Publish = Callable[[Location], None]
 _STAGED = "_STAGED"
 
 
+def batch_label(query_id: str, number: int) -> str:
+    """A stream's batch. The id lives in the checkpoint, so a new one never reuses a label."""
+    return f"{query_id}-{number}"
+
+
+def batch_number(label: str) -> int:
+    """The number in a ``batch_label``."""
+    return int(label.rpartition("-")[2])
+
+
 class Journal:
     """The record of the batches that have been applied to ``table``.
 
@@ -31,13 +41,28 @@ class Journal:
 
     def __init__(self, table: StoredTable) -> None:
         self.table = table
-        self._root = table.location / "_journal"
+        self._root = table.location / JOURNAL
         self._own_marks: set[str] = set()
 
     def has_applied(self, batch: str) -> bool:
         """Whether ``batch`` is wholly in the table."""
         return self._mark(batch).exists()
 
+    def held_batches(self) -> list[str]:
+        """The batches that the table is known to hold, among them the last of each stream."""
+        logged = [int(name.partition(".")[0]) for name in self.table.sink_log.names()]
+        owners = (self._root / "owner").names() if logged else []
+        return [*(self._root / "applied").names(), *(batch_label(it, max(logged)) for it in owners)]
+
+    def name_owner(self, query_id: str) -> None:
+        """Note whose batches the table's sink log lists; the log itself does not say."""
+        (self._root / "owner" / query_id).touch()
+
+    def inherit(self, batches: Iterable[str]) -> None:
+        """Mark the batches that were in the table of which this one is a copy."""
+        for batch in batches:
+            self._mark(batch).touch()
+
     def append(self, batch: str, rows: DataFrame) -> bool:
         """Add ``rows`` to the table; false if an earlier attempt has computed ``batch`` already."""
         attempts = self._root / "appends"
@@ -55,6 +80,10 @@ class Journal:
                 merged = merge(self.table.read_folders_of(changes), changes)
                 self._attempt(self._root / "upserts", batch, merged, self._swap_in)
 
+    def finish_appends(self) -> None:
+        """Complete the appends that were cut short. Their writers must not be running."""
+        self._resume(self._root / "appends", self._move_in)
+
     def finish_upserts(self) -> None:
         """Complete an upsert that was cut short; whatever builds on the stored rows needs this."""
         self._resume(self._root / "upserts", self._swap_in)

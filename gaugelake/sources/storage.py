@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # Spark's readers skip files and folders whose names start like this.
 _HIDDEN = ("_", ".")
+_PARALLEL_MOVES = 16
 
 
 @dataclass(frozen=True)
@@ -61,6 +64,14 @@ class Location:
         """Create an empty marker file."""
         self._files.createNewFile(self._hadoop_path)
 
+    def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._files.open(self._hadoop_path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def write_bytes(self, content: bytes) -> None:
         """Create a small file, which must not exist yet."""
         stream = self._files.create(self._hadoop_path, False)
@@ -77,14 +88,21 @@ class Location:
     def merge_into(self, target: Location) -> None:
         """Move this folder's visible entries into ``target``, whole subfolders where it has none.
 
-        Nothing in ``target`` is replaced, and a merge that was cut short can be run again.
+        Nothing in ``target`` is replaced, and a merge that was cut short can be run again. Many
+        entries move at once, as an object store takes its time over each.
         """
-        for name in self.names():
-            entry, place = self / name, target / name
-            if not place.exists():
-                entry.move_to(place)
-            elif not entry.is_file():
-                entry.merge_into(place)
+        pending = [(self / name, target / name) for name in self.names()]
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            while pending:
+                deeper = pool.map(lambda pair: pair[0]._move_or_open(pair[1]), pending)
+                pending = list(chain.from_iterable(deeper))
+
+    def _move_or_open(self, place: Location) -> list[tuple[Location, Location]]:
+        """Move here if ``place`` is free; otherwise list the entries to merge one level down."""
+        if not place.exists():
+            self.move_to(place)
+            return []
+        return [] if self.is_file() else [(self / name, place / name) for name in self.names()]
 
     def remove(self) -> None:
         """Delete a working folder that the caller made."""

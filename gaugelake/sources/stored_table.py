@@ -30,13 +30,19 @@ _WRITE_DEFAULTS = {
 _NULL_NAME = "__HIVE_DEFAULT_PARTITION__"
 _ENCODED = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
 
+# The hidden folders in which writers stage their files.
+_APPENDS, JOURNAL = "_appends", "_journal"
+
 # The values of the partition columns as text, outermost first.
 Folder = Sequence[str | None]
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Rows stored under ``path``. ``columns`` maps each name to its SQL type, in reading order."""
+    """Rows stored under ``path``. ``columns`` maps each name to its SQL type, in reading order.
+
+    Files are written sorted by ``order_by``, so that a filter on it can skip most of each.
+    """
 
     spark: SparkSession
     path: str
@@ -44,6 +50,7 @@ class StoredTable:
     partition_by: tuple[str, ...] = ()
     format: str = "parquet"
     write_options: Mapping[str, str] = field(default_factory=lambda: {"compression": "snappy"})
+    order_by: tuple[str, ...] = ()
 
     @classmethod
     def for_rows(cls, rows: DataFrame, path: str, *partition_by: str) -> StoredTable:
@@ -74,8 +81,8 @@ class StoredTable:
         return replace(self, columns={**self.columns, **added})
 
     def with_stored_columns(self) -> StoredTable:
-        """The same Parquet table with every further column that any of its files has."""
-        if self.is_empty():
+        """The same table with every further column that any of its Parquet files has."""
+        if self.format != "parquet" or self.read().isEmpty():
             return self
         stored = self.spark.read.parquet(self.path, mergeSchema=True).drop(*self.columns)
         return self.with_columns(**dict(stored.dtypes))
@@ -84,6 +91,11 @@ class StoredTable:
         """Whether a streaming file sink owns the table, so that only files in its log are read."""
         return self.sink_log.exists()
 
+    def was_added_to(self) -> bool:
+        """Whether a stream or an appending job has ever written here."""
+        traces = (self.sink_log, self.location / _APPENDS, self.location / JOURNAL)
+        return any(trace.exists() for trace in traces)
+
     def is_empty(self) -> bool:
         """Whether the table has neither data files nor partition folders."""
         return not self.location.names()
@@ -122,6 +134,13 @@ class StoredTable:
         parts = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in self.partition_by)
         return F.concat_ws("/", *parts)
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Give each folder's rows to one task, except that adaptive execution splits large folders.
+
+        So the files of a write grow with its bytes, not with the tasks that read its input.
+        """
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
     def create(self, rows: DataFrame, arranged: bool = False) -> None:
         """Write the table, which must not exist yet.
 
@@ -137,7 +156,7 @@ class StoredTable:
         shares ``_temporary`` with other writers, and would publish what a crashed one left there.
         """
         self.require_no_sink_log()
-        staged = self.at(f"{self.path}/_appends/{uuid.uuid4().hex}")
+        staged = self.at(f"{self.path}/{_APPENDS}/{uuid.uuid4().hex}")
         try:
             staged.create(rows)
             staged.location.merge_into(self.location)
@@ -176,9 +195,10 @@ class StoredTable:
 
     def _writer(self, rows: DataFrame, arranged: bool) -> DataFrameWriter:
         rows = rows.select(*self.columns)
-        if self.partition_by and not arranged:
-            # One task per folder, except that adaptive execution splits the large folders.
-            rows = rows.hint("rebalance", *self.partition_by)
+        if not arranged:
+            rows = self.arrange(rows)
+        if self.order_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.order_by)
         writer = rows.write.format(self.format).options(**self.write_options)
         return writer.partitionBy(*self.partition_by)
 

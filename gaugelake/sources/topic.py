@@ -5,14 +5,17 @@ Both kinds give the same five columns, so every job runs on either.
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugelake.functions.clock import HOUR, period_index
+from gaugelake.functions.conditions import any_of
 from gaugelake.sources.storage import Location
 from gaugelake.sources.stored_table import StoredTable
 
@@ -23,7 +26,16 @@ RECORD_SCHEMA = (
 _HEADERS_SCHEMA = "headers array<struct<key: string, value: binary>>"
 
 # Start at the oldest record that the topic still holds, and carry on where offsets have expired.
-_CONSUMER_OPTIONS = {"startingOffsets": "earliest", "failOnDataLoss": "false"}
+# Records are keyed by sensor, so a few partitions hold them all; their ranges are split by size.
+_CONSUMER_OPTIONS = {
+    "startingOffsets": "earliest",
+    "failOnDataLoss": "false",
+    "maxRecordsPerPartition": "250000",
+}
+_BYTES_AS_THEY_ARE = dict.fromkeys(
+    ("kafka.key.deserializer", "kafka.value.deserializer"),
+    "org.apache.kafka.common.serialization.ByteArrayDeserializer",
+)
 
 # Wait for all in-sync replicas, retry without reordering, and send in small batches.
 _PRODUCER_OPTIONS = {
@@ -34,17 +46,23 @@ _PRODUCER_OPTIONS = {
     "kafka.batch.size": "32768",
 }
 
+# For some partitions, the first offset to read. Other partitions are read whole.
+Positions = Mapping[int, int]
+
 
 class Topic(Protocol):
     """A log of keyed records with the columns of ``RECORD_SCHEMA``."""
 
     spark: SparkSession
 
-    def read(self, headers: bool = False) -> DataFrame:
+    def read(self, headers: bool = False, start: Positions | None = None) -> DataFrame:
         """The records that the topic holds now, optionally with their ``headers``."""
 
-    def stream(self) -> DataFrame:
-        """The records as a stream, from the oldest on."""
+    def stream(self, start: Positions | None = None) -> DataFrame:
+        """The records as a stream, from the oldest or from ``start`` on."""
+
+    def extents(self) -> dict[int, range]:
+        """For each partition, the offsets from its oldest record to its newest."""
 
     def publish(self, records: DataFrame) -> None:
         """Add records, given as ``record_key``, ``record_value`` and optional ``headers``."""
@@ -62,30 +80,47 @@ class KafkaTopic:
     name: str = "sensor-events"
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self, headers: bool = False) -> DataFrame:
+    def read(self, headers: bool = False, start: Positions | None = None) -> DataFrame:
         """The records that the topic holds now, optionally with their ``headers``."""
-        reader = self.spark.read.options(**self.consumer_options(), includeHeaders=headers)
+        reader = self.spark.read.options(**self.consumer_options(start), includeHeaders=headers)
         return from_kafka_columns(reader.format("kafka").load())
 
-    def stream(self) -> DataFrame:
-        """The records as a stream, from the oldest on."""
-        reader = self.spark.readStream.options(**self.consumer_options())
-        return from_kafka_columns(reader.format("kafka").load())
+    def stream(self, start: Positions | None = None) -> DataFrame:
+        """The records as a stream, from the oldest or from ``start`` on."""
+        reader = self.spark.readStream.options(**self.consumer_options(start))
+        return _from_positions(from_kafka_columns(reader.format("kafka").load()), start)
+
+    def extents(self) -> dict[int, range]:
+        """For each partition, the offsets that it holds, as the brokers report them."""
+        jvm, settings = self.spark._jvm, self.spark._jvm.java.util.Properties()
+        for key, value in {**self.consumer_options(), **_BYTES_AS_THEY_ARE}.items():
+            if key.startswith("kafka."):
+                settings.put(key.removeprefix("kafka."), value)
+        client = jvm.org.apache.kafka.clients.consumer.KafkaConsumer(settings)
+        try:
+            numbers = [info.partition() for info in client.partitionsFor(self.name)]
+            parts = [jvm.org.apache.kafka.common.TopicPartition(self.name, n) for n in numbers]
+            oldest, ends = client.beginningOffsets(parts), client.endOffsets(parts)
+            return {n: range(oldest[part], ends[part]) for n, part in zip(numbers, parts)}
+        finally:
+            client.close()
 
     def publish(self, records: DataFrame) -> None:
         """Send records, and return once all in-sync replicas have acknowledged each of them."""
         to_kafka_columns(records).write.format("kafka").options(**self.producer_options()).save()
 
-    def consumer_options(self) -> dict[str, str]:
+    def consumer_options(self, start: Positions | None = None) -> dict[str, str]:
         """Connector options for reading."""
-        return {
-            "kafka.bootstrap.servers": self.brokers,
-            "subscribe": self.name,
-            # Records are keyed by sensor, so a few partitions hold them all; split their ranges.
-            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
-            **_CONSUMER_OPTIONS,
-            **self.options,
-        }
+        source = {"kafka.bootstrap.servers": self.brokers, "subscribe": self.name}
+        options = {**source, **_CONSUMER_OPTIONS, **self.options}
+        if start:
+            # The connector wants an offset for every partition, and one that the partition has.
+            offsets = {
+                partition: min(max(start.get(partition, 0), held.start), held.stop)
+                for partition, held in self.extents().items()
+            }
+            options["startingOffsets"] = json.dumps({self.name: offsets})
+        return options
 
     def producer_options(self) -> dict[str, str]:
         """Connector options for writing."""
@@ -119,38 +154,59 @@ def _headers_if_any(records: DataFrame) -> list[str]:
 class FolderTopic:
     """Records in a Parquet file or folder: an export of a topic, or a stand-in for one.
 
-    Only a broker assigns partitions and offsets, so records published here have none. ``tasks``
-    spreads the records over that many tasks, for files too small for Spark to split.
+    Only a broker assigns partitions and offsets, so records published here have none unless they
+    bring their own. ``tasks`` spreads the records over that many tasks, for files too small for
+    Spark to split.
     """
 
     spark: SparkSession
     path: str
     tasks: int | None = None
 
-    def read(self, headers: bool = False) -> DataFrame:
+    def read(self, headers: bool = False, start: Positions | None = None) -> DataFrame:
         """The records that the folder holds now, optionally with their ``headers``."""
         schema = f"{RECORD_SCHEMA}, {_HEADERS_SCHEMA}" if headers else RECORD_SCHEMA
         records = self.spark.read.schema(schema).parquet(self.path, recursiveFileLookup=True)
-        return spread_by_arrival(records, self.tasks)
+        return spread_by_arrival(_from_positions(records, start), self.tasks)
 
-    def stream(self) -> DataFrame:
+    def stream(self, start: Positions | None = None) -> DataFrame:
         """The records as a stream; files that appear later are later batches."""
         path = self.path
         if Location(self.spark, path).is_file():
             # A file stream watches a folder or a pattern, so name the one file by a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
         reader = self.spark.readStream.schema(RECORD_SCHEMA)
-        return spread_by_arrival(reader.parquet(path, recursiveFileLookup=True), self.tasks)
+        records = reader.parquet(path, recursiveFileLookup=True)
+        return spread_by_arrival(_from_positions(records, start), self.tasks)
+
+    def extents(self) -> dict[int, range]:
+        """For each partition, the offsets that it holds. No key or payload is read."""
+        offset = F.col("record_offset")
+        placed = replace(self, tasks=None).read().where(offset.isNotNull())
+        ends = placed.groupBy("record_partition").agg(F.min(offset), F.max(offset))
+        return {partition: range(first, last + 1) for partition, first, last in ends.collect()}
 
     def publish(self, records: DataFrame) -> None:
-        """Add records as new files, stamped with the time of arrival."""
-        stamped = records.select(
-            "record_key",
-            "record_value",
-            F.current_timestamp().alias("ingestion_ts"),
-            *_headers_if_any(records),
-        )
-        StoredTable.for_rows(stamped, self.path).append(stamped)
+        """Add records, stamped with the time of arrival. They appear together, as one folder."""
+        names = ("record_partition", "record_offset", "record_key", "record_value", "headers")
+        given = [name for name in names if name in records.columns]
+        stamped = records.select(*given, F.current_timestamp().alias("ingestion_ts"))
+        root, name = Location(self.spark, self.path), uuid.uuid4().hex
+        staged = root / f"_{name}"
+        try:
+            StoredTable.for_rows(stamped, staged.path).create(stamped)
+            staged.move_to(root / name)
+        finally:
+            staged.remove()
+
+
+def _from_positions(records: DataFrame, start: Positions | None) -> DataFrame:
+    """Leave out the records before ``start``, by a filter that Parquet can apply to whole files."""
+    if not start:
+        return records
+    partition, offset = F.col("record_partition"), F.col("record_offset")
+    unread = [(partition == number) & (offset >= first) for number, first in start.items()]
+    return records.where(any_of([*unread, ~partition.isin(*start), partition.isNull()]))
 
 
 def spread_by_arrival(rows: DataFrame, tasks: int | None) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaugelake.functions.clock import micros, micros_between
 from gaugelake.operators import quality, windows, zones
-from gaugelake.operators.readings import valid_readings
-from gaugelake.rules import STANDARD_RULES, Rules
+from gaugelake.operators.readings import AnyRules, valid_readings
+from gaugelake.rules import STANDARD_RULES
 from gaugelake.sources.lake import Lake
 from gaugelake.sources.topic import Topic
 from gaugelake.streaming.runner import DEFAULT_TRIGGER, StreamRun, await_all, start_append
@@ -36,15 +36,15 @@ class Ingest:
     topic: Topic
     lake: Lake
     run: StreamRun
-    rules: Rules = STANDARD_RULES
+    rules: AnyRules = STANDARD_RULES
     shared: bool = False
     lateness: timedelta = windows.LATENESS
     max_lead: timedelta | None = None
 
     def start(self, zone: str) -> StreamingQuery:
         """Start the writer of one of ``ALL_ZONES``."""
-        table = self.lake.zones[zone]
-        return start_append(self._rows(zone), table, self.run.part(zone), self.shared)
+        table, run = self.lake.zones[zone], self.run.part(zone)
+        return start_append(self._rows(zone), table, run, self.shared, zone != "consumption")
 
     def run_all(self, names: Sequence[str] = MAIN_ZONES) -> None:
         """Run the zones' writers until they end; when one fails, stop all and raise its error."""
@@ -78,7 +78,7 @@ def run_ingest(
     lake_root: str,
     checkpoint_root: str,
     trigger: str = DEFAULT_TRIGGER,
-    rules: Rules = STANDARD_RULES,
+    rules: AnyRules = STANDARD_RULES,
     shared: bool = False,
 ) -> None:
     """Fill all three zones under ``lake_root``, resuming from any checkpoints that there are."""

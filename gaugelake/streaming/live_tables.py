@@ -1,12 +1,12 @@
 """Streams that keep a stored table current, however late a reading comes.
 
-No watermark could bound such state, so none is held in the stream. Each batch is merged with just
-the folders of the table that it touches.
+No watermark could bound such state, so the tables themselves are what a late reading meets.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from gaugelake.operators import windows, zones
 from gaugelake.operators.duplicates import SENT_IDENTITY
 from gaugelake.operators.readings import ARRIVAL_ORDER, recency
 from gaugelake.operators.series import SERIES
+from gaugelake.sources.journal import Journal, batch_number
 from gaugelake.sources.lake import Lake
 from gaugelake.sources.stored_table import StoredTable
 from gaugelake.streaming.runner import StreamRun, start_batches, start_upsert
@@ -61,48 +62,62 @@ class LiveWindows:
 class LatestState:
     """The newest reading of every source and sensor, and how many readings the pair has sent.
 
+    The stream's state has one row per pair. Each batch appends just the rows that it changed, and
+    readers take each pair's row with the most readings, so a repeated batch changes nothing. Every
+    ``fold_every`` batches the outdated rows are dropped.
+
     Sources are hashed into ``buckets`` folders, so that a lookup opens only one. The number must
     stay the same for the life of the table.
     """
 
     lake: Lake
     buckets: int = 8
+    fold_every: int = 120
 
     @property
     def table(self) -> StoredTable:
-        """The state, with the record position that breaks ties between equally new readings."""
-        hidden = {"record_partition": "bigint", "record_offset": "bigint", "bucket": "int"}
-        path = self.lake.use_case("latest_readings")
-        return StoredTable(self.lake.spark, path, {**_STATE_COLUMNS, **hidden}, ("bucket",))
+        """The current rows, and the outdated ones since the last fold."""
+        columns, path = {**_STATE_COLUMNS, "bucket": "int"}, self.lake.use_case("latest_readings")
+        return StoredTable(self.lake.spark, path, columns, ("bucket",), order_by=SERIES)
 
     def start(self, readings: DataFrame, run: StreamRun) -> StreamingQuery:
         """Upsert the pairs that each batch of ``readings`` has news of."""
-        return start_upsert(
-            readings,
-            lambda batch: self._newest(batch.withColumn("readings", F.lit(1))),
-            lambda stored, changes: self._newest(stored.unionByName(changes)),
-            self.table,
-            run,
+        if not run.progress(self.lake.spark).has_state() and not self.table.is_empty():
+            raise ValueError(f"{self.table.path} was not filled from {run.checkpoint}")
+        reading = F.struct(*recency(), "value", "unit", "event_time", "is_anomaly")
+        changes = (
+            readings.groupBy(*SERIES)
+            .agg(F.max(reading).alias("newest"), F.count("*").alias("readings"))
+            .select(*SERIES, "newest.*", "readings", self._bucket(F.col("source")).alias("bucket"))
         )
 
+        def upsert(batch: DataFrame, label: str) -> None:
+            self.table.append(batch)
+            if (batch_number(label) + 1) % self.fold_every == 0:
+                self.fold()
+
+        Journal(self.table).finish_upserts()
+        return start_batches(changes, upsert, run, mode="update")
+
+    def fold(self) -> None:
+        """Rewrite the table without its outdated rows. Only its one writer may do this."""
+        current = self._current(self.table.read())
+        Journal(self.table).upsert(f"fold-{uuid.uuid4().hex}", current, lambda _, rows: rows)
+
     def read(self) -> DataFrame:
         """The current row of every source and sensor."""
-        return self.table.read().select(*_STATE_COLUMNS)
+        return self._current(self.table.read()).select(*_STATE_COLUMNS)
 
     def lookup(self, source: str) -> DataFrame:
         """The current row of each sensor of one source."""
         in_bucket = F.col("bucket") == self._bucket(F.lit(source))
         rows = self.table.read().where(in_bucket & (F.col("source") == source))
-        return rows.select(*_STATE_COLUMNS)
+        return self._current(rows).select(*_STATE_COLUMNS)
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        reading = F.struct(*recency(), "value", "unit", "event_time", "is_anomaly")
-        return (
-            rows.groupBy(*SERIES)
-            .agg(F.max(reading).alias("newest"), F.sum("readings").alias("readings"))
-            .select(*SERIES, "newest.*", "readings", self._bucket(F.col("source")).alias("bucket"))
-            .select(*self.table.columns)
-        )
+    @staticmethod
+    def _current(rows: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*rows.columns), "readings").alias("newest")
+        return rows.groupBy(*SERIES).agg(newest).select("newest.*")
 
     def _bucket(self, source: Column) -> Column:
         return F.pmod(F.hash(source), F.lit(self.buckets))
@@ -117,7 +132,8 @@ class DistinctReadings:
     @property
     def table(self) -> StoredTable:
         """The zone, with the timestamp as sent: it tells apart readings that have no event time."""
-        return self.lake.curated.with_columns(timestamp_ms="bigint")
+        zone = self.lake.curated.with_columns(timestamp_ms="bigint")
+        return replace(zone, order_by=("timestamp_ms",))
 
     def start(self, readings: DataFrame, run: StreamRun) -> StreamingQuery:
         """Append what each batch holds and the zone lacks, which makes a retried batch harmless."""

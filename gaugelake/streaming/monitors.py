@@ -56,10 +56,13 @@ def start_deviations(
 ) -> Monitor:
     """Store the readings that are unusual for their source by ``history``, as read at the start."""
     deviations = deviating_readings(readings, history)
-    return _start(deviations, "event_time", lake.use_case("baseline_deviations"), run)
+    path = lake.use_case("baseline_deviations")
+    return _start(deviations, "event_time", path, run, stateless=True)
 
 
-def _start(findings: DataFrame, time: str, path: str, run: StreamRun) -> Monitor:
+def _start(
+    findings: DataFrame, time: str, path: str, run: StreamRun, stateless: bool = False
+) -> Monitor:
     filed = findings.withColumn(_FOLDER, F.trunc(utc_date(time), "month"))
     table = StoredTable.for_rows(filed, path, _FOLDER)
-    return Monitor(start_append(filed, table, run), table)
+    return Monitor(start_append(filed, table, run, stateless=stateless), table)

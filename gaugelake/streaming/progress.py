@@ -1,8 +1,11 @@
-"""The five-minute averages as a standing job that reports on each of its batches."""
+"""The five-minute averages as a standing job that reports on each of its batches.
+
+Spark counts the rows that it drops as late only after combining them. So the job balances its books
+instead: every dated reading is in a window that was written, in one that is still open, or dropped.
+"""
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 from datetime import datetime
 from typing import NamedTuple
@@ -11,34 +14,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from gaugelake.functions.clock import period_index
 from gaugelake.operators import windows
 from gaugelake.sources.lake import Lake
+from gaugelake.sources.literals import literal_table
+from gaugelake.sources.stored_table import StoredTable
 from gaugelake.streaming.runner import StreamRun, start_append
 
-REPORT_SCHEMA = (
-    "batch_id bigint, started_at timestamp, duration_ms bigint, records bigint, readings bigint, "
-    "dropped_late bigint, open_windows bigint, watermark timestamp"
-)
-
-# Spark counts the rows that it drops only after combining them, so the job counts the readings per
-# window itself. The counts are exact while a batch touches fewer windows than this, about a year's.
-_TRACKED_WINDOWS = 110_000
-_METRICS = "arrivals"
+_REPORT_COLUMNS = {
+    "batch_id": "bigint",
+    "started_at": "timestamp",
+    "duration_ms": "bigint",
+    "records": "bigint",
+    "readings": "bigint",
+    "dropped_late": "bigint",
+    "open_windows": "bigint",
+    "watermark": "timestamp",
+}
+_POLL_SECONDS = 0.25
 
 
 class BatchReport(NamedTuple):
-    """What one batch did: of its valid ``readings``, ``dropped_late`` were for closed windows.
-
-    That number is left out rather than estimated if the batch touched too many windows to count.
-    """
+    """What one batch did: of its valid ``readings``, ``dropped_late`` were for closed windows."""
 
     batch_id: int
     started_at: datetime
     duration_ms: int
     records: int
     readings: int
-    dropped_late: int | None
+    dropped_late: int
     open_windows: int
     watermark: datetime
 
@@ -47,53 +50,50 @@ class WatchedAverages:
     """Starts the consumption zone's writer on a stream of valid readings, and follows it."""
 
     def __init__(self, readings: DataFrame, lake: Lake, run: StreamRun) -> None:
-        tracked = F.lit(_TRACKED_WINDOWS)
-        window = period_index("event_time", windows.WINDOW)
-        per_window = F.to_json(F.call_function("approx_top_k", window, tracked, tracked))
-        observed = readings.observe(
-            _METRICS, F.count("*").alias("readings"), per_window.alias("per_window")
-        )
-        averages = windows.window_averages(windows.allow_lateness(observed))
-        self.query = start_append(windows.consumption_rows(averages), lake.consumption, run)
-        self._last_reported = -1
-
-    def new_reports(self) -> list[BatchReport]:
-        """Reports on the batches that have finished since the last call."""
-        finished = [
-            progress
-            for progress in self.query.recentProgress
-            if progress.batchId > self._last_reported and "addBatch" in progress.durationMs
-        ]
-        if finished:
-            self._last_reported = finished[-1].batchId
-        return [_report(progress) for progress in finished]
+        self.reports = StoredTable(lake.spark, f"{lake.root}/reports/batches", _REPORT_COLUMNS)
+        self._checkpoint = run.checkpoint
+        self._last_reported, self._held = -1, 0
+        counts = F.count("*").alias("readings"), F.count("event_time").alias("dated")
+        averages = windows.window_averages(windows.allow_lateness(readings.observe("in", *counts)))
+        written = averages.observe("out", F.sum("observation_count").alias("readings"))
+        self.query = start_append(windows.consumption_rows(written), lake.consumption, run)
 
     def follow(self) -> Iterator[BatchReport]:
-        """Yield a report per batch for as long as the query runs; raise its error if it fails."""
+        """Store and yield a report per batch while the query runs; raise its error if it fails."""
         ended = False
         while not ended:
-            ended = self.query.awaitTermination(1)
-            yield from self.new_reports()
-
-
-def _report(progress: StreamingQueryProgress) -> BatchReport:
-    watermark = datetime.fromisoformat(progress.eventTime["watermark"])
-    arrivals = progress.observedMetrics[_METRICS]
-    return BatchReport(
-        batch_id=progress.batchId,
-        started_at=datetime.fromisoformat(progress.timestamp),
-        duration_ms=progress.batchDuration,
-        records=progress.numInputRows,
-        readings=arrivals.readings,
-        dropped_late=_in_closed_windows(json.loads(arrivals.per_window or "[]"), watermark),
-        open_windows=progress.stateOperators[0].numRowsTotal,
-        watermark=watermark,
-    )
-
-
-def _in_closed_windows(per_window: list[dict[str, int]], watermark: datetime) -> int | None:
-    if len(per_window) >= _TRACKED_WINDOWS:
-        return None
-    first_open = watermark.timestamp() // windows.WINDOW.total_seconds()
-    dated = (window for window in per_window if "item" in window)
-    return sum(window["count"] for window in dated if window["item"] < first_open)
+            ended = self.query.awaitTermination(_POLL_SECONDS)
+            newest = self.query.lastProgress
+            if newest is None or newest.batchId <= self._last_reported:
+                continue
+            for progress in self.query.recentProgress:
+                if progress.batchId > self._last_reported and "addBatch" in progress.durationMs:
+                    yield self._report(progress)
+
+    def _report(self, progress: StreamingQueryProgress) -> BatchReport:
+        batch = progress.batchId
+        arrived, written = progress.observedMetrics["in"], progress.observedMetrics["out"]
+        follows_last = batch == self._last_reported + 1
+        held_before = self._held if follows_last else self._readings_held(batch - 1)
+        self._last_reported, self._held = batch, self._readings_held(batch)
+        report = BatchReport(
+            batch_id=batch,
+            started_at=datetime.fromisoformat(progress.timestamp),
+            duration_ms=progress.batchDuration,
+            records=progress.numInputRows,
+            readings=arrived.readings,
+            dropped_late=held_before + arrived.dated - (written.readings or 0) - self._held,
+            open_windows=progress.stateOperators[0].numRowsTotal,
+            watermark=datetime.fromisoformat(progress.eventTime["watermark"]),
+        )
+        self.reports.append(literal_table(self.reports.spark, [report], self.reports.schema))
+        return report
+
+    def _readings_held(self, batch: int) -> int:
+        """How many readings were in open windows after a batch, by the query's own state."""
+        state = self.reports.spark.read.load(self._checkpoint, "statestore", batchId=batch)
+        sums = state.select("value.*")
+        # The mean and the number of readings each keep a count, and for valid readings they agree.
+        count = f"_{sums.columns.index('count')}"
+        numbered = sums.toDF(*(f"_{place}" for place in range(len(sums.columns))))
+        return numbered.agg(F.sum(count)).first()[0] or 0

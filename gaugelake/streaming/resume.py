@@ -15,6 +15,7 @@ from gaugelake.rules import STANDARD_RULES, Rules
 from gaugelake.sources.csv_folder import write_csv
 from gaugelake.sources.journal import Journal
 from gaugelake.sources.lake import Lake
+from gaugelake.sources.literals import literal_table
 from gaugelake.sources.scratch import cached, materialize
 from gaugelake.sources.stored_table import StoredTable
 from gaugelake.sources.topic import Topic
@@ -57,7 +58,13 @@ class ResumedWriter:
         """Report expired positions, then append the unread readings and save each new position."""
         own_commits = self.log.read().where(F.col("consumer") == self.consumer)
         positions = materialize(offsets.current_positions(own_commits))
-        write_csv(offsets.expired_positions(self.topic.read(), positions), self.expiry_report)
+        oldest = [(partition, held.start) for partition, held in self.topic.extents().items()]
+        oldest = literal_table(self.lake.spark, oldest, "record_partition long, first_offset long")
+        write_csv(offsets.expired_positions(oldest, positions), self.expiry_report)
+        # One row per partition of the topic.
+        saved = positions.withColumn("micros", F.unix_micros("committed_at")).drop("committed_at")
+        saved = saved.collect()
+        last_commit = max((row.micros for row in saved), default=0)
         journal = Journal(self.table)
 
         def store(records: DataFrame, label: str) -> None:
@@ -65,14 +72,16 @@ class ResumedWriter:
             with cached(records):
                 readings = valid_readings(records, self.rules)
                 journal.append(label, zones.curated_rows(readings, *RECORD_ID))
-                self.log.append(self._positions_after(records))
+                self.log.append(self._positions_after(records, last_commit))
             journal.forget_all_but(label)
 
-        return start_batches(offsets.unread_records(self.topic.stream(), positions), store, run)
+        start = {row.record_partition: row.next_offset for row in saved}
+        return start_batches(self.topic.stream(start), store, run)
 
-    def _positions_after(self, records: DataFrame) -> DataFrame:
+    def _positions_after(self, records: DataFrame, last_commit_micros: int) -> DataFrame:
         # A new position must be the latest one even if the old one was saved by a faster clock.
-        after_last_commit = F.max("committed_at") + timedelta(microseconds=1)
+        after_last_commit = F.timestamp_micros(F.lit(last_commit_micros + 1))
+        records = records.where(F.col("record_offset").isNotNull())
         return records.groupBy("record_partition").agg(
             F.lit(self.consumer).alias("consumer"),
             (F.max("record_offset") + 1).alias("next_offset"),

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugelake.session import session_settings
-from gaugelake.sources.journal import Journal, Merge
+from gaugelake.sources.journal import Journal, Merge, batch_label
 from gaugelake.sources.storage import Location
 from gaugelake.sources.stored_table import PARQUET_SETTINGS, StoredTable
+from gaugelake.streaming.checkpoints import Checkpoint
 
 DEFAULT_TRIGGER = "30 seconds"
 AVAILABLE_NOW = "available-now"
@@ -51,17 +52,33 @@ class StreamRun:
         """The same run for one of several queries, with a checkpoint folder of its own."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
+    def progress(self, spark: SparkSession) -> Checkpoint:
+        """How far earlier runs on this checkpoint have come."""
+        return Checkpoint(Location(spark, self.checkpoint))
+
 
 def start_append(
-    rows: DataFrame, table: StoredTable, run: StreamRun, shared: bool = False
+    rows: DataFrame,
+    table: StoredTable,
+    run: StreamRun,
+    shared: bool = False,
+    stateless: bool = False,
 ) -> StreamingQuery:
     """Append each row of a stream to ``table`` once, across failures and restarts.
 
     By default Spark's file sink does this, and its commit log hides unfinished batches. That log
     would hide all other writers' files as well, so a table that is ``shared`` with batch jobs, or
     that already holds their rows, gets each batch through a journal instead.
+
+    A table that lacks batches which the checkpoint counts as done is refused, as they would never
+    be written again.
+
+    The rows of a ``stateless`` stream are gathered by folder first. Those of any other come from a
+    fixed number of state stores, which bounds their files already.
     """
-    resumed = (Location(table.spark, run.checkpoint) / "metadata").exists()
+    checkpoint = run.progress(table.spark)
+    resumed = checkpoint.query_id() is not None
+    _require_finished_batches(table, checkpoint)
     if shared or (not table.has_sink_log() and (resumed or table.location.exists())):
         return _start_journalled(rows, table, run)
     if not resumed and table.sink_log.names():
@@ -69,9 +86,12 @@ def start_append(
             f"{table.path} was filled from another checkpoint than {run.checkpoint}; "
             "its commit log would make the stream skip new batches as already written"
         )
-    writer = rows.select(*table.columns).writeStream.format(table.format).outputMode("append")
+    rows = rows.select(*table.columns)
+    writer = (table.arrange(rows) if stateless else rows).writeStream.format(table.format)
     writer = writer.options(path=table.path, **table.write_options).partitionBy(*table.partition_by)
-    return _start(rows.sparkSession, writer, run)
+    query = _start(rows.sparkSession, writer, run)
+    Journal(table).name_owner(query.id)
+    return query
 
 
 def start_upsert(
@@ -92,16 +112,16 @@ def start_upsert(
 
 
 def start_batches(
-    rows: DataFrame, handle: Callable[[DataFrame, str], None], run: StreamRun
+    rows: DataFrame, handle: Callable[[DataFrame, str], None], run: StreamRun, mode: str = "append"
 ) -> StreamingQuery:
     """Call ``handle`` with each batch and a label that comes again only with a retry."""
 
     def handle_labelled(batch: DataFrame, number: int) -> None:
-        # The query id lives in the checkpoint, so a new checkpoint never reuses an old label.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{query_id}-{number}")
+        handle(batch, batch_label(query_id, number))
 
-    return _start(rows.sparkSession, rows.writeStream.foreachBatch(handle_labelled), run)
+    writer = rows.writeStream.outputMode(mode).foreachBatch(handle_labelled)
+    return _start(rows.sparkSession, writer, run)
 
 
 def await_all(*queries: StreamingQuery) -> None:
@@ -115,6 +135,20 @@ def await_all(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def _require_finished_batches(table: StoredTable, checkpoint: Checkpoint) -> None:
+    if (last := checkpoint.last_batch()) is None:
+        return
+    # A query may have died after it wrote one more batch and before it could say so.
+    enough = {batch_label(checkpoint.query_id(), number) for number in (last, last + 1)}
+    held = Journal(table).held_batches()
+    logged_without_owner = not held and {f"{last}", f"{last}.compact"} & {*table.sink_log.names()}
+    if enough.isdisjoint(held) and not logged_without_owner:
+        raise ValueError(
+            f"{table.path} lacks batch {last} of {checkpoint.location.path}; use the table that "
+            "the stream last wrote to, or compact that one again"
+        )
+
+
 def _start_journalled(rows: DataFrame, table: StoredTable, run: StreamRun) -> StreamingQuery:
     table.require_no_sink_log()
     journal = Journal(table)

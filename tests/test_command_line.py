@@ -129,6 +129,19 @@ def test_rewrites_go_to_a_new_lake(spark, gaugelake, feed, lake, tmp_path):
         assert rows_of(new_lake.curated.read(), "value", "is_anomaly") == [(30.0, flag)]
 
 
+def test_upkeep_commands_lead_to_a_lake_that_ingest_accepts(spark, gaugelake, feed, tmp_path):
+    new_lake = Lake(spark, str(tmp_path / "new"))
+    feed.send(payload(1), payload(8), payload(2, "21"))
+    gaugelake("ingest TOPIC LAKE ONCE --zones raw curated consumption quarantine")
+    assert "|false |2 " in gaugelake("expire-raw LAKE --to", new_lake.root)
+    gaugelake("maintain TOPIC LAKE CHECKPOINTS --to", new_lake.root)
+    assert "|21.0 " in gaugelake("replay-quarantine --lake", new_lake.root)
+    assert "update" in gaugelake("repair-windows CHECKPOINTS --lake", new_lake.root)
+    feed.send(payload(9))
+    gaugelake("ingest TOPIC ONCE --lake", new_lake.root)
+    assert (new_lake.raw.read().count(), new_lake.curated.read().count()) == (3, 4)
+
+
 def test_posts_and_history_are_published(spark, gaugelake, feed, lake, tmp_path):
     # The bodies are made up.
     posts = [(1, START, '{"sensor": "humidity", "value": 50}'), (2, START, "{}")]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
@@ -12,16 +13,20 @@ from pyspark.sql import functions as F
 
 from gaugelake.functions.clock import DAY, HOUR
 from gaugelake.jobs import platform
+from gaugelake.jobs.compaction import compact
 from gaugelake.operators import lateness, zones
 from gaugelake.operators.readings import valid_readings
 from gaugelake.plans import live
 from gaugelake.plans.shared_sql import batched
+from gaugelake.plans.workspace import AT_ONCE
+from gaugelake.rules import SensorRule
 from gaugelake.sources.csv_folder import read_csv
-from gaugelake.streaming.ingest import Ingest
+from gaugelake.sources.rule_table import rules_as_table
+from gaugelake.streaming.ingest import ALL_ZONES, Ingest
 from gaugelake.streaming.progress import WatchedAverages
 from gaugelake.streaming.resume import ResumedWriter, offset_log
 from gaugelake.streaming.runner import DEFAULT_TRIGGER, await_all
-from tests.builders import MINUTES_PER_DAY, at, curated, data_folders, payload, reading
+from tests.builders import MINUTES_PER_DAY, at, curated, data_files, data_folders, payload, reading
 from tests.comparing import rows_of, run_sql
 from tests.crashes import forget_last_commit
 
@@ -66,9 +71,36 @@ def test_lake_and_checkpoint_that_do_not_belong_together_lose_nothing(feed, lake
         Ingest(feed.topic, lake, run.part("new")).run_all(["curated"])
 
     feed.send(payload(value=21.0))
-    new_lake = replace(lake, root=f"{lake.root}-new")
-    Ingest(feed.topic, new_lake, run).run_all(["curated"])
-    assert rows_of(new_lake.curated.read(), "value") == [(21.0,)]
+    empty, outdated = (replace(lake, root=f"{lake.root}-{name}") for name in ("empty", "outdated"))
+    compact(lake.curated, outdated.curated.path)
+    Ingest(feed.topic, lake, run).run_all(["curated"])
+    for new_lake in (empty, outdated):
+        with pytest.raises(ValueError, match="lacks batch 1"):
+            Ingest(feed.topic, new_lake, run).run_all(["curated"])
+    assert rows_of(lake.curated.read(), "value") == [(20.0,), (21.0,)]
+
+
+def test_stream_validates_by_a_table_of_many_rules(spark, feed, lake, run):
+    rules = [SensorRule(f"probe {n}", "x", n, n + 1.0, None, n + 0.5) for n in range(300)]
+    sent = [("probe 0", 0.25), ("probe 299", 299.75), ("probe 299", 5), ("probe 300", 300)]
+    feed.send(*(payload(value=value, sensor=sensor) for sensor, value in sent))
+    Ingest(feed.topic, lake, run, rules_as_table(spark, rules)).run_all(ALL_ZONES)
+    assert rows_of(lake.curated.read(), "value", "is_anomaly") == [(0.25, False), (299.75, True)]
+    assert rows_of(lake.quarantine.read(), "reason") == [("out_of_range",), ("unknown_sensor",)]
+
+
+@pytest.mark.parametrize("tasks", [4, 32])
+def test_files_of_a_batch_grow_with_a_folder_s_size_and_not_with_the_tasks(feed, lake, run, tasks):
+    hot = [payload(n / 100, 20 + n / 1000) for n in range(16_000)]
+    for task in range(tasks):
+        feed.send(*hot[task::tasks], payload(task, 50.0, sensor="humidity"))
+    settings = {
+        "spark.sql.files.minPartitionNum": str(tasks),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    Ingest(feed.topic, lake, replace(run, settings=settings)).run_all(["curated"])
+    files = Counter(path.split("/")[0] for path in data_files(lake.curated.path))
+    assert files["sensor_type=humidity"] == 1 and 2 <= files["sensor_type=temperature"] <= 6
 
 
 @pytest.mark.parametrize(("max_lead", "counted"), [(None, 1), (HOUR, 2)])
@@ -111,8 +143,25 @@ def test_standing_job_keeps_running_after_its_backlog(feed, lake, run):
         job.query.stop()
 
 
+def test_batches_are_spaced_by_the_trigger(spark, awkward_tables):
+    reports = live.live_trigger_windows(spark, awkward_tables, DAY, trigger="6 seconds")
+    _, *later = (start.timestamp() for _, start in rows_of(reports, "batch_id", "started_at"))
+    ticks = [start // 6 for start in later]
+    assert len(set(ticks)) == len(ticks) > 1 and later[-1] % 6 < 1
+
+
+def test_every_dropped_reading_is_counted_however_many_windows_they_are_for(feed, lake, run):
+    late = [payload(-5 * window) for window in range(1, 200_001)]
+    for delivery in ([payload(10)], [*late, payload(11)]):
+        feed.send(*delivery)
+        job = WatchedAverages(feed.readings(), lake, run)
+        list(job.follow())
+    totals = job.reports.read().agg(F.sum("readings"), F.sum("dropped_late"))
+    assert totals.first() == (200_002, 200_000)
+
+
 def test_batch_reports_account_for_every_record(spark, awkward_tables):
-    reports = live.live_trigger_windows(spark, awkward_tables, period=DAY)
+    reports = live.live_trigger_windows(spark, awkward_tables, period=DAY, trigger=AT_ONCE)
     expected = run_sql(
         f"""WITH {batched("1 DAY")}
         SELECT (SELECT count(*) FROM decoded) AS records, (SELECT count(*) FROM valid) AS readings,

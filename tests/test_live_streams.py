@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
+
 from gaugelake.streaming import monitors
 from gaugelake.streaming.live_tables import DistinctReadings, LatestState, LiveWindows
 from gaugelake.streaming.runner import await_all
-from tests.builders import MINUTES_PER_DAY, at, curated, payload, reading
+from tests.builders import MINUTES_PER_DAY, at, curated, data_files, payload, reading
 from tests.comparing import assert_same_rows, rows_of
 from tests.crashes import forget_last_commit
 
@@ -43,6 +45,23 @@ def test_late_older_reading_is_counted_but_not_shown(feed, lake, run):
     assert rows_of(state.lookup("site"), *shown) == [("site", 21.0, 2)]
 
 
+def test_batch_writes_only_the_pairs_that_it_changed_until_a_fold(feed, lake, run):
+    state, stored_rows = LatestState(lake, fold_every=3), []
+    every_site = [payload(source=f"site {n}") for n in range(500)]
+    for delivery in (every_site, [payload(1, source="site 7")]):
+        feed.send(*delivery)
+        before = data_files(state.table.path)
+        await_all(state.start(feed.readings(), run))
+        assert before.items() <= data_files(state.table.path).items()
+        stored_rows.append(state.table.read().count())
+    feed.send(payload(2, 30.0, source="site 7"))
+    await_all(state.start(feed.readings(), run))
+    assert [*stored_rows, state.table.read().count()] == [500, 501, 500]
+    assert rows_of(state.lookup("site 7"), "value", "readings") == [(30.0, 3)]
+    with pytest.raises(ValueError, match="was not filled from"):
+        state.start(feed.readings(), run.part("new"))
+
+
 def test_copies_are_recognised_across_restarts(feed, lake, run):
     distinct = DistinctReadings(lake)
     first = [payload(value=20, timestamp=5), payload(timestamp=-1), payload(timestamp=None)]

@@ -15,6 +15,7 @@ WITHOUT_SQL = {
     "active_sources",
     "archive_republish",
     "clipped_baselines",
+    "consumption_compaction",
     "daily_cycle_model",
     "lake_folder_inventory",
     "live_trigger_windows",

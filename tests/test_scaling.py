@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gaugelake.jobs import inserts
 from gaugelake.models import thresholds
-from gaugelake.operators import delays, lookups, offsets, reads, reports, series
+from gaugelake.operators import delays, lateness, lookups, offsets, reads, reports, series, zones
 from gaugelake.operators.duplicates import STORED_IDENTITY
 from gaugelake.operators.ordering import with_running
 from gaugelake.operators.readings import decode_records, valid_readings
@@ -29,8 +30,9 @@ from gaugelake.plans import (
 )
 from gaugelake.session import session_settings
 from gaugelake.sources.exports import Exports
+from gaugelake.sources.lake import READING_COLUMNS
 from gaugelake.sources.literals import literal_table
-from tests.builders import MINUTES_PER_DAY, curated, reading
+from tests.builders import MINUTES_PER_DAY, START, curated, reading
 from tests.comparing import assert_matches_sql, rows_of
 
 
@@ -73,6 +75,59 @@ def test_newest_rows_are_filtered_in_the_scan_and_cut_before_the_shuffle(awkward
     assert "WindowGroupLimit" in text and "10, Partial" in text
 
 
+def test_saved_positions_are_filters_of_the_scan(awkward, plan_text):
+    text = plan_text(awkward.topic().read(start={1: 500}))
+    assert "And(EqualTo(record_partition,1),GreaterThanOrEqual(record_offset,500))" in text
+
+
+def test_backlog_that_arrives_in_one_slot_is_spread_over_tasks(spark, monkeypatch):
+    batch = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 100).alias("batch")
+    time = F.timestamp_seconds("id").alias("t")
+    arrivals = spark.range(9000, numPartitions=12).select(batch, time)
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
+    unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, {**unaided, "spark.sql.shuffle.partitions": "12"}):
+        placed = rows_of(lateness._with_seen(arrivals, "t").select("batch", F.spark_partition_id()))
+    hot_tasks = [task for batch, task in placed if batch == 0]
+    assert max(map(hot_tasks.count, set(hot_tasks))) < len(hot_tasks) / 2
+
+
+def rows_scanned(result):
+    """Compute ``result``, and count the rows that its file scans handed on."""
+    with session_settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(n) for n in range(leaves.size()))
+    files = (scan for scan in scans if scan.nodeName().startswith("Scan parquet"))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in files)
+
+
+def test_search_for_copies_reads_as_little_of_a_table_ten_times_as_large(spark, lake):
+    def readings_at(tenths):
+        time = F.timestamp_millis(F.unix_millis(F.lit(START)) + F.col("id") * 100)
+        same = {name: F.lit(cell) for name, cell in zip(READING_COLUMNS, reading())}
+        return zones.curated_rows(tenths.withColumns({**same, "event_time": time}))
+
+    scanned = []
+    for size in (50_000, 500_000):
+        zone = replace(lake.curated.at(f"{lake.root}/{size}"), order_by=("event_time",))
+        zone.create(readings_at(spark.range(size)))
+        batch = readings_at(literal_table(spark, [(5,), (size - 1,), (size,)], "id long"))
+        absent = inserts.find_absent(zone, batch, STORED_IDENTITY)
+        scanned.append(rows_scanned(absent))
+        assert absent.count() == 1
+    assert 0 < scanned[1] <= 1.5 * scanned[0]
+
+
+def test_copies_are_found_however_few_ranges_cover_their_times(spark, lake, monkeypatch):
+    known = [reading(minute) for minute in (None, -3000, 0, 0.5, 7, 300, 301, 700)]
+    lake.curated.create(curated(spark, known))
+    monkeypatch.setattr(inserts, "_TIME_RANGES", 3)
+    batch = curated(spark, [*known, reading(8)])
+    absent = inserts.find_absent(lake.curated, batch, STORED_IDENTITY)
+    assert rows_of(absent) == rows_of(curated(spark, [reading(8)]))
+
+
 def test_lookup_too_large_to_broadcast_spreads_only_its_hot_key(spark, monkeypatch, plan_text):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 100)
     rows = spark.range(9000, numPartitions=12).select(key.alias("key"))
@@ -116,7 +171,7 @@ def test_large_folder_is_written_by_several_tasks(spark, lake):
 @pytest.mark.parametrize(("limit", "sifted"), [(4, True), (3, False)])
 def test_only_a_small_batch_is_broadcast(spark, lake, monkeypatch, plan_text, limit, sifted):
     known = [reading(0), reading(None, source=None)]
-    lake.curated.create(curated(spark, known + [reading(minute) for minute in range(2, 20)]))
+    lake.curated.create(curated(spark, known + [reading(source=str(n)) for n in range(18)]))
     candidates = curated(spark, [*known, reading(1), reading(1)])
     monkeypatch.setattr(inserts, "MAX_SIFTING_ROWS", limit)
     absent = inserts.find_absent(lake.curated, candidates, STORED_IDENTITY)

@@ -8,7 +8,8 @@ from pathlib import Path
 import pytest
 
 from gaugelake.jobs import publishing, service
-from gaugelake.operators.posts import validate_posts
+from gaugelake.operators.posts import posts_as_records, validate_posts
+from gaugelake.operators.readings import decode_records
 from gaugelake.operators.request_log import validate_requests
 from gaugelake.sources.exports import SCHEMAS
 from gaugelake.sources.literals import literal_table
@@ -50,6 +51,28 @@ def test_latest_goes_by_time_of_measurement(feed):
     assert service.latest(feed.topic, "pressure") == []
 
 
+def test_latest_gives_any_number_of_records(spark, feed):
+    sent = [payload(minute / 10) for minute in range(2000)]
+    for first in range(4):
+        feed.send(*sent[first::4])
+    assert service.latest(feed.topic, "temperature", 1500) == sent[:499:-1]
+
+
+def test_remembered_answer_is_completed_from_new_records_alone(feed, tmp_path):
+    def latest(sensor):
+        return service.latest(feed.topic, sensor, 2, memory=str(tmp_path / "memory"))
+
+    feed.send(payload(5), payload(9), payload(3, sensor="humidity"))
+    assert latest("temperature") == service.latest(feed.topic, "temperature", 2)
+    # The records that were read are changed on purpose; only reading them again could show that.
+    feed.next_offset = 0
+    feed.send(payload(99), payload(99), payload(99))
+    feed.send(payload(7), payload(1))
+    for _ in range(2):
+        assert latest("temperature") == [payload(9), payload(7)]
+    assert (latest("humidity"), latest("pressure")) == ([payload(3, sensor="humidity")], [])
+
+
 def test_answers_reach_back_only_as_far_as_they_must(spark, lake):
     zone = lake.curated
     rows = [reading(days_ago(days), 20.0 + days / 100) for days in (0, 18, 19, 150, 500)]
@@ -91,6 +114,9 @@ def test_post_gets_its_first_fault_or_its_number(spark):
         '{"sensor": null, "value": null}': ("unknown_sensor", None),
         '{"sensor": "humidity", "value": null}': ("bad_value", None),
         '{"sensor": "humidity", "value": "20F"}': ("bad_value", None),
+        '{"sensor": "humidity", "value": "true"}': ("bad_value", None),
+        '{"sensor": "humidity", "value": {"a": 1, "a": 2}}': ("bad_value", None),
+        '{"value": [{"a": {"b": 1, "b": 2}}, 3], "sensor": "humidity"}': ("bad_value", None),
         '{"sensor": "humidity", "value": true}': ("accepted", 1.0),
         '{"sensor": "humidity", "value": " -1.5E3 "}': ("accepted", -1500.0),
         '{"sensor": "humidity", "value": "+INF"}': ("accepted", float("inf")),
@@ -104,18 +130,36 @@ def test_single_post_is_published_with_the_present_time_or_refused(feed):
     with pytest.raises(ValueError, match="missing_field"):
         service.post(feed.topic, '{"sensor": "humidity"}')
     before = int(time.time() * 1000)
-    sent = service.post(feed.topic, '{"sensor": "humidity", "value": 200, "unit": "%"}')
+    sent = service.post(feed.topic, '{"sensor": "humidity", "value": 200, "unit": "%"}')["reading"]
     assert before <= sent["timestamp"] <= time.time() * 1000
     assert (sent["value"], sent["source"], sent["anomaly"]) == (200.0, "api", False)
     assert service.latest(feed.topic, "humidity", 2) == [sent]
 
 
+def test_single_post_learns_its_partition_and_offset(feed):
+    feed.next_offset = 41
+    feed.send(payload())
+    body = '{"sensor": "temperature", "value": 20}'
+    receipts = [service.post(feed.topic, body) for _ in range(2)]
+    assert [(receipt["partition"], receipt["offset"]) for receipt in receipts] == [(0, 42), (0, 43)]
+
+
+def test_posted_unit_is_empty_null_or_its_json_text(spark):
+    twice = '{"a":1,"a":2}'
+    units = {"": "", ',"unit":null': None, ',"unit":5': "5", f',"unit":{twice}': twice}
+    bodies = (f'{{"sensor":"humidity","value":50,"note":"null"{unit}}}' for unit in units)
+    rows = [(number, START, body) for number, body in enumerate(bodies)]
+    records = posts_as_records(literal_table(spark, rows, SCHEMAS["reading_posts"]))
+    assert rows_of(decode_records(records), "request_id", "unit") == list(enumerate(units.values()))
+
+
 def test_receipts_cover_posts_and_no_other_records(spark, feed):
     feed.send(payload())
     post = (7, START, '{"sensor": "humidity", "value": "50", "source": "ignored"}')
     logged_twice = literal_table(spark, [post, post], SCHEMAS["reading_posts"])
     publishing.publish_posts(logged_twice, feed.topic)
-    assert rows_of(publishing.post_receipts(feed.topic), "request_id", "record_key", "payload") == [
+    published = publishing.posted_records(feed.topic)
+    assert rows_of(published, "request_id", "record_key", "payload") == [
         (
             7,
             "humidity",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import shutil
 from dataclasses import replace
 from pathlib import Path
@@ -16,7 +17,7 @@ from gaugelake.sources import topic
 from gaugelake.sources.csv_folder import export_csv, write_csv
 from gaugelake.sources.journal import Journal
 from gaugelake.sources.literals import literal_table
-from gaugelake.sources.rule_table import MAX_LISTED_RULES, listed_rules, rules_as_table
+from gaugelake.sources.rule_table import listed_rules, rules_as_table
 from gaugelake.sources.scratch import materialize, shared_root
 from gaugelake.sources.storage import Location
 from gaugelake.sources.stored_table import StoredTable
@@ -107,13 +108,12 @@ def test_cluster_without_a_shared_folder_is_refused():
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_rule_table_is_listed_only_if_small_and_unambiguous(spark):
+def test_rule_table_is_listed_whole_but_only_if_unambiguous(spark):
     assert listed_rules(rules_as_table(spark, STANDARD_RULES)) == list(STANDARD_RULES)
     with pytest.raises(ValueError, match="more than one rule"):
         listed_rules(rules_as_table(spark, [HUMIDITY, HUMIDITY]))
-    many = [replace(HUMIDITY, sensor=f"probe {n}") for n in range(MAX_LISTED_RULES + 1)]
-    with pytest.raises(ValueError, match="readings_by_rule_table"):
-        listed_rules(rules_as_table(spark, many))
+    many = [replace(HUMIDITY, sensor=f"probe {n}") for n in range(300)]
+    assert listed_rules(rules_as_table(spark, many)) == many
 
 
 def test_session_settings_are_restored(spark):
@@ -132,6 +132,14 @@ def test_kafka_topic_reads_from_the_start_and_waits_for_all_replicas(spark):
     assert consumer["subscribe"] == producer["topic"] == "sensor-events"
 
 
+def test_kafka_topic_starts_each_partition_at_an_offset_that_it_holds(spark, monkeypatch):
+    held = {0: range(100, 200), 1: range(100, 200), 2: range(7, 9), 3: range(0, 5)}
+    monkeypatch.setattr(topic.KafkaTopic, "extents", lambda _: held)
+    options = topic.KafkaTopic(spark, "broker.invalid:9092").consumer_options({0: 150, 1: 90, 3: 8})
+    starts = {"0": 150, "1": 100, "2": 7, "3": 5}
+    assert json.loads(options["startingOffsets"]) == {"sensor-events": starts}
+
+
 def test_kafka_columns_map_to_records_and_back(spark):
     columns = "key binary, value binary, partition int, offset long, timestamp timestamp"
     records = topic.from_kafka_columns(literal_table(spark, [(b"k", b"v", 2, 7, START)], columns))

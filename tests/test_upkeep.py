@@ -3,25 +3,30 @@
 from __future__ import annotations
 
 import json
+import shutil
+from dataclasses import replace
 from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from gaugelake.jobs import compaction, consumption, curation
+from gaugelake.jobs import compaction, consumption, curation, retention
 from gaugelake.jobs.daily_statistics import DailyStatistics
-from gaugelake.operators import windows, zones
+from gaugelake.jobs.maintenance import maintain_lake
+from gaugelake.operators import zones
 from gaugelake.operators.readings import valid_readings
 from gaugelake.plans import upkeep, upkeep_sql
 from gaugelake.rules import STANDARD_RULES, TEMPERATURE, SensorRule
+from gaugelake.sources.copies import READY_MARKER
 from gaugelake.sources.exports import SCHEMAS
 from gaugelake.sources.literals import literal_table
 from gaugelake.sources.rule_table import rules_as_table
 from gaugelake.sources.storage import Location
+from gaugelake.streaming.ingest import Ingest
 from tests.builders import MINUTES_PER_DAY, START, at, curated, data_files, payload, reading
 from tests.comparing import assert_matches_sql, rows_of
-from tests.crashes import crash_in
+from tests.crashes import crash_in, forget_last_commit
 
 YESTERDAY, LAST_MONTH = -MINUTES_PER_DAY, -30 * MINUTES_PER_DAY
 
@@ -106,10 +111,10 @@ def test_compaction_joins_small_files_splits_large_folders_and_keeps_all_columns
     before, compacted = data_files(zone.path), zone.at(f"{lake.root}/compacted")
 
     report = compaction.compact(lake.curated, compacted.path, file_bytes=30_000)
-    small, large = rows_of(report, "year", "files_before", "data_files")
+    small, large = rows_of(report, "year", "files_before", "files_after")
     assert small == (None, 3, 1) and large[1] == 1 and large[2] > 2
     assert rows_of(compacted.read()) == rows_of(zone.read())
-    assert Path(compacted.path, compaction.READY_MARKER).exists()
+    assert Path(compacted.path, READY_MARKER).exists()
     assert data_files(zone.path) == before
 
 
@@ -118,7 +123,7 @@ def test_compacted_zone_that_lost_a_row_is_not_declared_ready(spark, lake, monke
     monkeypatch.setattr(compaction, "_deal_into_files", lambda rows, _: rows.where("value = 20"))
     with pytest.raises(RuntimeError, match="had 2 rows and has 1"):
         compaction.compact(lake.curated, f"{lake.root}/compacted")
-    assert not Path(lake.root, "compacted", compaction.READY_MARKER).exists()
+    assert not Path(lake.root, "compacted").exists()
 
 
 def test_window_backfill_replaces_only_the_months_it_covers(spark, lake):
@@ -133,19 +138,112 @@ def test_late_repair_mends_closed_windows_and_leaves_open_ones_to_the_stream(spa
     zone, punctual = lake.consumption, [reading(LAST_MONTH), reading(0), reading(10)]
     consumption.backfill_windows(curated(spark, punctual), zone)
     everything = curated(spark, [*punctual, reading(1), reading(5), reading(6), reading(15)])
-    complete = windows.window_averages(everything)
 
-    mended = consumption.repair_late_windows(complete, zone)
+    mended = consumption.repair_late_windows(everything, zone)
     actions = rows_of(mended, "window_start", "missed", "action")
     assert actions == [(at(0), 1, "update"), (at(5), 2, "insert")]
     stored = rows_of(zone.read(), "window_start", "observation_count")
     assert stored == [(at(LAST_MONTH), 1), (at(0), 2), (at(5), 2), (at(10), 1)]
 
     after = data_files(zone.path)
-    assert consumption.repair_late_windows(complete, zone).isEmpty()
+    assert consumption.repair_late_windows(everything, zone).isEmpty()
     assert data_files(zone.path) == after
 
 
+@pytest.mark.parametrize("punctual", [[0, 60], [60]])
+def test_late_repair_reaches_closed_windows_after_the_newest_stored_one(feed, lake, run, punctual):
+    for minutes in (punctual, [30]):
+        feed.send(*map(payload, minutes))
+        Ingest(feed.topic, lake, run, shared=True).run_all(["curated", "consumption"])
+    mended = consumption.repair_late_windows(lake.curated.read(), lake.consumption)
+    assert rows_of(mended, "window_start", "missed", "action") == [(at(30), 1, "insert")]
+
+
+def test_default_lake_is_maintained_and_ingest_carries_on_without_loss(feed, lake, run):
+    ingest, new_lake = Ingest(feed.topic, lake, run), replace(lake, root=f"{lake.root}-new")
+    for minutes in ([0, 60], [30, 61]):
+        feed.send(*map(payload, minutes))
+        ingest.run_all()
+    # The raw writer stopped one batch ahead, and before it could note that batch as done.
+    feed.send(payload(62))
+    ingest.run_all(["raw"])
+    forget_last_commit(run.part("raw"))
+    written = next(Path(lake.raw.path).rglob("part-*.json"))
+    shutil.copy(written, written.with_name("part-unfinished.json"))
+
+    with crash_in(compaction, "_deal_into_files", on_call=2):
+        maintain_lake(ingest, new_lake)
+    assert rows_of(maintain_lake(ingest, new_lake), "window_start") == [(at(30),)]
+    assert maintain_lake(ingest, new_lake).isEmpty()
+    assert len(data_files(new_lake.raw.path)) == 1
+
+    feed.send(payload(63), payload(90))
+    replace(ingest, lake=new_lake).run_all()
+    everything = [(at(minute),) for minute in (0, 30, 60, 61, 62, 63, 90)]
+    assert rows_of(new_lake.curated.read(), "event_time") == everything
+    assert rows_of(zones.decode_raw_lines(new_lake.raw.read()), "event_time") == everything
+    windows = rows_of(new_lake.consumption.read(), "window_start", "observation_count")
+    assert windows == [(at(0), 1), (at(30), 1), (at(60), 4)]
+    with pytest.raises(ValueError, match="lacks batch"):
+        ingest.run_all()
+
+
+def test_compacted_averages_are_those_that_the_stream_wrote(spark, awkward_tables):
+    folders = upkeep.consumption_compaction(spark, awkward_tables)
+    contents = folders.drop("files_before", "files_after")
+    assert_matches_sql(contents, upkeep_sql.COMPACTED_WINDOWS, awkward_tables)
+    before, after = zip(*rows_of(folders, "files_before", "files_after"))
+    assert max(before) > 1 and set(after) == {1}
+
+
+def test_only_old_lines_that_the_curated_zone_holds_expire(spark, feed, lake):
+    feed.send(*[payload(0)] * 2, payload(1, source=None), payload(2), arrival=at(59))
+    feed.send(payload(0), arrival=at(60))
+    records = feed.send(payload(3), arrival=at(49 * 60))
+    # The line is cut short on purpose.
+    broken = literal_table(spark, [('{"sensor":"te', START)], SCHEMAS["archived_raw_lines"])
+    lines = zones.raw_rows(valid_readings(records))
+    lake.raw.create(lines.union(zones.with_arrival_folder(broken)))
+    history = curated(spark, [reading(0), reading(1, source=None)])
+    retained = lake.raw.at(f"{lake.root}/1")
+    first = retention.expire_raw_lines(lake.raw, history, retained.path)
+    young = [(at(60), False, 1, 1, 0, 0), (at(49 * 60), False, 1, 1, 0, 0)]
+    assert rows_of(first) == [(at(0), True, 5, 2, 1, 1), *young]
+    second = retention.expire_raw_lines(retained, history, f"{lake.root}/2")
+    assert rows_of(second) == [(at(0), True, 2, 2, 1, 1), *young]
+
+
+def test_quarantined_readings_are_mended_and_added_once(feed, lake):
+    mendable = [payload(sensor=" Temperature "), *[payload(value="36.5")] * 2]
+    mendable += [payload(0, 68, unit="F"), payload(0, 0.45675, sensor="humidity", unit="ratio")]
+    others = [payload(value="2e1"), payload(value=40, unit="F", timestamp=1.5), b"made up junk"]
+    curation.quarantine_records(feed.send(*mendable, *others), lake)
+    before = data_files(lake.quarantine.path)
+    for _ in range(2):
+        recovered = curation.replay_quarantine(lake)
+    assert rows_of(recovered, "record_offset", "value", "unit", "is_anomaly") == [
+        (0, 20.0, "C", False),
+        (1, 36.5, "C", True),
+        (2, 36.5, "C", True),
+        (3, 20.0, "C", False),
+        (4, 45.68, "%", False),
+    ]
+    assert lake.curated.read().count() == 5 and data_files(lake.quarantine.path) == before
+
+
+def test_rebuild_over_anything_but_an_earlier_rebuild_is_refused(spark, feed, lake):
+    lake.raw.create(zones.raw_rows(valid_readings(feed.send(payload(1)))))
+    history, grown = curated(spark, [reading(0)]), lake.curated.at(f"{lake.root}/grown")
+    lake.curated.create(history)
+    curation.rebuild_from_raw(lake, grown)
+    grown.append(history)
+    for zone in (lake.curated, grown):
+        before = data_files(zone.path)
+        with pytest.raises(ValueError, match="could destroy"):
+            curation.rebuild_from_raw(lake, zone)
+        assert data_files(zone.path) == before
+
+
 def test_daily_statistics_take_each_finished_delivery_once(spark, feed, lake):
     DailyStatistics(lake).load_history(curated(spark, [reading(YESTERDAY, 20.0)]))
     DailyStatistics(lake).apply_finished_days(feed.send(payload(YESTERDAY, 30.0)))
