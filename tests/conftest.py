@@ -39,13 +39,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     """The smallest export of realistic tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _export("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_tables() -> str:
     """An export with enough sources and history for models and estimates."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _export("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -76,3 +76,9 @@ def feed(spark: SparkSession, tmp_path: Path) -> Feed:
 def run(tmp_path: Path) -> StreamRun:
     """A run that works off the backlog and stops; using it again is a restart."""
     return StreamRun(str(tmp_path / "checkpoints"), AVAILABLE_NOW)
+
+
+def _export(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the export {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
