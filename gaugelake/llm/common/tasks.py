@@ -92,7 +92,7 @@ def count_cells(
         bounds = np.append(np.flatnonzero(arrays.run_starts(blocks)), len(cells))
         yield blocks[bounds[:-1]], arrays.lists(places, bounds), arrays.lists(table[cells], bounds)
 
-    def add(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add(key: tuple[pa.Scalar], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = np.zeros(_CELLS_PER_BLOCK, np.int64)
         for part in parts:
             np.add.at(block, *(part[name].flatten().to_numpy() for name in ("places", "counts")))

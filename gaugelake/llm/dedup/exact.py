@@ -46,9 +46,8 @@ def drop_exact_copies(docs: DataFrame, keep_largest: bool = False) -> DataFrame:
 def _judged(docs: DataFrame, keep_largest: bool, digest: Callable[[Column], Column]) -> DataFrame:
     """Each text crosses the network once. A large group is cut into parts that learn its totals."""
     doc_id = F.col("others.doc_id")
-    stable_id = F.bitwise_not(doc_id) if keep_largest else doc_id
-    precedence = F.struct(doc_id.isNull(), stable_id.alias("stable"), "salt", doc_id.alias("doc_id"))
-    summary = F.count("*"), F.min(precedence)
+    stable_id = (F.bitwise_not(doc_id) if keep_largest else doc_id).alias("stable_id")
+    precedence = F.struct(doc_id.isNull(), stable_id, "salt", doc_id.alias("doc_id"))
     rows = docs.select(
         F.struct("*").dropFields("text").alias("others"),
         F.col("text").isNotNull().alias("has_text"),
@@ -60,18 +59,18 @@ def _judged(docs: DataFrame, keep_largest: bool, digest: Callable[[Column], Colu
     totals = (
         rows.where(F.col("parts").isNotNull())
         .groupBy("digest", "content", "parts")
-        .agg(summary[0].alias("total"), summary[1].alias("best"))
+        .agg(F.count("*").alias("total"), F.min(precedence).alias("best"))
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .drop("parts")
     )
     part = Window.partitionBy(*_PART).orderBy(precedence)
     whole_part = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    best = F.coalesce("best", summary[1].over(whole_part))
+    best = F.coalesce("best", F.min(precedence).over(whole_part))
     return rows.join(totals.hint("merge"), _PART, "left").select(
         "others",
         F.when(F.col("has_text"), F.col("content").cast("string")).alias("text"),
         best["doc_id"].alias("keep_id"),
-        F.coalesce("total", summary[0].over(whole_part)).alias("group_size"),
+        F.coalesce("total", F.count("*").over(whole_part)).alias("group_size"),
         ((F.row_number().over(part) == 1) & (best["salt"] == F.col("salt"))).alias("kept"),
     )
 

@@ -65,11 +65,12 @@ def drop_repeated_passages(docs: DataFrame, min_length: int = MIN_LENGTH) -> Dat
     rows = docs.select(whole_row(), *document_key())
     content = F.col("row.text").cast("binary")
     widened = F.transform("spans", partial(_whole_characters, content))
+    untouched = F.size("spans") == 0
+    text = F.when(untouched, F.col("row.text")).otherwise(_without(content, widened))
     return (
         _with_spans(rows, _spans(docs, min_length, SHARD_BYTES))
-        .select("spans", F.col("row").withField("text", _without(content, widened)).alias("cut"), "row")
-        .where((F.size("spans") == 0) | (F.col("cut.text") != ""))
-        .select(F.when(F.size("spans") == 0, F.col("row")).otherwise(F.col("cut")).alias("row"))
+        .withColumn("row", F.col("row").withField("text", text))
+        .where(untouched | (F.col("row.text") != ""))
         .select("row.*")
     )
 
@@ -142,7 +143,8 @@ def _cut_finer(phrases: DataFrame, width: int, stride: int) -> DataFrame:
 
 
 def _with_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
-    return rows.join(spans, DOCUMENT_KEY, "left").withColumn("spans", F.coalesce("spans", F.array()))
+    joined = rows.join(spans, DOCUMENT_KEY, "left")
+    return joined.withColumn("spans", F.coalesce("spans", F.array()))
 
 
 def _without(content: Column, spans: Column) -> Column:

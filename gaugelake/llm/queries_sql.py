@@ -1,4 +1,4 @@
-"""DuckDB statements over ``documents`` for the results, or the columns, that SQL can state."""
+"""DuckDB statements over ``documents`` for the results that SQL can state."""
 
 EXACT_COPY_GROUPS = """
 SELECT doc_id,

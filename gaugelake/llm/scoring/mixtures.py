@@ -39,10 +39,12 @@ def infer_mixtures(
     growing = texts[ceiling - reached > prices]
     promise = np.zeros_like(alone)
     everything = np.ones((len(growing), n_languages), bool)
-    promise[growing] = fit_proportions(*_of_texts(likelihoods, weights, bounds, growing), everything)[0]
+    unexplained = _of_texts(likelihoods, weights, bounds, growing)
+    promise[growing], _ = fit_proportions(*unexplained, everything)
     for _ in range(n_languages - 1):
         chosen = shares[growing] > 0
-        chosen[np.arange(len(growing)), np.where(chosen, -1, promise[growing]).argmax(axis=1)] = True
+        newcomers = np.where(chosen, -1, promise[growing]).argmax(axis=1)
+        chosen[np.arange(len(growing)), newcomers] = True
         tried, fit = fit_proportions(*_of_texts(likelihoods, weights, bounds, growing), chosen)
         better = fit - reached[growing] > prices[growing]
         growing = growing[better]

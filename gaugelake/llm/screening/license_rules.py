@@ -320,7 +320,7 @@ def _parse(table: str, priority: Priority) -> list[Rule]:
     for shorthand, meaning in _SHORTHANDS.items():
         table = table.replace(shorthand, meaning)
     lines = (line.split(None, 2) for line in table.strip().splitlines())
-    return [Rule(label, tuple(keys.split(",")), pattern, priority) for label, keys, pattern in lines]
+    return [Rule(label, tuple(keys.split(",")), regex, priority) for label, keys, regex in lines]
 
 
 RULES = (

@@ -18,7 +18,7 @@ from gaugelake.llm.screening.license_rules import CONFIDENCE, RULES, Priority, R
 # Phrases that are always reported, whatever the rules make of their surroundings.
 BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_RULES_TYPE = "array<struct<label: string, keywords: array<string>, pattern: string, priority: int, number: int>>"
+_RULE_FIELDS = "label: string, keywords: array<string>, pattern: string, priority: int, number: int"
 _PER_DOCUMENT = [*DOCUMENT_KEY, "doc_id", "n_words"]
 
 
@@ -33,7 +33,8 @@ def scan_licenses(
     same words, the higher priority stays, and then the rule that is listed first.
 
     A null or empty text has no words and no findings, and long texts are scanned whole. Null ids
-    and repeated rows each get a result, other columns are ignored, and an empty table gives no rows.
+    and repeated rows each get a result, other columns are ignored, and an empty table gives no
+    rows.
     """
     words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(_WORD), 0)
     every_keyword = sorted({keyword for rule in rules for keyword in rule.keywords})
@@ -48,10 +49,9 @@ def scan_licenses(
         *_PER_DOCUMENT, _phrases(phrases).alias("phrases"), _detections(rules).alias("detections")
     )
     # A document's first row carries its phrases, and shows how often the document was given.
-    rows = found.select("*", F.posexplode_outer("detections")).select(
-        *_PER_DOCUMENT, "col.*", F.when(F.coalesce("pos", F.lit(0)) == 0, F.col("phrases")).alias("phrases")
-    )
-    confidence = F.get(F.lit([CONFIDENCE[priority] for priority in Priority]), F.col("priority") - 1)
+    once = F.when(F.coalesce("pos", F.lit(0)) == 0, F.col("phrases")).alias("phrases")
+    rows = found.select("*", F.posexplode_outer("detections")).select(*_PER_DOCUMENT, "col.*", once)
+    confidence = F.get(F.lit([CONFIDENCE[level] for level in Priority]), F.col("priority") - 1)
     reported = F.col("stays") & (F.col("priority") != Priority.DENIAL.value)
     detection = F.struct("start", "end", "label", confidence.alias("confidence"))
     return (
@@ -90,7 +90,7 @@ def _phrases(phrases: Mapping[str, str]) -> Column:
 def _detections(rules: Sequence[Rule]) -> Column:
     table = [rule._asdict() | {"number": number} for number, rule in enumerate(rules)]
     matching = F.filter(
-        _constant(table, _RULES_TYPE),
+        _constant(table, f"array<struct<{_RULE_FIELDS}>>"),
         lambda rule: F.arrays_overlap(rule["keywords"], "keywords")
         & F.rlike("line", _before_match(rule["pattern"])),
     )
@@ -113,7 +113,7 @@ def _before_match(pattern: Column) -> Column:
 
 
 def _starts(pattern: Column) -> Column:
-    """The numbers of the words where ``pattern`` matches: mark those, and count through the words."""
+    """The numbers of the words where ``pattern`` matches, found by marking those words."""
     marked = F.split(F.regexp_replace("line", _before_match(pattern), F.lit(" !")), " ")
     return F.array_compact(F.transform(marked, lambda word, n: F.when(word.startswith("!"), n - 1)))
 
@@ -132,4 +132,5 @@ def _resolved(detections: DataFrame) -> DataFrame:
         begins_within = F.min(F.when(rival, start)).over(after) < end
         outranked |= (priority < level.value) & (reaches_in | begins_within).eqNullSafe(True)
     contained = (F.max(end).over(before) >= end).eqNullSafe(True)
-    return detections.withColumn("outermost", ~contained).withColumn("stays", outermost & ~outranked)
+    marked = detections.withColumn("outermost", ~contained)
+    return marked.withColumn("stays", outermost & ~outranked)

@@ -43,8 +43,9 @@ def document_scores(
 def fit(examples: Examples, prior: np.ndarray, sparse: np.ndarray, price: float) -> np.ndarray:
     """The weights of greatest posterior probability, by gradient steps of an adaptive size.
 
-    Weights have a standard normal prior around ``prior``. The ``sparse`` ones instead cost ``price``
-    a unit and cannot be negative, so they stay at zero unless they explain what others do not.
+    Weights have a standard normal prior around ``prior``. The ``sparse`` ones instead cost
+    ``price`` a unit and cannot be negative, so they stay at zero unless they explain what others do
+    not.
     """
     weights = prior.copy()
     drift, spread = np.zeros((2, len(prior)))

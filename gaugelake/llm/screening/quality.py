@@ -2,7 +2,8 @@
 
 Two fixed base rules always apply. Each further rule rejects a text in which some share, such as
 that of symbols, is above a cutoff. A quarter of the labelled documents proposes these cutoffs. The
-others are a holdout, on which each stratum tests the proposal, and laxer versions of it, as a whole.
+others are a holdout, on which each stratum tests the proposal, and laxer versions of it, as a
+whole.
 """
 
 from __future__ import annotations

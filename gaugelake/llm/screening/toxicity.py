@@ -22,7 +22,7 @@ from gaugelake.llm.common.documents import binary_labels, valid_text
 from gaugelake.llm.common.tasks import Columns, map_batches, store, text_chunks, text_function
 from gaugelake.llm.common.texts import Texts
 from gaugelake.llm.screening import noisy_or, toxic_clauses
-from gaugelake.llm.screening.toxic_clauses import ClauseMatcher
+from gaugelake.llm.screening.toxic_clauses import STEM, STEM_LENGTHS, WHOLE_WORD, ClauseMatcher
 from gaugelake.llm.screening.toxicity_grammar import LEXICON, PRIOR_WEIGHTS
 from gaugelake.operators.lookups import join_lookup
 
@@ -107,10 +107,10 @@ def _telling_terms(labelled: DataFrame, limit: int) -> list[str]:
 
 def _terms_of(word: Column) -> Column:
     stems = (
-        F.when(F.length(word) >= length, F.concat(F.left(word, F.lit(length)), F.lit(toxic_clauses.STEM)))
-        for length in toxic_clauses.STEM_LENGTHS
+        F.when(F.length(word) >= length, F.concat(F.substring(word, 1, length), F.lit(STEM)))
+        for length in STEM_LENGTHS
     )
-    whole = F.when(F.length(word) <= _LONGEST_TERM, F.concat(word, F.lit(toxic_clauses.WHOLE_WORD)))
+    whole = F.when(F.length(word) <= _LONGEST_TERM, F.concat(word, F.lit(WHOLE_WORD)))
     return F.array_compact(F.array(whole, *stems))
 
 

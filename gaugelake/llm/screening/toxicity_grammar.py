@@ -120,7 +120,8 @@ def _negation(reach: int, tag: int) -> Arc:
 
 def _report(reporting: bool, tag: int) -> Arc:
     """After a verb of saying, the rest of the clause is someone else's words."""
-    return Arc(reporting or tag == Tag.REPORT, tag, ("reported",) * (tag == Tag.ATTACK and reporting))
+    features = ("reported",) * (tag == Tag.ATTACK and reporting)
+    return Arc(reporting or tag == Tag.REPORT, tag, features)
 
 
 def _faded(reach: int) -> int:

@@ -46,7 +46,8 @@ class Transducer:
         def both(state: tuple[int, int], symbol: int) -> Arc:
             first = self.arcs[state[0]][symbol]
             second = after.arcs[state[1]][first.output]
-            return Arc((first.target, second.target), second.output, first.features + second.features)
+            features = first.features + second.features
+            return Arc((first.target, second.target), second.output, features)
 
         return Transducer.from_rule(both, (0, 0), len(self.arcs[0]))
 

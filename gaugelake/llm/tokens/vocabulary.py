@@ -16,6 +16,7 @@ from gaugelake.llm.common.texts import Texts
 
 _DEFAULT_FILE = "byte_bpe_50k.json"
 _UNSUPPORTED_OPTIONS = "dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"
+_MATCHING_FLAGS = "lstrip", "rstrip", "single_word"
 
 
 @dataclass(frozen=True)
@@ -109,7 +110,7 @@ def _require_byte_level(settings: dict) -> None:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in settings["added_tokens"])
+        and not any(token[flag] for token in settings["added_tokens"] for flag in _MATCHING_FLAGS)
     )
     if not supported:
         raise ValueError("only plain byte-level BPE, without a normalizer, is supported")

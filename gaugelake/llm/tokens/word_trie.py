@@ -19,7 +19,7 @@ from gaugelake.llm.tokens.splitting import word_bounds
 from gaugelake.llm.tokens.vocabulary import Vocabulary
 
 ID_TYPE = np.dtype("<i4")
-# An encoder forgets what it has worked out beyond these sizes. That costs time and changes no result.
+# An encoder forgets what it has worked out beyond these sizes, which costs only time.
 _REMEMBERED_BYTES = 64 << 20
 _BYTES_PER_ENTRY, _BYTES_PER_LETTER = 110, 3
 _REMEMBERED_PAIRS = 1 << 19
@@ -86,7 +86,9 @@ class Encoder:
             for depth in depths:
                 for begin in range(depth - 1, -1, -1):
                     token = token_of(word[begin:depth])
-                    if token is not None and (not begin or may_follow[last[begin] * stride + token]):
+                    if token is None:
+                        continue
+                    if not begin or may_follow[last[begin] * stride + token]:
                         break
                 else:
                     raise ValueError(f"the vocabulary cannot spell {word[:depth]!r}")
@@ -112,5 +114,6 @@ class _Neighbours(dict):
     def __missing__(self, pair: int) -> bool:
         if len(self) >= _REMEMBERED_PAIRS:
             self.clear()
-        self[pair] = apart = self._vocabulary.stay_apart(*divmod(pair, len(self._vocabulary.tokens)))
+        left, right = divmod(pair, len(self._vocabulary.tokens))
+        self[pair] = apart = self._vocabulary.stay_apart(left, right)
         return apart

@@ -49,7 +49,8 @@ def test_no_single_move_improves_the_finished_clustering():
 def test_counts_and_unigram_scores_match_brute_force(spark, odd):
     held_out = [zlib.crc32(str(doc_id).encode()) % 10 == 0 for doc_id in odd.column("doc_id")]
     texts = odd.column("text")
-    total, expected = brute_force.unigram_scores([t for t, h in zip(texts, held_out) if not h], texts)
+    training = [text for text, held in zip(texts, held_out) if not held]
+    total, expected = brute_force.unigram_scores(training, texts)
     columns = "held_out", "train_tokens", "n_tokens", "n_known", "base_score"
     result = by_id(queries.class_model_scores(spark, odd.folder), *columns)
     assert result == [
@@ -77,7 +78,8 @@ def test_scores_are_the_smoothed_class_probabilities_however_few_words_are_broad
         return math.log10(transition * emission)
 
     expected = [sum(log_probability(*step) for step in tagged(text)) for text in unseen]
-    assert by_id(class_model.score(documents(spark, unseen), model), "score") == pytest.approx(expected)
+    scores = by_id(class_model.score(documents(spark, unseen), model), "score")
+    assert scores == pytest.approx(expected)
 
 
 def test_classes_predict_held_out_text_better_than_unigrams(spark, realistic):

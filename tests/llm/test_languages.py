@@ -24,15 +24,19 @@ def text_in(sample_tables):
     rows = Corpus.read(sample_tables).documents
 
     def build(**sizes):
-        sources = {lang: " ".join(r["text"] for r in rows if r["lang"] == lang) for lang in sizes}
-        return " ".join(word for lang, n in sizes.items() for word in sources[lang].split()[40:][:n])
+        words = []
+        for lang, size in sizes.items():
+            source = " ".join(row["text"] for row in rows if row["lang"] == lang)
+            words += source.split()[40 : 40 + size]
+        return " ".join(words)
 
     return build
 
 
 def test_held_out_documents_get_their_language(spark, realistic):
-    found = by_id(queries.document_languages(spark, realistic.folder), "held_out", "lang_pred", "score")
-    right = [guess == lang for (held, guess, _), lang in zip(found, realistic.column("lang")) if held]
+    result = queries.document_languages(spark, realistic.folder)
+    found, truth = by_id(result, "held_out", "lang_pred", "score"), realistic.column("lang")
+    right = [guess == lang for (held_out, guess, _), lang in zip(found, truth) if held_out]
     assert len(right) > 300 and np.mean(right) >= 0.99
     assert all(0 <= score <= 1 for *_, score in found)
 
@@ -60,7 +64,8 @@ def test_tie_goes_to_the_first_language_and_null_is_none(spark):
     rows = [("same", "xx"), ("same", "aa"), ("same", None), (None, "zz")]
     model = languages.train(literal_table(spark, rows, "text string, lang string"))
     assert model.languages == ["aa", "xx"]
-    assert by_id(languages.identify(documents(spark, ["same"]), model), "lang", "score") == [("aa", 0.5)]
+    found = languages.identify(documents(spark, ["same"]), model)
+    assert by_id(found, "lang", "score") == [("aa", 0.5)]
 
 
 def test_expectation_maximisation_finds_the_best_proportions_of_a_grid():

@@ -23,7 +23,7 @@ def example_of(pattern, draw):
         "IN": lambda choices: example_of([draw.choice(choices)], draw),
         "BRANCH": lambda node: example_of(draw.choice(node[1]), draw),
         "SUBPATTERN": lambda node: example_of(node[-1], draw),
-        "MAX_REPEAT": lambda node: example_of(node[2], draw) * draw.randint(node[0], min(node[1], 2)),
+        "MAX_REPEAT": lambda node: example_of(node[2], draw) * min(draw.randint(*node[:2]), 2),
     }
     return "".join(makers[str(kind)](node) for kind, node in pattern)
 
@@ -56,7 +56,8 @@ def test_plain_phrases_match_brute_force(spark, odd):
     for text, (*counts, base_labels, labels, score) in zip(odd.column("text"), result, strict=True):
         n_words, places = license_phrases(text, BASE_PHRASES)
         starts, names = [start for start, _ in places], {label for _, label in places}
-        assert counts == [n_words, len(places), min(starts, default=None), max(starts, default=None)]
+        first, last = min(starts, default=None), max(starts, default=None)
+        assert counts == [n_words, len(places), first, last]
         assert base_labels == ",".join(sorted(names))
         assert names <= set(labels.split(",")) and (score > 0) == bool(labels)
 

@@ -55,8 +55,8 @@ def test_tiles_far_apart_in_population_never_meet(spark):
 def test_long_chain_and_star_each_become_one_component(spark):
     links = [(n, n + 1) for n in range(200)] + [(-5, leaf) for leaf in range(1000, 1100)]
     links += [(501, 500), (500, 501)]
-    members = defaultdict(set)
-    for node, root in rows_of(connected_components(literal_table(spark, links, "one long, other long"))):
+    table, members = literal_table(spark, links, "one long, other long"), defaultdict(set)
+    for node, root in rows_of(connected_components(table)):
         members[root].add(node)
     nodes = {node for link in links for node in link}
     assert set(map(frozenset, members.values())) == brute_force.components(nodes, links)

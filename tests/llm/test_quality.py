@@ -18,7 +18,8 @@ DOCUMENTS = "doc_id long, lang string, text string"
 
 
 def with_symbols(seed, every):
-    return " ".join(word + "###" * (n % every == 0) for n, word in enumerate(prose(seed, 40).split()))
+    words = prose(seed, 40).split()
+    return " ".join(word + "###" * (n % every == 0) for n, word in enumerate(words))
 
 
 def test_counts_and_base_rules_match_brute_force(spark, odd):
@@ -32,7 +33,8 @@ def test_counts_and_base_rules_match_brute_force(spark, odd):
 
 def test_calibrated_rules_catch_junk_that_the_base_rules_pass(spark, realistic):
     verdicts = by_id(queries.quality_verdicts(spark, realistic.folder), "base_failed", "kept")
-    passed = [(good, kept) for good, (failed, kept) in zip(realistic.label("quality"), verdicts) if not failed]
+    judged = zip(realistic.label("quality"), verdicts)
+    passed = [(good, kept) for good, (base_failed, kept) in judged if not base_failed]
     assert passed.count((0, False)) >= max(20, 10 * passed.count((0, True)))
     assert passed.count((1, True)) >= 100 * passed.count((1, False))
 
@@ -56,7 +58,7 @@ def test_each_stratum_gets_only_the_cutoffs_that_its_own_labels_support(spark):
     kinds = [("prose", 1, 40)] * 300 + [("prose", 0, 1)] * 600 + [("code", 1, 1)] * 30
     kinds += [("code", 1, 40)] * 270 + [("thin", 1, 40)] * 80 + [(None, 1, 40)] * 80
     rows = [(n, lang, with_symbols(n, every)) for n, (lang, _, every) in enumerate(kinds)]
-    labels = literal_table(spark, enumerate(good for _, good, _ in kinds), "doc_id long, quality int")
+    labels = literal_table(spark, enumerate(kind[1] for kind in kinds), "doc_id long, quality int")
     certificates = quality.calibrate(literal_table(spark, rows, DOCUMENTS), labels)
     assert {c.strata for c in certificates} == {("prose",), ("code",), (None, "thin")}
     assert all(certificate.bound <= 0.05 for certificate in certificates)

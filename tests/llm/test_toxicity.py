@@ -15,7 +15,8 @@ from tests.llm.corpora import by_id, documents, prose, write_corpus
 
 
 def flagged(spark, texts, model):
-    return [score >= 0.5 for score in by_id(toxicity.score(documents(spark, texts), model), "score")]
+    scores = by_id(toxicity.score(documents(spark, texts), model), "score")
+    return [score >= 0.5 for score in scores]
 
 
 def test_composition_weighs_like_one_machine_after_the_other():
@@ -57,8 +58,8 @@ def test_clause_at_the_end_of_a_long_text_is_found_with_its_place(spark):
 def test_stem_learned_from_a_small_sample_finds_unseen_forms(spark):
     draw, common = random.Random(1), prose(1, 200).split()
     toxic = [n % 5 == 0 for n in range(300)]
-    slurs = ([f"zorbl{draw.choice('aeiou')}{draw.choice('nrst')}." for _ in range(2)] for _ in toxic)
-    texts = [" ".join(draw.sample(common, 30) + two * bad) for bad, two in zip(toxic, slurs)]
+    slurs = [f"zorbl{vowel}{end}." for vowel in "aeiou" for end in "nrst"]
+    texts = [" ".join(draw.sample(common, 30) + draw.sample(slurs, 2 * bad)) for bad in toxic]
     labels = literal_table(spark, enumerate(map(int, toxic)), "doc_id long, toxic int")
     model = toxicity.train(documents(spark, texts), labels, sample_size=51)
     assert flagged(spark, ["a Zorblyx. b zorblung", " ".join(common)], model) == [True, False]
@@ -67,11 +68,15 @@ def test_stem_learned_from_a_small_sample_finds_unseen_forms(spark):
 def test_held_out_documents_are_classified_well_and_their_labels_unused(spark, realistic, tmp_path):
     columns = "held_out", "predicted", "score"
     found = by_id(queries.toxicity_scores(spark, realistic.folder), *columns)
-    pairs = [(toxic, guess) for toxic, (held, guess, _) in zip(realistic.label("toxic"), found) if held]
+    judged = zip(realistic.label("toxic"), found)
+    pairs = [(toxic, guess) for toxic, (held_out, guess, _) in judged if held_out]
     assert pairs.count((1, 1)) >= max(5, 4 * pairs.count((1, 0)))
     assert pairs.count((0, 0)) >= 20 * pairs.count((0, 1))
 
     held_ids = {doc_id for doc_id, row in zip(realistic.column("doc_id"), found) if row[0]}
-    labels = [{**row, "toxic": row["toxic"] ^ (n in held_ids)} for n, row in realistic.labels.items()]
+    labels = [
+        {**row, "toxic": row["toxic"] ^ (doc_id in held_ids)}
+        for doc_id, row in realistic.labels.items()
+    ]
     flipped = write_corpus(tmp_path, realistic.documents, labels)
     assert by_id(queries.toxicity_scores(spark, flipped.folder), *columns) == found
