@@ -33,7 +33,7 @@ def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts with linked SimHashes keep one row, that of the smallest id. Blank texts all link."""
+    """Of texts with linked SimHashes keep the row of the smallest id. Blank texts all link."""
     return simhash.drop_near_copies(docs, shingle_words=3, max_distance=2)
 
 
@@ -49,7 +49,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 2048. A null or empty text is its end token alone."""
+    """Place every row's tokens in sequences of 2048. A null or empty text is one end token."""
     return sequence_layout(docs)
 
 
