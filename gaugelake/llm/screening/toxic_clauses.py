@@ -17,6 +17,9 @@ WHOLE_WORD, STEM = ".", "*"
 STEM_LENGTHS = range(3, 9)
 _LETTER, _STOP = 1, 2
 _TRIGGERS = Tag.INSULT, Tag.SUSPECT, Tag.VIOLENCE
+# A learned word may have an innocent use, and turn up in a long text by chance. So its clause is
+# isolated if the text has this many words per matched clause, and again for each doubling of that.
+_USUAL_SPACING = 64
 
 
 def words_and_stops(texts: Texts) -> tuple[Spans, np.ndarray]:
@@ -48,10 +51,13 @@ class ClauseMatcher:
         clauses = np.unique(np.searchsorted(borders, triggers, "right") - 1)
         starts, ends = borders[clauses], borders[clauses + 1]
         owners = np.searchsorted(words.bounds, starts, "right") - 1
+        spacing = np.diff(words.bounds) // np.maximum(np.bincount(owners, minlength=len(texts)), 1)
         for owner, start, end in zip(owners.tolist(), starts.tolist(), ends.tolist()):
             clause, origin = numbers[start:end], int(words.bounds[owner])
             suspects = ranks[clause[tags[clause] == Tag.SUSPECT]].tolist()
             features = grammar().weigh(tags[clause].tolist()) + [self._terms[n] for n in suspects]
+            if suspects:
+                features += ["isolated"] * int(spacing[owner] // _USUAL_SPACING).bit_length()
             if features:
                 yield owner, range(start - origin, end - origin), ["clause", *sorted(features)]
 

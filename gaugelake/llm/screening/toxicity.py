@@ -36,7 +36,7 @@ _USES = "doc_id long, label int, clause long, times long, feature string, uses l
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Learned ``terms`` in order of precedence, and the weight of each term and grammar feature."""
+    """Learned ``terms``, and the weight of each term and grammar feature."""
 
     terms: Sequence[str] = ()
     weights: Mapping[str, float] = field(default_factory=PRIOR_WEIGHTS.copy)

@@ -74,6 +74,7 @@ PRIOR_WEIGHTS = {
     "targeted": 2.2,
     "negated": -4.0,
     "reported": -3.5,
+    "isolated": 0.0,
 }
 # How many words on an intention, a target or a negation still bears on an attack.
 _REACH = 4
