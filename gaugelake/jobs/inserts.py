@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugelake.functions.clock import MINUTE, micros
+from gaugelake.functions.clock import LAST_EPOCH_MILLI, floor_div
 from gaugelake.functions.conditions import any_of
 from gaugelake.operators.duplicates import absent_rows
 from gaugelake.sources.scratch import cached
@@ -23,6 +23,7 @@ _WORTH_SIFTING = 4
 
 # The times of a batch are covered by at most this many ranges; fewer only make them wider.
 _TIME_RANGES = 64
+_MILLIS_PER_MINUTE = 60_000
 
 
 def find_absent(
@@ -61,8 +62,11 @@ def _around_times(rows: DataFrame, time: str) -> Column:
     """
     is_instant = dict(rows.dtypes)[time] == "timestamp"
     ticks = F.unix_micros(time) if is_instant else F.col(time)
-    minute = F.floor(ticks / (micros(MINUTE) if is_instant else micros(MINUTE) // 1000))
-    minutes = rows.groupBy(minute).agg(F.min(ticks).alias("first"), F.max(ticks).alias("last"))
+    millis = F.unix_millis(time) if is_instant else F.col(time)
+    # Absurd times are all different, so those on either side of the calendar count as one minute.
+    minute = F.when(millis.between(0, LAST_EPOCH_MILLI), floor_div(millis, _MILLIS_PER_MINUTE))
+    ends = F.min(ticks).alias("first"), F.max(ticks).alias("last")
+    minutes = rows.groupBy(minute, millis < 0).agg(*ends)
     in_order = Window.partitionBy(F.col("first").isNull()).orderBy("first")
     everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = F.lag("last").over(in_order)

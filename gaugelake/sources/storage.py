@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain
+from itertools import chain, compress
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # Spark's readers skip files and folders whose names start like this.
 _HIDDEN = ("_", ".")
-_PARALLEL_MOVES = 16
+_PARALLEL_CALLS = 16
 
 
 @dataclass(frozen=True)
@@ -92,7 +93,7 @@ class Location:
         entries move at once, as an object store takes its time over each.
         """
         pending = [(self / name, target / name) for name in self.names()]
-        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+        with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
             while pending:
                 deeper = pool.map(lambda pair: pair[0]._move_or_open(pair[1]), pending)
                 pending = list(chain.from_iterable(deeper))
@@ -111,3 +112,9 @@ class Location:
     def remove_on_exit(self) -> None:
         """Delete a working folder that the caller made when the application ends."""
         self._files.deleteOnExit(self._hadoop_path)
+
+
+def existing(locations: Sequence[Location]) -> list[Location]:
+    """Those of ``locations`` that exist. Many are asked about at once."""
+    with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
+        return list(compress(locations, pool.map(Location.exists, locations)))

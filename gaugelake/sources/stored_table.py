@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from gaugelake.session import session_settings
-from gaugelake.sources.storage import Location
+from gaugelake.sources.storage import Location, existing
 
 # Unlike the legacy default encoding, this one has statistics that time filters can use.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
@@ -187,7 +187,7 @@ class StoredTable:
 
     def _load(self, locations: Sequence[Location]) -> DataFrame:
         # Paths are read as patterns, and a closing brace is the one pattern sign left unencoded.
-        paths = [place.path.replace("}", r"\}") for place in locations if place.exists()]
+        paths = [place.path.replace("}", r"\}") for place in existing(locations)]
         if not paths:
             return self.spark.createDataFrame([], self.schema).limit(0)
         reader = self.spark.read.format(self.format).schema(self.schema)
