@@ -139,3 +139,17 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def _listed(labels: Column) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+
+QUERIES = (
+    exact_copy_groups,
+    near_copy_components,
+    repeated_passage_removal,
+    quality_verdicts,
+    toxicity_scores,
+    license_labels,
+    class_model_scores,
+    document_languages,
+    bpe_round_trip,
+    packed_sequences,
+)

@@ -7,20 +7,10 @@ from collections import Counter
 import pytest
 
 from gaugelake.llm import queries
+from gaugelake.llm.__main__ import main
+from gaugelake.llm.queries import QUERIES
 from tests.llm.corpora import CLASHING_COLUMNS, DOCUMENTS, prose, write_corpus
 
-QUERIES = [
-    queries.exact_copy_groups,
-    queries.bpe_round_trip,
-    queries.class_model_scores,
-    queries.document_languages,
-    queries.license_labels,
-    queries.repeated_passage_removal,
-    queries.toxicity_scores,
-    queries.packed_sequences,
-    queries.near_copy_components,
-    queries.quality_verdicts,
-]
 REPEATED = {"doc_id": 1, "text": f"{prose(1, 30)} MIT License", "lang": "en", "source": "a"}
 ROWS = [
     REPEATED,
@@ -54,3 +44,9 @@ def test_query_runs_no_python_in_its_tasks(spark, odd, capsys, query):
     query(spark, odd.folder).explain()
     plan = capsys.readouterr().out
     assert "Scan parquet" in plan and not any(w in plan for w in ("Python", "Arrow", "Pandas"))
+
+
+def test_command_writes_the_result_of_its_query(spark, tmp_path):
+    output = str(tmp_path / "output")
+    main(["license_labels", write_corpus(tmp_path, ROWS, LABELS).folder, output], spark)
+    assert spark.read.parquet(output).where("labels = 'mit'").count() == 3
