@@ -57,8 +57,8 @@ def train(
     """Count all words and bigrams of ``docs``, and find word classes by exchange clustering.
 
     The ``clustered_words`` commonest words move between classes singly, and the others together
-    with those that end alike. The counts of the ``broadcast_words`` commonest, of at most 64 bytes
-    each, are sent to every task; that number changes the cost of scoring but no score.
+    with those that end alike. The counts of up to ``broadcast_words`` common ones, of at most 64
+    bytes each, are sent to every task; that number changes the cost of scoring but no score.
 
     Repeated rows count as often as they occur. With no rows, the model knows no word.
     """
@@ -67,7 +67,7 @@ def train(
     texts = docs.select(text_bytes().alias("text"))
     partial_counts = map_batches(texts, word_units.count_words, word_units.WORD_COUNTS)
     vocabulary = store(partial_counts.groupBy("word", "ending").agg(F.sum("count").alias("count")))
-    common = _common_words(vocabulary, max(broadcast_words, clustered_words), clustered_words)
+    common = _common_words(vocabulary, broadcast_words, clustered_words)
     bigrams = _unit_bigrams(texts, common)
     classes = exchange_classes(bigrams, n_classes, max_sweeps)
 
@@ -125,9 +125,18 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
 
 
 def _common_words(vocabulary: DataFrame, limit: int, clustered: int) -> CommonWords:
-    is_end = F.col("word") == END
+    """``END``, the ``clustered`` commonest words, and further ones up to ``limit``."""
+    count, is_end = F.col("count"), F.col("word") == END
     short = vocabulary.where(F.length("word") <= _LONGEST_COMMON_WORD).select("word", "count")
-    top = short.orderBy(~is_end, F.desc("count"), "word").limit(limit + 1).toArrow()
+    # Asking for the top words outright would send one task that many from every other task. The
+    # numbers of words with each count are far fewer, and tell which counts reach the top.
+    spectrum = short.groupBy("count").agg(F.count("*").alias("words"))
+    spectrum = spectrum.orderBy(count.desc()).limit(limit + 1).toArrow()
+    too_rare = spectrum["count"].to_numpy()[np.cumsum(spectrum["words"].to_numpy()) > limit]
+    order = ~is_end, count.desc(), "word"
+    frequent = short.where(count > int(too_rare.max(initial=0)))
+    top = frequent.union(short.orderBy(*order).limit(clustered + 1)).distinct()
+    top = top.orderBy(*order).toArrow()
     if not len(top):
         top = pa.table({"word": [END], "count": [0]})
     words = top["word"].combine_chunks().cast(pa.large_binary())
