@@ -82,15 +82,16 @@ def count_cells(
     ``cells_of`` gives the counters that a chunk of rows raises, and by how much. Tasks add up their
     own tables, and a shuffle adds those block by block, so only one table is ever collected.
     """
+    # A block takes every so many counters, as the busy ones tend to lie side by side.
+    n_blocks = -(-size // _CELLS_PER_BLOCK)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        table = np.zeros(size, np.int64)
+        table = np.zeros((_CELLS_PER_BLOCK, n_blocks), np.int64)
         for chunk, texts in text_chunks(batches):
-            np.add.at(table, *cells_of(chunk, texts))
-        cells = np.flatnonzero(table)
-        blocks, places = np.divmod(cells, _CELLS_PER_BLOCK)
-        bounds = np.append(np.flatnonzero(arrays.run_starts(blocks)), len(cells))
-        yield blocks[bounds[:-1]], arrays.lists(places, bounds), arrays.lists(table[cells], bounds)
+            np.add.at(table.ravel(), *cells_of(chunk, texts))
+        for block, counts in enumerate(table.T):
+            places = np.flatnonzero(counts)
+            yield [block], [places.astype(np.int16)], [counts[places]]
 
     def add(key: tuple[pa.Scalar], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = np.zeros(_CELLS_PER_BLOCK, np.int64)
@@ -99,9 +100,9 @@ def count_cells(
         yield pa.record_batch({"block": [key[0].as_py()], "counts": [block.tobytes()]})
 
     parts = map_batches(rows, count, "block long, places array<short>, counts array<long>")
-    table = np.zeros((-(-size // _CELLS_PER_BLOCK), _CELLS_PER_BLOCK), np.int64)
+    table = np.zeros((_CELLS_PER_BLOCK, n_blocks), np.int64)
     for row in parts.groupBy("block").applyInArrow(add, "block long, counts binary").collect():
-        table[row.block] = np.frombuffer(row.counts, np.int64)
+        table[:, row.block] = np.frombuffer(row.counts, np.int64)
     return table.ravel()[:size]
 
 
