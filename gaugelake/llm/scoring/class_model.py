@@ -93,9 +93,7 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
     """
     tables = model.common, model.classes, model.class_weights, model.smoothing
     shared = docs.sparkSession.sparkContext.broadcast(tables)
-    sums = text_function(
-        text_bytes(), lambda texts: _local_sums(texts, *shared.value), _LOCAL_SUMS, 4 << 20
-    )
+    sums = text_function(text_bytes(), lambda texts: _local_sums(texts, *shared.value), _LOCAL_SUMS)
     local = docs.select("doc_id", sums.alias("sums")).select("doc_id", "sums.*")
     local = store(local.withColumn("row", F.monotonically_increasing_id()))
     times = F.col("times")
