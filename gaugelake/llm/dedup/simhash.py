@@ -40,8 +40,10 @@ def near_copies(
     columns are ignored, and an empty table gives no rows.
     """
     members = _members(docs, shingle_words, max_distance)
-    names = store(members.groupBy("root").agg(F.min("doc_id").alias("component_id")))
-    return join_lookup(members, names, ["root"]).select("doc_id", "fingerprint", "component_id")
+    groups = members.groupBy("root").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
+    names = store(groups.where(F.col("size") > 1).drop("size"))
+    name = F.coalesce("first", "doc_id").alias("component_id")
+    return join_lookup(members, names, ["root"], "left").select("doc_id", "fingerprint", name)
 
 
 def drop_near_copies(
