@@ -12,6 +12,9 @@ they share with the others. So shards are made by content:
 5. Every other candidate is a repeat, and the bytes under it go.
 
 Hashes only decide where bytes meet. A collision costs some work and changes no result.
+
+The documents are read three times, and a retried task must find them in the same order. So pass a
+stored or checkpointed table.
 """
 
 from __future__ import annotations
