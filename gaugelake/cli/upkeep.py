@@ -23,6 +23,7 @@ from gaugelake.jobs import compaction, consumption, curation, publishing, retent
 from gaugelake.jobs.daily_statistics import DailyStatistics
 from gaugelake.jobs.maintenance import maintain_lake
 from gaugelake.operators.readings import RECORD_ID
+from gaugelake.sources.copies import new_copy
 from gaugelake.sources.exports import read_export
 from gaugelake.sources.lake import Lake
 from gaugelake.streaming.ingest import ALL_ZONES, Ingest
@@ -87,7 +88,8 @@ def rebuild(call: Call) -> None:
 def reflag(call: Call) -> None:
     """Copy the curated zone, judged by today's rules."""
     zone = call.lake.curated.with_stored_columns()
-    curation.reflag_history(zone.read(), call.rule_table, zone.at(_new_lake(call).curated.path))
+    with new_copy(zone, _new_lake(call).curated.path) as (rows, corrected):
+        curation.reflag_history(rows, call.rule_table, corrected)
 
 
 @command(

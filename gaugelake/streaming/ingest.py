@@ -43,8 +43,8 @@ class Ingest:
 
     def start(self, zone: str) -> StreamingQuery:
         """Start the writer of one of ``ALL_ZONES``."""
-        table, run = self.lake.zones[zone], self.run.part(zone)
-        return start_append(self._rows(zone), table, run, self.shared, zone != "consumption")
+        rows, table, run = self._rows(zone), self.lake.zones[zone], self.run.part(zone)
+        return start_append(rows, table, run, self.shared, stateless=zone != "consumption")
 
     def run_all(self, names: Sequence[str] = MAIN_ZONES) -> None:
         """Run the zones' writers until they end; when one fails, stop all and raise its error."""

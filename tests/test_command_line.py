@@ -127,6 +127,9 @@ def test_rewrites_go_to_a_new_lake(spark, gaugelake, feed, lake, tmp_path):
         new_lake = Lake(spark, str(tmp_path / words))
         gaugelake(f"{words} LAKE --to", new_lake.root)
         assert rows_of(new_lake.curated.read(), "value", "is_anomaly") == [(30.0, flag)]
+    feed.send(payload(value=31.0))
+    gaugelake("ingest TOPIC ONCE --zones curated --lake", new_lake.root)
+    assert rows_of(new_lake.curated.read(), "value") == [(30.0,), (31.0,)]
 
 
 def test_upkeep_commands_lead_to_a_lake_that_ingest_accepts(spark, gaugelake, feed, tmp_path):
