@@ -58,6 +58,11 @@ class Journal:
         """Note whose batches the table's sink log lists; the log itself does not say."""
         (self._root / "owner" / query_id).touch()
 
+    def note(self, batch: str) -> None:
+        """Mark a batch that is now wholly in the table."""
+        self._mark(batch).touch()
+        self._own_marks.add(batch)
+
     def inherit(self, batches: Iterable[str]) -> None:
         """Mark the batches that were in the table of which this one is a copy."""
         for batch in batches:
@@ -103,9 +108,8 @@ class Journal:
         self.table.at(staged.path).create(rows)
         (staged / _STAGED).touch()
         publish(staged)
-        self._mark(batch).touch()
+        self.note(batch)
         staged.remove()
-        self._own_marks.add(batch)
 
     def _resume(self, attempts: Location, publish: _Publish, only: str | None = None) -> None:
         for name in attempts.names():

@@ -17,10 +17,10 @@ from gaugelake.operators import windows, zones
 from gaugelake.operators.duplicates import SENT_IDENTITY
 from gaugelake.operators.readings import ARRIVAL_ORDER, recency
 from gaugelake.operators.series import SERIES
-from gaugelake.sources.journal import Journal, batch_number
+from gaugelake.sources.journal import Journal
 from gaugelake.sources.lake import Lake
 from gaugelake.sources.stored_table import StoredTable
-from gaugelake.streaming.runner import StreamRun, start_batches, start_upsert
+from gaugelake.streaming.runner import StreamRun, start_repeatable, start_upsert
 
 _STATE_COLUMNS = {
     "source": "string",
@@ -91,13 +91,13 @@ class LatestState:
             .select(*SERIES, "newest.*", "readings", self._bucket(F.col("source")).alias("bucket"))
         )
 
-        def upsert(batch: DataFrame, label: str) -> None:
+        def upsert(batch: DataFrame, number: int) -> None:
             self.table.append(batch)
-            if (batch_number(label) + 1) % self.fold_every == 0:
+            if (number + 1) % self.fold_every == 0:
                 self.fold()
 
         Journal(self.table).finish_upserts()
-        return start_batches(changes, upsert, run, mode="update")
+        return start_repeatable(changes, upsert, self.table, run, mode="update")
 
     def fold(self) -> None:
         """Rewrite the table without its outdated rows. Only its one writer may do this."""
@@ -138,8 +138,9 @@ class DistinctReadings:
     def start(self, readings: DataFrame, run: StreamRun) -> StreamingQuery:
         """Append what each batch holds and the zone lacks, which makes a retried batch harmless."""
         rows = zones.curated_rows(readings, "timestamp_ms", *ARRIVAL_ORDER)
-        return start_batches(
+        return start_repeatable(
             rows,
             lambda batch, _: insert_absent(self.table, batch, SENT_IDENTITY, ARRIVAL_ORDER),
+            self.table,
             run,
         )

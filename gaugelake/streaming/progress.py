@@ -56,7 +56,9 @@ class WatchedAverages:
         counts = F.count("*").alias("readings"), F.count("event_time").alias("dated")
         averages = windows.window_averages(windows.allow_lateness(readings.observe("in", *counts)))
         written = averages.observe("out", F.sum("observation_count").alias("readings"))
-        self.query = start_append(windows.consumption_rows(written), lake.consumption, run)
+        # Unlike the file sink, the journal computes a repeated batch again, which its report needs.
+        rows = windows.consumption_rows(written)
+        self.query = start_append(rows, lake.consumption, run, shared=True)
 
     def follow(self) -> Iterator[BatchReport]:
         """Store and yield a report per batch while the query runs; raise its error if it fails."""

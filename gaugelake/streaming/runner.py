@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugelake.session import session_settings
-from gaugelake.sources.journal import Journal, Merge, batch_label
+from gaugelake.sources.journal import Journal, Merge, batch_label, batch_number
 from gaugelake.sources.storage import Location
 from gaugelake.sources.stored_table import PARQUET_SETTINGS, StoredTable
 from gaugelake.streaming.checkpoints import Checkpoint
@@ -102,6 +102,7 @@ def start_upsert(
     run: StreamRun,
 ) -> StreamingQuery:
     """Summarise each batch of a stateless stream, and merge it into ``table`` once."""
+    _require_finished_batches(table, run.progress(table.spark))
     journal = Journal(table)
 
     def upsert(batch: DataFrame, label: str) -> None:
@@ -111,6 +112,25 @@ def start_upsert(
     return start_batches(rows, upsert, run)
 
 
+def start_repeatable(
+    rows: DataFrame,
+    write: Callable[[DataFrame, int], None],
+    table: StoredTable,
+    run: StreamRun,
+    mode: str = "append",
+) -> StreamingQuery:
+    """Have ``write`` put each numbered batch into ``table``, in a way that is safe to repeat."""
+    _require_finished_batches(table, run.progress(table.spark))
+    journal = Journal(table)
+
+    def write_and_note(batch: DataFrame, label: str) -> None:
+        write(batch, batch_number(label))
+        journal.note(label)
+        journal.forget_all_but(label)
+
+    return start_batches(rows, write_and_note, run, mode)
+
+
 def start_batches(
     rows: DataFrame, handle: Callable[[DataFrame, str], None], run: StreamRun, mode: str = "append"
 ) -> StreamingQuery:

@@ -133,6 +133,14 @@ def test_open_windows_survive_stops_and_closed_ones_never_change(feed, lake, run
     assert deliver(3, 4.99, 5, 12) == ([(at(0), 2), (at(5), 3)], 2, 1)
 
 
+def test_batch_repeated_after_a_crash_is_reported_with_its_true_figures(feed, lake, run):
+    feed.send(payload(1), payload(2), payload(30))
+    reports = list(WatchedAverages(feed.readings(), lake, run).follow())
+    forget_last_commit(run)
+    (again,) = WatchedAverages(feed.readings(), lake, run).follow()
+    assert (again.batch_id, again.dropped_late, again.open_windows) == (reports[-1].batch_id, 0, 1)
+
+
 def test_standing_job_keeps_running_after_its_backlog(feed, lake, run):
     feed.send(payload(1), b"made up junk")
     job = WatchedAverages(feed.readings(), lake, replace(run, trigger=DEFAULT_TRIGGER))

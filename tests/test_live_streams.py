@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 
 from gaugelake.streaming import monitors
@@ -70,6 +72,14 @@ def test_copies_are_recognised_across_restarts(feed, lake, run):
     assert rows_of(distinct.table.read(), "timestamp_ms") == [(None,), (-2,), (-1,), (5,)]
 
 
+@pytest.mark.parametrize("kind", [LiveWindows, LatestState, DistinctReadings])
+def test_old_checkpoint_is_refused_on_a_table_that_lacks_its_batches(feed, lake, run, kind):
+    feed.send(payload())
+    await_all(kind(lake).start(feed.readings(), run))
+    with pytest.raises(ValueError, match="lacks batch 0"):
+        kind(replace(lake, root=f"{lake.root}-new")).start(feed.readings(), run)
+
+
 def findings_after_each(start, feed, *deliveries):
     """Run a monitor anew on each delivery, and list what it has stored by then."""
     findings = []

@@ -188,6 +188,17 @@ def test_default_lake_is_maintained_and_ingest_carries_on_without_loss(feed, lak
         ingest.run_all()
 
 
+def test_maintenance_restores_what_expired_before_the_curated_writer_read_it(feed, lake, run):
+    ingest, new_lake = Ingest(feed.topic, lake, run), replace(lake, root=f"{lake.root}-new")
+    feed.send(payload(0))
+    ingest.run_all(["raw"])
+    Path(feed.topic.path, "0.parquet").unlink()
+    feed.send(payload(60))
+    ingest.run_all()
+    assert rows_of(maintain_lake(ingest, new_lake), "window_start", "action") == [(at(0), "insert")]
+    assert rows_of(new_lake.curated.read(), "event_time") == [(at(0),), (at(60),)]
+
+
 def test_compacted_averages_are_those_that_the_stream_wrote(spark, awkward_tables):
     folders = upkeep.consumption_compaction(spark, awkward_tables)
     contents = folders.drop("files_before", "files_after")
