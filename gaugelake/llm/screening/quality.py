@@ -112,8 +112,8 @@ def drop_rejected(
 
 def _measured(docs: DataFrame, stratum: str, carried: Column | str) -> DataFrame:
     name = F.col(stratum).cast("string").alias("stratum")
-    rows = docs.select(carried, name, signals(valid_text()).alias("signals"))
-    return rows.select("*", "signals.*").drop("signals")
+    # Filters cannot sink below a generator. Without one, a filter would measure each text again.
+    return docs.select(carried, name, F.inline(F.array(signals(valid_text()))))
 
 
 def _base_failed() -> Column:
