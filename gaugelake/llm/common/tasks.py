@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import gaugelake
-from gaugelake.llm.common import arrays
 from gaugelake.llm.common.texts import CHUNK_BYTES, Texts
 from gaugelake.session import session_settings
 from gaugelake.sources.literals import arrow_schema
@@ -25,6 +24,8 @@ from gaugelake.sources.scratch import materialize, shared_root
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# By default both the executor and its Python worker hold several batches of 64 MB for each task.
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CELLS_PER_BLOCK = 1 << 14
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
@@ -42,7 +43,7 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
 ) -> DataFrame:
     """Give each task's batches to ``work``, which yields the columns of ``schema`` in order."""
-    _supply_library(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     fields = arrow_schema(schema)
     return rows.mapInArrow(lambda batches: (_batch(made, fields) for made in work(batches)), schema)
 
@@ -51,7 +52,7 @@ def text_function(
     text: Column, work: Callable[[Texts], Columns], schema: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
     """A struct of ``schema`` for each text, from the columns that ``work`` makes of a chunk."""
-    _supply_library(SparkSession.active())
+    _prepare_workers(SparkSession.active())
     fields = arrow_schema(schema)
 
     @F.arrow_udf(schema)
@@ -114,6 +115,13 @@ def _batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(typed, schema=fields)
 
 
+def _prepare_workers(spark: SparkSession) -> None:
+    """Results are computed later, by the caller, so the size of batches has to stay set."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * CHUNK_BYTES)
+    _supply_library(spark)
+
+
 def _supply_library(spark: SparkSession) -> None:
     """Let executors import this library where it is not installed on them."""
     package = Path(gaugelake.__file__).parent
