@@ -23,7 +23,10 @@ from gaugelake.sources.scratch import materialize, shared_root
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STORE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 # By default both the executor and its Python worker hold several batches of 64 MB for each task.
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CELLS_PER_BLOCK = 1 << 14
@@ -35,7 +38,7 @@ def store(rows: DataFrame) -> DataFrame:
 
     Later steps read the table, so a lost executor costs them only its own tasks.
     """
-    with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+    with session_settings(rows.sparkSession, _STORE_SETTINGS):
         return materialize(rows)
 
 
