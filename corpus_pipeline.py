@@ -1,4 +1,4 @@
-"""From raw documents to the layout of packed training sequences, in five stages.
+"""From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus's tables.
 All but the last return the columns that they were given, whatever those are named. Every stage
@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from gaugelake.llm.common.documents import read_table
 from gaugelake.llm.common.tasks import store
 from gaugelake.llm.dedup import exact, passages, simhash
-from gaugelake.llm.queries import sequence_layout
+from gaugelake.llm.queries import END_OF_DOCUMENT_ID
 from gaugelake.llm.screening import quality
+from gaugelake.llm.tokens import packing
+from gaugelake.llm.tokens.vocabulary import Vocabulary
 from gaugelake.session import build_session
 
 
@@ -49,8 +51,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 2048. A null or empty text is one end token."""
-    return sequence_layout(docs)
+    """Place every row's tokens in sequences of 2048. A null or empty text is one end token.
+
+    Returns one row per piece, with its ``ids``; ``packing.assemble_sequences`` joins those up.
+    """
+    pieces = packing.cut_pieces(docs, Vocabulary.load(), END_OF_DOCUMENT_ID)
+    return packing.pack(pieces).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -74,7 +80,7 @@ def main() -> None:
     """Run the pipeline on one folder, and write its result to another that does not exist yet."""
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("tables", help="the folder of documents.parquet and labels.parquet")
-    parser.add_argument("output", help="a new folder for the layout of the sequences")
+    parser.add_argument("output", help="a new folder for the pieces of the sequences")
     arguments = parser.parse_args()
     run(build_session("corpus pipeline"), arguments.tables).write.parquet(arguments.output)
 
