@@ -1,4 +1,8 @@
-"""Exact copies, found with Spark's own functions alone."""
+"""Exact copies, found with Spark's own functions alone.
+
+Hashes are counted first. A bitmap of bounded size then lets most texts whose hash is unique stay
+where they are. The others cross the network once, to be compared with those of the same hash.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +15,9 @@ from gaugelake.llm.common.documents import text_bytes
 from gaugelake.llm.common.tasks import store
 
 _PARTS_PER_TASK = 4
+# The bitmap has at most this many words of 64 bits. Where shared hashes far outnumber its bits, it
+# sends every text to be compared, which costs time and changes no result.
+_BITMAP_WORDS = 1 << 22
 _PART = ["digest", "salt", "content"]
 
 
@@ -44,18 +51,39 @@ def drop_exact_copies(docs: DataFrame, keep_largest: bool = False) -> DataFrame:
 
 
 def _judged(docs: DataFrame, keep_largest: bool, digest: Callable[[Column], Column]) -> DataFrame:
-    """Each text crosses the network once. A large group is cut into parts that learn its totals."""
-    doc_id = F.col("others.doc_id")
-    stable_id = (F.bitwise_not(doc_id) if keep_largest else doc_id).alias("stable_id")
-    precedence = F.struct(doc_id.isNull(), stable_id, "salt", doc_id.alias("doc_id"))
+    """Each row's ``text`` and its ``others`` columns, with the verdict."""
     rows = docs.select(
         F.struct("*").dropFields("text").alias("others"),
         F.col("text").isNotNull().alias("has_text"),
         text_bytes().alias("content"),
         digest(text_bytes()).alias("digest"),
     )
+    shared = store(rows.groupBy("digest").count().where(F.col("count") > 1))
+    sifted = _with_suspicion(rows, shared)
+    alone = {"keep_id": F.col("others.doc_id"), "group_size": F.lit(1), "kept": F.lit(True)}
+    compared = _compared(sifted.where("suspect"), _large_groups(shared), keep_largest)
+    judged = compared.unionByName(sifted.where(~F.col("suspect")).withColumns(alone))
+    text = F.when(F.col("has_text"), F.col("content").cast("string")).alias("text")
+    return judged.select("others", text, *alone)
+
+
+def _with_suspicion(rows: DataFrame, shared: DataFrame) -> DataFrame:
+    """Add ``suspect``, which is true at least for every row whose digest is ``shared``."""
+    word = F.pmod(F.xxhash64("digest"), F.lit(_BITMAP_WORDS)).alias("word")
+    bit = F.expr("shiftleft(1L, pmod(hash(digest), 64))")
+    bitmap = shared.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    probed = rows.select("*", word).join(F.broadcast(bitmap), "word", "left")
+    suspect = F.coalesce("bits", F.lit(0)).bitwiseAND(bit) != 0
+    return probed.select(*rows.columns, suspect.alias("suspect"))
+
+
+def _compared(suspects: DataFrame, large_groups: DataFrame, keep_largest: bool) -> DataFrame:
+    """Add the verdicts, by the bytes. A large group is cut into parts that learn its totals."""
+    doc_id = F.col("others.doc_id")
+    stable_id = (F.bitwise_not(doc_id) if keep_largest else doc_id).alias("stable_id")
+    precedence = F.struct(doc_id.isNull(), stable_id, "salt", doc_id.alias("doc_id"))
     salt = F.pmod(F.hash(doc_id), F.coalesce("parts", F.lit(1)))
-    rows = rows.join(F.broadcast(_large_groups(rows)), "digest", "left").withColumn("salt", salt)
+    rows = suspects.join(F.broadcast(large_groups), "digest", "left").withColumn("salt", salt)
     totals = (
         rows.where(F.col("parts").isNotNull())
         .groupBy("digest", "content", "parts")
@@ -67,18 +95,16 @@ def _judged(docs: DataFrame, keep_largest: bool, digest: Callable[[Column], Colu
     whole_part = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     best = F.coalesce("best", F.min(precedence).over(whole_part))
     return rows.join(totals.hint("merge"), _PART, "left").select(
-        "others",
-        F.when(F.col("has_text"), F.col("content").cast("string")).alias("text"),
+        *suspects.columns,
         best["doc_id"].alias("keep_id"),
         F.coalesce("total", F.count("*").over(whole_part)).alias("group_size"),
         ((F.row_number().over(part) == 1) & (best["salt"] == F.col("salt"))).alias("kept"),
     )
 
 
-def _large_groups(rows: DataFrame) -> DataFrame:
+def _large_groups(shared: DataFrame) -> DataFrame:
     """The digests that fill several ``parts`` of a shuffle. They cannot outnumber its parts."""
-    all_parts = _PARTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = rows.groupBy("digest").count()
-    parts = F.floor(F.col("count") * all_parts / rows.agg(F.count("*")).scalar())
-    parts = F.least(parts, F.col("count")).cast("int")
-    return store(sizes.select("digest", parts.alias("parts")).where(F.col("parts") > 1))
+    all_parts = _PARTS_PER_TASK * int(shared.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    all_rows = shared.agg(F.sum("count")).first()[0] or 0
+    parts = F.floor(F.col("count") * all_parts / max(all_rows, all_parts)).cast("int")
+    return shared.select("digest", parts.alias("parts")).where(F.col("parts") > 1)

@@ -7,6 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from gaugelake.llm import queries, queries_sql
+from gaugelake.llm.dedup import exact
 from gaugelake.llm.dedup.exact import drop_exact_copies, exact_copies
 from gaugelake.session import session_settings
 from tests.comparing import rows_of
@@ -27,6 +28,14 @@ def test_texts_that_share_a_hash_stay_apart(spark):
     assert rows_of(groups.where("kept"), "doc_id") == [(0,), (1,), (3,), (4,)]
 
 
+def test_full_bitmap_changes_no_result(spark, monkeypatch):
+    docs = documents(spark, [str(n % 600) for n in range(1000)])
+    sifted = rows_of(exact_copies(docs))
+    monkeypatch.setattr(exact, "_BITMAP_WORDS", 1)
+    assert rows_of(exact_copies(docs)) == sifted
+    assert [size for *_, size, _ in sifted] == [2] * 400 + [1] * 200 + [2] * 400
+
+
 def test_one_row_stays_despite_null_ids_and_repeated_rows(spark):
     rows = [(None, "a"), (1, "a"), (2, "a"), (2, "a"), (None, "b"), (None, "b"), (2, None)]
     docs = identified(spark, rows)
