@@ -44,10 +44,9 @@ class WordTrie:
             branches = branches[inside][paths.data[own[inside]] == paths.data[previous[inside]]]
             self.forks[branches] += 1
 
-    def branches(self) -> Iterator[tuple[bytes, range]]:
-        """Each word with the depths of the nodes that no earlier word has."""
-        for word, fork in zip(self.words, self.forks.tolist()):
-            yield word, range(fork + 1, len(word) + 1)
+    def branches(self) -> Iterator[tuple[bytes, int]]:
+        """Each word with its fork. The nodes below that depth are in no earlier word."""
+        return zip(self.words, self.forks.tolist())
 
 
 class Encoder:
@@ -57,6 +56,7 @@ class Encoder:
         self.vocabulary = vocabulary
         every_id = np.arange(len(vocabulary.tokens), dtype=ID_TYPE)
         self._packed = [number.tobytes() for number in every_id]
+        self._sizes = list(map(len, vocabulary.tokens))
         self._may_follow = _Neighbours(vocabulary)
         self._forget()
 
@@ -77,31 +77,47 @@ class Encoder:
         return encoded.data.view(ID_TYPE), bounds
 
     def _walk(self, trie: WordTrie) -> Iterator[tuple[bytes, bytes]]:
-        """Each word with its packed ids. ``last`` and ``begins`` are the states along the path."""
-        token_of, may_follow, packed = self.vocabulary.ids.get, self._may_follow, self._packed
-        stride = len(packed)
+        """Each word with its packed ids. ``last`` holds the states along the present path.
+
+        Exactly one token fits at each node, so any order of trying them finds it. The first try is
+        the one that last fitted after the same token and byte.
+        """
+        may_follow, guesses, packed = self._may_follow, self._guesses, self._packed
+        sizes, stride = self._sizes, len(packed)
         last = [_START_OF_WORD] * (max(map(len, trie.words), default=0) + 1)
-        begins = [0] * len(last)
-        for word, depths in trie.branches():
-            for depth in depths:
-                for begin in range(depth - 1, -1, -1):
-                    token = token_of(word[begin:depth])
-                    if token is None:
-                        continue
-                    if not begin or may_follow[last[begin] * stride + token]:
-                        break
-                else:
-                    raise ValueError(f"the vocabulary cannot spell {word[:depth]!r}")
-                last[depth], begins[depth] = token, begin
-            backwards, depth = [], len(word)
+        for word, fork in trie.branches():
+            token = last[fork]
+            for depth, byte in enumerate(word[fork:], fork + 1):
+                step = token << 8 | byte
+                token = guesses.get(step)
+                if token is None or (
+                    1 < sizes[token] < depth
+                    and not may_follow[last[depth - sizes[token]] * stride + token]
+                ):
+                    token = self._search(word, depth, last)
+                    # A longer token would depend on bytes that the step does not stand for.
+                    if depth == 1 or sizes[token] <= sizes[last[depth - 1]] + 1:
+                        guesses[step] = token
+                last[depth] = token
+            backwards = []
             while depth:
                 backwards.append(packed[last[depth]])
-                depth = begins[depth]
+                depth -= sizes[last[depth]]
             yield word, b"".join(backwards[::-1])
 
+    def _search(self, word: bytes, depth: int, last: list[int]) -> int:
+        """The token that ends at ``depth`` and may follow the last token before it."""
+        token_of, stride = self.vocabulary.ids.get, len(self._packed)
+        for begin in range(depth - 1, -1, -1):
+            token = token_of(word[begin:depth])
+            if token is not None and (not begin or self._may_follow[last[begin] * stride + token]):
+                return token
+        raise ValueError(f"the vocabulary cannot spell {word[:depth]!r}")
+
     def _forget(self) -> None:
         special = self.vocabulary.special
         self._known = {token: self._packed[number] for token, number in special.items()}
+        self._guesses: dict[int, int] = {}
         self._remembered = 0
 
 

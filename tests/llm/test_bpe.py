@@ -55,7 +55,7 @@ def test_forgetting_words_and_pairs_changes_nothing(vocabulary, monkeypatch):
 
 def test_trie_visits_a_shared_prefix_once():
     trie = WordTrie([b"tea", b"a", b"team", b"to", b"ten"])
-    visited = [word[:depth] for word, depths in trie.branches() for depth in depths]
+    visited = [word[: n + 1] for word, fork in trie.branches() for n in range(fork, len(word))]
     assert visited == [b"a", b"t", b"te", b"tea", b"team", b"ten", b"to"]
 
 
