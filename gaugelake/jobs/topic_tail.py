@@ -14,7 +14,7 @@ from gaugelake.operators.readings import RECORD_ID, record_key_text
 from gaugelake.rules import STANDARD_RULES, Rules, sensor_names
 from gaugelake.sources.journal import Journal
 from gaugelake.sources.literals import literal_table
-from gaugelake.sources.scratch import cached, materialize
+from gaugelake.sources.scratch import cached
 from gaugelake.sources.stored_table import StoredTable
 from gaugelake.sources.topic import Topic
 
@@ -67,7 +67,8 @@ class TopicTail:
                     reached[partition] = max(last, reached.get(partition, last))
             known = self.table.read_folders([(_ANSWER,)]).drop("kind").unionByName(new)
             newest = reads.newest_records(known, list(counts), self._depth)
-            newest = materialize(newest.select(*new.columns))
+            # At most ``depth`` rows per sensor, held apart from the files, which change next.
+            newest = self.table.spark.createDataFrame(newest.select(*new.columns).toArrow())
         if reached != last_read:
             self._save(newest.where(F.col("record_offset").isNotNull()), reached)
         calls = [(sensor, counts[sensor]) for sensor in asked]
