@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugelake.operators.lookups import join_lookup
+from gaugelake.sources.scratch import materialize
+
 # Together these name a document and order the corpus, even where ids are null or repeated.
 DOCUMENT_KEY = ["rank", "variant"]
 _LAST_RANK = 2**63 - 1
@@ -45,7 +48,8 @@ def in_fold(fold: int, folds: int) -> Column:
     return (checksum % folds).eqNullSafe(fold)
 
 
-def binary_labels(labels: DataFrame, column: str) -> DataFrame:
-    """One ``label`` per ``doc_id``. Values other than 0 and 1 are no labels, and 1 beats 0."""
+def labelled_documents(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame:
+    """The ``docs`` that have a 0 or 1 in ``column`` of ``labels``, as ``label``; 1 beats 0."""
     known = labels.where(F.col(column).isin(0, 1) & F.col("doc_id").isNotNull())
-    return known.groupBy("doc_id").agg(F.max(column).cast("int").alias("label"))
+    marks = known.groupBy("doc_id").agg(F.max(column).cast("int").alias("label"))
+    return join_lookup(docs, materialize(marks), ["doc_id"])

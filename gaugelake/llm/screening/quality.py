@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugelake.llm.common.documents import binary_labels, in_fold, valid_text, whole_row
+from gaugelake.llm.common.documents import in_fold, labelled_documents, valid_text, whole_row
 from gaugelake.llm.common.tasks import store
 from gaugelake.llm.screening import risk_control
 from gaugelake.llm.screening.quality_signals import SIGNALS, signals
@@ -70,10 +70,12 @@ def calibrate(
 
     Strata with too few labels to pass any test are pooled, and the guarantee is then for the pool.
     A stratum with no labels, or no setting that passes, gets no certificate. Null is a stratum.
-    Null labels are none, and a repeated row counts once.
+    Null labels are none, and a repeated row counts once. The labelled documents are taken to be
+    independent draws from their strata.
     """
-    marks = binary_labels(labels, "quality")
-    labelled = store(_measured(docs, stratum, "doc_id").join(marks, "doc_id").distinct())
+    rows = docs.select("doc_id", "text", F.col(stratum).alias("stratum"))
+    rows = labelled_documents(rows, labels, "quality")
+    labelled = store(_measured(rows, "stratum", "doc_id", "label").distinct())
     proposing = in_fold(0, 4)
     proposal = _propose(labelled.where(proposing))
     if not proposal:
@@ -110,10 +112,10 @@ def drop_rejected(
     return judged.where("kept").select("row.*")
 
 
-def _measured(docs: DataFrame, stratum: str, carried: Column | str) -> DataFrame:
+def _measured(docs: DataFrame, stratum: str, *carried: Column | str) -> DataFrame:
     name = F.col(stratum).cast("string").alias("stratum")
     # Filters cannot sink below a generator. Without one, a filter would measure each text again.
-    return docs.select(carried, name, F.inline(F.array(signals(valid_text()))))
+    return docs.select(*carried, name, F.inline(F.array(signals(valid_text()))))
 
 
 def _base_failed() -> Column:

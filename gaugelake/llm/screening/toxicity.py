@@ -18,13 +18,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from gaugelake.llm.common import arrays
-from gaugelake.llm.common.documents import binary_labels, valid_text
+from gaugelake.llm.common.documents import labelled_documents, valid_text
 from gaugelake.llm.common.tasks import Columns, map_batches, store, text_chunks, text_function
 from gaugelake.llm.common.texts import Texts
 from gaugelake.llm.screening import noisy_or, toxic_clauses
 from gaugelake.llm.screening.toxic_clauses import STEM, STEM_LENGTHS, WHOLE_WORD, ClauseMatcher
 from gaugelake.llm.screening.toxicity_grammar import LEXICON, PRIOR_WEIGHTS
-from gaugelake.operators.lookups import join_lookup
 
 _LONGEST_TERM = 64
 _TERM_PRICE = 0.5
@@ -51,8 +50,7 @@ def train(
     most telling. Weights are fitted on a sample of whole documents, drawn by the hash of their ids,
     whose clauses have at most ``sample_size`` features in all. Without labels, nothing is learned.
     """
-    marks = store(binary_labels(labels, "toxic"))
-    labelled = join_lookup(docs.select("doc_id", "text"), marks, ["doc_id"])
+    labelled = labelled_documents(docs.select("doc_id", "text"), labels, "toxic")
     labelled = store(labelled.withColumn("text", valid_text()))
     terms = _telling_terms(labelled, max_terms)
     names = [*PRIOR_WEIGHTS, *terms]
