@@ -86,7 +86,8 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
 
     Also returns ``doc_id``, ``n_tokens``, the ``n_known`` tokens that training saw, and the
     ``unigram_score`` of a model without classes. Tasks add up all but the rare words themselves.
-    Those are joined with the vocabulary, where no common word can crowd a task.
+    Those are joined with the vocabulary. Only an unseen or very long word can be frequent in that
+    join, and adaptive execution splits it.
 
     A null or empty text is the end token alone, and long texts are scored whole. Null ids and
     repeated rows each get a result, other columns are ignored, and an empty table gives no rows.
