@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from itertools import combinations
 
 import pytest
 
@@ -44,6 +45,14 @@ def test_tiles_lose_no_link(spark, radius, tile_size):
     assert set(map(frozenset, links)) == brute_force.close_pairs(values, radius)
 
 
+def test_fingerprints_that_crowd_one_cell_are_cut_into_small_tiles(spark):
+    outside_first_band = [bit for bit in range(63) if bit % 3]
+    values = {sum(1 << bit for bit in bits) for bits in combinations(outside_first_band, 2)}
+    tiles = hamming_tiles._tiles(literal_table(spark, zip(values), "fingerprint long"), 2, 32)
+    sizes = [len(tile.members) for tile in tiles.collect()]
+    assert sum(sizes) == 3 * len(values) and max(sizes) <= 2 * 32
+
+
 def test_tiles_far_apart_in_population_never_meet(spark):
     keys = [(0, 0, 30, 0), (0, 0, 32, 0), (0, 0, 33, 0), (0, 1, 31, 0)]
     schema = "tile struct<band: long, cell: long, population: int, slot: long>"

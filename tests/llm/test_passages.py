@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from hashlib import sha256
 from os.path import commonprefix
 
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 
 from gaugelake.llm import queries
 from gaugelake.llm.common.texts import Texts
-from gaugelake.llm.dedup import passages, phrases
+from gaugelake.llm.dedup import passage_tasks, passages, phrases
 from gaugelake.llm.dedup.run_index import RunLengthIndex
 from tests.comparing import rows_of
 from tests.llm.brute_force import without_repeats
@@ -94,6 +95,17 @@ def test_anchors_too_common_for_a_shard_are_split_without_loss(spark, width):
     assert spans_and_rest(result) == without_repeats([text.encode() for text in texts], width)
 
 
+def test_text_that_fills_a_third_of_the_corpus_crowds_no_anchor(spark):
+    copied = prose(8, 60)
+    texts = [prose(n + 100, 25) if n % 3 else copied for n in range(3000)]
+    keys = {name: range(len(texts)) for name in ("rank", "variant")}
+    listed = passage_tasks.list_anchors(100, iter([pa.record_batch({**keys, "text": texts})]))
+    assert max(Counter(anchor for anchors, *_ in listed for anchor in anchors).values()) == 1
+
+    kept = by_id(passages.repeated_passages(documents(spark, texts)), "kept")
+    assert kept == [text.encode() if n % 3 or n == 0 else b"" for n, text in enumerate(texts)]
+
+
 def test_match_needs_the_full_length_within_one_document(spark):
     text = prose(4, 60).replace("é", "e")
     texts = [text[:150], text[150:], f"#{text[10:109]}#", f"+{text[10:110]}+", text[100:200]]
