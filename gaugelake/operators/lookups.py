@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.sources.scratch import materialize
@@ -12,6 +12,7 @@ from gaugelake.sources.scratch import materialize
 MAX_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_FIELD = 16
 _PIECES_PER_TASK = 4
+_BUCKETS_PER_PIECE = 16
 
 
 def measured_bytes(rows: DataFrame) -> int:
@@ -35,27 +36,47 @@ def join_lookup(
     """Join ``rows``, a table or a stream, with ``lookup`` so that no task gets a whole hot key.
 
     The lookup is measured and broadcast if it is small; store it first if it is costly to compute.
-    Otherwise the keys are counted, and only the hot ones are salted. A stream cannot be counted,
-    so ``typical_rows`` stand in for it; adaptive execution splits what they do not foretell.
+    Otherwise ``join_salted`` counts the keys. For rows that are costly or, as a stream's, cannot be
+    counted, ``typical_rows`` stand in; adaptive execution splits what they do not foretell.
     """
     keys = list(keys)
     if measured_bytes(lookup) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), keys, how)
-    counted = typical_rows if rows.isStreaming else rows
-    if counted is None:
+    if rows.isStreaming and typical_rows is None:
         return rows.join(lookup, keys, how)
-    hot, pieces = F.broadcast(_hot_keys(counted, keys)), F.coalesce("_pieces", F.lit(1))
-    # Unlike any column, the task's number parts copies of one row. It stays the same on a retry.
-    salted = rows.join(hot, keys, "left").withColumn("_salt", F.spark_partition_id() % pieces)
-    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_salt")
-    repeated = lookup.join(hot, keys, "left").select(*lookup.columns, every_salt)
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt", "_pieces")
+    return join_salted(rows, lookup, keys, how, typical_rows)
+
 
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    typical_rows: DataFrame | None = None,
+) -> DataFrame:
+    """Join by a shuffle in which each hot key of ``rows`` is cut in proportion to its share.
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that fill several ``_pieces`` of a shuffle; they cannot outnumber its pieces."""
+    Keys are counted by hash bucket, so that counting shuffles little however many or long they are.
+    Only the lookup's rows in a hot bucket are repeated.
+    """
+    # Equal values of different types hash differently.
+    typed = (F.col(key).try_cast(rows.schema[key].dataType) for key in keys)
     budget = _PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = rows.groupBy(*keys).count()
+    bucket = F.pmod(F.xxhash64(*typed), F.lit(_BUCKETS_PER_PIECE * budget)).alias("_bucket")
+    hot = F.broadcast(_hot_buckets(rows if typical_rows is None else typical_rows, bucket, budget))
+    rows = rows.select("*", bucket).join(hot, "_bucket", "left")
+    lookup = lookup.select("*", bucket).join(hot, "_bucket", "left")
+    pieces = F.coalesce("_pieces", F.lit(1))
+    # Unlike any column, the task's number parts copies of one row. It stays the same on a retry.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % pieces).drop(*hot.columns)
+    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
+    repeated = lookup.withColumn("_salt", every_salt).drop(*hot.columns)
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_buckets(rows: DataFrame, bucket: Column, budget: int) -> DataFrame:
+    """The buckets that fill several of a shuffle's ``budget`` pieces; they cannot be more."""
+    sizes = materialize(rows.groupBy(bucket).count())
     share = F.col("count") / sizes.agg(F.sum("count")).scalar()
     pieces = F.ceil(share * budget).cast("int").alias("_pieces")
-    return materialize(sizes.select(*keys, pieces).where(F.col("_pieces") > 1))
+    return materialize(sizes.select("_bucket", pieces).where(F.col("_pieces") > 1))

@@ -92,6 +92,16 @@ def test_backlog_that_arrives_in_one_slot_is_spread_over_tasks(spark, monkeypatc
     assert max(map(hot_tasks.count, set(hot_tasks))) < len(hot_tasks) / 2
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_join_equals_a_plain_one_with_null_keys_and_unlike_types(spark, how):
+    key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id")).cast("int")
+    rows = spark.range(900, numPartitions=6).withColumn("key", key)
+    entries = [(n, str(n)) for n in (None, 7, 2**40, *range(500))]
+    lookup = literal_table(spark, entries, "key long, name string")
+    salted, plain = lookups.join_salted(rows, lookup, ["key"], how), rows.join(lookup, "key", how)
+    assert salted.dtypes == plain.dtypes and rows_of(salted) == rows_of(plain)
+
+
 def rows_scanned(result):
     """Compute ``result``, and count the rows that its file scans handed on."""
     with session_settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
