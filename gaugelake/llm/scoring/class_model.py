@@ -21,6 +21,7 @@ from gaugelake.llm.common.texts import Texts
 from gaugelake.llm.scoring import word_units
 from gaugelake.llm.scoring.exchange import class_bigrams, exchange_classes
 from gaugelake.llm.scoring.word_units import END, CommonWords, Tokens
+from gaugelake.operators.lookups import join_salted
 
 _LONGEST_COMMON_WORD = 64
 _LOCAL_SUMS = (
@@ -87,7 +88,7 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
     Also returns ``doc_id``, ``n_tokens``, the ``n_known`` tokens that training saw, and the
     ``unigram_score`` of a model without classes. Tasks add up all but the rare words themselves.
     Those are joined with the vocabulary. Only an unseen or very long word can be frequent in that
-    join, and adaptive execution splits it.
+    join, and such a word is salted.
 
     A null or empty text is the end token alone, and long texts are scored whole. Null ids and
     repeated rows each get a result, other columns are ignored, and an empty table gives no rows.
@@ -98,14 +99,10 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
     local = docs.select("doc_id", sums.alias("sums")).select("doc_id", "sums.*")
     local = store(local.withColumn("row", F.monotonically_increasing_id()))
     times = F.col("times")
-    rare = (
-        local.select("row", F.inline("rare"))
-        .join(model.vocabulary, "word")
-        .groupBy("row")
-        .agg(
-            F.sum(times).alias("rare_known"),
-            F.sum(times * F.log10(F.col("count") + model.smoothing)).alias("rare_log"),
-        )
+    counted = join_salted(local.select("row", F.inline("rare")), model.vocabulary, ["word"])
+    rare = counted.groupBy("row").agg(
+        F.sum(times).alias("rare_known"),
+        F.sum(times * F.log10(F.col("count") + model.smoothing)).alias("rare_log"),
     )
     n_tokens = F.col("n_tokens")
     n_known = F.col("known") + F.coalesce("rare_known", F.lit(0))
