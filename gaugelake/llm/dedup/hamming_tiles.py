@@ -6,16 +6,19 @@ by exclusive-or and bit counts, unless their population counts differ by more th
 Population counts alone would leave a third of all pairs to compare. So the bits are also cut into
 ``radius + 1`` bands, in one of which two close fingerprints must agree. Each band deals the
 fingerprints into cells by its bits, and only tiles of one cell meet. No link is lost by that.
+
+Near copies of one text may agree in a whole band by the million. The bits in which such a crowd
+varies are cut into bands in turn, until what is left to compare is small.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.llm.common import arrays
@@ -23,20 +26,26 @@ from gaugelake.llm.common.tasks import Columns, map_batches, store
 from gaugelake.operators.lookups import join_lookup
 
 TILE_SIZE = 512
+# Comparing a fingerprint with more than this many costs more than dealing it out once again.
+CROWD_SIZE = 16_384
 # The commonest population count holds a tenth of all fingerprints, so a cell of this many tiles'
 # worth seldom needs two tiles for one count.
 _TILES_PER_CELL = 8
 _SHELF = ["band", "cell", "population"]
+_GROUP = ["mask", "bits"]
 
 
-def close_pairs(fingerprints: DataFrame, radius: int, tile_size: int = TILE_SIZE) -> DataFrame:
+def close_pairs(
+    fingerprints: DataFrame, radius: int, tile_size: int = TILE_SIZE, crowd_size: int = CROWD_SIZE
+) -> DataFrame:
     """Links from ``one`` to ``other`` between the distinct values of ``fingerprint``.
 
-    A link may come more than once. A crowded cell becomes many tiles, whose pairs go to many tasks.
+    A link may come more than once. The two sizes change how the work is cut, and no link.
     """
     if not 0 <= radius < 64:
         raise ValueError("the radius must be between 0 and 63 bits")
-    tiles = store(_tiles(store(fingerprints.select("fingerprint").distinct()), radius, tile_size))
+    distinct = store(fingerprints.select("fingerprint").distinct())
+    tiles = store(_tiles(distinct, radius, tile_size, crowd_size))
     pairs = _tile_pairs(tiles.drop("members"), radius)
     for side in ("one", "other"):
         members = tiles.select(F.col("tile").alias(f"{side}_tile"), F.col("members").alias(side))
@@ -45,16 +54,50 @@ def close_pairs(fingerprints: DataFrame, radius: int, tile_size: int = TILE_SIZE
     return map_batches(spread, partial(_compare, radius), "one long, other long")
 
 
-def _tiles(distinct: DataFrame, radius: int, tile_size: int) -> DataFrame:
-    cells = distinct.count() // (_TILES_PER_CELL * tile_size) + 1
-    masks = [sum(1 << bit for bit in range(band, 64, radius + 1)) for band in range(radius + 1)]
+def _groups(distinct: DataFrame, radius: int, crowd_size: int) -> DataFrame:
+    """Each fingerprint's groups, as its ``bits`` under a ``mask``. Close ones share a group."""
+    n_bands, fingerprint = radius + 1, F.col("fingerprint")
+    masks = [sum(1 << bit for bit in range(band, 64, n_bands)) for band in range(n_bands)]
     signed = [F.lit(mask).cast("long") for mask in np.array(masks, np.uint64).view("i8").tolist()]
-    fingerprint = F.col("fingerprint")
-    dealt = distinct.select(fingerprint, F.explode(F.array(*signed)).alias("band")).withColumns(
-        {
-            "cell": F.pmod(F.xxhash64(fingerprint.bitwiseAND(F.col("band"))), F.lit(cells)),
-            "population": F.bit_count(fingerprint),
-        }
+    rows = distinct.select(fingerprint, F.posexplode(F.array(*signed)).alias("band", "mask"))
+    varying = F.bit_or(fingerprint).bitwiseXOR(F.bit_and(fingerprint)).alias("varying")
+    # Each band copies the crowd, which only pays if a band has enough bits to thin it out well.
+    divisible = F.bit_count("varying") >= n_bands * (n_bands**2).bit_length()
+    settled = []
+    while True:
+        rows = rows.withColumn("bits", fingerprint.bitwiseAND(F.col("mask")))
+        sizes = rows.groupBy(*_GROUP).agg(F.count("*").alias("size"), varying)
+        crowds = sizes.where((F.col("size") > crowd_size) & divisible)
+        crowds = store(crowds.select(*_GROUP, _finer_masks(n_bands).alias("finer")))
+        if crowds.isEmpty():
+            return reduce(DataFrame.unionByName, settled, rows)
+        marked = store(join_lookup(rows, crowds, _GROUP, "left"))
+        settled.append(marked.where(F.col("finer").isNull()).drop("finer"))
+        rows = marked.select(fingerprint, "band", F.explode("finer").alias("mask"))
+
+
+def _finer_masks(n_bands: int) -> Column:
+    """Copies of ``mask``, among which the ``varying`` bits are dealt in turn."""
+    every_bit = F.array(*(F.shiftleft(F.lit(1).cast("long"), place) for place in range(64)))
+    varying = F.filter(every_bit, lambda bit: bit.bitwiseAND(F.col("varying")) != 0)
+
+    def finer(band: Column) -> Column:
+        own = F.filter(varying, lambda _, number: number % n_bands == band)
+        return F.aggregate(own, F.col("mask"), lambda mask, bit: mask.bitwiseOR(bit))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(n_bands - 1)), finer)
+
+
+def _tiles(
+    distinct: DataFrame, radius: int, tile_size: int, crowd_size: int = CROWD_SIZE
+) -> DataFrame:
+    grouped, fingerprint = _groups(distinct, radius, crowd_size), F.col("fingerprint")
+    cells = grouped.count() // ((radius + 1) * _TILES_PER_CELL * tile_size) + 1
+    dealt = grouped.select(
+        fingerprint,
+        "band",
+        F.pmod(F.xxhash64(*_GROUP), F.lit(cells)).alias("cell"),
+        F.bit_count(fingerprint).alias("population"),
     )
     shelves = store(dealt.groupBy(*_SHELF).agg(F.ceil(F.count("*") / tile_size).alias("slots")))
     slot = F.pmod(F.hash(fingerprint), F.col("slots")).alias("slot")

@@ -7,6 +7,7 @@ from collections import defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from gaugelake.llm import queries
 from gaugelake.llm.dedup import hamming_tiles, simhash
@@ -53,6 +54,23 @@ def test_fingerprints_that_crowd_one_cell_are_cut_into_small_tiles(spark):
     assert sum(sizes) == 3 * len(values) and max(sizes) <= 2 * 32
 
 
+@pytest.mark.parametrize("radius", [1, 2, 3])
+def test_cutting_crowds_into_finer_bands_loses_no_link(spark, radius):
+    values = clustered_fingerprints(radius)
+    table = literal_table(spark, zip(values), "fingerprint long")
+    links = rows_of(hamming_tiles.close_pairs(table, radius, tile_size=4, crowd_size=8))
+    assert set(map(frozenset, links)) == brute_force.close_pairs(values, radius)
+
+
+def test_fingerprints_that_agree_in_a_whole_band_are_not_all_compared(spark):
+    outside_first_band = sum(1 << bit for bit in range(63) if bit % 3)
+    bits = F.xxhash64("id").bitwiseAND(outside_first_band).alias("fingerprint")
+    groups = hamming_tiles._groups(spark.range(50_000).select(bits), 2, hamming_tiles.CROWD_SIZE)
+    sizes = groups.groupBy("mask", "bits").count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    assert largest < 50 and total == 5 * 50_000
+
+
 def test_tiles_far_apart_in_population_never_meet(spark):
     keys = [(0, 0, 30, 0), (0, 0, 32, 0), (0, 0, 33, 0), (0, 1, 31, 0)]
     schema = "tile struct<band: long, cell: long, population: int, slot: long>"
