@@ -3,28 +3,28 @@
 Two fixed base rules always apply. Each further rule rejects a text in which some share, such as
 that of symbols, is above a cutoff. A quarter of the labelled documents proposes these cutoffs. The
 others are a holdout, on which each stratum tests the proposal, and laxer versions of it, as a
-whole.
+whole. Strata are tested in Spark's tasks, so there may be any number of them, such as one per site.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from functools import cache, partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.llm.common.documents import in_fold, labelled_documents, valid_text, whole_row
-from gaugelake.llm.common.tasks import store
+from gaugelake.llm.common.tasks import Columns, map_batches, store
 from gaugelake.llm.screening import risk_control
 from gaugelake.llm.screening.quality_signals import SIGNALS, signals
+from gaugelake.operators.lookups import join_lookup
 from gaugelake.sources.literals import literal_table
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-MAX_STRATA = 10_000
 # Each rule's share, as the signals above and below the line.
 RULES = {
     "symbols": ("n_symbols", "word_chars"),
@@ -39,20 +39,12 @@ _CUTOFF_STEPS = 200
 # When settings are compared, losing a good document weighs as much as keeping this many bad ones.
 _COST_OF_GOOD = 5
 _LEAST_GAIN = 3
-
-
-@dataclass(frozen=True)
-class Certificate:
-    """The cutoffs of one stratum, or of a pool of thin ones, and the evidence for them.
-
-    ``bound`` limits the share of good documents that pass the base rules and are then rejected.
-    """
-
-    strata: tuple[str | None, ...]
-    cutoffs: Mapping[str, float]
-    good_documents: int
-    false_rejections: int
-    bound: float
+CERTIFICATES = (
+    "stratum string, pooled boolean, cutoffs map<string, double>, "
+    "good_documents long, false_rejections long, bound double"
+)
+# A stratum's good documents, then the good and the bad ones that each setting rejects.
+_TALLY = ["good", *(f"{kind}_{n}" for kind in ("lost", "caught") for n in range(len(SLACKS)))]
 
 
 def calibrate(
@@ -61,14 +53,17 @@ def calibrate(
     stratum: str = "lang",
     max_false_rejection: float = 0.05,
     error_chance: float = 0.05,
-) -> list[Certificate]:
+) -> DataFrame:
     """Choose cutoffs from ``labels.quality``, where 1 is good and 0 is bad.
 
+    Returns a table of ``CERTIFICATES``: each stratum's ``cutoffs`` by rule, the evidence for them,
+    and a ``bound`` on the share of good documents that pass the base rules and are then rejected.
+
     With probability at least ``1 - error_chance``, no certificate's cutoffs reject more than
     ``max_false_rejection`` of the good documents of its strata. That chance is divided among the
     certificates (Bonferroni). Of the settings that pass, the one with the least loss is chosen.
 
-    Strata with too few labels to pass any test are pooled, and the guarantee is then for the pool.
+    Strata with too few labels to pass any test are ``pooled``, and share one guarantee.
     A stratum with no labels, or no setting that passes, gets no certificate. Null is a stratum.
     Null labels are none, and a repeated row counts once. The labelled documents are taken to be
     independent draws from their strata.
@@ -79,20 +74,23 @@ def calibrate(
     proposing = in_fold(0, 4)
     proposal = _propose(labelled.where(proposing))
     if not proposal:
-        return []
-    tallies = _holdout_tallies(labelled.where(~proposing & ~_base_failed()), proposal)
-    needed = risk_control.trials_needed(max_false_rejection, error_chance / max(len(tallies), 1))
-    groups = {(name,): tally for name, tally in tallies.items() if tally[1].sum() >= needed}
-    if thin := tuple(name for name in tallies if (name,) not in groups):
-        groups[thin] = sum(tallies[name] for name in thin)
-    certificates = (
-        _certify(strata, tally, proposal, max_false_rejection, error_chance / len(groups))
-        for strata, tally in groups.items()
-    )
-    return [certificate for certificate in certificates if certificate]
+        return literal_table(docs.sparkSession, [], CERTIFICATES)
+    tallies = store(_holdout_tallies(labelled.where(~proposing & ~_base_failed()), proposal))
+    needed = risk_control.trials_needed(max_false_rejection, error_chance / max(tallies.count(), 1))
+    evidence, n_tests = _pooled(tallies, needed)
+    test = partial(_certify, proposal, max_false_rejection, error_chance / max(n_tests, 1))
+
+    def certify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            outcome, strata = cache(test), zip(*batch.to_pydict().values())
+            passed = [(*row[:2], *found) for row in strata if (found := outcome(*row[2:]))]
+            if passed:
+                yield list(zip(*passed))
 
+    return store(map_batches(evidence, certify, CERTIFICATES))
 
-def judge(docs: DataFrame, certificates: list[Certificate], stratum: str = "lang") -> DataFrame:
+
+def judge(docs: DataFrame, certificates: DataFrame, stratum: str = "lang") -> DataFrame:
     """Each row's ``doc_id``, ``SIGNALS``, ``base_failed``, ``failed_rules`` and ``kept``.
 
     A stratum without a certificate is judged by the base rules alone. A null or empty text has no
@@ -100,16 +98,16 @@ def judge(docs: DataFrame, certificates: list[Certificate], stratum: str = "lang
     Null ids and repeated rows each get a verdict, other columns are ignored, and an empty table
     gives no rows.
     """
-    judged = _with_verdicts(_measured(docs, stratum, "doc_id"), certificates)
+    judged = _with_verdicts(docs, certificates, stratum, "doc_id")
     return judged.select("doc_id", *SIGNALS, "base_failed", "failed_rules", "kept")
 
 
-def drop_rejected(
-    docs: DataFrame, certificates: list[Certificate], stratum: str = "lang"
-) -> DataFrame:
-    """The rows that ``judge`` keeps, with all their columns. Nothing is shuffled."""
-    judged = _with_verdicts(_measured(docs, stratum, whole_row()), certificates)
-    return judged.where("kept").select("row.*")
+def drop_rejected(docs: DataFrame, certificates: DataFrame, stratum: str = "lang") -> DataFrame:
+    """The rows that ``judge`` keeps, with all their columns.
+
+    Nothing is shuffled unless the certificates are too many to broadcast.
+    """
+    return _with_verdicts(docs, certificates, stratum, whole_row()).where("kept").select("row.*")
 
 
 def _measured(docs: DataFrame, stratum: str, *carried: Column | str) -> DataFrame:
@@ -145,43 +143,54 @@ def _propose(labelled: DataFrame) -> dict[str, float]:
     return proposal
 
 
-def _holdout_tallies(holdout: DataFrame, proposal: dict[str, float]) -> dict[str, np.ndarray]:
-    """Per stratum, the bad and the good documents by how many settings keep them."""
-    keeping = F.lit(0)
-    for slack in SLACKS:
-        excesses = (_share(rule) - cutoff * slack for rule, cutoff in proposal.items())
-        keeping += (F.array_max(F.array(*excesses)) <= 0).cast("int")
-    limit = MAX_STRATA * 2 * (len(SLACKS) + 1)
-    counts = holdout.groupBy("stratum", "label", keeping).count().orderBy("stratum").take(limit + 1)
-    tallies = defaultdict(lambda: np.zeros((2, len(SLACKS) + 1), np.int64))
-    for stratum, good, settings, count in counts:
-        tallies[stratum][good, settings] = count
-    if len(tallies) > MAX_STRATA:
-        raise ValueError(f"the labelled documents have more than {MAX_STRATA} strata")
-    return dict(tallies)
+def _holdout_tallies(holdout: DataFrame, proposal: Mapping[str, float]) -> DataFrame:
+    """The ``_TALLY`` of each stratum."""
+    rejections = [
+        F.array_max(F.array(*(_share(rule) > cutoff * slack for rule, cutoff in proposal.items())))
+        for slack in SLACKS
+    ]
+    good = F.col("label") == 1
+    counted = [good, *(kind & rejected for kind in (good, ~good) for rejected in rejections)]
+    counts = (F.count_if(condition).alias(name) for name, condition in zip(_TALLY, counted))
+    return holdout.groupBy("stratum").agg(*counts)
+
+
+def _pooled(tallies: DataFrame, needed: int) -> tuple[DataFrame, int]:
+    """The tallies with each thin one replaced by the sum of all such, and the tests they need."""
+    thin = F.col("good") < needed
+    sums = (F.sum(F.when(thin, F.col(name))) for name in _TALLY)
+    n_own, n_thin, *pool = tallies.agg(F.count_if(~thin), F.count_if(thin), *sums).first()
+    counts = (F.when(thin, n).otherwise(F.col(name)).alias(name) for name, n in zip(_TALLY, pool))
+    return tallies.select("stratum", thin.alias("pooled"), *counts), n_own + (n_thin > 0)
 
 
 def _certify(
-    strata: tuple, tally: np.ndarray, proposal: dict[str, float], max_rate: float, chance: float
-) -> Certificate | None:
-    caught, lost = tally.cumsum(axis=1)[:, :-1].tolist()
-    good = int(tally[1].sum())
+    proposal: Mapping[str, float], max_rate: float, chance: float, good: int, *rejected: int
+) -> tuple | None:
+    """The best cutoffs that a tally supports, with their evidence; none if no setting passes."""
+    lost, caught = rejected[: len(SLACKS)], rejected[len(SLACKS) :]
     passed = risk_control.certified_settings(lost, good, max_rate, chance)
     if not passed:
         return None
     best = max(range(passed), key=lambda n: (caught[n] - _COST_OF_GOOD * lost[n], n))
     cutoffs = {rule: cutoff * SLACKS[best] for rule, cutoff in proposal.items()}
-    bound = risk_control.upper_bound(lost[best], good, chance)
-    return Certificate(strata, cutoffs, good, lost[best], bound)
+    return cutoffs, good, lost[best], risk_control.upper_bound(lost[best], good, chance)
+
 
+def _stratum_key(stratum: str) -> Column:
+    """A join key under which the null stratum equals itself and no other."""
+    return F.concat_ws("=", F.lit(""), F.col(stratum).cast("string")).alias("key")
 
-def _with_verdicts(measured: DataFrame, certificates: list[Certificate]) -> DataFrame:
-    rows = [(name, *map(c.cutoffs.get, RULES)) for c in certificates for name in c.strata]
-    schema = ", ".join(["certified string", *(f"{rule} double" for rule in RULES)])
-    cutoffs = F.broadcast(literal_table(measured.sparkSession, rows, schema))
+
+def _with_verdicts(
+    docs: DataFrame, certificates: DataFrame, stratum: str, carried: Column | str
+) -> DataFrame:
+    measured = _measured(docs, stratum, carried).select("*", _stratum_key("stratum"))
+    by_rule = (F.try_element_at("cutoffs", F.lit(rule)).alias(rule) for rule in RULES)
+    cutoffs = certificates.select(_stratum_key("stratum"), *by_rule)
     failed = F.array_compact(F.array(*(F.when(_share(rule) > F.col(rule), rule) for rule in RULES)))
     return (
-        measured.join(cutoffs, F.col("stratum").eqNullSafe(F.col("certified")), "left")
+        join_lookup(measured, cutoffs, ["key"], "left", docs.select(_stratum_key(stratum)))
         .withColumns({"base_failed": _base_failed(), "failed_rules": failed})
         .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
     )

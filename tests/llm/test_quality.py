@@ -6,11 +6,13 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gaugelake.llm import queries
 from gaugelake.llm.screening import quality, risk_control
-from gaugelake.llm.screening.quality import Certificate
+from gaugelake.operators import lookups
 from gaugelake.sources.literals import literal_table
+from tests.comparing import rows_of
 from tests.llm.brute_force import quality_counts
 from tests.llm.corpora import by_id, prose
 
@@ -54,24 +56,45 @@ def test_setting_above_the_limit_is_seldom_certified():
     assert np.mean(np.array(passed) > 2) <= 0.1 and min(passed) >= 1
 
 
-def test_each_stratum_gets_only_the_cutoffs_that_its_own_labels_support(spark):
+@pytest.mark.parametrize("room", [lookups.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
+def test_each_stratum_gets_only_the_cutoffs_that_its_own_labels_support(spark, monkeypatch, room):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", room)
     kinds = [("prose", 1, 40)] * 300 + [("prose", 0, 1)] * 600 + [("code", 1, 1)] * 30
     kinds += [("code", 1, 40)] * 270 + [("thin", 1, 40)] * 80 + [(None, 1, 40)] * 80
     rows = [(n, lang, with_symbols(n, every)) for n, (lang, _, every) in enumerate(kinds)]
     labels = literal_table(spark, enumerate(kind[1] for kind in kinds), "doc_id long, quality int")
     certificates = quality.calibrate(literal_table(spark, rows, DOCUMENTS), labels)
-    assert {c.strata for c in certificates} == {("prose",), ("code",), (None, "thin")}
-    assert all(certificate.bound <= 0.05 for certificate in certificates)
+    pooled = dict(rows_of(certificates, "stratum", "pooled"))
+    assert pooled == {"prose": False, "code": False, None: True, "thin": True}
+    assert all(certificate.bound <= 0.05 for certificate in certificates.collect())
 
-    strata = ["prose", "code", "thin", None, "unlabelled"]
+    strata = ["prose", "code", "thin", None, "unlabelled", ""]
     new = [(n, lang, with_symbols(-n, 1)) for n, lang in enumerate(strata)]
     verdicts = quality.judge(literal_table(spark, new, DOCUMENTS), certificates)
-    assert by_id(verdicts, "kept") == [False, True, False, False, True]
+    assert by_id(verdicts, "kept") == [False, True, False, False, True, True]
+
+
+def test_every_site_of_many_thousands_gets_its_cutoffs(spark):
+    number = F.col("id")
+    good = number % 5 > 0
+    docs = spark.range(36_000).select(
+        number.alias("doc_id"),
+        F.when(number % 3 == 0, -1).otherwise(number).alias("site"),
+        F.when(good, with_symbols(1, 40)).otherwise(with_symbols(2, 1)).alias("text"),
+        good.cast("int").alias("quality"),
+    )
+    certificates = quality.calibrate(docs, docs, stratum="site")
+    assert certificates.count() > 15_000
+    assert rows_of(certificates.where("NOT pooled"), "stratum") == [("-1",)]
+    certified = docs.join(certificates, F.col("site") == F.col("stratum"), "left_semi")
+    kept = quality.drop_rejected(certified, certificates, stratum="site")
+    assert rows_of(kept, "doc_id") == rows_of(certified.where("quality = 1"), "doc_id")
 
 
 def test_share_on_its_cutoff_passes(spark):
     words = [f"w{n:04}" for n in range(20)]
     texts = [" ".join(words).replace("w", "#", symbols) for symbols in (10, 11)]
     docs = literal_table(spark, [(n, "en", text) for n, text in enumerate(texts)], DOCUMENTS)
-    verdicts = quality.judge(docs, [Certificate(("en",), {"symbols": 0.1}, 100, 0, 0.03)])
+    certificate = "en", False, {"symbols": 0.1}, 100, 0, 0.03
+    verdicts = quality.judge(docs, literal_table(spark, [certificate], quality.CERTIFICATES))
     assert by_id(verdicts, "kept", "failed_rules") == [(True, []), (False, ["symbols"])]
