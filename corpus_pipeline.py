@@ -25,24 +25,37 @@ from gaugelake.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, calibrated on ``labels``. Null and empty texts go."""
+    """Drop what the quality rules reject, calibrated per ``lang`` on ``labels``.
+
+    Null and empty texts go. A null ``lang`` is a stratum of its own, and a share equal to its
+    cutoff passes. Rows with null ids and repeated rows are each judged like any other.
+    """
     return quality.drop_rejected(docs, quality.calibrate(docs, read_table(spark, sf_dir, "labels")))
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts keep one row, that of the largest id. A null text equals an empty one."""
+    """Of identical texts keep one row, that of the largest id.
+
+    A null text equals an empty one, and a null id stays only if its group has no other. Of rows
+    that tie in id and text, exactly one stays.
+    """
     return exact.drop_exact_copies(docs, keep_largest=True)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts with linked SimHashes keep the row of the smallest id. Blank texts all link."""
+    """Of texts with linked SimHashes keep the row of the smallest id.
+
+    Null and blank texts all link, and null ids come last. A tie in id goes to the text with the
+    smaller hash, and of repeated rows exactly one stays.
+    """
     return simhash.drop_near_copies(docs, shingle_words=3, max_distance=2)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out what repeats 100 earlier bytes, and bring ``n_chars`` up to date.
 
-    A document of which nothing is left goes. Null texts and repeated rows stay as they are.
+    A document of which nothing is left goes. Null and empty texts stay as they are. Null ids come
+    last, ties in id are ordered by the texts' hashes, and repeated rows do not cut each other.
     """
     cut = passages.drop_repeated_passages(docs, min_length=100)
     if "n_chars" not in docs.columns:
@@ -54,6 +67,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Place every row's tokens in sequences of 2048. A null or empty text is one end token.
 
     Returns one row per piece, with its ``ids``; ``packing.assemble_sequences`` joins those up.
+    Rows with null ids and repeated rows are each placed, and ties in length are ordered by a hash.
     """
     pieces = packing.cut_pieces(docs, Vocabulary.load(), END_OF_DOCUMENT_ID)
     return packing.pack(pieces).withColumn("ids_crc32", F.crc32("ids"))

@@ -82,6 +82,16 @@ def test_scores_are_the_smoothed_class_probabilities_however_few_words_are_broad
     assert scores == pytest.approx(expected)
 
 
+def test_long_or_unseen_word_in_a_third_of_all_texts_is_counted_once_in_each(spark):
+    texts = [("x" * 100, "unseen", f"word{n}")[n % 3] for n in range(90)]
+    training = [text for text in texts if text != "unseen"]
+    model = class_model.train(documents(spark, training), 4, clustered_words=8)
+    scored = class_model.score(documents(spark, texts).repartition(6), model)
+    _, expected = brute_force.unigram_scores(training, texts)
+    result = by_id(scored, "n_tokens", "n_known", "unigram_score")
+    assert result == [pytest.approx(row) for row in expected]
+
+
 def test_classes_predict_held_out_text_better_than_unigrams(spark, realistic):
     held_out = queries.class_model_scores(spark, realistic.folder).where("held_out")
     tokens, unigram, classes = np.sum(by_id(held_out, "n_tokens", "base_score", "score"), axis=0)
