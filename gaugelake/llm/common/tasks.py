@@ -51,6 +51,42 @@ def map_batches(
     return rows.mapInArrow(lambda batches: (_batch(made, fields) for made in work(batches)), schema)
 
 
+def map_groups(
+    rows: DataFrame,
+    key: str,
+    work: Callable[[int, Iterator[pa.RecordBatch]], Iterator[Columns]],
+    schema: str,
+) -> DataFrame:
+    """Like ``map_batches``, but ``work`` gets one value of ``key`` and the batches that have it."""
+    _prepare_workers(rows.sparkSession)
+    fields = arrow_schema(schema)
+
+    def apply(keys: tuple[pa.Scalar], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for made in work(keys[0].as_py(), parts):
+            yield _batch(made, fields)
+
+    # Adaptive execution would merge partitions by their bytes, which understate the work here.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, key).groupBy(key).applyInArrow(apply, schema)
+
+
+def map_cogroups(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    work: Callable[[pa.Table, pa.Table], Columns],
+    schema: str,
+) -> DataFrame:
+    """Give ``work`` the rows that each of two tables has for one value of ``key``."""
+    _prepare_workers(left.sparkSession)
+    fields = arrow_schema(schema)
+
+    def apply(ours: pa.Table, theirs: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_batch(work(ours, theirs), fields)])
+
+    return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(apply, schema)
+
+
 def text_function(
     text: Column, work: Callable[[Texts], Columns], schema: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:

@@ -6,12 +6,14 @@ smoothing. Each class keeps one share of its mass for the words that training ne
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.llm.common import arrays
@@ -19,20 +21,24 @@ from gaugelake.llm.common.documents import text_bytes
 from gaugelake.llm.common.tasks import Columns, count_cells, map_batches, store, text_function
 from gaugelake.llm.common.texts import Texts
 from gaugelake.llm.scoring import word_units
-from gaugelake.llm.scoring.exchange import class_bigrams, exchange_classes
+from gaugelake.llm.scoring.exchange import exchange_classes
+from gaugelake.llm.scoring.word_exchange import cluster_words
 from gaugelake.llm.scoring.word_units import END, CommonWords, Tokens
 from gaugelake.operators.lookups import join_salted
 
 _LONGEST_COMMON_WORD = 64
 _LOCAL_SUMS = (
     "n_tokens long, known long, counts_log double, classes_log double, "
-    "rare array<struct<word: binary, times: int>>"
+    "rare array<struct<word: binary, place: int, by_ending: int, before: int, after: int>>"
 )
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A trained model. ``vocabulary`` has the count of every word, and stays a Spark table.
+    """A trained model. ``vocabulary`` has every word's count and class, and stays a Spark table.
+
+    ``common_classes`` are those of the ``common`` words. Only a word that training never saw gets
+    its class from ``ending_classes``.
 
     ``class_weights[a, b]`` is log10 of P(b | a) over the smoothed count of class ``b``. Adding
     log10 of a word's own smoothed count gives its probability.
@@ -40,7 +46,8 @@ class ClassModel:
 
     vocabulary: DataFrame
     common: CommonWords
-    classes: np.ndarray
+    common_classes: np.ndarray
+    ending_classes: np.ndarray
     class_weights: np.ndarray
     smoothing: float
     n_tokens: int
@@ -57,9 +64,10 @@ def train(
 ) -> ClassModel:
     """Count all words and bigrams of ``docs``, and find word classes by exchange clustering.
 
-    The ``clustered_words`` commonest words move between classes singly, and the others together
-    with those that end alike. The counts of up to ``broadcast_words`` common ones, of at most 64
-    bytes each, are sent to every task; that number changes the cost of scoring but no score.
+    Every word moves between classes by its own contexts, in up to ``max_sweeps`` sweeps. They start
+    from a quick clustering of the ``clustered_words`` commonest words and the others' endings. Up
+    to ``broadcast_words`` common words, of at most 64 bytes each, are sent to every task; that
+    number changes the cost of scoring but no score.
 
     Repeated rows count as often as they occur. With no rows, the model knows no word.
     """
@@ -67,19 +75,26 @@ def train(
         raise ValueError("the model needs two classes or more, and positive smoothing")
     texts = docs.select(text_bytes().alias("text"))
     partial_counts = map_batches(texts, word_units.count_words, word_units.WORD_COUNTS)
-    vocabulary = store(partial_counts.groupBy("word", "ending").agg(F.sum("count").alias("count")))
-    common = _common_words(vocabulary, broadcast_words, clustered_words)
-    bigrams = _unit_bigrams(texts, common)
-    classes = exchange_classes(bigrams, n_classes, max_sweeps)
+    counts = store(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
+    common = _common_words(counts, broadcast_words, clustered_words)
+    own = np.arange(common.own_units)
+    units = replace(common, words=common.words.take(own), counts=common.counts[own])
+    bigrams = _unit_bigrams(texts, units)
+    start = exchange_classes(bigrams, n_classes, max_sweeps)
+    totals = int(bigrams.sum()), counts.count()
+    vocabulary, transitions = cluster_words(
+        texts, lambda words: start[units.look_up(words)[1]], n_classes, max_sweeps, *totals
+    )
 
-    transitions = class_bigrams(bigrams, classes, n_classes)
-    types = np.bincount(classes, _types_per_unit(vocabulary, common), n_classes)
+    by_ending = _types_by_ending(vocabulary, n_classes)
+    types, votes = by_ending.sum(axis=0), by_ending[:, 1:]
+    ending_classes = np.where(votes.any(axis=1), 1 + votes.argmax(axis=1), start[len(own) :])
     unseen_share = np.r_[types[0] == 0, np.ones(n_classes - 1)]
     masses = transitions.sum(axis=0) + smoothing * (types + unseen_share)
     transitions += smoothing
     weights = np.log10(transitions / transitions.sum(axis=1, keepdims=True) / masses)
-    totals = int(bigrams.sum()), int(types.sum())
-    return ClassModel(vocabulary, common, classes, weights, smoothing, *totals)
+    tables = common, _common_classes(vocabulary, common), ending_classes, weights
+    return ClassModel(vocabulary, *tables, smoothing, *totals)
 
 
 def score(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -87,29 +102,25 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
 
     Also returns ``doc_id``, ``n_tokens``, the ``n_known`` tokens that training saw, and the
     ``unigram_score`` of a model without classes. Tasks add up all but the rare words themselves.
-    Those are joined with the vocabulary. Only an unseen or very long word can be frequent in that
-    join, and such a word is salted.
+    Those are joined with the vocabulary for their counts and classes. Only an unseen or very long
+    word can be frequent in that join, and such a word is salted.
 
     A null or empty text is the end token alone, and long texts are scored whole. Null ids and
     repeated rows each get a result, other columns are ignored, and an empty table gives no rows.
     """
-    tables = model.common, model.classes, model.class_weights, model.smoothing
+    classes = np.r_[model.common_classes, model.ending_classes]
+    tables = model.common, classes, model.class_weights, model.smoothing
     shared = docs.sparkSession.sparkContext.broadcast(tables)
     sums = text_function(text_bytes(), lambda texts: _local_sums(texts, *shared.value), _LOCAL_SUMS)
     local = docs.select("doc_id", sums.alias("sums")).select("doc_id", "sums.*")
     local = store(local.withColumn("row", F.monotonically_increasing_id()))
-    times = F.col("times")
-    counted = join_salted(local.select("row", F.inline("rare")), model.vocabulary, ["word"])
-    rare = counted.groupBy("row").agg(
-        F.sum(times).alias("rare_known"),
-        F.sum(times * F.log10(F.col("count") + model.smoothing)).alias("rare_log"),
-    )
+    rare = _rare_sums(local.select("row", F.inline("rare")), model)
     n_tokens = F.col("n_tokens")
     n_known = F.col("known") + F.coalesce("rare_known", F.lit(0))
     unseen_log = (n_tokens - n_known) * math.log10(model.smoothing)
     counts_log = F.col("counts_log") + F.coalesce("rare_log", F.lit(0.0)) + unseen_log
     unigram_mass = model.n_tokens + model.smoothing * (model.n_types + 1)
-    probability = counts_log + F.col("classes_log")
+    probability = counts_log + F.col("classes_log") + F.coalesce("rare_classes_log", F.lit(0.0))
     return local.join(rare, "row", "left").select(
         "doc_id",
         n_tokens,
@@ -120,6 +131,33 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
     )
 
 
+def _rare_sums(uses: DataFrame, model: ClassModel) -> DataFrame:
+    """What each row's rare words add to its sums, with the steps between classes that they touch.
+
+    ``before`` and ``after`` are the classes of a use's neighbours, and null where those are rare.
+    """
+    weights = F.from_json(F.lit(json.dumps(model.class_weights.ravel().tolist())), "array<double>")
+
+    def step(first: Column, second: Column) -> Column:
+        return F.coalesce(F.get(weights, first * len(model.class_weights) + second), F.lit(0.0))
+
+    def from_rare(use: Column, index: Column) -> Column:
+        return step(F.when(use["follows"], F.get("adjoining", index - 1)["own"]), use["own"])
+
+    own, before, after = F.coalesce("class", "by_ending"), F.col("before"), F.col("after")
+    entry = F.struct("place", own.alias("own"), before.isNull().alias("follows"))
+    adjoining = F.collect_list(F.when(before.isNull() | after.isNull(), entry))
+    found = join_salted(uses, model.vocabulary.select("word", "count", "class"), ["word"], "left")
+    sums = found.groupBy("row").agg(
+        F.count("count").alias("rare_known"),
+        F.sum(F.log10(F.col("count") + model.smoothing)).alias("rare_log"),
+        F.sum(step(before, own) + step(own, after)).alias("beside_common"),
+        F.sort_array(adjoining).alias("adjoining"),
+    )
+    steps = F.aggregate(F.transform("adjoining", from_rare), "beside_common", lambda a, b: a + b)
+    return sums.select("row", "rare_known", "rare_log", steps.alias("rare_classes_log"))
+
+
 def _common_words(vocabulary: DataFrame, limit: int, clustered: int) -> CommonWords:
     """``END``, the ``clustered`` commonest words, and further ones up to ``limit``."""
     count, is_end = F.col("count"), F.col("word") == END
@@ -139,10 +177,8 @@ def _common_words(vocabulary: DataFrame, limit: int, clustered: int) -> CommonWo
     return CommonWords(words, top["count"].to_numpy(), min(clustered + 1, len(top)))
 
 
-def _unit_bigrams(texts: DataFrame, common: CommonWords) -> np.ndarray:
+def _unit_bigrams(texts: DataFrame, units: CommonWords) -> np.ndarray:
     """How often each unit follows each unit. A text's first token follows ``END``."""
-    own = np.arange(common.own_units)
-    units = replace(common, words=common.words.take(own), counts=common.counts[own])
 
     def cells(_: pa.RecordBatch, chunk: Texts) -> tuple[np.ndarray, int]:
         tokens = Tokens.of(chunk)
@@ -152,34 +188,47 @@ def _unit_bigrams(texts: DataFrame, common: CommonWords) -> np.ndarray:
     return count_cells(texts, cells, units.n_units**2).reshape(units.n_units, -1)
 
 
-def _types_per_unit(vocabulary: DataFrame, common: CommonWords) -> np.ndarray:
-    by_ending = np.zeros(word_units.ENDINGS)
-    for ending, types in vocabulary.groupBy("ending").count().collect():
-        by_ending[ending] = types
-    seen = common.counts[: common.own_units] > 0
-    np.subtract.at(by_ending, word_units.endings(common.words[: common.own_units]), seen)
-    return np.r_[seen, by_ending]
+def _types_by_ending(vocabulary: DataFrame, n_classes: int) -> np.ndarray:
+    """How many distinct words of each ending each class has."""
+    cells = vocabulary.groupBy("ending", "class").count().toArrow()
+    types = np.zeros((word_units.ENDINGS, n_classes))
+    types[cells["ending"].to_numpy(), cells["class"].to_numpy()] = cells["count"].to_numpy()
+    return types
+
+
+def _common_classes(vocabulary: DataFrame, common: CommonWords) -> np.ndarray:
+    words = common.words.cast(pa.binary())
+    wanted = vocabulary.sparkSession.createDataFrame(pa.table({"word": words}))
+    found = vocabulary.join(wanted, "word").select("word", "class").toArrow()
+    places = pc.index_in(words, found["word"].combine_chunks().cast(words.type))
+    return found["class"].combine_chunks().take(places).fill_null(0).to_numpy()
 
 
 def _local_sums(
     texts: Texts, common: CommonWords, classes: np.ndarray, weights: np.ndarray, smoothing: float
 ) -> Columns:
-    """The columns of ``_LOCAL_SUMS``: all that a task can know without the whole vocabulary."""
+    """The columns of ``_LOCAL_SUMS``: all that a task can know without the whole vocabulary.
+
+    ``classes`` are those of the common words, followed by those of the endings.
+    """
     tokens = Tokens.of(texts)
-    places, units = common.look_up(tokens.distinct)
+    places, units = replace(common, own_units=len(common.words)).look_up(tokens.distinct)
     counts = np.where(places >= 0, common.counts[places], 0)
     logs = np.where(places >= 0, np.log10(counts + smoothing), 0.0)
-    sequence = classes[units][tokens.numbers]
-
-    rare = np.flatnonzero((places < 0)[tokens.numbers])
-    owners = np.searchsorted(tokens.bounds, rare, "right") - 1
-    pairs, times = np.unique(owners << 32 | tokens.numbers[rare], return_counts=True)
-    rare_words = tokens.distinct.take(pairs & 0xFFFFFFFF)
-    entries = pa.StructArray.from_arrays([rare_words, times], ["word", "times"])
+    sequence, is_rare = classes[units][tokens.numbers], (places < 0)[tokens.numbers]
+    steps = np.where(is_rare | np.roll(is_rare, 1), 0.0, weights[np.roll(sequence, 1), sequence])
+
+    # Every text ends in a common token, so a rare one has a neighbour on both sides.
+    rare = np.flatnonzero(is_rare)
+    beside = (pa.array(sequence[at], mask=is_rare[at]) for at in (rare - 1, rare + 1))
+    entries = pa.StructArray.from_arrays(
+        [tokens.distinct.take(tokens.numbers[rare]), rare, sequence[rare], *beside],
+        ["word", "place", "by_ending", "before", "after"],
+    )
     return (
         np.diff(tokens.bounds),
         arrays.sums((counts > 0)[tokens.numbers], tokens.bounds, np.int64),
         arrays.sums(logs[tokens.numbers], tokens.bounds),
-        arrays.sums(weights[np.roll(sequence, 1), sequence], tokens.bounds),
-        arrays.lists(entries, np.searchsorted(pairs, np.arange(len(texts) + 1) << 32)),
+        arrays.sums(steps, tokens.bounds),
+        arrays.lists(entries, np.searchsorted(rare, tokens.bounds)),
     )

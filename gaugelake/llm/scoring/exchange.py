@@ -1,9 +1,15 @@
-"""Exchange clustering (Kneser and Ney, 1993) on a square table of bigram counts."""
+"""Exchange clustering (Kneser and Ney, 1993) on bigram counts, one unit or many at a time."""
 
 from __future__ import annotations
 
 import numpy as np
 
+from gaugelake.llm.common import arrays
+
+_WORDS_AT_ONCE = 1024
+# A smaller gain in log likelihood may be no more than an error of floating point arithmetic.
+_LEAST_GAIN = 1e-4
+
 
 def exchange_classes(bigrams: np.ndarray, n_classes: int, max_sweeps: int) -> np.ndarray:
     """A class for each unit, chosen to raise the likelihood of a class bigram model.
@@ -42,6 +48,76 @@ def class_bigrams(bigrams: np.ndarray, classes: np.ndarray, n_classes: int) -> n
     return table
 
 
+def log_likelihood(table: np.ndarray) -> float:
+    """The part of a text's log likelihood that depends on its classes, from their bigrams."""
+    return _x_log_x(table).sum() - 2 * _x_log_x(table.sum(axis=1)).sum()
+
+
+def best_classes(table: np.ndarray, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """For each word, the class where the likelihood would gain most if that word alone moved.
+
+    A row of ``contexts`` counts the classes of the other words that follow a word, then those that
+    precede it, and last how often it follows itself. No word leaves or enters class 0.
+    """
+    best = classes.copy()
+    fullest_first = np.argsort(-np.count_nonzero(contexts[:, :-1], axis=1), kind="stable")
+    movable = fullest_first[classes[fullest_first] > 0]
+    for first in range(0, len(movable), _WORDS_AT_ONCE):
+        words = movable[first : first + _WORDS_AT_ONCE]
+        counts, own = contexts[words].astype(np.int64), classes[words].astype(np.int64)
+        gains = _move_gains(table, counts, own)[:, 1:]
+        better = gains.max(axis=1) > _LEAST_GAIN
+        best[words[better]] = 1 + gains[better].argmax(axis=1)
+    return best
+
+
+def _move_gains(table: np.ndarray, contexts: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """The change in log likelihood if each word moved to each class. Fuller contexts come first."""
+    n_classes, each = len(table), np.arange(len(own))
+    following, preceding = contexts[:, :n_classes], contexts[:, n_classes:-1]
+    loops, filled = contexts[:, -1], contexts[:, :-1] > 0
+    follows, precedes = filled[:, :n_classes], filled[:, n_classes:]
+    lengths = np.count_nonzero(filled, axis=1)
+    words, bounds = np.repeat(each, lengths), arrays.bounds_of(lengths)
+    places = np.flatnonzero(filled)
+    cells, counts = places - words * 2 * n_classes, contexts.take(places + words)
+    lines, sizes, corners = np.vstack([table.T, table]), table.sum(axis=1), table.diagonal()
+
+    # Most words share their few small counts with many others, so each is priced only once.
+    totals = following.sum(axis=1) + loops
+    distinct, numbers = np.unique(totals, return_inverse=True)
+    gains = (-2 * _growth(sizes, distinct[:, None]))[numbers]
+    distinct, numbers = arrays.numbered(counts * len(lines) + cells)
+    added, line = np.divmod(distinct.to_numpy(), len(lines))
+    prices = _x_log_x(lines[line] + added[:, None]) - _x_log_x(lines)[line]
+    for slot in range(lengths[0]):
+        long = np.count_nonzero(lengths > slot)
+        gains[:long] += prices.take(numbers[bounds[:long] + slot], axis=0)
+
+    # Where the rows and columns of the old and the new class cross, changes meet in one cell.
+    word, new = np.nonzero(follows & precedes | (loops > 0)[:, None])
+    after, before, corner = following[word, new], preceding[word, new], corners[new]
+    apart = _growth(corner, after) + _growth(corner, before)
+    gains[word, new] += _growth(corner, after + before + loops[word]) - apart
+    own_after, own_before = following[each, own], preceding[each, own]
+    sides = (table, following, follows, own_before), (table.T, preceding, precedes, own_after)
+    for pairs, leaving, leaves, coming in sides:
+        word, new = np.nonzero(leaves & (coming > 0)[:, None])
+        cell, added = pairs[own[word], new], coming[word]
+        gains[word, new] += _growth(cell - leaving[word, new], added) - _growth(cell, added)
+
+    taken = np.where(cells % n_classes == own[words], 0, counts)
+    removal = arrays.sums(_growth(lines[cells, own[words]], -taken), bounds)
+    removal += _growth(corners[own], -own_after - own_before - loops)
+    gains += (removal - 2 * _growth(sizes[own], -totals))[:, None]
+    gains[each, own] = 0
+    return gains
+
+
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _x_log_x(counts + added) - _x_log_x(counts)
+
+
 def _add(
     table: np.ndarray, target: int, following: np.ndarray, preceding: np.ndarray, loops: int
 ) -> None:

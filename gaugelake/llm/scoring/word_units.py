@@ -1,7 +1,7 @@
-"""The tokens of the class model, and the bounded set of units that it clusters.
+"""The tokens of the class model, and the bounded set of units from which its clustering starts.
 
-Each of the commonest words is a unit. Every other word, unseen ones too, belongs to the unit of its
-last bytes, so every token has a class and every bigram of the corpus is counted.
+Each of the commonest words is a unit. Every other word belongs to the unit of its last bytes, and
+starts in that unit's class; ``word_exchange`` then moves each word by itself.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from gaugelake.llm.common.texts import Texts
 # No word is empty, so the empty string can stand for the end of a text.
 END = b""
 ENDINGS = 1024
-WORD_COUNTS = "word binary, ending int, count long"
+WORD_COUNTS = "word binary, count long"
 _ENDING_BYTES = 3
 _WAITING_BYTES = 16 << 20
 
@@ -92,4 +92,4 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 def _added(parts: list[pa.RecordBatch]) -> Columns:
     joined = pa.concat_batches(parts)
     words, numbers = arrays.numbered(joined["word"])
-    return words, endings(words), np.bincount(numbers, joined["count"].to_numpy()).astype(np.int64)
+    return words, np.bincount(numbers, joined["count"].to_numpy()).astype(np.int64)

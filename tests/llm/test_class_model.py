@@ -12,7 +12,9 @@ import pytest
 
 from gaugelake.llm import queries
 from gaugelake.llm.scoring import class_model
-from gaugelake.llm.scoring.exchange import class_bigrams, exchange_classes
+from gaugelake.llm.scoring.exchange import best_classes, class_bigrams, exchange_classes
+from gaugelake.llm.scoring.word_units import endings
+from gaugelake.session import session_settings
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents
 
@@ -29,6 +31,10 @@ def bigrams_of(sequence):
     return bigrams
 
 
+def classes_of(model):
+    return {bytes(row["word"]): row["class"] for row in model.vocabulary.collect()}
+
+
 def test_exchange_finds_the_roles_that_made_a_text():
     draw, roles = np.random.default_rng(1), [[1, 2, 3], [4, 5, 6, 7], [8, 9], [0]]
     sequence = [draw.choice(role) for _ in range(300) for role in roles]
@@ -46,6 +52,38 @@ def test_no_single_move_improves_the_finished_clustering():
             assert log_likelihood(bigrams, moved, 5) <= reached + 1e-6
 
 
+def test_best_classes_of_many_words_at_once_match_brute_force():
+    draw = np.random.default_rng(3)
+    bigrams = bigrams_of(draw.zipf(1.3, 600) % 40)
+    classes = np.r_[0, draw.integers(1, 5, len(bigrams) - 1)]
+    others, members = bigrams - np.diag(bigrams.diagonal()), np.eye(5, dtype=int)[classes]
+    contexts = np.c_[others @ members, others.T @ members, bigrams.diagonal()]
+    best = best_classes(class_bigrams(bigrams, classes, 5), contexts, classes)
+    assert best[0] == 0
+    for word in range(1, len(bigrams)):
+        alone = np.arange(len(bigrams)) == word
+        reached = {n: log_likelihood(bigrams, np.where(alone, n, classes), 5) for n in range(1, 5)}
+        assert reached[best[word]] == pytest.approx(max(reached.values()), abs=1e-4)
+
+
+def test_rare_words_that_end_alike_get_classes_from_their_own_contexts(spark):
+    nouns, verbs = ([f"{kind}{n}ing" for n in range(1500)] for kind in "nv")
+    texts = [f"the {noun} fell" for noun in nouns] + [f"was {verb} fast" for verb in verbs]
+    learned = classes_of(class_model.train(documents(spark, texts)))
+    of_nouns, of_verbs = ({learned[word.encode()] for word in role} for role in (nouns, verbs))
+    assert not of_nouns & of_verbs
+
+
+def test_scores_depend_neither_on_partitions_nor_on_how_many_words_are_broadcast(spark, odd):
+    docs = documents(spark, odd.column("text")[1:40])
+    whole = class_model.train(docs.coalesce(1), 8, clustered_words=20)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        split = class_model.train(docs.repartition(5), 8, clustered_words=20, broadcast_words=0)
+    assert classes_of(whole) == classes_of(split)
+    expected = by_id(class_model.score(docs, whole), "score")
+    assert by_id(class_model.score(docs, split), "score") == pytest.approx(expected)
+
+
 def test_counts_and_unigram_scores_match_brute_force(spark, odd):
     held_out = [zlib.crc32(str(doc_id).encode()) % 10 == 0 for doc_id in odd.column("doc_id")]
     texts = odd.column("text")
@@ -62,10 +100,12 @@ def test_counts_and_unigram_scores_match_brute_force(spark, odd):
 def test_scores_are_the_smoothed_class_probabilities_however_few_words_are_broadcast(spark, odd):
     training, unseen = odd.column("text")[1:40], odd.column("text")[40:50] + [None]
     model = class_model.train(documents(spark, training), 8, clustered_words=20, broadcast_words=30)
+    learned = classes_of(model)
 
     def tagged(text):
         tokens = [word.encode() for word in (*brute_force.words(brute_force.lower(text)), "")]
-        classes = model.classes[model.common.look_up(pa.array(tokens, pa.large_binary()))[1]]
+        by_ending = model.ending_classes[endings(pa.array(tokens, pa.large_binary()))]
+        classes = [learned.get(token, guess) for token, guess in zip(tokens, by_ending)]
         return list(zip([0, *classes], classes, tokens))
 
     steps = [step for text in training for step in tagged(text)]
