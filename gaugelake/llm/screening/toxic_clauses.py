@@ -36,10 +36,14 @@ class ClauseMatcher:
         self._terms = list(terms)
         self._lexicon = pa.array(list(LEXICON), pa.large_binary())
         self._lexicon_tags = np.array([*LEXICON.values(), Tag.OTHER], np.uint8)
-        self._ranks_by_length: dict[int | None, dict[str, int]] = {}
+        ranks_by_length: dict[int | None, dict[str, int]] = {}
         for rank, term in enumerate(terms):
             length = len(term) - 1 if term.endswith(STEM) else None
-            self._ranks_by_length.setdefault(length, {})[term[:-1]] = rank
+            ranks_by_length.setdefault(length, {})[term[:-1]] = rank
+        self._by_length = [
+            (length, pa.array([*ranks], pa.large_string()), np.array([*ranks.values(), len(terms)]))
+            for length, ranks in ranks_by_length.items()
+        ]
 
     def match(self, texts: Texts) -> Iterator[tuple[int, range, list[str]]]:
         """For each matched clause: its text's number, its words there, and its features."""
@@ -66,10 +70,10 @@ class ClauseMatcher:
         tags = self._lexicon_tags[pc.index_in(words, self._lexicon).fill_null(-1).to_numpy()]
         spelt, none = words.view(pa.large_string()), len(self._terms)
         ranks = np.full(len(words), none)
-        for length, known in self._ranks_by_length.items():
+        for length, known, known_ranks in self._by_length:
             heads = spelt if length is None else pc.utf8_slice_codeunits(spelt, 0, length)
-            found = pc.index_in(heads, pa.array(list(known), spelt.type)).fill_null(-1).to_numpy()
-            ranks = np.minimum(ranks, np.array([*known.values(), none])[found])
+            found = pc.index_in(heads, known).fill_null(-1).to_numpy()
+            ranks = np.minimum(ranks, known_ranks[found])
         return np.where((tags == Tag.OTHER) & (ranks < none), np.uint8(Tag.SUSPECT), tags), ranks
 
 

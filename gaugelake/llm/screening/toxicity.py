@@ -24,6 +24,7 @@ from gaugelake.llm.common.texts import Texts
 from gaugelake.llm.screening import noisy_or, toxic_clauses
 from gaugelake.llm.screening.toxic_clauses import STEM, STEM_LENGTHS, WHOLE_WORD, ClauseMatcher
 from gaugelake.llm.screening.toxicity_grammar import LEXICON, PRIOR_WEIGHTS
+from gaugelake.operators.lookups import MAX_BROADCAST_BYTES, measured_bytes
 
 _LONGEST_TERM = 64
 _TERM_PRICE = 0.5
@@ -41,24 +42,23 @@ class ToxicityModel:
     weights: Mapping[str, float] = field(default_factory=PRIOR_WEIGHTS.copy)
 
 
-def train(
-    docs: DataFrame, labels: DataFrame, max_terms: int = 5000, sample_size: int = 300_000
-) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, sample_size: int = 300_000) -> ToxicityModel:
     """Learn from the documents that ``labels.toxic`` marks 1 or 0; null labels are none.
 
-    Terms are chosen by counts over all labelled documents, and the model holds the ``max_terms``
-    most telling. Weights are fitted on a sample of whole documents, drawn by the hash of their ids,
-    whose clauses have at most ``sample_size`` features in all. Without labels, nothing is learned.
+    Terms are chosen by counts over all labelled documents, and the model holds every significant
+    one. If they measure more than can be sent to each task, ``ValueError`` is raised. Weights are
+    fitted on a sample of whole documents, drawn by the hash of their ids, whose clauses have at
+    most ``sample_size`` features in all. A term of weight 0 still starts a clause, as it did in the
+    fit. Without labels, nothing is learned.
     """
     labelled = labelled_documents(docs.select("doc_id", "text"), labels, "toxic")
     labelled = store(labelled.withColumn("text", valid_text()))
-    terms = _telling_terms(labelled, max_terms)
+    terms = _telling_terms(labelled)
     names = [*PRIOR_WEIGHTS, *terms]
     prior = np.array([PRIOR_WEIGHTS.get(name, 0.0) for name in names])
     examples = _examples(_sampled_uses(labelled, terms, sample_size), names)
     fitted = noisy_or.fit(examples, prior, np.arange(len(names)) >= len(PRIOR_WEIGHTS), _TERM_PRICE)
-    weights = {n: w for n, w in zip(names, fitted.tolist()) if w > 0 or n in PRIOR_WEIGHTS}
-    return ToxicityModel([term for term in terms if term in weights], weights)
+    return ToxicityModel(terms, dict(zip(names, fitted.tolist())))
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -82,7 +82,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select("doc_id", found).select("doc_id", "found.*")
 
 
-def _telling_terms(labelled: DataFrame, limit: int) -> list[str]:
+def _telling_terms(labelled: DataFrame) -> list[str]:
     """The words and stems that favour toxic documents beyond chance, most significant first."""
     sums = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
     counted = map_batches(labelled, _count_documents, "word string, toxic long, clean long")
@@ -100,7 +100,11 @@ def _telling_terms(labelled: DataFrame, limit: int) -> list[str]:
     )
     favours_toxic = toxic / all_toxic >= _LEAST_ODDS_RATIO * clean / all_clean
     telling = terms.where(favours_toxic & (log_ratio > np.log(n_words).item()))
-    return [row.term for row in telling.orderBy(log_ratio.desc(), F.desc("term")).take(limit)]
+    telling = store(telling.select("term", log_ratio.alias("log_ratio")))
+    if (size := measured_bytes(telling)) > MAX_BROADCAST_BYTES:
+        raise ValueError(f"the significant terms take {size} bytes, over {MAX_BROADCAST_BYTES}")
+    ranked = telling.toArrow().sort_by([("log_ratio", "descending"), ("term", "descending")])
+    return ranked["term"].to_pylist()
 
 
 def _terms_of(word: Column) -> Column:

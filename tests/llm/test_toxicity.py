@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import string
 
 import numpy as np
+import pytest
 
 from gaugelake.llm import queries
 from gaugelake.llm.screening import toxicity
@@ -19,6 +21,15 @@ def flagged(spark, texts, model):
     return [score >= 0.5 for score in scores]
 
 
+def wide_vocabulary(spark):
+    """A thousand made-up slurs, each alone in four toxic texts, with the texts and their labels."""
+    draw, common = random.Random(1), prose(1, 200).split()
+    slurs = ["".join(draw.choices(string.ascii_lowercase, k=9)) for _ in range(1000)]
+    texts = slurs * 4 + [" ".join(draw.sample(common, 30)) for _ in range(2000)]
+    marks = [(n, int(n < 4 * len(slurs))) for n in range(len(texts))]
+    return slurs, documents(spark, texts), literal_table(spark, marks, "doc_id long, toxic int")
+
+
 def test_composition_weighs_like_one_machine_after_the_other():
     def running_sum(total, symbol):
         return Arc((total + symbol) % 3, (total + symbol) % 3, ("two",) * (symbol == 2))
@@ -65,6 +76,19 @@ def test_stem_learned_from_a_small_sample_finds_unseen_forms(spark):
     assert flagged(spark, ["a Zorblyx. b zorblung", " ".join(common)], model) == [True, False]
 
 
+def test_every_word_of_a_wide_abusive_vocabulary_is_learned(spark):
+    slurs, docs, labels = wide_vocabulary(spark)
+    model = toxicity.train(docs, labels)
+    assert sum(flagged(spark, slurs, model)) == len(slurs)
+    assert len(model.terms) > 6000 and flagged(spark, [prose(1, 200)], model) == [False]
+
+
+def test_terms_too_large_to_send_are_refused_and_not_cut(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "MAX_BROADCAST_BYTES", 1000)
+    with pytest.raises(ValueError, match="significant terms"):
+        toxicity.train(*wide_vocabulary(spark)[1:])
+
+
 def test_held_out_documents_are_classified_well_and_their_labels_unused(spark, realistic, tmp_path):
     columns = "held_out", "predicted", "score"
     found = by_id(queries.toxicity_scores(spark, realistic.folder), *columns)
