@@ -30,18 +30,18 @@ def signals(text: Column) -> Column:
 
 
 def _measure(texts: Texts) -> Columns:
-    words, kinds = texts.words(), texts.byte_kinds(_kind)
+    words, kinds, characters = texts.words(), texts.byte_kinds(_kind), texts.character_starts()
     # Numbers that no two texts share, so that nothing repeats across the border between them.
     numbers = _numbered_per_text(words)
     n_lines, n_dup_lines = _line_counts(texts, words)
     return (
         np.diff(words.bounds),
-        texts.count(texts.visible() & texts.character_starts()),
+        texts.count(texts.visible() & characters),
         texts.count(kinds == _SYMBOL),
         n_dup_lines,
         arrays.sums(_in_repeated_window(numbers), words.bounds, np.int64),
         n_lines,
-        texts.count(kinds == _CAPITAL),
+        texts.count((kinds == _CAPITAL) & characters),
         texts.count(kinds == _EXCLAMATION),
         arrays.sums(~arrays.run_starts(numbers), words.bounds, np.int64),
     )
