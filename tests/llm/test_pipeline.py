@@ -10,7 +10,7 @@ from gaugelake.llm import queries
 from gaugelake.sources.literals import literal_table
 from tests.comparing import rows_of
 from tests.llm import brute_force
-from tests.llm.corpora import CLASHING_COLUMNS, DOCUMENTS, by_id, prose
+from tests.llm.corpora import CLASHING_COLUMNS, DOCUMENTS, by_id, prose, write_corpus
 
 STAGES = dict(corpus_pipeline.STAGES)
 FIRST, SECOND, LONG = prose(1, 30), prose(2, 30), prose(3, 40_000)
@@ -52,6 +52,15 @@ def test_stage_turns_an_empty_table_into_an_empty_one(spark, sample_tables, name
     assert STAGES[name](spark, literal_table(spark, [], DOCUMENTS), sample_tables).collect() == []
 
 
+def test_quality_stage_learns_from_shouting_in_any_script(spark, tmp_path):
+    calm = " ".join("ж" * n for n in range(1, 26))
+    rows = [{"doc_id": n, "text": calm if n % 5 else calm.upper()} for n in range(200)]
+    labels = [{"doc_id": n, "quality": int(n % 5 > 0)} for n in range(200)]
+    folder = write_corpus(tmp_path, rows, labels).folder
+    kept = STAGES["quality_rules"](spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert rows_of(kept, "doc_id") == [(n,) for n in range(200) if n % 5]
+
+
 def test_cut_text_gets_its_new_length(spark, sample_tables):
     rows = [(n, f"{FIRST}{end}", "en", "a", 999) for n, end in enumerate(["", " été"])]
     cut = STAGES["suffix_array_dedup"](spark, literal_table(spark, rows, DOCUMENTS), sample_tables)
