@@ -8,12 +8,16 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugelake.functions.clock import floor_div
 from gaugelake.operators.lookups import join_lookup
+from gaugelake.operators.ordering import with_running
 from gaugelake.sources.copies import new_copy
 from gaugelake.sources.scratch import materialize
 from gaugelake.sources.stored_table import StoredTable
 
 TARGET_FILE_BYTES = 256 << 20
+# A task sorts all that it writes, so it takes no further file once it has this many rows.
+ROWS_PER_TASK = 400_000
 
 
 def folder_inventory(stored: DataFrame, folders: Sequence[str]) -> DataFrame:
@@ -53,7 +57,7 @@ def compact(zone: StoredTable, new_path: str, file_bytes: int = TARGET_FILE_BYTE
             )
         )
         rows = stored.withColumns({"folder": zone.folder_name(), "place": _place_in(zone)})
-        files = _deal_into_files(rows, before.select("folder", "files_wanted"))
+        files = _deal_into_files(rows, before)
         compacted.create(files, arranged=True)
         compared = materialize(_file_counts(compacted.read(), zone).join(before, "folder", "full"))
         if changed := compared.where(~F.col("row_count").eqNullSafe(F.col("rows_before"))).first():
@@ -98,10 +102,22 @@ def _place_in(zone: StoredTable) -> Column:
     return F.xxhash64("_metadata.file_path", "_metadata.file_block_start", *within_file)
 
 
-def _deal_into_files(rows: DataFrame, files_wanted: DataFrame) -> DataFrame:
-    """Put each new file's rows into one partition, so that a large folder is shared out."""
-    extra_files = files_wanted.agg(F.sum(F.col("files_wanted") - 1)).first()[0] or 0
-    tasks = rows.sparkSession.sparkContext.defaultParallelism + 2 * extra_files
-    return join_lookup(rows, files_wanted, ["folder"]).repartition(
-        tasks, "folder", F.pmod("place", "files_wanted")
-    )
+def _deal_into_files(rows: DataFrame, folders: DataFrame) -> DataFrame:
+    """Put each new file's rows into one partition, so that a large folder is shared out.
+
+    Folders fill one partition after another, so a larger zone makes more tasks, not larger ones.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    total = folders.agg(F.sum("rows_before")).first()[0] or 1
+    share = min(ROWS_PER_TASK, -(-total // cores))
+    files = F.col("files_wanted")
+    room = F.when(files > 1, files * share).otherwise(F.least("rows_before", F.lit(share)))
+    sized = folders.select("folder", files, room.alias("room"))
+    tasks = -(-(sized.agg(F.sum("room")).first()[0] or 1) // share)
+    block = F.pmod(F.hash("folder"), F.lit(cores))
+    placed = with_running(sized, "end", F.sum, "room", order=["folder"], block=block)
+    first_task = floor_div(F.col("end") - F.col("room"), share).alias("first_task")
+    dealt = join_lookup(rows, materialize(placed.select("folder", files, first_task)), ["folder"])
+    task = (F.col("first_task") + F.pmod("place", files)).cast("int").alias("_task")
+    stored_columns = rows.drop("folder", "place").columns
+    return dealt.select(*stored_columns, task).repartitionById(tasks, "_task")

@@ -118,6 +118,18 @@ def test_compaction_joins_small_files_splits_large_folders_and_keeps_all_columns
     assert data_files(zone.path) == before
 
 
+def test_larger_zone_is_compacted_by_more_tasks_not_by_larger_ones(spark, lake, monkeypatch):
+    monkeypatch.setattr(compaction, "ROWS_PER_TASK", 25, raising=False)
+    readings = [reading(day * MINUTES_PER_DAY + n) for day in range(40) for n in range(10)]
+    lake.curated.create(curated(spark, readings))
+    compacted = lake.curated.at(f"{lake.root}/compacted")
+    report = compaction.compact(lake.curated, compacted.path)
+    writer = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1)
+    assert compacted.read().groupBy(writer).count().agg(F.max("count")).first()[0] < 25 + 10
+    assert rows_of(report, "files_after") == [(1,)] * 40
+    assert rows_of(compacted.read()) == rows_of(lake.curated.read())
+
+
 def test_compacted_zone_that_lost_a_row_is_not_declared_ready(spark, lake, monkeypatch):
     lake.curated.create(curated(spark, [reading(value=20.0), reading(value=21.0)]))
     monkeypatch.setattr(compaction, "_deal_into_files", lambda rows, _: rows.where("value = 20"))
