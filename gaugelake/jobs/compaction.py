@@ -44,9 +44,13 @@ def compact(zone: StoredTable, new_path: str, file_bytes: int = TARGET_FILE_BYTE
 
     The ``new_copy`` appears only once every folder is found to have as many rows as before. Returns
     per folder its ``row_count``, ``files_before`` and ``files_after``.
+
+    JSON is written with gzip. No reader can split such a file, so ``file_bytes`` counts its text.
     """
     times = tuple(name for name, kind in zone.columns.items() if kind == "timestamp")
     zone = replace(zone.with_stored_columns(), order_by=zone.order_by or times)
+    if zone.format == "json":
+        zone = replace(zone, write_options={"compression": "gzip", **zone.write_options})
     with new_copy(zone, new_path) as (stored, compacted):
         before = materialize(
             _file_counts(stored, zone).select(
@@ -59,7 +63,8 @@ def compact(zone: StoredTable, new_path: str, file_bytes: int = TARGET_FILE_BYTE
         rows = stored.withColumns({"folder": zone.folder_name(), "place": _place_in(zone)})
         files = _deal_into_files(rows, before)
         compacted.create(files, arranged=True)
-        compared = materialize(_file_counts(compacted.read(), zone).join(before, "folder", "full"))
+        after = _file_counts(compacted.read(), zone).drop("bytes")
+        compared = materialize(after.join(before, "folder", "full"))
         if changed := compared.where(~F.col("row_count").eqNullSafe(F.col("rows_before"))).first():
             raise RuntimeError(
                 f"folder {changed.folder} had {changed.rows_before} rows and has "
@@ -87,15 +92,24 @@ def _with_file_counts(rows: DataFrame, zone: StoredTable, report: DataFrame) ->
 
 
 def _file_counts(stored: DataFrame, zone: StoredTable) -> DataFrame:
-    files = stored.groupBy(*zone.partition_by, "_metadata.file_name", "_metadata.file_size").count()
+    files = stored.groupBy(*zone.partition_by, "_metadata.file_name", "_metadata.file_size").agg(
+        F.count("*").alias("count"), F.sum(_text_bytes(zone)).alias("text_bytes")
+    )
     totals = files.groupBy(*zone.partition_by).agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("files"),
-        F.sum("file_size").alias("bytes"),
+        F.sum(F.greatest("file_size", "text_bytes")).alias("bytes"),
     )
     return totals.withColumn("folder", zone.folder_name())
 
 
+def _text_bytes(zone: StoredTable) -> Column:
+    """The least that a row of a JSON zone takes uncompressed; zero in any other zone."""
+    texts = (name for name, kind in zone.columns.items() if kind == "string")
+    in_line = (name for name in texts if zone.format == "json" and name not in zone.partition_by)
+    return sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in in_line), F.lit(0))
+
+
 def _place_in(zone: StoredTable) -> Column:
     """A hash of where a row lies, which is stable when a task is retried and parts most copies."""
     within_file = ["_metadata.row_index"] if zone.format == "parquet" else zone.columns

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gaugelake.jobs.inserts import find_absent, insert_absent
 from gaugelake.operators import mending, quality, zones
 from gaugelake.operators.duplicates import STORED_IDENTITY
+from gaugelake.operators.lookups import join_lookup
 from gaugelake.operators.readings import (
     ARRIVAL_ORDER,
     RECORD_ID,
@@ -33,7 +34,8 @@ def merge_topic(records: DataFrame, zone: StoredTable, rules: AnyRules = STANDAR
 def repair_from_raw(lines: DataFrame, zone: StoredTable) -> DataFrame:
     """Restore the readings that the raw zone has and ``zone`` lost; return the restored rows."""
     line_order = ("ingestion_ts", "raw_json")
-    with cached(zones.curated_rows(zones.readable_raw_lines(lines), *line_order)) as candidates:
+    decoded = zones.curated_rows(zones.readable_raw_lines(lines), *line_order)
+    with cached(_possibly_lost(decoded, zone)) as candidates:
         absent = find_absent(zone, candidates, STORED_IDENTITY, line_order)
         lost = materialize(absent.drop(*line_order))
     zone.append(lost)
@@ -98,3 +100,17 @@ def replay_quarantine(lake: Lake, rules: AnyRules = STANDARD_RULES) -> DataFrame
     recovered = materialize(zones.curated_rows(mended, *RECORD_ID))
     insert_absent(zone, recovered, (*STORED_IDENTITY, *RECORD_ID))
     return recovered
+
+
+def _possibly_lost(rows: DataFrame, zone: StoredTable) -> DataFrame:
+    """The ``rows`` whose reading ``zone`` lacks, and any that share a hash with such a reading.
+
+    Only identities are cached and compared, as nearly all readings are usually found.
+    """
+    digest = F.xxhash64(*STORED_IDENTITY).alias("_digest")
+    with cached(rows.select(*dict.fromkeys((*STORED_IDENTITY, *zone.partition_by)))) as readings:
+        missing = materialize(find_absent(zone, readings, STORED_IDENTITY).select(digest))
+        if missing.isEmpty():
+            return rows.limit(0)
+        hashed, typical = rows.select("*", digest), readings.select(digest)
+        return join_lookup(hashed, missing, ["_digest"], "left_semi", typical).drop("_digest")

@@ -56,6 +56,22 @@ def test_repair_restores_a_lost_reading_once(spark, feed, lake):
     assert rows_of(lake.curated.read(), "value") == [(20.0,), (40.0,)]
 
 
+def test_repair_compares_the_text_of_lost_lines_only(spark, feed, lake, monkeypatch):
+    lake.curated.create(curated(spark, [reading(n, 20.0) for n in range(50)]))
+    feed.send(*(payload(n, 20) for n in range(50)), payload(0, 21, source=None, unit="first"))
+    records = feed.send(payload(0, 21, source=None, unit="again"), arrival=at(90))
+    find_absent, texts = curation.find_absent, []
+
+    def counting(zone, candidates, *keys):
+        texts.append(candidates.count() if "raw_json" in candidates.columns else 0)
+        return find_absent(zone, candidates, *keys)
+
+    monkeypatch.setattr(curation, "find_absent", counting)
+    restored = curation.repair_from_raw(zones.raw_rows(valid_readings(records)), lake.curated)
+    assert rows_of(restored, "value", "source", "unit") == [(21.0, None, "first")]
+    assert sum(texts) == 2
+
+
 def test_rebuild_replaces_its_folders_and_sets_unreadable_lines_aside(spark, lake):
     # The second line is cut short on purpose.
     texts = ['{"sensor":"dewpoint","value":1}', '{"sensor":"dewpoint","val']
@@ -130,6 +146,17 @@ def test_larger_zone_is_compacted_by_more_tasks_not_by_larger_ones(spark, lake,
     assert rows_of(compacted.read()) == rows_of(lake.curated.read())
 
 
+def test_compacted_raw_zone_is_far_smaller_and_its_files_are_sized_by_their_text(feed, lake):
+    records = feed.send(*(payload(n / 100) for n in range(1000)))
+    lake.raw.create(zones.raw_rows(valid_readings(records)))
+    once, twice = (lake.raw.at(f"{lake.root}/{name}") for name in ("once", "twice"))
+    assert rows_of(compaction.compact(lake.raw, once.path), "files_after") == [(1,)]
+    before, after = (sum(map(len, data_files(zone.path).values())) for zone in (lake.raw, once))
+    assert after < before / 5
+    assert compaction.compact(once, twice.path, file_bytes=before // 5).first().files_after > 2
+    assert rows_of(once.read()) == rows_of(twice.read()) == rows_of(lake.raw.read())
+
+
 def test_compacted_zone_that_lost_a_row_is_not_declared_ready(spark, lake, monkeypatch):
     lake.curated.create(curated(spark, [reading(value=20.0), reading(value=21.0)]))
     monkeypatch.setattr(compaction, "_deal_into_files", lambda rows, _: rows.where("value = 20"))
