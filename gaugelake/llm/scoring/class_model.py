@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from gaugelake.llm.common import arrays
 from gaugelake.llm.common.documents import text_bytes
-from gaugelake.llm.common.tasks import Columns, count_cells, map_batches, store, text_function
+from gaugelake.llm.common.tasks import Columns, count_cells, map_batches, store, text_chunks
 from gaugelake.llm.common.texts import Texts
 from gaugelake.llm.scoring import word_units
 from gaugelake.llm.scoring.exchange import exchange_classes
@@ -111,8 +112,16 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
     classes = np.r_[model.common_classes, model.ending_classes]
     tables = model.common, classes, model.class_weights, model.smoothing
     shared = docs.sparkSession.sparkContext.broadcast(tables)
-    sums = text_function(text_bytes(), lambda texts: _local_sums(texts, *shared.value), _LOCAL_SUMS)
-    local = docs.select("doc_id", sums.alias("sums")).select("doc_id", "sums.*")
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        # A reused worker still holds the memory that training freed.
+        pa.default_memory_pool().release_unused()
+        for rows, texts in text_chunks(batches):
+            yield rows["doc_id"], *_local_sums(texts, *shared.value)
+
+    # Unlike a column function, this keeps no copy of the texts in the executor while it works.
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {_LOCAL_SUMS}"
+    local = map_batches(docs.select("doc_id", text_bytes().alias("text")), add_up, schema)
     local = store(local.withColumn("row", F.monotonically_increasing_id()))
     rare = _rare_sums(local.select("row", F.inline("rare")), model)
     n_tokens = F.col("n_tokens")
@@ -199,7 +208,8 @@ def _types_by_ending(vocabulary: DataFrame, n_classes: int) -> np.ndarray:
 def _common_classes(vocabulary: DataFrame, common: CommonWords) -> np.ndarray:
     words = common.words.cast(pa.binary())
     wanted = vocabulary.sparkSession.createDataFrame(pa.table({"word": words}))
-    found = vocabulary.join(wanted, "word").select("word", "class").toArrow()
+    frequent = vocabulary.where(F.col("count") >= int(common.counts.min()))
+    found = frequent.join(wanted, "word").select("word", "class").toArrow()
     places = pc.index_in(words, found["word"].combine_chunks().cast(words.type))
     return found["class"].combine_chunks().take(places).fill_null(0).to_numpy()
 

@@ -208,11 +208,14 @@ class _Steps:
         rows = pa.concat_batches(senders)
         hashes = _values(rows["hashes"], np.uint64)
         contexts, classes = contexts[: len(hashes)], classes[: len(hashes)]
-        best = best_classes(table, contexts, classes)
         share = _MOVING_SHARE / 2**halvings
         heavy = max(_HEAVY_COUNT, _HEAVY_SHARE * table.sum() / 4**halvings)
         lightness = np.minimum(1, heavy / contexts[:, self.n_classes :].sum(axis=1))
         drawn = (hashes / 2.0**64 + turn * _TURN_STEP) % 1 < share * np.sqrt(lightness)
+        best = np.where(drawn, best_classes(table, contexts, classes * drawn), classes)
+        # The other words only tell whether more than 2**halvings are unsettled.
+        if np.count_nonzero(best != classes) <= 2**halvings:
+            best = np.where(drawn, best, best_classes(table, contexts, classes * ~drawn))
 
         rows = rows.filter(rows["shard"].is_valid())
         moved = np.where(drawn, best, classes)[_values(rows["places"])]

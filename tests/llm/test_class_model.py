@@ -132,6 +132,17 @@ def test_long_or_unseen_word_in_a_third_of_all_texts_is_counted_once_in_each(spa
     assert result == [pytest.approx(row) for row in expected]
 
 
+def test_scoring_queues_no_texts_and_keeps_ids_of_any_type(spark, monkeypatch, capsys):
+    docs = documents(spark, ["the cat sat", "the dog sat", None])
+    model = class_model.train(docs, 4, clustered_words=2)
+    expected, store = by_id(class_model.score(docs, model), "score"), class_model.store
+    monkeypatch.setattr(class_model, "store", lambda rows: rows.explain() or store(rows))
+    scored = class_model.score(docs.withColumn("doc_id", docs.doc_id.cast("string")), model)
+    assert by_id(scored, "doc_id", "score") == list(zip("012", map(pytest.approx, expected)))
+    plans = capsys.readouterr().out
+    assert "MapInArrow" in plans and "EvalPython" not in plans
+
+
 def test_classes_predict_held_out_text_better_than_unigrams(spark, realistic):
     held_out = queries.class_model_scores(spark, realistic.folder).where("held_out")
     tokens, unigram, classes = np.sum(by_id(held_out, "n_tokens", "base_score", "score"), axis=0)
