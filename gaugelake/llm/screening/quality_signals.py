@@ -71,8 +71,21 @@ def _line_counts(texts: Texts, words: Spans) -> tuple[np.ndarray, np.ndarray]:
 def _in_repeated_window(words: np.ndarray) -> np.ndarray:
     """A mask of the words under a window that occurs twice.
 
-    Windows of twice the length are numbered by their two halves, so no hash is trusted.
+    Only the texts in which two windows have the same hash need to be compared.
     """
+    hashes, length, owners = words.view(np.uint64), 1, words >> 32
+    while length < _WINDOW_WORDS:
+        hashes = arrays.scrambled(hashes[:-length]) + hashes[length:]
+        length *= 2
+    keys = np.sort(owners[: len(hashes)] << 32 | (arrays.scrambled(hashes) >> 32).view(np.int64))
+    suspects = np.isin(owners, keys[~arrays.run_starts(keys)] >> 32)
+    covered = np.zeros(len(words), bool)
+    covered[suspects] = _in_equal_windows(words[suspects])
+    return covered
+
+
+def _in_equal_windows(words: np.ndarray) -> np.ndarray:
+    """Windows of twice the length are numbered by their two halves, so no hash is trusted."""
     windows, length = arrays.numbered(words)[1], 1
     while length < _WINDOW_WORDS:
         windows = arrays.numbered(windows[:-length].astype(np.int64) << 32 | windows[length:])[1]
