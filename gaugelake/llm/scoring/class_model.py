@@ -6,32 +6,34 @@ smoothing. Each class keeps one share of its mass for the words that training ne
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugelake.llm.common import arrays
 from gaugelake.llm.common.documents import text_bytes
-from gaugelake.llm.common.tasks import Columns, count_cells, map_batches, store, text_chunks
+from gaugelake.llm.common.tasks import Columns, map_batches, map_cogroups, store
 from gaugelake.llm.common.texts import Texts
-from gaugelake.llm.scoring import word_units
+from gaugelake.llm.scoring import packed, word_units
 from gaugelake.llm.scoring.exchange import exchange_classes
-from gaugelake.llm.scoring.word_exchange import cluster_words
-from gaugelake.llm.scoring.word_units import END, CommonWords, Tokens
-from gaugelake.operators.lookups import join_salted
+from gaugelake.llm.scoring.word_exchange import cluster_words, label_bigrams
+from gaugelake.llm.scoring.word_graph import word_graph
+from gaugelake.llm.scoring.word_units import END, CommonWords, Shard
 
 _LONGEST_COMMON_WORD = 64
-_LOCAL_SUMS = (
-    "n_tokens long, known long, counts_log double, classes_log double, "
-    "rare array<struct<word: binary, place: int, by_ending: int, before: int, after: int>>"
-)
+_LOOKUP_BYTES = 4 << 20
+_RARE = -1
+_SUMS = "n_tokens long, n_known long, counts_log double, classes_log double"
+# A row is either a text, with its ``uses`` of rare words, or a shard's rare ``words`` of a block.
+_LOCAL_SUMS = f"{_SUMS}, uses binary, shard long, block long, words binary"
+_FOUND = "shard long, block long, counts binary, classes binary"
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,7 @@ class ClassModel:
     """A trained model. ``vocabulary`` has every word's count and class, and stays a Spark table.
 
     ``common_classes`` are those of the ``common`` words. Only a word that training never saw gets
-    its class from ``ending_classes``.
+    its class from ``ending_classes``. A word's ``block`` is its hash modulo ``n_blocks``.
 
     ``class_weights[a, b]`` is log10 of P(b | a) over the smoothed count of class ``b``. Adding
     log10 of a word's own smoothed count gives its probability.
@@ -53,6 +55,7 @@ class ClassModel:
     smoothing: float
     n_tokens: int
     n_types: int
+    n_blocks: int
 
 
 def train(
@@ -74,28 +77,23 @@ def train(
     """
     if n_classes < 2 or smoothing <= 0:
         raise ValueError("the model needs two classes or more, and positive smoothing")
-    texts = docs.select(text_bytes().alias("text"))
-    partial_counts = map_batches(texts, word_units.count_words, word_units.WORD_COUNTS)
-    counts = store(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
-    common = _common_words(counts, broadcast_words, clustered_words)
-    own = np.arange(common.own_units)
-    units = replace(common, words=common.words.take(own), counts=common.counts[own])
-    bigrams = _unit_bigrams(texts, units)
-    start = exchange_classes(bigrams, n_classes, max_sweeps)
-    totals = int(bigrams.sum()), counts.count()
-    vocabulary, transitions = cluster_words(
-        texts, lambda words: start[units.look_up(words)[1]], n_classes, max_sweeps, *totals
-    )
+    with word_graph(docs.select(text_bytes().alias("text"))) as graph:
+        units = _units(graph.word_counts(), clustered_words)
+        bigrams = label_bigrams(graph, lambda words: units.look_up(words)[1], units.n_units)
+        start = exchange_classes(bigrams, n_classes, max_sweeps)
+        vocabulary, transitions = cluster_words(
+            graph, lambda words: start[units.look_up(words)[1]], n_classes, max_sweeps
+        )
 
     by_ending = _types_by_ending(vocabulary, n_classes)
     types, votes = by_ending.sum(axis=0), by_ending[:, 1:]
-    ending_classes = np.where(votes.any(axis=1), 1 + votes.argmax(axis=1), start[len(own) :])
+    ending_classes = np.where(votes.any(axis=1), 1 + votes.argmax(axis=1), start[units.own_units :])
     unseen_share = np.r_[types[0] == 0, np.ones(n_classes - 1)]
     masses = transitions.sum(axis=0) + smoothing * (types + unseen_share)
     transitions += smoothing
     weights = np.log10(transitions / transitions.sum(axis=1, keepdims=True) / masses)
-    tables = common, _common_classes(vocabulary, common), ending_classes, weights
-    return ClassModel(vocabulary, *tables, smoothing, *totals)
+    tables = *_common_words(vocabulary, broadcast_words), ending_classes, weights
+    return ClassModel(vocabulary, *tables, smoothing, graph.n_tokens, graph.n_types, graph.n_blocks)
 
 
 def score(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -103,98 +101,93 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
 
     Also returns ``doc_id``, ``n_tokens``, the ``n_known`` tokens that training saw, and the
     ``unigram_score`` of a model without classes. Tasks add up all but the rare words themselves.
-    Those are joined with the vocabulary for their counts and classes. Only an unseen or very long
-    word can be frequent in that join, and such a word is salted.
+    Those are looked up in the vocabulary for their counts and classes. A shard of texts asks for
+    each word once, so a frequent word is no more work for its block than any other.
 
     A null or empty text is the end token alone, and long texts are scored whole. Null ids and
     repeated rows each get a result, other columns are ignored, and an empty table gives no rows.
     """
-    classes = np.r_[model.common_classes, model.ending_classes]
-    tables = model.common, classes, model.class_weights, model.smoothing
-    shared = docs.sparkSession.sparkContext.broadcast(tables)
+    tables = model.common, model.common_classes, model.class_weights, model.smoothing
+    shared, n_blocks = docs.sparkSession.sparkContext.broadcast(tables), model.n_blocks
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         # A reused worker still holds the memory that training freed.
         pa.default_memory_pool().release_unused()
-        for rows, texts in text_chunks(batches):
-            yield rows["doc_id"], *_local_sums(texts, *shared.value)
+        for shard in word_units.shards(batches):
+            yield from _local_sums(shard, n_blocks, *shared.value)
 
     # Unlike a column function, this keeps no copy of the texts in the executor while it works.
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {_LOCAL_SUMS}"
-    local = map_batches(docs.select("doc_id", text_bytes().alias("text")), add_up, schema)
-    local = store(local.withColumn("row", F.monotonically_increasing_id()))
-    rare = _rare_sums(local.select("row", F.inline("rare")), model)
+    doc_id = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}"
+    texts = docs.select("doc_id", text_bytes().alias("text"))
+    local = store(map_batches(texts, add_up, f"{doc_id}, {_LOCAL_SUMS}"))
+    found = _look_up(local.where("block is not null").select("shard", "block", "words"), model)
+    begun = local.where("block is null").drop("block", "words")
+    finish = partial(_add_rare_words, model.class_weights, model.smoothing)
     n_tokens = F.col("n_tokens")
-    n_known = F.col("known") + F.coalesce("rare_known", F.lit(0))
-    unseen_log = (n_tokens - n_known) * math.log10(model.smoothing)
-    counts_log = F.col("counts_log") + F.coalesce("rare_log", F.lit(0.0)) + unseen_log
     unigram_mass = model.n_tokens + model.smoothing * (model.n_types + 1)
-    probability = counts_log + F.col("classes_log") + F.coalesce("rare_classes_log", F.lit(0.0))
-    return local.join(rare, "row", "left").select(
+    probability = F.col("counts_log") + F.col("classes_log")
+    return map_cogroups(begun, found, "shard", finish, f"{doc_id}, {_SUMS}").select(
         "doc_id",
         n_tokens,
-        n_known.alias("n_known"),
-        (counts_log - n_tokens * math.log10(unigram_mass)).alias("unigram_score"),
+        "n_known",
+        (F.col("counts_log") - n_tokens * math.log10(unigram_mass)).alias("unigram_score"),
         probability.alias("score"),
         F.pow(10.0, -probability / n_tokens).alias("perplexity"),
     )
 
 
-def _rare_sums(uses: DataFrame, model: ClassModel) -> DataFrame:
-    """What each row's rare words add to its sums, with the steps between classes that they touch.
+def _look_up(asked: DataFrame, model: ClassModel) -> DataFrame:
+    """The counts and classes of the words that shards ask for.
 
-    ``before`` and ``after`` are the classes of a use's neighbours, and null where those are rare.
+    Where a block is asked for too many, it is repeated, and each copy answers some of the shards.
     """
-    weights = F.from_json(F.lit(json.dumps(model.class_weights.ravel().tolist())), "array<double>")
-
-    def step(first: Column, second: Column) -> Column:
-        return F.coalesce(F.get(weights, first * len(model.class_weights) + second), F.lit(0.0))
-
-    def from_rare(use: Column, index: Column) -> Column:
-        return step(F.when(use["follows"], F.get("adjoining", index - 1)["own"]), use["own"])
-
-    own, before, after = F.coalesce("class", "by_ending"), F.col("before"), F.col("after")
-    entry = F.struct("place", own.alias("own"), before.isNull().alias("follows"))
-    adjoining = F.collect_list(F.when(before.isNull() | after.isNull(), entry))
-    found = join_salted(uses, model.vocabulary.select("word", "count", "class"), ["word"], "left")
-    sums = found.groupBy("row").agg(
-        F.count("count").alias("rare_known"),
-        F.sum(F.log10(F.col("count") + model.smoothing)).alias("rare_log"),
-        F.sum(step(before, own) + step(own, after)).alias("beside_common"),
-        F.sort_array(adjoining).alias("adjoining"),
-    )
-    steps = F.aggregate(F.transform("adjoining", from_rare), "beside_common", lambda a, b: a + b)
-    return sums.select("row", "rare_known", "rare_log", steps.alias("rare_classes_log"))
-
-
-def _common_words(vocabulary: DataFrame, limit: int, clustered: int) -> CommonWords:
-    """``END``, the ``clustered`` commonest words, and further ones up to ``limit``."""
-    count, is_end = F.col("count"), F.col("word") == END
-    short = vocabulary.where(F.length("word") <= _LONGEST_COMMON_WORD).select("word", "count")
+    n_bytes = asked.agg(F.sum(F.octet_length("words"))).first()[0] or 1
+    copies, ending_classes = -(-n_bytes // (_LOOKUP_BYTES * model.n_blocks)), model.ending_classes
+    first = F.col("block") * copies
+    asked = asked.withColumn("copy", first + F.pmod(F.xxhash64("shard"), F.lit(copies)))
+    every_copy = F.explode(F.sequence(first, first + copies - 1)).alias("copy")
+
+    def answer(questions: pa.Table, known: pa.Table) -> Columns:
+        if not (rows := questions.to_pylist()):
+            return packed.records(_FOUND, [])
+        parts = [packed.unpack_words(row["words"]) for row in rows]
+        words = pa.concat_arrays(parts)
+        places = pc.index_in(words, known["word"].combine_chunks().cast(words.type))
+        counts = known["count"].take(places).fill_null(0).to_numpy()
+        classes = known["class"].take(places).fill_null(0).to_numpy()
+        classes = np.where(counts > 0, classes, ending_classes[word_units.endings(words)])
+        bounds = arrays.bounds_of([len(part) for part in parts])
+        for row, span in zip(rows, map(slice, bounds, bounds[1:])):
+            row |= {"counts": packed.pack(counts[span]), "classes": packed.pack(classes[span])}
+        return packed.records(_FOUND, rows)
+
+    vocabulary = model.vocabulary.select("word", "count", "class", every_copy)
+    return store(map_cogroups(asked, vocabulary, "copy", answer, _FOUND))
+
+
+def _units(counts: DataFrame, clustered: int) -> CommonWords:
+    """``END`` and the ``clustered`` commonest words."""
+    short = counts.where(F.length("word") <= _LONGEST_COMMON_WORD)
+    top = short.orderBy(F.col("word") != END, F.col("count").desc(), "word").take(clustered + 1)
+    words, times = zip(*top or [(END, 0)])
+    return CommonWords(pa.array(words, pa.large_binary()), np.array(times), len(words))
+
+
+def _common_words(vocabulary: DataFrame, limit: int) -> tuple[CommonWords, np.ndarray]:
+    """``END`` and up to ``limit`` of the commonest words, with their classes."""
+    count = F.col("count")
+    short = vocabulary.where(F.length("word") <= _LONGEST_COMMON_WORD)
     # Asking for the top words outright would send one task that many from every other task. The
     # numbers of words with each count are far fewer, and tell which counts reach the top.
     spectrum = short.groupBy("count").agg(F.count("*").alias("words"))
     spectrum = spectrum.orderBy(count.desc()).limit(limit + 1).toArrow()
     too_rare = spectrum["count"].to_numpy()[np.cumsum(spectrum["words"].to_numpy()) > limit]
-    order = ~is_end, count.desc(), "word"
-    frequent = short.where(count > int(too_rare.max(initial=0)))
-    top = frequent.union(short.orderBy(*order).limit(clustered + 1)).distinct()
-    top = top.orderBy(*order).toArrow()
+    top = short.where((count > int(too_rare.max(initial=0))) | (F.length("word") == len(END)))
+    top = top.select("word", "count", "class").toArrow()
     if not len(top):
-        top = pa.table({"word": [END], "count": [0]})
+        top = pa.table({"word": [END], "count": [0], "class": [0]})
     words = top["word"].combine_chunks().cast(pa.large_binary())
-    return CommonWords(words, top["count"].to_numpy(), min(clustered + 1, len(top)))
-
-
-def _unit_bigrams(texts: DataFrame, units: CommonWords) -> np.ndarray:
-    """How often each unit follows each unit. A text's first token follows ``END``."""
-
-    def cells(_: pa.RecordBatch, chunk: Texts) -> tuple[np.ndarray, int]:
-        tokens = Tokens.of(chunk)
-        sequence = units.look_up(tokens.distinct)[1][tokens.numbers]
-        return np.roll(sequence, 1) * units.n_units + sequence, 1
-
-    return count_cells(texts, cells, units.n_units**2).reshape(units.n_units, -1)
+    return CommonWords(words, top["count"].to_numpy(), len(top)), top["class"].to_numpy()
 
 
 def _types_by_ending(vocabulary: DataFrame, n_classes: int) -> np.ndarray:
@@ -205,40 +198,72 @@ def _types_by_ending(vocabulary: DataFrame, n_classes: int) -> np.ndarray:
     return types
 
 
-def _common_classes(vocabulary: DataFrame, common: CommonWords) -> np.ndarray:
-    words = common.words.cast(pa.binary())
-    wanted = vocabulary.sparkSession.createDataFrame(pa.table({"word": words}))
-    frequent = vocabulary.where(F.col("count") >= int(common.counts.min()))
-    found = frequent.join(wanted, "word").select("word", "class").toArrow()
-    places = pc.index_in(words, found["word"].combine_chunks().cast(words.type))
-    return found["class"].combine_chunks().take(places).fill_null(0).to_numpy()
-
-
 def _local_sums(
-    texts: Texts, common: CommonWords, classes: np.ndarray, weights: np.ndarray, smoothing: float
-) -> Columns:
-    """The columns of ``_LOCAL_SUMS``: all that a task can know without the whole vocabulary.
-
-    ``classes`` are those of the common words, followed by those of the endings.
+    shard: Shard,
+    n_blocks: int,
+    common: CommonWords,
+    common_classes: np.ndarray,
+    weights: np.ndarray,
+    smoothing: float,
+) -> Iterator[Columns]:
+    """Ids and the columns of ``_LOCAL_SUMS``: all that a task can know without the vocabulary.
+
+    A use is three numbers: the word's place among the shard's rare ones, and the classes before and
+    after it, which are ``_RARE`` where those words are rare too.
     """
-    tokens = Tokens.of(texts)
-    places, units = replace(common, own_units=len(common.words)).look_up(tokens.distinct)
-    counts = np.where(places >= 0, common.counts[places], 0)
-    logs = np.where(places >= 0, np.log10(counts + smoothing), 0.0)
-    sequence, is_rare = classes[units][tokens.numbers], (places < 0)[tokens.numbers]
-    steps = np.where(is_rare | np.roll(is_rare, 1), 0.0, weights[np.roll(sequence, 1), sequence])
-
-    # Every text ends in a common token, so a rare one has a neighbour on both sides.
-    rare = np.flatnonzero(is_rare)
-    beside = (pa.array(sequence[at], mask=is_rare[at]) for at in (rare - 1, rare + 1))
-    entries = pa.StructArray.from_arrays(
-        [tokens.distinct.take(tokens.numbers[rare]), rare, sequence[rare], *beside],
-        ["word", "place", "by_ending", "before", "after"],
+    places = pc.index_in(shard.words, common.words).fill_null(_RARE).to_numpy()
+    unknown = np.flatnonzero(places == _RARE)
+    order, blocks = word_units.by_block(shard.words.take(unknown), n_blocks)
+    asked, numbers = shard.words.take(unknown[order]), np.zeros(len(places), np.int32)
+    numbers[unknown[order]] = np.arange(len(unknown))
+    questions = [
+        {"shard": shard.name, "block": block, "words": packed.pack_words(asked[span])}
+        for block, span in packed.runs(blocks)
+    ]
+    if questions:
+        yield pa.nulls(len(questions)), *packed.records(_LOCAL_SUMS, questions)
+
+    # Each table gets a last entry, which is what the place or the class ``_RARE`` selects.
+    classes, weights = np.append(common_classes, _RARE)[places], np.pad(weights, (0, 1))
+    known = np.append(common.counts > 0, False)[places]
+    logs = np.append(np.log10(common.counts + smoothing), 0.0)[places]
+    for rows, tokens in shard.chunks:
+        words = tokens.numbers.astype(np.int64)
+        sequence = classes.take(words)
+        # Every text ends in a common token, so a rare one has a neighbour on both sides.
+        rare = np.flatnonzero(sequence == _RARE)
+        uses = np.c_[numbers[words[rare]], sequence[rare - 1], sequence[rare + 1]].astype(np.int32)
+        by_text = np.searchsorted(rare, tokens.bounds) * 3 * uses.itemsize
+        sums = packed.columns(
+            _LOCAL_SUMS,
+            n_tokens=np.diff(tokens.bounds),
+            n_known=arrays.sums(known.take(words), tokens.bounds, np.int64),
+            counts_log=arrays.sums(logs.take(words), tokens.bounds),
+            classes_log=arrays.sums(weights[np.roll(sequence, 1), sequence], tokens.bounds),
+            uses=Texts(uses.ravel().view(np.uint8), by_text).to_arrow(),
+            shard=np.full(len(rows), shard.name),
+        )
+        yield rows["doc_id"], *sums
+
+
+def _add_rare_words(
+    weights: np.ndarray, smoothing: float, begun: pa.Table, found: pa.Table
+) -> Columns:
+    """The ids and ``_SUMS`` of a shard's texts, with their rare words and the steps beside them."""
+    found = found.sort_by("block")
+    counts, classes = (
+        np.concatenate([np.zeros(0, np.int64), *map(packed.unpack, found[name].to_pylist())])
+        for name in ("counts", "classes")
     )
+    uses = Texts.of(begun["uses"].combine_chunks())
+    numbers, before, after = uses.data.view(np.int32).reshape(-1, 3).T
+    counts, own, bounds = counts[numbers], classes[numbers], uses.bounds // (3 * numbers.itemsize)
+    steps = weights[np.where(before == _RARE, np.roll(own, 1), before), own]
+    steps += np.where(after == _RARE, 0.0, weights[own, after])
     return (
-        np.diff(tokens.bounds),
-        arrays.sums((counts > 0)[tokens.numbers], tokens.bounds, np.int64),
-        arrays.sums(logs[tokens.numbers], tokens.bounds),
-        arrays.sums(steps, tokens.bounds),
-        arrays.lists(entries, np.searchsorted(rare, tokens.bounds)),
+        begun["doc_id"].combine_chunks(),
+        begun["n_tokens"].to_numpy(),
+        begun["n_known"].to_numpy() + arrays.sums(counts > 0, bounds, np.int64),
+        begun["counts_log"].to_numpy() + arrays.sums(np.log10(counts + smoothing), bounds),
+        begun["classes_log"].to_numpy() + arrays.sums(steps, bounds),
     )

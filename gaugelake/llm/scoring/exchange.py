@@ -95,14 +95,14 @@ def _move_gains(table: np.ndarray, contexts: np.ndarray, own: np.ndarray) -> np.
         gains[:long] += prices.take(numbers[bounds[:long] + slot], axis=0)
 
     # Where the rows and columns of the old and the new class cross, changes meet in one cell.
-    word, new = np.nonzero(follows & precedes | (loops > 0)[:, None])
+    word, new = _cells(follows & precedes | (loops > 0)[:, None])
     after, before, corner = following[word, new], preceding[word, new], corners[new]
     apart = _growth(corner, after) + _growth(corner, before)
     gains[word, new] += _growth(corner, after + before + loops[word]) - apart
     own_after, own_before = following[each, own], preceding[each, own]
     sides = (table, following, follows, own_before), (table.T, preceding, precedes, own_after)
     for pairs, leaving, leaves, coming in sides:
-        word, new = np.nonzero(leaves & (coming > 0)[:, None])
+        word, new = _cells(leaves & (coming > 0)[:, None])
         cell, added = pairs[own[word], new], coming[word]
         gains[word, new] += _growth(cell - leaving[word, new], added) - _growth(cell, added)
 
@@ -114,6 +114,11 @@ def _move_gains(table: np.ndarray, contexts: np.ndarray, own: np.ndarray) -> np.
     return gains
 
 
+def _cells(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of a sparse mask, faster than by ``np.nonzero``."""
+    return np.divmod(np.flatnonzero(mask), mask.shape[1])
+
+
 def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
     return _x_log_x(counts + added) - _x_log_x(counts)
 

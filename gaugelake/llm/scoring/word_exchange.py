@@ -1,9 +1,8 @@
 """Exchange clustering of a whole vocabulary, with its bigrams and classes as Spark tables.
 
-Bigrams are counted per shard of text, and words are dealt by hash into blocks. Every table has a
-row of packed arrays for each shard and block. In a sweep, shards add up the classes beside each of
-their words, and blocks add up those sums and move the words. However common a word is, it leaves a
-shard as at most two counts per class. Only the class-by-class table is collected.
+In a sweep, each block of a ``WordGraph`` moves its words and tells their classes to its readers.
+These add up the classes beside each word, for the next sweep. However common a word is, it leaves a
+block as at most two counts per class. Only the class-by-class table is collected.
 """
 
 from __future__ import annotations
@@ -15,29 +14,19 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
-
-from gaugelake.llm.common import arrays
-from gaugelake.llm.common.tasks import (
-    Columns,
-    map_batches,
-    map_cogroups,
-    map_groups,
-    store,
-    text_chunks,
-)
-from gaugelake.llm.common.texts import Texts
+
+from gaugelake.llm.common.tasks import Columns, map_cogroups, map_groups, store
+from gaugelake.llm.scoring import packed
 from gaugelake.llm.scoring.exchange import best_classes, log_likelihood
-from gaugelake.llm.scoring.word_units import Tokens, endings
+from gaugelake.llm.scoring.packed import pack, unpack
+from gaugelake.llm.scoring.word_graph import BEFORE, LOOP, SIDES, WordGraph, rows_of
+from gaugelake.llm.scoring.word_units import endings
 
 _Batches = Iterator[pa.RecordBatch]
+_Labeller = Callable[[pa.Array], np.ndarray]
 
-_SHARD_TOKENS = 1 << 21
-_BLOCK_WORDS = 1 << 15
-_BLOCK_TOKENS = 1 << 24
 # Neighbours that always moved at once would chase each other's classes, so words take turns.
 _MOVING_SHARE = 0.7
 # A word above both this count and this share of all tokens changes what a class is like, and gets
@@ -45,256 +34,213 @@ _MOVING_SHARE = 0.7
 _HEAVY_COUNT, _HEAVY_SHARE = 16, 1e-5
 # Steps of the golden ratio spread each word's turns evenly over the sweeps.
 _TURN_STEP = (5**0.5 - 1) / 2
-_KEY = "shard long, block long"
-_WORDS = f"{_KEY}, words binary, lengths binary, counts binary"
-_BIGRAMS = f"{_WORDS}, degrees binary, followers binary, times binary"
-_PLACES = f"{_KEY}, places binary, classes binary, hashes binary"
-_CONTEXTS = f"{_KEY}, places binary, classes binary, sizes binary, cells binary, times binary"
-_MOVES = f"{_KEY}, classes binary, unsettled long"
-_VOCABULARY = "word binary, ending int, count long, class int"
+_CONTEXTS_AT_ONCE = 1 << 16
+_CELLS_PER_PART = 1 << 16
+_LABELS = "block long, owner long, labels binary, unsettled long"
+_CONTEXTS = "block long, tally binary, classes binary, unsettled long, transitions array<long>"
+_PARTS = "part long, tally binary"
+_VOCABULARY = "word binary, ending int, count long, class int, block long"
+
+
+def label_bigrams(graph: WordGraph, label: _Labeller, n_labels: int) -> np.ndarray:
+    """How often each label follows each label, where ``label`` gives those of words."""
+    count_pairs = partial(_count_label_pairs, n_labels)
+    parts = map_cogroups(graph.links, _labels(graph, label), "block", count_pairs, _PARTS)
+    table = np.zeros(n_labels**2, _counter(graph.n_tokens))
+    for row in store(map_groups(parts, "part", _add_parts, _PARTS)).collect():
+        cells, times = packed.unpack_tally(row.tally)
+        table[row.part * _CELLS_PER_PART + cells] = times
+    return table.reshape(n_labels, n_labels)
 
 
 def cluster_words(
-    texts: DataFrame,
-    start: Callable[[pa.Array], np.ndarray],
-    n_classes: int,
-    max_sweeps: int,
-    n_tokens: int,
-    n_types: int,
+    graph: WordGraph, start: _Labeller, n_classes: int, max_sweeps: int
 ) -> tuple[DataFrame, np.ndarray]:
-    """Each ``word`` with its ``ending``, ``count`` and ``class``, and the class-by-class table.
+    """Each ``word``'s ``ending``, ``count``, ``class`` and ``block``, and the class-by-class table.
 
     Words begin in the classes that ``start`` gives. Each sweep finds every word's best class from
     its own neighbours, and moves the words whose turn it is. Sweeps end early once no word has a
     better class. Moves made at once can spoil each other, so a sweep that does not raise the
     likelihood is undone, and repeated with half as many turns.
 
-    The numbers of tokens and distinct words only size the blocks. No class depends on them, or on
-    how the texts are partitioned.
+    No class depends on the number of blocks, on which words are hubs, or on how the texts are
+    partitioned.
     """
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_blocks = max(partitions, -(-n_types // _BLOCK_WORDS), -(-n_tokens // _BLOCK_TOKENS))
-    bigrams = store(map_batches(texts, partial(_count_bigrams, n_blocks), _BIGRAMS))
-    words, steps = bigrams.drop("degrees", "followers", "times"), _Steps(n_classes)
-    numbered = store(map_groups(words, "block", partial(steps.number_words, start), _PLACES))
-    # Kept by shard, the bigrams stay in place while each sweep's classes come to them.
-    pairs = bigrams.drop("words", "lengths", "counts").repartition(partitions, "shard")
-    pairs = pairs.sortWithinPartitions("shard").persist(StorageLevel.DISK_ONLY)
-    try:
-        classes, table = _sweep(pairs, numbered, steps, max_sweeps)
-    finally:
-        pairs.unpersist()
-    vocabulary = map_groups(_stacked(words, classes), "block", steps.list_words, _VOCABULARY)
-    return store(vocabulary), table
-
-
-def _sweep(
-    pairs: DataFrame, numbered: DataFrame, steps: _Steps, max_sweeps: int
-) -> tuple[DataFrame, np.ndarray]:
-    """The classes of each shard's words after the last sweep, and their class-by-class table."""
-    places = numbered.where("shard is not null").select("shard", "block", "places")
-    classes = numbered.where("shard is not null").select("shard", "block", "classes")
-    hashes = numbered.where("shard is null").select("block", "hashes")
-    block_size = (hashes.agg(F.max(F.octet_length("hashes"))).first()[0] or 0) // 8
-    table, turns, sweeps, halvings = _transitions(pairs, classes, steps), count(), 0, 0
+    steps, readers = _Steps(n_classes, graph.block_size), graph.lexicon.drop("words", "counts")
+    contexts, table, _ = _count_contexts(graph, _labels(graph, start), steps)
+    turns, sweeps, halvings = count(), 0, 0
     while sweeps < max_sweeps:
-        known = _stacked(places, classes)
-        contexts = map_cogroups(pairs, known, "shard", steps.count_contexts, _CONTEXTS)
-        move = partial(steps.move_words, block_size, table, next(turns), halvings)
-        moves = store(map_groups(_stacked(contexts, hashes), "block", move, _MOVES))
-        tried = moves.drop("unsettled")
-        reached = _transitions(pairs, tried, steps)
+        move = partial(steps.move_words, table, next(turns), halvings)
+        moves = map_cogroups(readers, contexts, "block", move, _LABELS)
+        tried, reached, unsettled = _count_contexts(graph, moves, steps)
         if log_likelihood(reached) > log_likelihood(table):
-            classes, table, sweeps, halvings = tried, reached, sweeps + 1, max(halvings - 1, 0)
-        elif 2**halvings < (unsettled := moves.agg(F.sum("unsettled")).first()[0] or 0):
+            contexts, table, sweeps, halvings = tried, reached, sweeps + 1, max(halvings - 1, 0)
+        elif 2**halvings < unsettled:
             halvings += 1
         elif unsettled:
             sweeps += 1
         else:
             break
-    return classes, table
+    words = graph.lexicon.where("reader is null").select("block", "words", "counts")
+    classes = contexts.where("classes is not null").select("block", "classes")
+    return store(map_cogroups(words, classes, "block", _list_words, _VOCABULARY)), table
+
 
+def _labels(graph: WordGraph, label: _Labeller) -> DataFrame:
+    block_size = graph.block_size
 
-def _transitions(pairs: DataFrame, classes: DataFrame, steps: _Steps) -> np.ndarray:
-    parts = map_cogroups(pairs, classes, "shard", steps.count_transitions, "cell long, times long")
-    cells = store(parts.groupBy("cell").agg(F.sum("times").alias("times"))).toArrow()
-    table = np.zeros(steps.n_classes**2)
-    table[cells["cell"].to_numpy()] = cells["times"].to_numpy()
-    return table.reshape(steps.n_classes, -1)
+    def tell(block: int, batches: _Batches) -> Iterator[Columns]:
+        rows = list(rows_of(batches))
+        words = packed.unpack_words(_only(rows, "words"))
+        yield _told(block, block_size, rows, label(words), 0)
+
+    return map_groups(graph.lexicon.drop("counts", "hashes"), "block", tell, _LABELS)
+
+
+def _count_contexts(
+    graph: WordGraph, classes: DataFrame, steps: _Steps
+) -> tuple[DataFrame, np.ndarray, int]:
+    """The contexts under ``classes``, their class-by-class table, and the unsettled words."""
+    contexts = store(map_cogroups(graph.links, classes, "block", steps.count_contexts, _CONTEXTS))
+    cells = contexts.select(F.posexplode(F.array_append("transitions", F.col("unsettled"))))
+    sums = np.zeros(steps.n_classes**2 + 1)
+    for cell, total in cells.groupBy("pos").sum("col").coalesce(1).collect():
+        sums[cell] = total
+    table = sums[:-1].reshape(steps.n_classes, -1)
+    return contexts.drop("unsettled", "transitions"), table, int(sums[-1])
 
 
 @dataclass(frozen=True)
 class _Steps:
-    """What a task does with the rows of one shard or one block."""
+    """What a task does with the rows of one block."""
 
     n_classes: int
+    block_size: int
 
     @property
     def width(self) -> int:
         """How many counts a word's context has, as ``best_classes`` takes them."""
         return 2 * self.n_classes + 1
 
-    @property
-    def small(self) -> np.dtype:
-        """The type of classes, and of places within a context."""
-        return np.min_scalar_type(self.width)
-
-    def number_words(
-        self, start: Callable[[pa.Array], np.ndarray], block: int, batches: _Batches
-    ) -> Iterator[Columns]:
-        """Each word's place in the block and first class. A row of no shard has their hashes."""
-        rows = pa.concat_batches(list(batches))
-        words, places = arrays.numbered(_words(rows))
-        bounds, classes = _bounds(rows["lengths"]), start(words).astype(self.small)
-        packed = _packed(places, bounds), _packed(classes[places], bounds)
-        yield rows["shard"], rows["block"], *packed, pa.nulls(len(rows))
-        yield [None], [block], [None], [None], [_hashes(words).tobytes()]
-
-    def count_transitions(self, pairs: pa.Table, known: pa.Table) -> Columns:
-        """A shard's part of the class-by-class table."""
-        bigrams, rows = _in_block_order(pairs), _in_block_order(known)
-        classes = _values(rows["classes"], self.small)
-        cells = np.repeat(classes.astype(np.int64) * self.n_classes, _values(bigrams["degrees"]))
-        cells += classes.take(_values(bigrams["followers"]))
-        counts = np.bincount(cells, _values(bigrams["times"])).astype(np.int64)
-        return np.flatnonzero(counts), counts[counts > 0]
-
-    def count_contexts(self, pairs: pa.Table, known: pa.Table) -> Columns:
-        """A shard's part of the context of each of its words."""
-        bigrams, rows = _in_block_order(pairs), _in_block_order(known)
-        classes, degrees = _values(rows["classes"], self.small), _values(bigrams["degrees"])
-        second, times = _values(bigrams["followers"]), _values(bigrams["times"])
-        first = np.repeat(np.arange(len(degrees), dtype=np.int32), degrees)
-        loops = first == second
-        after = np.where(loops, self.width - 1, classes.take(second))
-        before = self.n_classes + np.repeat(classes, degrees)[~loops]
-        # A word, a cell and a count share one number, as plain numbers sort far faster than rows.
-        cell_bits, time_bits = self.width.bit_length(), int(times.max()).bit_length()
-        keys = np.concatenate([first, second[~loops]], dtype=np.int64)
-        keys <<= cell_bits
-        keys |= np.concatenate([after, before])
-        keys <<= time_bits
-        keys |= np.concatenate([times, times[~loops]])
-        keys.sort()
-        times = keys.astype(np.int32) & (1 << time_bits) - 1
-        keys >>= time_bits
-        starts = np.flatnonzero(arrays.run_starts(keys))
-        keys, times = keys[starts], np.add.reduceat(times, starts, dtype=np.int32)
-        cells = keys.astype(self.small) & (1 << cell_bits) - 1
-        sizes = np.bincount(keys >> cell_bits)
-
-        rows = rows.filter(rows["places"].is_valid())
-        by_word = _bounds(rows["places"])
-        by_cell = arrays.bounds_of(sizes)[by_word]
-        of_words = _packed(classes, by_word), _packed(sizes.astype(self.small), by_word)
-        of_cells = _packed(cells, by_cell), _packed(times, by_cell)
-        return rows["shard"], rows["block"], rows["places"], *of_words, *of_cells
+    def count_contexts(self, links: pa.Table, told: pa.Table) -> Columns:
+        """What a block's links add to contexts, then its classes and its part of the table."""
+        classes, rows = _read_labels(told), []
+        by_class = np.zeros(self.n_classes * self.width, np.int64)
+        for row in links.to_pylist():
+            ids, degrees, times = unpack(row["ids"]), unpack(row["degrees"]), unpack(row["times"])
+            own = classes.take(unpack(row["selves"])).astype(np.int64)
+            firsts = np.arange(len(ids))[:, None] * self.width + np.arange(SIDES) * self.n_classes
+            # Loops have one cell, whatever the class.
+            firsts[:, LOOP] -= own
+            cells = np.repeat(firsts, degrees) + classes.take(unpack(row["neighbours"]))
+            contexts = np.zeros(len(ids) * self.width, np.int64)
+            np.add.at(contexts, cells, times)
+
+            filled = np.flatnonzero(contexts > 0)
+            words, times = filled // self.width, contexts.take(filled)
+            cells = filled - words * self.width
+            np.add.at(by_class, own.take(words) * self.width + cells, times)
+            keys = (ids % self.block_size * self.width).take(words) + cells
+            for owner, span in packed.runs(ids // self.block_size):
+                at = slice(*np.searchsorted(words, [span.start, span.stop]))
+                rows.append({"block": owner, "tally": packed.pack_tally(keys[at], times[at])})
+        by_class = by_class.reshape(self.n_classes, -1)
+        table = by_class[:, : self.n_classes] + np.diag(by_class[:, -1])
+        (whole,) = (row for row in told.to_pylist() if row["owner"] == row["block"])
+        whole |= {"classes": whole["labels"], "transitions": table.ravel()}
+        return packed.records(_CONTEXTS, [*rows, whole])
 
     def move_words(
-        self, size: int, table: np.ndarray, turn: int, halvings: int, block: int, batches: _Batches
-    ) -> Iterator[Columns]:
+        self, table: np.ndarray, turn: int, halvings: int, lexicon: pa.Table, counted: pa.Table
+    ) -> Columns:
         """A block's classes after the words whose turn it is have moved to their best ones."""
-        counter = np.int32 if table.sum() < 2**31 else np.int64
-        contexts, classes = np.zeros((size, self.width), counter), np.zeros(size, self.small)
-        senders = []
-        for rows in batches:
-            places = _values(rows["places"]).astype(np.int64)
-            classes[places] = _values(rows["classes"], self.small)
-            cells = np.repeat(places * self.width, _values(rows["sizes"], self.small))
-            cells += _values(rows["cells"], self.small)
-            np.add.at(contexts.ravel(), cells, _values(rows["times"]).astype(counter))
-            # A copy, as a view would keep the whole batch in memory.
-            senders.append(rows.select(["shard", "places", "hashes"]).take(np.arange(len(rows))))
-        rows = pa.concat_batches(senders)
-        hashes = _values(rows["hashes"], np.uint64)
-        contexts, classes = contexts[: len(hashes)], classes[: len(hashes)]
+        readers, rows = lexicon.to_pylist(), counted.to_pylist()
+        hashes = np.frombuffer(_only(readers, "hashes"), np.uint64)
+        classes, unsettled = unpack(_only(rows, "classes"))[: len(hashes)], 0
         share = _MOVING_SHARE / 2**halvings
         heavy = max(_HEAVY_COUNT, _HEAVY_SHARE * table.sum() / 4**halvings)
-        lightness = np.minimum(1, heavy / contexts[:, self.n_classes :].sum(axis=1))
-        drawn = (hashes / 2.0**64 + turn * _TURN_STEP) % 1 < share * np.sqrt(lightness)
-        best = np.where(drawn, best_classes(table, contexts, classes * drawn), classes)
-        # The other words only tell whether more than 2**halvings are unsettled.
-        if np.count_nonzero(best != classes) <= 2**halvings:
-            best = np.where(drawn, best, best_classes(table, contexts, classes * ~drawn))
-
-        rows = rows.filter(rows["shard"].is_valid())
-        moved = np.where(drawn, best, classes)[_values(rows["places"])]
-        unsettled = [np.count_nonzero(best != classes)] + [0] * (len(rows) - 1)
-        yield rows["shard"], [block] * len(rows), _packed(moved, _bounds(rows["places"])), unsettled
-
-    def list_words(self, _: int, batches: _Batches) -> Iterator[Columns]:
-        """A block's rows of ``_VOCABULARY``."""
-        rows = pa.concat_batches(list(batches)).sort_by("shard")
-        words, places = arrays.numbered(_words(rows))
-        classes = np.zeros(len(words), np.int32)
-        classes[places] = _values(rows["classes"], self.small)
-        counts = np.bincount(places, _values(rows["counts"])).astype(np.int64)
-        yield words, endings(words), counts, classes
-
-
-def _count_bigrams(n_blocks: int, batches: _Batches) -> Iterator[Columns]:
-    """Each shard's words in the order of their blocks, and which follow each one how often."""
-    for shard, parts in enumerate(_shards(batches), TaskContext.get().partitionId() << 32):
-        words, numbers = arrays.numbered(pa.concat_arrays([part.distinct for part in parts]))
-        blocks = (_hashes(words) % np.uint64(n_blocks)).astype(np.int64)
-        order = np.argsort(blocks, kind="stable")
-        numbers = np.argsort(order)[numbers]
-        offsets = arrays.bounds_of([len(part.distinct) for part in parts])
-        sequence = np.concatenate([numbers[at + part.numbers] for at, part in zip(offsets, parts)])
-        pairs, times = np.unique(np.roll(sequence, 1) << 32 | sequence, return_counts=True)
-        degrees, spelt = np.bincount(pairs >> 32), Texts.of(words.take(order))
-        blocks, sizes = np.unique(blocks, return_counts=True)
-        by_word = arrays.bounds_of(sizes)
-        by_pair = arrays.bounds_of(degrees)[by_word]
-        yield (
-            np.full(len(blocks), shard),
-            blocks,
-            _packed(spelt.data, spelt.bounds[by_word]),
-            _packed(np.diff(spelt.bounds).astype(np.int32), by_word),
-            _packed(np.bincount(sequence).astype(np.int32), by_word),
-            _packed(degrees.astype(np.int32), by_word),
-            _packed((pairs & 0xFFFFFFFF).astype(np.int32), by_pair),
-            _packed(times.astype(np.int32), by_pair),
-        )
-
-
-def _shards(batches: _Batches) -> Iterator[list[Tokens]]:
-    waiting: list[Tokens] = []
-    for _, texts in text_chunks(batches):
-        waiting.append(Tokens.of(texts))
-        if sum(len(part.numbers) for part in waiting) >= _SHARD_TOKENS:
-            yield waiting
-            waiting = []
-    if waiting:
-        yield waiting
-
-
-def _stacked(above: DataFrame, below: DataFrame) -> DataFrame:
-    """The rows of both tables. A column that one lacks is null there, and so holds no values."""
-    return above.unionByName(below, allowMissingColumns=True)
-
-
-def _in_block_order(rows: pa.Table) -> pa.RecordBatch:
-    return pa.concat_batches(rows.sort_by("block").to_batches())
-
-
-def _hashes(words: pa.Array) -> np.ndarray:
-    return np.fromiter(map(xxh3_64_intdigest, arrays.python_values(words)), np.uint64, len(words))
-
-
-def _words(rows: pa.RecordBatch) -> pa.Array:
-    return _packed(_values(rows["words"], np.uint8), arrays.bounds_of(_values(rows["lengths"])))
-
-
-def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """Each list as its bytes, which Spark moves far faster than arrays of numbers."""
-    return Texts(values.view(np.uint8), bounds * values.itemsize).to_arrow()
-
-
-def _values(column: pa.Array, dtype: type | np.dtype = np.int32) -> np.ndarray:
-    return Texts.of(column).data.view(dtype)
-
-
-def _bounds(column: pa.Array) -> np.ndarray:
-    """The bounds of packed lists of 32-bit numbers."""
-    return Texts.of(column).bounds // 4
+        for part, contexts in self._contexts(rows, len(hashes), _counter(table.sum())):
+            own = classes[part]
+            lightness = np.minimum(1, heavy / contexts[:, self.n_classes :].sum(axis=1))
+            drawn = (hashes[part] / 2.0**64 + turn * _TURN_STEP) % 1 < share * np.sqrt(lightness)
+            best = np.where(drawn, best_classes(table, contexts, own * drawn), own)
+            # The other words only tell whether more than 2**halvings are unsettled.
+            if unsettled + np.count_nonzero(best != own) <= 2**halvings:
+                best = np.where(drawn, best, best_classes(table, contexts, own * ~drawn))
+            unsettled += np.count_nonzero(best != own)
+            classes[part] = np.where(drawn, best, own)
+        return _told(rows[0]["block"], self.block_size, readers, classes, unsettled)
+
+    def _contexts(
+        self, rows: list[dict], n_words: int, counter: type
+    ) -> Iterator[tuple[slice, np.ndarray]]:
+        """The places of a block's words, a bounded number at a time, with their whole contexts."""
+        tallies = [packed.unpack_tally(row["tally"]) for row in rows if row["tally"]]
+        for first in range(0, n_words, _CONTEXTS_AT_ONCE):
+            last = min(first + _CONTEXTS_AT_ONCE, n_words)
+            contexts = np.zeros((last - first) * self.width, counter)
+            for keys, times in tallies:
+                at = slice(*np.searchsorted(keys, [first * self.width, last * self.width]))
+                np.add.at(contexts, keys[at] - first * self.width, times[at].astype(counter))
+            yield slice(first, last), contexts.reshape(-1, self.width)
+
+
+def _count_label_pairs(n_labels: int, links: pa.Table, told: pa.Table) -> Columns:
+    """A block's share of the label-by-label table, in parts."""
+    labels, table = _read_labels(told), np.zeros(n_labels**2, np.int64)
+    for row in links.to_pylist():
+        degrees = unpack(row["degrees"]).reshape(-1, SIDES)
+        firsts = labels.take(unpack(row["selves"])).astype(np.int64) * n_labels
+        cells = np.repeat(firsts, degrees.sum(axis=1)) + labels.take(unpack(row["neighbours"]))
+        forth = np.repeat(np.arange(degrees.size) % SIDES != BEFORE, degrees.ravel())
+        np.add.at(table, cells[forth], unpack(row["times"])[forth])
+    parts = np.split(table, range(_CELLS_PER_PART, len(table), _CELLS_PER_PART))
+    return np.arange(len(parts)), [_as_tally(part) for part in parts]
+
+
+def _add_parts(part: int, batches: _Batches) -> Iterator[Columns]:
+    counts = np.zeros(_CELLS_PER_PART, np.int64)
+    for row in rows_of(batches):
+        np.add.at(counts, *packed.unpack_tally(row["tally"]))
+    yield [part], [_as_tally(counts)]
+
+
+def _list_words(lexicon: pa.Table, classes: pa.Table) -> Columns:
+    """A block's rows of ``_VOCABULARY``."""
+    (row,) = lexicon.to_pylist()
+    words = packed.unpack_words(row["words"])
+    own = unpack(classes["classes"][0].as_py())[: len(words)]
+    return words, endings(words), unpack(row["counts"]), own, np.full(len(words), row["block"])
+
+
+def _told(
+    block: int, block_size: int, lexicon: list[dict], labels: np.ndarray, unsettled: int
+) -> Columns:
+    """For each reader of a block, a row of ``_LABELS`` with those that it needs."""
+    labels = np.pad(labels, (0, block_size - len(labels)))
+    readers = [row for row in lexicon if row["reader"] is not None]
+    return (
+        [row["reader"] for row in readers],
+        [block] * len(readers),
+        [pack(labels.take(np.cumsum(unpack(row["places"])))) for row in readers],
+        [unsettled] * len(readers),
+    )
+
+
+def _read_labels(told: pa.Table) -> np.ndarray:
+    labels = np.concatenate([unpack(part) for part in told.sort_by("owner")["labels"].to_pylist()])
+    return labels.astype(np.min_scalar_type(labels.max()))
+
+
+def _as_tally(counts: np.ndarray) -> bytes:
+    filled = np.flatnonzero(counts > 0)
+    return packed.pack_tally(filled, counts[filled])
+
+
+def _only(rows: list[dict], column: str) -> bytes:
+    (value,) = (row[column] for row in rows if row[column] is not None)
+    return value
+
+
+def _counter(total: float) -> type:
+    return np.int32 if total < 2**31 else np.int64

@@ -8,21 +8,24 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
+from xxhash import xxh3_64_intdigest
 
 from gaugelake.llm.common import arrays
-from gaugelake.llm.common.tasks import Columns, text_chunks
+from gaugelake.llm.common.tasks import text_chunks
 from gaugelake.llm.common.texts import Texts
 
 # No word is empty, so the empty string can stand for the end of a text.
 END = b""
 ENDINGS = 1024
-WORD_COUNTS = "word binary, count long"
 _ENDING_BYTES = 3
-_WAITING_BYTES = 16 << 20
+_SHARD_TOKENS = 1 << 21
+_SHARD_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -45,6 +48,15 @@ class Tokens:
         )
 
 
+@dataclass(frozen=True)
+class Shard:
+    """Chunks of rows without their texts, beside tokens that all number the same ``words``."""
+
+    name: int
+    words: pa.Array
+    chunks: list[tuple[pa.RecordBatch, Tokens]]
+
+
 @dataclass(frozen=True)
 class CommonWords:
     """``END`` and the commonest words with their counts. The first ``own_units`` are units."""
@@ -75,21 +87,40 @@ def endings(tokens: pa.Array) -> np.ndarray:
     return (arrays.scrambled(tails) >> np.uint64(40)).view(np.int64) % ENDINGS
 
 
-def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Partial ``WORD_COUNTS``, added up over several chunks before they leave the task."""
-    waiting: list[pa.RecordBatch] = []
-    for _, texts in text_chunks(batches):
-        tokens = Tokens.of(texts)
-        counts = np.bincount(tokens.numbers)
-        waiting.append(pa.record_batch({"word": tokens.distinct, "count": counts}))
-        if sum(part.nbytes for part in waiting) > _WAITING_BYTES:
-            yield _added(waiting)
-            waiting = []
+def hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    return np.fromiter(map(xxh3_64_intdigest, arrays.python_values(words)), np.uint64, len(words))
+
+
+def by_block(words: pa.Array, n_blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """An order of the words in which their blocks rise, and the blocks in that order."""
+    blocks = (hashes(words) % np.uint64(n_blocks)).astype(np.min_scalar_type(n_blocks))
+    order = np.argsort(blocks, kind="stable")
+    return order, blocks[order]
+
+
+def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
+    """A task's rows, in shards of about two million tokens."""
+    names = count(TaskContext.get().partitionId() << 32)
+    waiting: list[tuple[pa.RecordBatch, Tokens]] = []
+    for rows, texts in text_chunks(batches):
+        # A copy, as a view would keep the whole batch in memory.
+        others = rows.drop_columns("text").take(np.arange(len(rows)))
+        waiting.append((others, Tokens.of(texts)))
+        n_tokens = sum(len(part.numbers) for _, part in waiting)
+        n_bytes = sum(part.distinct.nbytes for _, part in waiting)
+        if n_tokens >= _SHARD_TOKENS or n_bytes >= _SHARD_BYTES:
+            shard, waiting = _merged(next(names), waiting), []
+            yield shard
     if waiting:
-        yield _added(waiting)
+        yield _merged(next(names), waiting)
 
 
-def _added(parts: list[pa.RecordBatch]) -> Columns:
-    joined = pa.concat_batches(parts)
-    words, numbers = arrays.numbered(joined["word"])
-    return words, np.bincount(numbers, joined["count"].to_numpy()).astype(np.int64)
+def _merged(name: int, chunks: list[tuple[pa.RecordBatch, Tokens]]) -> Shard:
+    words, numbers = arrays.numbered(pa.concat_arrays([part.distinct for _, part in chunks]))
+    offsets = arrays.bounds_of([len(part.distinct) for _, part in chunks])
+    renumbered = [
+        (rows, Tokens(words, numbers[offset:].take(part.numbers), part.bounds))
+        for offset, (rows, part) in zip(offsets, chunks)
+    ]
+    return Shard(name, words, renumbered)

@@ -11,8 +11,10 @@ import pyarrow as pa
 import pytest
 
 from gaugelake.llm import queries
-from gaugelake.llm.scoring import class_model
+from gaugelake.llm.common.documents import text_bytes
+from gaugelake.llm.scoring import class_model, packed, word_graph
 from gaugelake.llm.scoring.exchange import best_classes, class_bigrams, exchange_classes
+from gaugelake.llm.scoring.word_exchange import label_bigrams
 from gaugelake.llm.scoring.word_units import endings
 from gaugelake.session import session_settings
 from tests.llm import brute_force
@@ -147,3 +149,39 @@ def test_classes_predict_held_out_text_better_than_unigrams(spark, realistic):
     held_out = queries.class_model_scores(spark, realistic.folder).where("held_out")
     tokens, unigram, classes = np.sum(by_id(held_out, "n_tokens", "base_score", "score"), axis=0)
     assert 10 ** (-classes / tokens) < 0.7 * 10 ** (-unigram / tokens)
+
+
+@pytest.mark.parametrize("values", [[], [0], [255, 256], [2**63 - 1, 0, 2**32]])
+def test_packed_numbers_come_back_whole(values):
+    assert packed.unpack(packed.pack(np.array(values, np.int64))).tolist() == values
+
+
+def test_bigram_of_many_shards_is_held_once_and_a_hub_is_spread_over_blocks(spark, monkeypatch):
+    monkeypatch.setattr(word_graph, "_HUB_COUNT", 100)
+    lines = [[1, 1, 2 + n % 40, 2 + n % 7, 1] for n in range(400)]
+    docs = documents(spark, [" ".join(map(str, line)) for line in lines]).repartition(5)
+    expected = bigrams_of([token for line in lines for token in (*line, 0)])
+
+    def as_numbers(words):
+        return np.array([int(word or 0) for word in words.to_pylist()])
+
+    with word_graph.word_graph(docs.select(text_bytes().alias("text"))) as graph:
+        assert label_bigrams(graph, as_numbers, 42).tolist() == expected.tolist()
+        links = graph.links.collect()
+    both_ends = 2 * np.count_nonzero(expected) - np.count_nonzero(expected.diagonal())
+    assert sum(len(packed.unpack(row.times)) for row in links) == both_ends
+    held = {(word, row.block) for row in links for word in packed.unpack(row.ids)}
+    assert max(Counter(word for word, _ in held).values()) == graph.n_blocks > 1
+
+
+def test_neither_hubs_nor_repeated_blocks_change_a_class_or_a_score(spark, monkeypatch):
+    lines = np.random.default_rng(4).zipf(1.3, (60, 50)) % 400
+    docs = documents(spark, [" ".join(map(str, line)) for line in lines]).repartition(3)
+    settings = {"n_classes": 6, "clustered_words": 10, "broadcast_words": 5, "max_sweeps": 3}
+    plain = class_model.train(docs, **settings)
+    expected = by_id(class_model.score(docs, plain), "score")
+    monkeypatch.setattr(word_graph, "_HUB_COUNT", 8)
+    monkeypatch.setattr(class_model, "_LOOKUP_BYTES", 100)
+    spread = class_model.train(docs, **settings)
+    assert classes_of(spread) == classes_of(plain)
+    assert by_id(class_model.score(docs, spread), "score") == pytest.approx(expected)
