@@ -12,13 +12,21 @@ from gaugelake.functions.clock import floor_div
 from gaugelake.operators.lookups import join_lookup
 from gaugelake.operators.ordering import with_running
 from gaugelake.sources.copies import new_copy
-from gaugelake.sources.scratch import materialize
-from gaugelake.sources.stored_table import StoredTable
+from gaugelake.sources.scratch import Totalled, materialize, materialize_with_total
+from gaugelake.sources.stored_table import StoredTable, counting_by_footers
 
 TARGET_FILE_BYTES = 256 << 20
 # A task sorts all that it writes, so it takes no further file once it has this many rows.
 ROWS_PER_TASK = 400_000
 
+# The fixed columns of Spark's binaryFile source, which opens a file only for its content.
+_FILE_COLUMNS = {
+    "path": "string",
+    "modificationTime": "timestamp",
+    "length": "bigint",
+    "content": "binary",
+}
+
 
 def folder_inventory(stored: DataFrame, folders: Sequence[str]) -> DataFrame:
     """Per folder of a curated zone just read: its rows, their time span, and its files."""
@@ -52,26 +60,24 @@ def compact(zone: StoredTable, new_path: str, file_bytes: int = TARGET_FILE_BYTE
     if zone.format == "json":
         zone = replace(zone, write_options={"compression": "gzip", **zone.write_options})
     with new_copy(zone, new_path) as (stored, compacted):
-        before = materialize(
-            _file_counts(stored, zone).select(
-                "folder",
-                F.col("row_count").alias("rows_before"),
-                F.col("files").alias("files_before"),
-                F.ceil(F.col("bytes") / file_bytes).alias("files_wanted"),
-            )
+        folders = _file_counts(stored, zone).select(
+            "folder",
+            *zone.partition_by,
+            F.col("row_count").alias("rows_before"),
+            F.col("files").alias("files_before"),
+            F.ceil(F.col("bytes") / file_bytes).alias("files_wanted"),
         )
+        before = materialize_with_total(folders, "rows_before")
         rows = stored.withColumns({"folder": zone.folder_name(), "place": _place_in(zone)})
         files = _deal_into_files(rows, before)
         compacted.create(files, arranged=True)
-        after = _file_counts(compacted.read(), zone).drop("bytes")
-        compared = materialize(after.join(before, "folder", "full"))
+        compared = _compare_counts(before.rows, compacted)
         if changed := compared.where(~F.col("row_count").eqNullSafe(F.col("rows_before"))).first():
             raise RuntimeError(
                 f"folder {changed.folder} had {changed.rows_before} rows and has "
                 f"{changed.row_count} after compaction"
             )
-    counts = ("row_count", "files_before", F.col("files").alias("files_after"))
-    return compared.select("folder", *zone.partition_by, *counts)
+    return compared.select("folder", *zone.partition_by, "row_count", "files_before", "files_after")
 
 
 def compacted_rows(compacted: StoredTable, report: DataFrame) -> DataFrame:
@@ -103,6 +109,35 @@ def _file_counts(stored: DataFrame, zone: StoredTable) -> DataFrame:
     return totals.withColumn("folder", zone.folder_name())
 
 
+def _compare_counts(before: DataFrame, copy: StoredTable) -> DataFrame:
+    """Each folder's counts ``before`` and in the stored ``copy``; null on a side that lacks it."""
+
+    def compare(after: DataFrame) -> DataFrame:
+        both = before.unionByName(after, allowMissingColumns=True)
+        compared = both.groupBy(*copy.partition_by).agg(
+            *(F.sum(name).alias(name) for name in ("rows_before", "files_before", "row_count")),
+            F.sum("files").alias("files_after"),
+        )
+        return materialize(compared.withColumn("folder", copy.folder_name()))
+
+    if copy.format == "parquet" and copy.partition_by and not copy.is_empty():
+        with counting_by_footers(copy.spark):
+            return compare(_written_counts(copy))
+    return compare(_file_counts(copy.read(), copy))
+
+
+def _written_counts(copy: StoredTable) -> DataFrame:
+    """Rows whose ``row_count`` and ``files`` add up to those of each folder just written.
+
+    Spark writes no empty file into a folder, so a listing tells how many files have rows.
+    """
+    folders = {name: copy.columns[name] for name in copy.partition_by}
+    listing = replace(copy, format="binaryFile", columns={**_FILE_COLUMNS, **folders})
+    files = listing.read().select(*folders, F.lit(1).alias("files"))
+    rows = copy.read().groupBy(*folders).agg(F.count("*").alias("row_count"))
+    return rows.unionByName(files, allowMissingColumns=True)
+
+
 def _text_bytes(zone: StoredTable) -> Column:
     """The least that a row of a JSON zone takes uncompressed; zero in any other zone."""
     texts = (name for name, kind in zone.columns.items() if kind == "string")
@@ -116,22 +151,22 @@ def _place_in(zone: StoredTable) -> Column:
     return F.xxhash64("_metadata.file_path", "_metadata.file_block_start", *within_file)
 
 
-def _deal_into_files(rows: DataFrame, folders: DataFrame) -> DataFrame:
+def _deal_into_files(rows: DataFrame, folders: Totalled) -> DataFrame:
     """Put each new file's rows into one partition, so that a large folder is shared out.
 
     Folders fill one partition after another, so a larger zone makes more tasks, not larger ones.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    total = folders.agg(F.sum("rows_before")).first()[0] or 1
-    share = min(ROWS_PER_TASK, -(-total // cores))
+    share = min(ROWS_PER_TASK, -(-(folders.total or 1) // cores))
     files = F.col("files_wanted")
     room = F.when(files > 1, files * share).otherwise(F.least("rows_before", F.lit(share)))
-    sized = folders.select("folder", files, room.alias("room"))
-    tasks = -(-(sized.agg(F.sum("room")).first()[0] or 1) // share)
+    sized = folders.rows.select("folder", files, room.alias("room"))
     block = F.pmod(F.hash("folder"), F.lit(cores))
     placed = with_running(sized, "end", F.sum, "room", order=["folder"], block=block)
     first_task = floor_div(F.col("end") - F.col("room"), share).alias("first_task")
-    dealt = join_lookup(rows, materialize(placed.select("folder", files, first_task)), ["folder"])
+    places = materialize_with_total(placed.select("folder", files, first_task, "room"), "room")
+    tasks = -(-(places.total or 1) // share)
+    dealt = join_lookup(rows, places.rows.drop("room"), ["folder"])
     task = (F.col("first_task") + F.pmod("place", files)).cast("int").alias("_task")
     stored_columns = rows.drop("folder", "place").columns
     return dealt.select(*stored_columns, task).repartitionById(tasks, "_task")

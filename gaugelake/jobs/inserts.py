@@ -5,7 +5,7 @@ The table itself says what has been done, so a run that was cut short can simply
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from gaugelake.functions.clock import LAST_EPOCH_MILLI, floor_div
 from gaugelake.functions.conditions import any_of
 from gaugelake.operators.duplicates import absent_rows
 from gaugelake.sources.scratch import cached
-from gaugelake.sources.stored_table import StoredTable
+from gaugelake.sources.stored_table import Folder, StoredTable, counting_by_footers
 
 # Up to this many candidates, their 8-byte hashes are broadcast to sift the stored rows, provided
 # that there are several stored rows for each of them.
@@ -39,7 +39,8 @@ def find_absent(
     stored, batch_rows = table.read_folders(sizes), sum(sizes.values())
     if sizes:
         stored = stored.where(_around_times(candidates, identity[0]))
-    if 0 < batch_rows <= MAX_SIFTING_ROWS and batch_rows * _WORTH_SIFTING <= stored.count():
+    is_small = 0 < batch_rows <= MAX_SIFTING_ROWS
+    if is_small and _has_at_least(stored, batch_rows * _WORTH_SIFTING, table, sizes):
         # Beside large folders, a small batch shuffles only the stored rows that may match it.
         digest = F.xxhash64(*identity)
         wanted = F.broadcast(candidates.select(digest.alias("_digest")))
@@ -55,6 +56,21 @@ def insert_absent(
         table.append(find_absent(table, candidates, identity, order))
 
 
+def _has_at_least(
+    stored: DataFrame, rows: int, table: StoredTable, folders: Iterable[Folder]
+) -> bool:
+    """Whether ``stored``, a selection by time from some ``folders`` of ``table``, has so many rows.
+
+    Counting it skips most of a sorted table. Of any other it may read every row, so the footers are
+    asked first whether the whole folders have enough.
+    """
+    if not table.order_by:
+        with counting_by_footers(table.spark):
+            if table.read_folders(folders).count() < rows:
+                return False
+    return stored.count() >= rows
+
+
 def _around_times(rows: DataFrame, time: str) -> Column:
     """A condition on ``time``, an instant or epoch milliseconds, that all of ``rows`` meet.
 

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from gaugelake.jobs import inserts
+from gaugelake.jobs import compaction, inserts
 from gaugelake.models import thresholds
 from gaugelake.operators import delays, lateness, lookups, offsets, reads, reports, series, zones
 from gaugelake.operators.duplicates import STORED_IDENTITY
@@ -129,6 +129,41 @@ def test_search_for_copies_reads_as_little_of_a_table_ten_times_as_large(spark,
     assert 0 < scanned[1] <= 1.5 * scanned[0]
 
 
+def test_footers_tell_that_a_table_is_too_small_to_be_worth_sifting(spark, lake, plan_text):
+    batch = curated(spark, [reading(minute) for minute in range(10)])
+    lake.curated.create(batch)
+    # Made-up damage: only the footer can still be read.
+    file = next(Path(lake.curated.path).rglob("part-*.parquet"))
+    content = file.read_bytes()
+    footer = int.from_bytes(content[-8:-4], "little") + 8
+    file.write_bytes(bytes(len(content) - footer) + content[-footer:])
+    file.with_name(f".{file.name}.crc").unlink()
+    assert "Broadcast" not in plan_text(inserts.find_absent(lake.curated, batch, STORED_IDENTITY))
+
+
+@pytest.mark.parametrize(("minute", "sifted"), [(0, True), (None, True), (1, False)])
+def test_batch_is_sifted_only_beside_many_rows_of_its_times(spark, lake, plan_text, minute, sifted):
+    lake.curated.create(curated(spark, [reading(0), reading(None)] * 8 + [reading(1)]))
+    batch = curated(spark, [reading(minute), reading(minute, source=None)])
+    absent = inserts.find_absent(lake.curated, batch, STORED_IDENTITY)
+    assert ("Broadcast" in plan_text(absent)) == sifted
+    assert rows_of(absent, "source") == [(None,)]
+
+
+def test_compaction_counts_a_parquet_copy_by_its_footers(spark, lake, plan_text, monkeypatch):
+    lake.curated.create(curated(spark, [reading(), reading(None)]))
+    materialize, plans = compaction.materialize, []
+
+    def explained(rows):
+        plans.append(plan_text(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(compaction, "materialize", explained)
+    compaction.compact(lake.curated, f"{lake.root}/compacted")
+    assert "PushedAggregation: [COUNT(*)]" in plans[-1]
+    assert "Join" not in plans[-1] and "content" not in plans[-1]
+
+
 def test_copies_are_found_however_few_ranges_cover_their_times(spark, lake, monkeypatch):
     known = [reading(minute) for minute in (None, -3000, 0, 0.5, 7, 300, 301, 700)]
     lake.curated.create(curated(spark, known))

@@ -165,6 +165,37 @@ def test_compacted_zone_that_lost_a_row_is_not_declared_ready(spark, lake, monke
     assert not Path(lake.root, "compacted").exists()
 
 
+@pytest.mark.parametrize("kept", ["year IS NOT NULL", "false"])
+def test_compacted_zone_that_lost_a_folder_is_not_declared_ready(spark, lake, monkeypatch, kept):
+    lake.curated.create(curated(spark, [reading(), reading(None)]))
+    monkeypatch.setattr(compaction, "_deal_into_files", lambda rows, _: rows.where(kept))
+    with pytest.raises(RuntimeError, match="had 1 rows and has None"):
+        compaction.compact(lake.curated, f"{lake.root}/compacted")
+    assert not Path(lake.root, "compacted").exists()
+
+
+def test_compaction_counts_copies_and_folders_with_null_or_odd_names(spark, lake):
+    # The last sensor's name is made up to need escaping.
+    odd = [reading(), reading(), reading(None, sensor=None, source=None), reading(sensor="a/{b} %")]
+    for _ in range(2):
+        lake.curated.append(curated(spark, odd))
+    compacted = lake.curated.at(f"{lake.root}/compacted")
+    assert rows_of(compaction.compact(lake.curated, compacted.path)) == [
+        ("///", None, None, None, None, 2, 2, 1),
+        ("a/{b} %/2026/5/27", "a/{b} %", 2026, 5, 27, 2, 2, 1),
+        ("temperature/2026/5/27", "temperature", 2026, 5, 27, 4, 2, 1),
+    ]
+    assert rows_of(compacted.read()) == rows_of(lake.curated.read())
+
+
+@pytest.mark.parametrize("name", ["raw", "curated"])
+def test_zone_without_rows_is_compacted_to_an_empty_one(lake, name):
+    zone = lake.zones[name]
+    zone.create(zone.read())
+    assert compaction.compact(zone, f"{lake.root}/compacted").isEmpty()
+    assert Path(lake.root, "compacted", READY_MARKER).exists()
+
+
 def test_window_backfill_replaces_only_the_months_it_covers(spark, lake):
     zone = lake.consumption
     consumption.backfill_windows(curated(spark, [reading(LAST_MONTH), reading(0)]), zone)
