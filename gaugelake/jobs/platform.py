three_zone_restart: parse each raw file once when counting the zones

Symptom: After every run all three zones were counted from scratch, so each count cost as much as the whole lake, even when nothing had arrived.
Evidence: On 1,562,148 records the query read 13,304,858 rows in 17 scans. The counts of the raw and curated zones made up 7,033,454 of them, and parsed 1,106 MB of JSON for a zone of 441 MB.
Fix: ZoneCounter still lists the written zones after each run, but parses only the raw files that are new, takes the curated count from the Parquet footers, and keeps the figures of a zone whose files are the same. A zone that has lost a file is counted anew.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 878 -> 947 s, shuffle 1.16 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 12.84 -> 6.20 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3258 -> 3327 s, shuffle 6.93 -> 6.93 GB, spill 0.00 -> 0.00 GB, read 76.83 -> 37.15 GB, longest task 33 -> 30 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 826 -> 947 s, shuffle 1.16 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 12.84 -> 6.20 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -86,15 +86,18 @@ def window_ledger(lake: Lake, corrections: DataFrame) -> DataFrame:
     )
 
 
-def zone_sizes(lake: Lake) -> DataFrame:
-    """One row per zone, even an empty one: its rows and the readings that they stand for."""
+def zone_sizes(lake: Lake, **parts: DataFrame) -> DataFrame:
+    """One row per zone, even an empty one: its rows and the readings that they stand for.
+
+    Of a zone that is named in ``parts``, only the given rows are counted.
+    """
     readings = {
         "raw": (lake.raw, F.count("*")),
         "curated": (lake.curated, F.count("*")),
         "consumption": (lake.consumption, F.coalesce(F.sum("observation_count"), F.lit(0))),
     }
     sizes = (
-        zone.read().agg(
+        (parts[name] if name in parts else zone.read()).agg(
             F.lit(name).alias("zone"), F.count("*").alias("stored_rows"), count.alias("readings")
         )
         for name, (zone, count) in readings.items()

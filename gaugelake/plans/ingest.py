@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugelake.jobs import platform, publishing
+from gaugelake.jobs.zone_counts import ZoneCounter
 from gaugelake.operators.readings import RECORD_ID, valid_readings
 from gaugelake.plans.workspace import (
     checkpoints,
@@ -61,10 +62,11 @@ def three_zone_restart(
     lake = empty_lake(spark)
     deliveries = _split_topic(spark, tables_dir, restart_at, lake.root)
     run_log = StoredTable(spark, f"{lake.root}/reports/zone_sizes", _RUN_COLUMNS)
+    counter = ZoneCounter(lake)
     for run_no in (1, 2, 3):
         deliveries.release(run_no)
         run_ingest(deliveries.topic, lake.root, checkpoints(lake), AVAILABLE_NOW)
-        run_log.append(platform.zone_sizes(lake).withColumn("run_no", F.lit(run_no)))
+        run_log.append(counter.sizes().withColumn("run_no", F.lit(run_no)))
     return run_log.read()
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gaugelake.functions.clock import DAY, HOUR
 from gaugelake.jobs import platform
 from gaugelake.jobs.compaction import compact
+from gaugelake.jobs.zone_counts import ZoneCounter
 from gaugelake.operators import lateness, zones
 from gaugelake.operators.readings import valid_readings
 from gaugelake.plans import live
@@ -64,6 +65,35 @@ def test_batch_replayed_after_a_crash_is_stored_once(feed, lake, run, shared):
     ]
 
 
+def test_repeated_counts_keep_copies_and_undated_rows_and_skip_unfinished_files(feed, lake, run):
+    counter = ZoneCounter(lake)
+    assert rows_of(counter.sizes(), "stored_rows", "readings") == [(0, 0)] * 3
+    copies = [payload(1, source=None)] * 2
+    for delivery in ([None, b"made up junk"], [payload(timestamp=None)], copies, [payload(8)]):
+        feed.send(*delivery)
+        Ingest(feed.topic, lake, run).run_all()
+        for file in list(Path(lake.root).rglob("part-*")):
+            shutil.copy(file, file.with_name(f"unfinished-{file.name}"))
+        assert rows_of(counter.sizes()) == rows_of(platform.zone_sizes(lake))
+    assert rows_of(counter.sizes()) == [("consumption", 1, 2), ("curated", 4, 4), ("raw", 4, 4)]
+
+
+def test_zone_is_counted_anew_if_a_file_is_gone_or_its_name_comes_again(feed, lake):
+    lines, counter = zones.raw_rows(valid_readings(feed.send(payload()))), ZoneCounter(lake)
+
+    def raw_rows():
+        return counter.sizes().where("zone = 'raw'").first().stored_rows
+
+    lake.raw.create(lines)
+    assert raw_rows() == 1
+    file = next(Path(lake.raw.path).rglob("part-*"))
+    shutil.copytree(file.parent, file.parent.with_name("hour=9"))
+    assert raw_rows() == 2
+    file.unlink()
+    lake.raw.append(lines)
+    assert raw_rows() == 2
+
+
 def test_lake_and_checkpoint_that_do_not_belong_together_lose_nothing(feed, lake, run):
     feed.send(payload(value=20.0))
     Ingest(feed.topic, lake, run).run_all(["curated"])

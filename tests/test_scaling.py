@@ -164,6 +164,22 @@ def test_compaction_counts_a_parquet_copy_by_its_footers(spark, lake, plan_text,
     assert "Join" not in plans[-1] and "content" not in plans[-1]
 
 
+def test_restart_opens_no_raw_file_that_it_has_counted(spark, sample_tables, monkeypatch):
+    run_ingest, damaged = ingest.run_ingest, set()
+
+    def after_damage(topic, root, *settings):
+        for file in Path(root).glob("raw/**/part-*.json"):
+            # Made-up damage: opening this file would fail on its checksum.
+            file.write_bytes(bytes(file.stat().st_size))
+            damaged.add(file)
+        run_ingest(topic, root, *settings)
+
+    monkeypatch.setattr(ingest, "run_ingest", after_damage)
+    sizes = ingest.three_zone_restart(spark, sample_tables)
+    assert damaged
+    assert_matches_sql(sizes, ingest_sql.THREE_ZONE_RESTART, sample_tables)
+
+
 def test_copies_are_found_however_few_ranges_cover_their_times(spark, lake, monkeypatch):
     known = [reading(minute) for minute in (None, -3000, 0, 0.5, 7, 300, 301, 700)]
     lake.curated.create(curated(spark, known))
